@@ -5,7 +5,7 @@ A save that was interrupted leaves one of the three null. Such rows are never us
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from tabwright.functions import sqltext
 from tabwright.learning.blocks import as_matrix
 from tabwright.learning.model import Model
 from tabwright.learning.network import Layer, Network
-from tabwright.operators.bounded import TooLargeError
+from tabwright.operators.bounded import TooLargeError, small_table
 from tabwright.operators.encoding import Encoder
 from tabwright.operators.features import Features
 from tabwright.operators.scaling import Scale, Scaler
@@ -89,3 +89,9 @@ def score_with_each(
         df = score(model, df).withColumnRenamed(result, f"_result_{no}")
         entries.append(f"struct({model_id}L AS model_id, _result_{no} AS {result})")
     return df.selectExpr(*map(sqltext.name, kept), f"inline(array({', '.join(entries)}))")
+
+
+def one_row_per_model(models: Mapping[int, Model], summaries: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Give models that had no rows to score a summary too, in which the ``counts`` are 0 and the rest is null."""
+    ids = small_table(summaries.sparkSession, zip(models), {"model_id": "BIGINT"})
+    return ids.join(summaries, "model_id", "left").fillna(0, list(counts))

@@ -13,7 +13,13 @@ from tabwright.functions.metrics import huber, mse
 from tabwright.learning.model import Model, model_load, model_save
 from tabwright.learning.objectives import Huber
 from tabwright.learning.recipes import ROBUST_REGRESSOR
-from tabwright.learning.registry import complete_entries, complete_models, newest_model, score_with_each
+from tabwright.learning.registry import (
+    complete_entries,
+    complete_models,
+    newest_model,
+    one_row_per_model,
+    score_with_each,
+)
 from tabwright.learning.warm_start import continue_training
 from tabwright.operators.bounded import no_rows
 from tabwright.operators.encoding import observed_categories
@@ -83,7 +89,8 @@ def equip_saved_huber_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         return no_rows(spark, LOSS_COLUMNS)
     losses = (huber("log_price", "predicted"), mse("log_price", "predicted"))
     scored = score_with_each(models, sales, score_sales, "predicted")
-    return scored.groupBy("model_id").agg(*map(F.expr, COVERAGE_COUNTS), *losses).toDF(*LOSS_COLUMNS)
+    summaries = scored.groupBy("model_id").agg(*map(F.expr, COVERAGE_COUNTS), *losses).toDF(*LOSS_COLUMNS)
+    return one_row_per_model(models, summaries, ["scored_count", "unseen_count"])
 
 
 def equip_error_by_server(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,13 +119,13 @@ FROM (SELECT row_id, main_attrs, combination, log_price, {FEATURES}, {_WITH_STAT
 {_PLACES}
 """
 
+JUDGED_REQUESTS = f"""
+SELECT request_id, received_at, CASE {_RULES} END AS refusal, main_attrs, {COMBINATION} AS combination, {FEATURES}
+FROM (SELECT DISTINCT * FROM equip_requests)
+"""
+
 REQUEST_FEATURES = f"""
-WITH {_FITTED},
-requests AS (
-    SELECT request_id, CASE {_RULES} END AS refusal, main_attrs, {COMBINATION} AS combination,
-           {FEATURES}, {_WITH_STATISTICS}
-    FROM (SELECT DISTINCT * FROM equip_requests)
-)
+WITH {_FITTED}, requests AS (SELECT *, {_WITH_STATISTICS} FROM ({JUDGED_REQUESTS}))
 SELECT request_id, coalesce(refusal, if(c.feature_index IS NULL, 'unseen', 'ok')) AS status,
        if(refusal IS NULL, {_SCALED}, NULL) AS scaled,
        if(refusal IS NULL, m.feature_index, NULL) AS main_index,

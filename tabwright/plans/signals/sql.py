@@ -5,7 +5,7 @@ SELECT * FROM signal_readings
 QUALIFY row_number() OVER (PARTITION BY rsrp, rsrq, snr, rat, cid ORDER BY row_id) = 1
 """
 
-_USABLE = f"""
+USABLE_READINGS = f"""
 SELECT * FROM ({REFINED_READINGS})
 WHERE rsrp IS NOT NULL AND rsrq IS NOT NULL AND snr IS NOT NULL AND ispoor IN (0, 1)
 """
@@ -36,14 +36,14 @@ FROM kept GROUP BY rsrp, rsrq, snr, rat, cid, kept_label HAVING count(DISTINCT i
 """
 
 CLASS_PROFILE = f"""
-WITH scaled AS (SELECT ispoor, {_STANDARDISED} FROM ({_USABLE}))
+WITH scaled AS (SELECT ispoor, {_STANDARDISED} FROM ({USABLE_READINGS}))
 SELECT ispoor, count(*) AS reading_count, count(*) / (SELECT count(*) FROM scaled) AS share,
        avg(z_rsrp) AS mean_z_rsrp, avg(z_rsrq) AS mean_z_rsrq, avg(z_snr) AS mean_z_snr
 FROM scaled GROUP BY ispoor
 """
 
 FEATURE_MATRIX = f"""
-WITH scaled AS (SELECT *, {_STANDARDISED} FROM ({_USABLE})),
+WITH scaled AS (SELECT *, {_STANDARDISED} FROM ({USABLE_READINGS})),
 with_levels AS (
     SELECT *, (SELECT list(DISTINCT rat ORDER BY rat)[2:] FROM scaled WHERE rat IS NOT NULL) AS rats,
               (SELECT list(DISTINCT cid ORDER BY cid)[2:] FROM scaled WHERE cid IS NOT NULL) AS cids
@@ -57,7 +57,7 @@ FROM with_levels
 """
 
 CLASS_WEIGHTS = f"""
-WITH classes AS (SELECT ispoor, count(*) AS c, sum(count(*)) OVER () AS n FROM ({_USABLE}) GROUP BY ispoor),
+WITH classes AS (SELECT ispoor, count(*) AS c, sum(count(*)) OVER () AS n FROM ({USABLE_READINGS}) GROUP BY ispoor),
 shares AS (SELECT *, n - (n + 4) // 5 AS t FROM classes),
 quotas AS (
     SELECT *, t * c // n + (row_number() OVER (ORDER BY t * c % n DESC, ispoor)
