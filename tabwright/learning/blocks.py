@@ -54,6 +54,14 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
+def keep_freed_memory() -> None:
+    """Stop a worker from returning its temporary arrays to the system and faulting them in at every step.
+
+    The C allocator holds on to as much as the largest block it has freed. This one is never touched.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def broadcast_parameters(spark: SparkSession, matrices: Sequence[np.ndarray]) -> Broadcast:
     """Send parameter matrices to the executors. Their size depends on the network, never on the rows."""
     size = sum(matrix.nbytes for matrix in matrices)
@@ -130,24 +138,25 @@ class Blocks:
         return cls(write_table(packed, scratch_folder(df.sparkSession, "blocks"), ["turn"]), rows, workers, turns)
 
     def reduce(
-        self, work: Work, parameters: Sequence[np.ndarray], result_bytes: int = 0, turn: int | None = None
-    ) -> dict[str, Partial]:
+        self, work: Work, parameters: Sequence[np.ndarray], results: Mapping[str, np.ndarray], turn: int | None = None
+    ) -> None:
         """Run ``work(block number, examples, parameters)`` on all blocks, or on one turn's, as one Spark job.
 
-        The partial results are combined by name; ``result_bytes`` bounds those of one block.
+        The named partial results that it yields are combined into ``results``.
         """
         table = self.table if turn is None else self.table.where(f"turn = {turn:d}")
         sources = self.workers * (self.turns if turn is None else 1)
         shared = broadcast_parameters(table.sparkSession, parameters)
 
         def on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keep_freed_memory()
             for batch in batches:
                 for block, packed in zip(batch["block"].to_pylist(), batch["examples"]):
                     for name, partial in work(block, _unpack(packed), shared.value):
                         yield from to_pieces(name, block % sources, partial)
 
         try:
-            return combine(table.mapInArrow(on_blocks, PIECE_SCHEMA), sources, result_bytes)
+            combine(table.mapInArrow(on_blocks, PIECE_SCHEMA), sources, results)
         finally:
             shared.destroy()
 

@@ -8,37 +8,49 @@ from itertools import pairwise
 import numpy as np
 
 from tabwright.learning.blocks import Examples
-from tabwright.learning.network import DENSE_INPUTS, Architecture, backward, expand, forward, narrow
+from tabwright.learning.network import DENSE_INPUTS, backward, expand, forward, narrow
 from tabwright.learning.objectives import Objective, Tally
 from tabwright.learning.recipes import FIRST_BETA, SECOND_BETA, Recipe
 
 # Values that fade towards 0 are set to 0 now and then, as subnormal floats slow arithmetic a hundredfold.
-_NEGLIGIBLE = np.array([1e-12, 1e-12, 1e-30], np.float32).reshape(3, 1, 1)
-_STEPS_PER_FLUSH = 64
+_NEGLIGIBLE = (1e-12, 1e-12, 1e-30)
+_STEPS_PER_FLUSH = 128
+_CACHE_LINE = 64
 
 
-def trains_sparsely(recipe: Recipe, inputs: int) -> bool:
-    """Whether steps may skip unused inputs. Under an L2 term, even these have a gradient."""
-    return inputs > DENSE_INPUTS and not recipe.optimizer.l2
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, which makes vector instructions about a quarter faster."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
 
 
 class Learner:
-    """Trains ``state`` in place: a parameter matrix and its two Adam moments, stacked."""
+    """Trains its own copy of a state (a parameter matrix and its two Adam moments) on some examples.
 
-    def __init__(self, recipe: Recipe, objective: Objective, state: np.ndarray, steps: int):
-        self.recipe, self.objective, self.steps = recipe, objective, steps
-        self.architecture: Architecture = recipe.architecture(objective.outputs)
+    ``state`` is that copy, and ``rows`` tells which rows of the whole state it holds.
+    """
+
+    def __init__(self, recipe: Recipe, objective: Objective, examples: Examples, state: np.ndarray, steps: int):
+        self.recipe, self.objective, self.examples, self.steps = recipe, objective, examples, steps
+        self.architecture = recipe.architecture(objective.outputs)
         self._dropout = [layer.dropout for layer in recipe.hidden]
-        self._work_on(state, np.zeros_like(state[0]))
+        self._copy(state)
+
+    def _copy(self, state: np.ndarray) -> None:
+        bench = _aligned_zeros((4, *state.shape[1:]), state.dtype)
+        bench[:3] = state
+        self.state, self.rows = bench[:3], np.arange(state.shape[1])
+        self._work_on(bench)
 
-    def _work_on(self, state: np.ndarray, gradient: np.ndarray) -> None:
-        self._active = state
-        self._layers, self._gradients = self.architecture.layers(state[0]), self.architecture.layers(gradient)
-        self._flat = [self.architecture.learned(matrix) for matrix in (*state, gradient)]
+    def _work_on(self, bench: np.ndarray) -> None:
+        """Point the steps at a stack of parameters, first moments, second moments and gradients."""
+        self._layers, self._gradients = self.architecture.layers(bench[0]), self.architecture.layers(bench[3])
+        self._flat = [self.architecture.learned(matrix) for matrix in bench]
 
-    def epoch(self, examples: Examples, rng: np.random.Generator) -> Tally:
+    def epoch(self, rng: np.random.Generator) -> Tally:
         """One pass in shuffled batches. The tallied loss is the mean batch loss, weighted by batch size."""
-        numbers, places, labels, _ = examples.take(rng.permutation(len(examples.labels)))
+        numbers, places, labels, _ = self.examples.take(rng.permutation(len(self.examples.labels)))
         bounds = [*range(0, len(labels), self.recipe.batch_size), len(labels)]
         if any(self.architecture.normalized) and len(bounds) > 2 and bounds[-1] - bounds[-2] == 1:
             del bounds[-2]  # A single row has no variance to be normalised by.
@@ -58,39 +70,48 @@ class Learner:
         self.steps += 1
         self.recipe.optimizer.update(*self._flat, self.steps)
         if self.steps % _STEPS_PER_FLUSH == 0:
-            self._active *= np.abs(self._active) >= _NEGLIGIBLE
+            for values, negligible in zip(self._flat, _NEGLIGIBLE):
+                values *= np.abs(values, out=self._flat[3]) >= negligible
         return outputs
 
 
 class SparseLearner(Learner):
     """A :class:`Learner` whose steps cost the same however many one-hot inputs there are.
 
-    Each step copies in only the rows of the inputs that its batch sets. Adam also moves the other
-    rows, by decay and leftover momentum; that has a closed form and is applied when a row is next used.
+    It holds only the rows of the inputs that its examples set, and each step works only on those of its
+    batch. Adam also moves the other rows, by decay and leftover momentum; that has a closed form and is
+    applied when a row is next used.
     """
 
-    def __init__(self, recipe: Recipe, objective: Objective, state: np.ndarray, steps: int):
-        super().__init__(recipe, objective, state, steps)
-        self._state, self._inputs = state, state.shape[1] - self.architecture.tail_rows
-        self._bench = np.zeros((4, *state.shape[1:]), state.dtype)
-        self._idle, self._drift = np.zeros(self._inputs), np.zeros(self._inputs)
-
-    def epoch(self, examples: Examples, rng: np.random.Generator) -> Tally:
-        self._bench[:3, self._inputs :] = self._state[:, self._inputs :]
-        tally = super().epoch(examples, rng)
-        self._state[:, self._inputs :] = self._bench[:3, self._inputs :]
-        self._catch_up(slice(None), self._state[:, : self._inputs])
+    def _copy(self, state: np.ndarray) -> None:
+        numbers, fields, tail = self.examples.numbers.shape[1], self.examples.places.shape[1], self.architecture.tail_rows
+        used, places = narrow(self.examples.places, numbers)
+        self.examples = self.examples._replace(places=places)
+        self.rows = np.concatenate([used, np.arange(state.shape[1] - tail, state.shape[1])])
+        self.state = state.take(self.rows, axis=1)
+        self._seats = min(len(used), numbers + fields * (self.recipe.batch_size + 1))
+        self._bench = _aligned_zeros((4, self._seats + tail, state.shape[2]), state.dtype)
+        self._bench[:3, -tail:] = state[:, -tail:]
+        self._idle, self._drift = np.zeros(len(used)), np.zeros(len(used))
+
+    def epoch(self, rng: np.random.Generator) -> Tally:
+        tally, inputs = super().epoch(rng), len(self._idle)
+        self.state[:, inputs:] = self._bench[:3, self._seats :]
+        for start in range(0, inputs, max(self._seats, 1)):
+            some = slice(start, min(start + self._seats, inputs))
+            self._catch_up(some, self.state[:, some])
         return tally
 
     def _step(self, numbers, places, labels, shares, rng) -> np.ndarray:
         used, local = narrow(places, numbers.shape[1])
-        bench = self._bench[:, self._inputs - len(used) :]
-        rows = bench[:3, : len(used)]
-        rows[:] = self._state[:, used]
-        self._catch_up(used, rows)
-        self._work_on(bench[:3], bench[3])
+        bench = self._bench[:, self._seats - len(used) :]
+        seated = bench[:3, : len(used)]
+        for stored, rows in zip(self.state, seated):
+            stored.take(used, axis=0, out=rows, mode="clip")
+        self._catch_up(used, seated)
+        self._work_on(bench)
         outputs = super()._step(numbers, local, labels, shares, rng)
-        self._state[:, used] = rows
+        self.state[:, used] = seated
 
         optimizer = self.recipe.optimizer
         self._idle += 1
@@ -104,8 +125,19 @@ class SparseLearner(Learner):
         optimizer, idle, (weights, first, second) = self.recipe.optimizer, self._idle[inputs], rows
         factors = [(1 - optimizer.rate * optimizer.decay) ** idle, FIRST_BETA**idle, SECOND_BETA**idle]
         shrink, fade_first, fade_second, drift = np.stack([*factors, self._drift[inputs]]).astype(rows.dtype)[..., None]
+        moved = np.sqrt(second, out=self._bench[3, : len(second)])
+        moved += optimizer.step_terms(max(self.steps, 1))[1]
+        np.divide(first, moved, out=moved)
+        moved *= drift
         weights *= shrink
-        weights -= first * drift / (np.sqrt(second) + optimizer.step_terms(max(self.steps, 1))[1])
+        weights -= moved
         first *= fade_first * (fade_first > _NEGLIGIBLE[1])
         second *= fade_second
         self._idle[inputs] = self._drift[inputs] = 0
+
+
+def learner_for(recipe: Recipe, objective: Objective, examples: Examples, state: np.ndarray, steps: int) -> Learner:
+    """The sparse learner for wide inputs, unless an L2 term gives even the unused ones a gradient."""
+    inputs = state.shape[1] - recipe.architecture(objective.outputs).tail_rows
+    kind = SparseLearner if inputs > DENSE_INPUTS and not recipe.optimizer.l2 else Learner
+    return kind(recipe, objective, examples, state, steps)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import argmax_class
 from tabwright.learning.arrays import read_arrays, write_arrays
-from tabwright.learning.blocks import as_matrix, broadcast_parameters
+from tabwright.learning.blocks import as_matrix, broadcast_parameters, keep_freed_memory
 from tabwright.learning.network import Architecture, Network
 from tabwright.operators.features import Features
 from tabwright.session import concurrently
@@ -49,6 +49,7 @@ def predict_outputs(model: Model, df: DataFrame, output: str = "outputs") -> Dat
     shared = broadcast_parameters(df.sparkSession, [model.network.matrix])
 
     def network_outputs(numbers: pa.Array, places: pa.Array) -> pa.Array:
+        keep_freed_memory()
         inputs = as_matrix(numbers)
         outputs = Network(architecture, shared.value[0]).outputs(inputs, as_matrix(places))
         offsets = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]

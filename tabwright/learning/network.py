@@ -98,11 +98,15 @@ class Network:
     @classmethod
     def initial(cls, architecture: Architecture, inputs: int, rng: np.random.Generator) -> Network:
         """Weights and biases uniform within 1 / sqrt(fan-in), and normalisation that changes nothing."""
-        layers = []
-        for fan_in, width, normalized in zip((inputs, *architecture.widths), architecture.widths, architecture.normalized):
-            drawn = (rng.random((fan_in + 1, width), np.float32) * 2 - 1) / math.sqrt(max(fan_in, 1))
-            layers.append(Layer(drawn[1:], drawn[0], *((1, 0, 0, 1) if normalized else ())))
-        return cls.of_layers(layers, np.float32)
+        network = cls(architecture, np.zeros((inputs + architecture.tail_rows, architecture.widths[0]), np.float32))
+        for layer in network.layers:
+            for values in (layer.weights, layer.bias):
+                rng.random(dtype=np.float32, out=values)
+                values -= 0.5
+                values *= 2 / math.sqrt(max(len(layer.weights), 1))
+            if layer.norm_gain is not None:
+                layer.norm_gain[:] = layer.norm_var[:] = 1
+        return network
 
     @property
     def inputs(self) -> int:
@@ -162,7 +166,7 @@ def forward(
             out = standard * layer.norm_gain
             out += layer.norm_shift
         if rng is not None and dropout[no]:
-            kept = (rng.random(out.shape, np.float32) >= dropout[no]) * out.dtype.type(1 / (1 - dropout[no]))
+            kept = _dropout_factors(out, dropout[no], rng)
             out = out * kept
         trace.append((x, active, standard, scale, kept))
         x = out
@@ -170,6 +174,14 @@ def forward(
     return x @ layers[-1].weights + layers[-1].bias, trace
 
 
+def _dropout_factors(units: np.ndarray, rate: float, rng: np.random.Generator) -> np.ndarray:
+    """0 for a dropped unit and 1 / (1 - rate) for the others. Each random word decides four units."""
+    draws = rng.bit_generator.random_raw((units.size + 3) // 4).view(np.uint16)[: units.size]
+    factors = (draws >= round(rate * 2**16)).astype(units.dtype).reshape(units.shape)
+    factors *= 1 / (1 - rate)
+    return factors
+
+
 def _standardize(layer: Layer, active: np.ndarray, training: bool) -> tuple[np.ndarray, np.ndarray]:
     mean = active.mean(axis=0) if training else layer.norm_mean
     centered, variance, count = active - mean, layer.norm_var, len(active)

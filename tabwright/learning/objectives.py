@@ -16,6 +16,11 @@ class Tally(NamedTuple):
     loss: float
     score: float
 
+    @classmethod
+    def zeros(cls, *shape: int) -> np.ndarray:
+        """An array of empty tallies."""
+        return np.zeros((*shape, len(cls._fields)))
+
 
 class Objective:
     """A loss per row, averaged with per-row weights."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE_SCHEMA = "name STRING, piece BIGINT, source BIGINT, payload BINARY"
+_LABELS = ("name", "piece", "source")
+
 PIECE_BYTES = 1 << 20
 FAN_IN = 64
 COLLECT_BYTES = 128 << 20
@@ -73,18 +75,19 @@ def _merge_group(key, copies):
     return pa.Table.from_batches([_piece(name, piece, group, _merge(payloads))])
 
 
-def combine(pieces: DataFrame, sources: int, bytes_per_source: int) -> dict[str, Partial]:
-    """Merge the pieces of sources numbered from 0 into one :class:`Partial` per name."""
+def combine(pieces: DataFrame, sources: int, results: Mapping[str, np.ndarray]) -> None:
+    """Merge the pieces of sources numbered from 0 into the ``results`` of the same name.
+
+    Rows that no source sent stay as they are.
+    """
+    bytes_per_source = sum(result.nbytes for result in results.values())
     while sources > FAN_IN or (sources > 1 and sources * bytes_per_source > COLLECT_BYTES):
         grouped = pieces.withColumn("group", F.expr(f"source DIV {FAN_IN}")).groupBy("name", "piece", "group")
         pieces, sources = grouped.applyInArrow(_merge_group, PIECE_SCHEMA), math.ceil(sources / FAN_IN)
     table = pieces.toArrow()
-    copies = defaultdict(lambda: defaultdict(list))
-    labels = zip(*(table[column].to_pylist() for column in ("name", "piece", "source")))
-    for (name, piece, _), payload in sorted(zip(labels, table["payload"]), key=lambda labelled: labelled[0]):
-        copies[name][piece].append(payload)
-    combined = {}
-    for name, by_piece in copies.items():
-        rows, values, _ = zip(*map(_merge, by_piece.values()))
-        combined[name] = Partial(np.concatenate(rows), np.concatenate(values))
-    return combined
+    copies = defaultdict(dict)
+    for name, piece, source, payload in zip(*(table[column].to_pylist() for column in _LABELS), table["payload"]):
+        copies[name, piece][source] = payload
+    for (name, _), payloads in copies.items():
+        merged = _merge(payloads[source] for source in sorted(payloads))
+        results[name][merged.rows] = merged.values

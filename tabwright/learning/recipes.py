@@ -13,7 +13,8 @@ from tabwright.operators.splits import SEED
 
 FIRST_BETA, SECOND_BETA, ADAM_EPSILON = 0.9, 0.999, 1e-8
 _CLIP_EPSILON = 1e-6
-_CACHED_VALUES = 80_000
+# An update works on this many values at a time, so that its dozen passes over them stay in the CPU cache.
+_CACHED_VALUES = 36_000
 
 
 @dataclass(frozen=True)

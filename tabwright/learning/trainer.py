@@ -11,7 +11,7 @@ again returns the same result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -19,8 +19,8 @@ from typing import NamedTuple
 import numpy as np
 
 from tabwright.learning.blocks import NO_FOLD, Blocks, Examples
-from tabwright.learning.local_steps import Learner, SparseLearner, trains_sparsely
-from tabwright.learning.network import Network, narrow
+from tabwright.learning.local_steps import learner_for
+from tabwright.learning.network import Network
 from tabwright.learning.objectives import Objective, Tally
 from tabwright.learning.partials import Partial
 from tabwright.learning.progress import Checkpoints, EpochScore, Progress
@@ -72,21 +72,16 @@ def _learn_block(
         own = examples.take(run.trains_on(examples.folds))
         if not len(own.labels):
             continue
-        inputs = state.shape[1] - recipe.architecture(run.objective.outputs).tail_rows
-        rows, kind = np.arange(state.shape[1]), Learner
-        if trains_sparsely(recipe, inputs):
-            used, places = narrow(own.places, own.numbers.shape[1])
-            own, rows, kind = own._replace(places=places), np.concatenate([used, rows[inputs:]]), SparseLearner
-        state, weights = state.take(rows, axis=1), np.full(len(rows), float(len(own.labels)))
-        learner, tallies = kind(recipe, run.objective, state, steps), []
+        learner, tallies = learner_for(recipe, run.objective, own, state, steps), []
+        weights = np.full(len(learner.rows), float(len(own.labels)))
         for epoch in epochs:
-            tallies.append(learner.epoch(own, run.rng(recipe, epoch, block)))
+            tallies.append(learner.epoch(run.rng(recipe, epoch, block)))
             if epoch != epochs[-1] and run.scores(epoch, recipe):
-                yield f"{run_no}/epoch {epoch}", Partial(rows, state[0].copy(), weights)
-        for no, matrix in enumerate(state):
-            yield f"{run_no}/state {no}", Partial(rows, matrix, weights)
+                yield f"{run_no}/epoch {epoch}", Partial(learner.rows, learner.state[0].copy(), weights)
+        for no, matrix in enumerate(learner.state):
+            yield f"{run_no}/state {no}", Partial(learner.rows, matrix, weights)
         yield f"{run_no}/tallies", Partial.of_sums(tallies)
-        yield f"{run_no}/steps", Partial.of_sums([(learner.steps - steps, 1)])
+        yield f"{run_no}/steps", Partial.of_sums([[learner.steps - steps]])._replace(weights=weights[:1])
 
 
 def _score_block(
@@ -157,40 +152,41 @@ class Trainer:
         return bool(plateau) and any(p.schedule.stalled_epochs + unscored > plateau.patience for p in self.progress)
 
     def _learn(self, epochs: range) -> None:
-        tallies = np.zeros((len(self._runs), len(epochs), len(Tally._fields)))
-        for turn in range(self._blocks.turns):
-            merged = self._take_turn(turn, epochs)
-            for run_no, progress in enumerate(self.progress):
-                if f"{run_no}/steps" not in merged:
-                    continue
-                for no, matrix in enumerate(progress.state):
-                    _overlay(matrix, merged[f"{run_no}/state {no}"])
-                steps, workers = merged[f"{run_no}/steps"].values[0]
-                progress.steps += round(steps / workers)
-                tallies[run_no] += merged[f"{run_no}/tallies"].values
+        earlier = {
+            f"{run_no}/epoch {epoch}": progress.state[0].copy()
+            for run_no, (run, progress) in enumerate(zip(self._runs, self.progress))
+            for epoch in epochs[:-1]
+            if run.scores(epoch, self._recipe)
+        }
+        tallies = sum(self._take_turn(turn, epochs, earlier) for turn in range(self._blocks.turns))
         for run_no, (run, progress) in enumerate(zip(self._runs, self.progress)):
             progress.epoch = epochs[-1]
             for epoch, learned in zip(epochs, tallies[run_no]):
                 if run.scores(epoch, self._recipe):
-                    matrix = _overlay(progress.state[0].copy(), merged.get(f"{run_no}/epoch {epoch}"))
+                    matrix = progress.state[0].copy() if epoch == epochs[-1] else earlier[f"{run_no}/epoch {epoch}"]
                     self._waiting.append(_Finished(run_no, epoch, matrix, learned))
 
-    def _take_turn(self, turn: int, epochs: range) -> dict[str, Partial]:
-        jobs, result_bytes = [], 0
-        for run, progress in zip(self._runs, self.progress):
+    def _take_turn(self, turn: int, epochs: range, earlier: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Replace each run's state by the workers' average, and fill in the averages of the earlier epochs."""
+        tallies, steps = Tally.zeros(len(self._runs), len(epochs)), np.zeros((len(self._runs), 1, 1))
+        jobs, results = [], dict(earlier)
+        for run_no, (run, progress) in enumerate(zip(self._runs, self.progress)):
             optimizer = replace(self._recipe.optimizer, rate=progress.schedule.learning_rate)
             jobs.append((run, replace(self._recipe, optimizer=optimizer), progress.steps))
-            result_bytes += progress.state[0].nbytes * (3 + run.curve * (len(epochs) - 1))
-        states = [progress.state for progress in self.progress]
-        return self._blocks.reduce(partial(_learn_block, jobs, epochs), states, result_bytes, turn)
+            results |= {f"{run_no}/state {no}": matrix for no, matrix in enumerate(progress.state)}
+            results |= {f"{run_no}/tallies": tallies[run_no], f"{run_no}/steps": steps[run_no]}
+        self._blocks.reduce(partial(_learn_block, jobs, epochs), [p.state for p in self.progress], results, turn)
+        for progress, taken in zip(self.progress, steps):
+            progress.steps += round(taken.item())
+        return tallies
 
     def _score_waiting(self) -> None:
         waiting, self._waiting = self._waiting, []
         runs = [self._runs[finished.run_no] for finished in waiting]
-        measured = dict.fromkeys(("train", "valid"), Partial.of_sums([Tally(0, 0, 0, 0)] * len(waiting)))
+        measured = {phase: Tally.zeros(len(waiting)) for phase in ("train", "valid")}
         if any(run.rescore or run.fold is not None for run in runs):
-            measured |= self._blocks.reduce(partial(_score_block, runs, self._recipe), [w.matrix for w in waiting])
-        for finished, run, train, valid in zip(waiting, runs, measured["train"].values, measured["valid"].values):
+            self._blocks.reduce(partial(_score_block, runs, self._recipe), [w.matrix for w in waiting], measured)
+        for finished, run, train, valid in zip(waiting, runs, measured["train"], measured["valid"]):
             progress = self.progress[finished.run_no]
             tallies = {"train": Tally(*(train if run.rescore else finished.learned)), "valid": Tally(*valid)}
             losses = {phase: float(tally.loss / tally.weight) for phase, tally in tallies.items() if tally.rows}
@@ -199,9 +195,3 @@ class Trainer:
             for phase, loss in losses.items():
                 rows, score = int(tallies[phase].rows), run.objective.score(tallies[phase])
                 progress.history.append(EpochScore(finished.epoch, phase, rows, loss, score, progress.schedule[0]))
-
-
-def _overlay(matrix: np.ndarray, update: Partial | None) -> np.ndarray:
-    if update is not None:
-        matrix[update.rows] = update.values
-    return matrix

@@ -62,9 +62,10 @@ def continue_training(
     state[0] = model.network.matrix
     report = []
     for step in range(steps + 1 if rows else 0):
-        sums = blocks.reduce(partial(_block_gradient, architecture, objective), state[:1], state[0].nbytes)
-        tally = Tally(*sums["tally"].values[0])
-        gradient = architecture.learned(sums["gradient"].values / tally.weight)
+        sums = {"gradient": np.zeros_like(state[0]), "tally": Tally.zeros(1)}
+        blocks.reduce(partial(_block_gradient, architecture, objective), state[:1], sums)
+        tally = Tally(*sums["tally"][0])
+        gradient = architecture.learned(sums["gradient"] / tally.weight)
         report.append((step, tally.loss / tally.weight, objective.score(tally), np.linalg.norm(gradient)))
         if step < steps:
             optimizer.update(*map(architecture.learned, state), gradient, step + 1)
