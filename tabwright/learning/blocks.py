@@ -30,6 +30,7 @@ BLOCK_BYTES = 32 << 20
 # Every task holds the parameters in memory, so larger ones could not be used by any route.
 MAX_PARAMETER_BYTES = 2 << 30
 NO_FOLD = -1
+_MAX_DEALING_TASKS = 50_000
 
 
 class Examples(NamedTuple):
@@ -133,7 +134,8 @@ class Blocks:
             f"double({sqltext.name(label)}) AS label",
             f"coalesce(int({fold}), {NO_FOLD}) AS fold",
         )
-        dealt = examples.repartitionById(workers, "block").groupBy("block")
+        tasks = max(min(workers * turns, _MAX_DEALING_TASKS), workers)
+        dealt = examples.repartitionById(tasks, "block").groupBy("block")
         packed = dealt.applyInArrow(_pack, "block INT, examples BINARY").selectExpr("*", f"block DIV {workers} AS turn")
         return cls(write_table(packed, scratch_folder(df.sparkSession, "blocks"), ["turn"]), rows, workers, turns)
 

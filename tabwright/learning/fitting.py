@@ -50,6 +50,7 @@ def fit_runs(
     The rows are counted unless ``rows`` gives their number.
     """
     rows = df.count() if rows is None else rows
+    features = checkpoints.pin_features(df.sparkSession, features) if checkpoints else features
     workers = recipe.workers or default_workers(rows, recipe.batch_size)
     fold = fold if any(run.fold is not None for run in runs) else "NULL"
     blocks = Blocks.deal(df, features, label, key=key, rows=rows, workers=workers, fold=fold, seed=recipe.seed)

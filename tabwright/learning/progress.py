@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 
 from tabwright.learning.arrays import read_arrays, write_arrays
 from tabwright.learning.recipes import Schedule
-from tabwright.sources.storage import Versions
+from tabwright.operators.features import Features
+from tabwright.sources.fitted import FEATURE_PIECES, load_features, save_features
+from tabwright.sources.storage import Versions, child
 
 
 class EpochScore(NamedTuple):
@@ -44,6 +46,14 @@ class Checkpoints:
     folder: str
     every: int = 10
 
+    def pin_features(self, spark: SparkSession, features: Features) -> Features:
+        """The features that the run started with. Fitted again, they could differ in their last bits."""
+        versions = Versions(spark, child(self.folder, "features"), FEATURE_PIECES)
+        if (newest := versions.newest()) is not None:
+            return load_features(spark, versions.path(newest))
+        save_features(spark, features, versions.path(versions.next()))
+        return features
+
     def save(self, spark: SparkSession, identity: str, runs: Sequence[Progress]) -> None:
         notes = {"identity": identity, "runs": [(run.schedule, run.epoch, run.steps, run.history) for run in runs]}
         arrays = {f"state_{no}": run.state for no, run in enumerate(runs)}

@@ -152,13 +152,18 @@ class Encoder:
         return f"concat({', '.join(blocks)})"
 
     def transform(self, df: DataFrame, cols: Sequence[str]) -> DataFrame:
-        """Replace ``cols`` by named 0/1 columns at the end of the table. For fields with few levels."""
-        kept = [sqltext.name(col) for col in df.columns if col not in cols]
-        indicators = [
-            f"int(string({sqltext.name(field)}) <=> {sqltext.text(category)}) AS {sqltext.name(name)}"
-            for (field, category), name in zip(self.levels, self.names)
-        ]
-        return df.selectExpr(*kept, *indicators)
+        """Replace ``cols`` by named 0/1 columns at the end of the table. For fields with few levels.
+
+        Spark ignores case in names, so a name that is taken in any spelling gets a ``_`` appended.
+        """
+        columns = {col: sqltext.name(col) for col in df.columns if col not in cols}
+        taken = {col.lower() for col in columns}
+        for (field, category), name in zip(self.levels, self.names):
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            columns[name] = f"int(string({sqltext.name(field)}) <=> {sqltext.text(category)})"
+        return df.selectExpr(*(f"{sql} AS {sqltext.name(name)}" for name, sql in columns.items()))
 
 
 def _join_places(df: DataFrame, field: str, places: Mapping[str, int]) -> DataFrame:
@@ -168,15 +173,6 @@ def _join_places(df: DataFrame, field: str, places: Mapping[str, int]) -> DataFr
     return lookup(keyed, table, "_category", size).drop("_category")
 
 
-def require_known(located: DataFrame, fields: Sequence[str], among: str = "true") -> DataFrame:
-    """Fail the job on a row that meets ``among`` and has a level that the encoder lacks."""
-    for field in fields:
-        known = f"NOT ({among}) OR {sqltext.name(index_column(field))} IS NOT NULL"
-        message = f"format_string('unseen level of %s: %s', {sqltext.text(field)}, {sqltext.name(field)})"
-        located = located.where(f"assert_true({known}, {message}) IS NULL")
-    return located
-
-
 def onehot_drop_first(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Named indicators for all levels of ``cols`` but the smallest of each."""
     return Encoder.fit(df, cols, drop_first=True).transform(df, cols)
@@ -190,4 +186,8 @@ def onehot_with_missing(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
 
 def onehot_strict(df: DataFrame, cols: Sequence[str], encoder: Encoder | None = None) -> DataFrame:
     """The sparse encoding of ``cols``, failing on a level that the encoder lacks."""
-    return require_known((encoder or Encoder.fit(df, cols)).locate(df, fields=cols), cols)
+    checked = {}
+    for col in cols:
+        failure = f"raise_error(format_string('unseen level of %s: %s', {sqltext.text(col)}, {sqltext.name(col)}))"
+        checked[index_column(col)] = f"coalesce({sqltext.name(index_column(col))}, {failure})"
+    return replace_columns((encoder or Encoder.fit(df, cols)).locate(df, fields=cols), checked)

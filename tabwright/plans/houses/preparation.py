@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sqltext
 from tabwright.functions.scalars import sum_feature
-from tabwright.operators.encoding import MISSING_NAME, Encoder, index_column, onehot_layout
+from tabwright.operators.encoding import MISSING_NAME, Encoder, index_column, onehot_layout, onehot_with_missing
 from tabwright.operators.features import Features
-from tabwright.operators.frames import null_non_finite, numeric_columns, text_columns, union_with_origin
+from tabwright.operators.frames import fill_missing, null_non_finite, numeric_columns, text_columns, union_with_origin
 from tabwright.operators.ranking import with_row_index
-from tabwright.operators.scaling import Scaler, column_moments, merge_moments, partial_moments, with_deviation
+from tabwright.operators.scaling import (
+    Scaler,
+    column_moments,
+    merge_moments,
+    partial_moments,
+    with_deviation,
+    zscore_sample,
+)
 from tabwright.operators.splits import kfold_contiguous
 from tabwright.session import concurrently
 from tabwright.sources.fitted import load_features, save_feature_names, save_features
@@ -105,6 +112,13 @@ def house_feature_matrix(spark: SparkSession, data_dir: str, output: str | None
     )[0]
 
 
+def house_encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's inputs as one named column each, like ``lot_area`` and ``fence_nan``, for people to read."""
+    houses = house_union_features(spark, data_dir)
+    numbers, texts = feature_columns(houses)
+    return onehot_with_missing(fill_missing(zscore_sample(houses, numbers), numbers, MISSING_INPUT), texts)
+
+
 def house_train_fitted_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode the test houses from a saved ``scaler`` and ``encoder`` that only the training houses shaped."""
     (train, test), output = map(with_total_area, read_houses(spark, data_dir)), output_folder(spark, output)

@@ -119,8 +119,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(sqltext.ddl(TABLES[table])).parquet(child(data_dir, f"{table}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of :data:`TABLES` as a stream of its present and future files."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 256 << 30) -> DataFrame:
+    """One of :data:`TABLES` as a stream of its present and future files. A backlog comes in several batches."""
     # A file stream takes a plain path for a folder, while a pattern may also match a single file.
     pattern = child(escape_glob(data_dir), f"{{{table}}}.parquet")
-    return spark.readStream.schema(sqltext.ddl(TABLES[table])).parquet(pattern)
+    return spark.readStream.schema(sqltext.ddl(TABLES[table])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -18,6 +18,7 @@ from tabwright.session import concurrently
 from tabwright.sources.storage import output_folder
 from tabwright.sources.tables import read_table, stream_table
 from tabwright.streaming.backfill import backfill
+from tabwright.streaming.resends import drop_resent
 from tabwright.streaming.sinks import SummaryTable, append_to_table, read_appended
 
 VOCABULARY = SummaryTable(
@@ -65,7 +66,7 @@ def start_quoting(
     requests: DataFrame, model: Model, declared: Declared, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one quote or refusal per request to ``quotes``. Every answered id is remembered for good."""
-    quotes = score_requests(model, requests.dropDuplicates(["request_id"]), declared)
+    quotes = score_requests(model, drop_resent(requests, ["request_id"]), declared)
     return append_to_table(quotes.select(*QUOTE_COLUMNS), output, "quotes", every)
 
 
@@ -117,5 +118,5 @@ def stream_equip_daily_loss(spark: SparkSession, data_dir: str, output: str | No
     (model, declared), output = _model_and_declared(spark, data_dir), output_folder(spark, output)
     if model is None:
         return no_rows(spark, DAILY_LOSS.columns)
-    start_daily_loss(stream_table(spark, data_dir, "equip_sales"), model, declared, output).awaitTermination()
+    backfill(read_sales(spark, data_dir), lambda sales: start_daily_loss(sales, model, declared, output))
     return DAILY_LOSS.read(spark, output)

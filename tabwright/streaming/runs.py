@@ -11,6 +11,7 @@ from tabwright.plans.runs.reports import BATCH_KEY
 from tabwright.sources.storage import output_folder
 from tabwright.sources.tables import read_table
 from tabwright.streaming.backfill import backfill
+from tabwright.streaming.resends import drop_resent
 from tabwright.streaming.sinks import SummaryTable
 
 
@@ -59,7 +60,7 @@ def _summarize(batches: DataFrame) -> DataFrame:
 
 def start_monitor(logs: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep :data:`PROGRESS` up to date. Every logged batch is remembered for good, so no resend counts."""
-    return PROGRESS.maintain(logs.dropDuplicates(list(BATCH_KEY)), _summarize, output, every)
+    return PROGRESS.maintain(drop_resent(logs, BATCH_KEY), _summarize, output, every)
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
