@@ -91,7 +91,8 @@ def _pack(key, rows):
     return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "examples": [packed.getvalue()]})
 
 
-def _unpack(packed: pa.BinaryScalar) -> Examples:
+def unpack(packed: pa.BinaryScalar) -> Examples:
+    """The examples in a stored block."""
     stream = io.BytesIO(packed.as_py())
     return Examples(*(np.load(stream) for _ in Examples._fields))
 
@@ -154,7 +155,7 @@ class Blocks:
             keep_freed_memory()
             for batch in batches:
                 for block, packed in zip(batch["block"].to_pylist(), batch["examples"]):
-                    for name, partial in work(block, _unpack(packed), shared.value):
+                    for name, partial in work(block, unpack(packed), shared.value):
                         yield from to_pieces(name, block % sources, partial)
 
         try:

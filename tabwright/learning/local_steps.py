@@ -92,10 +92,11 @@ class SparseLearner(Learner):
         self._seats = min(len(used), numbers + fields * (self.recipe.batch_size + 1))
         self._bench = _aligned_zeros((4, self._seats + tail, state.shape[2]), state.dtype)
         self._bench[:3, -tail:] = state[:, -tail:]
-        self._idle, self._drift = np.zeros(len(used)), np.zeros(len(used))
+        # Per input: the steps it sat out, how far a unit of momentum carried it, and that sum weighted by epsilon.
+        self._missed = np.zeros((3, len(used)))
 
     def epoch(self, rng: np.random.Generator) -> Tally:
-        tally, inputs = super().epoch(rng), len(self._idle)
+        tally, inputs = super().epoch(rng), self._missed.shape[1]
         self.state[:, inputs:] = self._bench[:3, self._seats :]
         for start in range(0, inputs, max(self._seats, 1)):
             some = slice(start, min(start + self._seats, inputs))
@@ -113,27 +114,31 @@ class SparseLearner(Learner):
         outputs = super()._step(numbers, local, labels, shares, rng)
         self.state[:, used] = seated
 
-        optimizer = self.recipe.optimizer
-        self._idle += 1
-        self._drift *= 1 - optimizer.rate * optimizer.decay
-        self._drift += optimizer.step_terms(self.steps)[0] * (FIRST_BETA / math.sqrt(SECOND_BETA)) ** self._idle
-        self._idle[used] = self._drift[used] = 0
+        optimizer, idle = self.recipe.optimizer, self._missed[0]
+        idle += 1
+        size, epsilon = optimizer.step_terms(self.steps)
+        self._missed[1:] *= 1 - optimizer.rate * optimizer.decay
+        self._missed[1] += size * (FIRST_BETA / math.sqrt(SECOND_BETA)) ** idle
+        self._missed[2] += size * epsilon * (FIRST_BETA / SECOND_BETA) ** idle
+        self._missed[:, used] = 0
         return outputs
 
     def _catch_up(self, inputs: np.ndarray | slice, rows: np.ndarray) -> None:
         """Apply the steps that these inputs sat out."""
-        optimizer, idle, (weights, first, second) = self.recipe.optimizer, self._idle[inputs], rows
-        factors = [(1 - optimizer.rate * optimizer.decay) ** idle, FIRST_BETA**idle, SECOND_BETA**idle]
-        shrink, fade_first, fade_second, drift = np.stack([*factors, self._drift[inputs]]).astype(rows.dtype)[..., None]
+        optimizer, (weights, first, second) = self.recipe.optimizer, rows
+        idle, drift, epsilon = self._missed[:, inputs]
+        factors = [(1 - optimizer.rate * optimizer.decay) ** idle, FIRST_BETA**idle, SECOND_BETA**idle, drift]
+        factors.append(np.divide(epsilon, drift, out=np.ones_like(drift), where=drift > 0))
+        shrink, fade_first, fade_second, drift, epsilon = np.array(factors, rows.dtype)[..., None]
         moved = np.sqrt(second, out=self._bench[3, : len(second)])
-        moved += optimizer.step_terms(max(self.steps, 1))[1]
+        moved += epsilon
         np.divide(first, moved, out=moved)
         moved *= drift
         weights *= shrink
         weights -= moved
         first *= fade_first * (fade_first > _NEGLIGIBLE[1])
         second *= fade_second
-        self._idle[inputs] = self._drift[inputs] = 0
+        self._missed[:, inputs] = 0
 
 
 def learner_for(recipe: Recipe, objective: Objective, examples: Examples, state: np.ndarray, steps: int) -> Learner:

@@ -70,8 +70,8 @@ def test_sparse_steps_equal_dense_steps():
     dense, sparse = Learner(SMALL, Huber(), examples, state, 0), learner_for(SMALL, Huber(), examples, state, 0)
     assert isinstance(sparse, SparseLearner) and len(sparse.rows) < len(dense.rows)
     for epoch in range(2):
-        assert sparse.epoch(np.random.default_rng(epoch)) == pytest.approx(dense.epoch(np.random.default_rng(epoch)), rel=1e-4)
-    np.testing.assert_allclose(sparse.state, dense.state[:, sparse.rows], atol=2e-3)
+        assert sparse.epoch(np.random.default_rng(epoch)) == pytest.approx(dense.epoch(np.random.default_rng(epoch)))
+    np.testing.assert_allclose(sparse.state, dense.state[:, sparse.rows], atol=1e-7)
     assert np.abs(dense.state[0] - state[0]).max() > 0.1
 
 
