@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--seed", type=int, default=preset and preset.seed)
         if preset:
             options.add_argument("--workers", type=int, help="copies that train side by side; by default from the rows")
-            options.add_argument("--fit-on", choices=("all", "train"), default="all", help="rows that shape the features")
+            options.add_argument("--fit-on", choices=("all", "train"), default="all", help="rows that shape features")
         return options
 
     signals = command("signals", _signals, "train and evaluate the weak-signal classifier", CLASSIFIER)

@@ -36,10 +36,19 @@ def array(items: Iterable[str], element_type: str) -> str:
     return f"CAST(array({', '.join(items)}) AS ARRAY<{element_type}>)"
 
 
+def long_array(items: Iterable[str], element_type: str) -> str:
+    """An :func:`array` of dozens of computed items.
+
+    Fused with the scan, they would make one method too long for the JVM to compile, which runs ten times
+    slower. The lambda over no elements gives them a stage of their own, whose code Spark splits up.
+    """
+    return f"concat({array(items, element_type)}, transform({array((), element_type)}, item -> item))"
+
+
 def is_one_of(expression: str, values: Iterable[str]) -> str:
-    """A test for membership in a list of strings that is false, not null, for a null value."""
+    """A test for membership in a list of strings, which may be empty."""
     listed = ", ".join(map(text, values))
-    return f"coalesce({expression} IN ({listed}), false)" if listed else "false"
+    return f"{expression} IN ({listed})" if listed else "false"
 
 
 def finite(expression: str) -> str:

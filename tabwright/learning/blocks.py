@@ -82,7 +82,8 @@ def default_workers(rows: int, batch_size: int) -> int:
 
 def _pack(key, rows):
     rows = rows.sort_by("key")
-    arrays = [as_matrix(rows["_numbers"]), as_matrix(rows["_places"]), rows["label"].to_numpy(), rows["fold"].to_numpy()]
+    arrays = [as_matrix(rows["_numbers"]), as_matrix(rows["_places"])]
+    arrays += [rows["label"].to_numpy(), rows["fold"].to_numpy()]
     if not (np.isfinite(arrays[0]).all() and np.isfinite(arrays[2]).all()):
         raise ValueError("training rows must have finite features and labels")
     packed = io.BytesIO()

@@ -96,7 +96,13 @@ def fit_classifier(
 
 
 def fit_regressor(
-    df: DataFrame, features: Features, label: str, validation: str | None = None, *, recipe: Recipe = REGRESSOR, **options
+    df: DataFrame,
+    features: Features,
+    label: str,
+    validation: str | None = None,
+    *,
+    recipe: Recipe = REGRESSOR,
+    **options,
 ) -> Fit:
     """Train on squared error. Rows that meet the SQL condition ``validation`` are only scored."""
     run = Run(SquaredError(), fold=0 if validation else None, rescore=True)

@@ -84,7 +84,8 @@ class SparseLearner(Learner):
     """
 
     def _copy(self, state: np.ndarray) -> None:
-        numbers, fields, tail = self.examples.numbers.shape[1], self.examples.places.shape[1], self.architecture.tail_rows
+        numbers, fields = self.examples.numbers.shape[1], self.examples.places.shape[1]
+        tail = self.architecture.tail_rows
         used, places = narrow(self.examples.places, numbers)
         self.examples = self.examples._replace(places=places)
         self.rows = np.concatenate([used, np.arange(state.shape[1] - tail, state.shape[1])])

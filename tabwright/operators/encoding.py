@@ -39,11 +39,12 @@ def observed_categories(
     counts = counts or {"row_count": "true"}
     values = sqltext.array((f"string({sqltext.name(col)})" for col in cols), "STRING")
     flags = [f"{condition} AS {name}" for name, condition in counts.items()]
-    cells = df.selectExpr(f"posexplode({values}) AS (field_no, category)", *flags)
+    rows = df.selectExpr(f"{values} AS texts", *flags)
     if with_missing:
-        fields = df.sparkSession.range(0, len(cols), numPartitions=1)
-        cells = cells.union(fields.selectExpr("int(id)", "string(NULL)", *["false"] * len(counts)))
-    else:
+        placeholder = df.sparkSession.range(0, 1, numPartitions=1)
+        rows = rows.union(placeholder.selectExpr(f"array_repeat(string(NULL), {len(cols)})", *["false"] * len(counts)))
+    cells = rows.selectExpr(*counts, "posexplode(texts) AS (field_no, category)")
+    if not with_missing:
         cells = cells.where("category IS NOT NULL")
     levels = cells.groupBy("field_no", "category").agg(*(F.expr(f"count_if({name}) AS {name}") for name in counts))
     return levels.selectExpr(f"{sqltext.array(map(sqltext.text, cols), 'STRING')}[field_no] AS field", "*")

@@ -25,10 +25,11 @@ def partial_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
     far from 0. Without ``by``, every feature has a row even if the table is empty.
     """
     values = sqltext.array((f"double({sqltext.name(col)})" for col in cols), "DOUBLE")
-    cells = df.selectExpr(*by, f"posexplode({values}) AS (feature_index, value)", "true AS is_row")
+    rows = df.selectExpr(*by, f"{values} AS numbers", "true AS is_row")
     if not by:
-        features = df.sparkSession.range(0, len(cols), numPartitions=1)
-        cells = cells.union(features.selectExpr("int(id)", "double(NULL)", "false"))
+        placeholder = df.sparkSession.range(0, 1, numPartitions=1)
+        rows = rows.union(placeholder.selectExpr(f"array_repeat(double(NULL), {len(cols)})", "false"))
+    cells = rows.selectExpr(*by, "is_row", "posexplode(numbers) AS (feature_index, value)")
     cells = cells.withColumn("value", F.expr(sqltext.finite("value")))
     summaries = (
         "count_if(is_row) AS row_count",
@@ -122,7 +123,7 @@ class Scaler:
 
     def array_sql(self, element_type: str) -> str:
         """SQL for all scaled values as one array."""
-        return sqltext.array((f"CAST({scale.sql} AS {element_type})" for scale in self.scales), element_type)
+        return sqltext.long_array((f"CAST({scale.sql} AS {element_type})" for scale in self.scales), element_type)
 
     def transform(self, df: DataFrame, prefix: str = "") -> DataFrame:
         """Replace the columns by their scaled values, or add these under a ``prefix``."""

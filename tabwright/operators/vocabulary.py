@@ -54,5 +54,6 @@ def unknown_categories(df: DataFrame, allowed: dict[str, Sequence[str]], order_b
         f"{sqltext.is_one_of(sqltext.name(col), values)} AS known)"
         for col, values in allowed.items()
     )
-    unknown = df.selectExpr(f"{sqltext.name(order_by)} AS place", f"inline(array({cells}))").where("NOT known")
+    checked = df.selectExpr(f"{sqltext.name(order_by)} AS place", f"inline(array({cells}))")
+    unknown = checked.where("known IS NOT TRUE")
     return unknown.groupBy("field", "category").agg(F.expr("count(*) AS row_count"), F.expr("min(place) AS first_row"))

@@ -53,7 +53,11 @@ class HouseStore:
         """
         ledger, load_no = self.ledger(), self._loads.next()
         verdicts = checksum_audit(of_datasets(files, HOUSE_DATASETS), manifest, listed_too=False).selectExpr(
-            "file_name", "dataset", "if(status = 'ok', 'loaded', status) AS status", "actual_sha1", f"{load_no}L AS load_no"
+            "file_name",
+            "dataset",
+            "if(status = 'ok', 'loaded', status) AS status",
+            "actual_sha1",
+            f"{load_no}L AS load_no",
         )
         known = ledger.selectExpr("file_name AS known_name", "status AS known_status", "actual_sha1 AS known_sha1")
         settled = "known_status = 'loaded' OR (known_status = status AND known_sha1 = actual_sha1)"

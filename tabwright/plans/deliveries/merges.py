@@ -40,7 +40,9 @@ def merge_into_refined(delivered: DataFrame, folder: str) -> DataFrame:
     Stored rows are never rewritten, and merging the same records again adds nothing.
     """
     firsts = delivered.groupBy(*KEY).agg(F.expr(f"min(struct(file_name, record_no, {LABEL})) AS first"))
-    rows = firsts.selectExpr("true AS inserted", "first.file_name", "first.record_no AS source_no", *KEY, f"first.{LABEL}")
+    rows = firsts.selectExpr(
+        "true AS inserted", "first.file_name", "first.record_no AS source_no", *KEY, f"first.{LABEL}"
+    )
     return _add_unseen(Versions(delivered.sparkSession, folder), rows)
 
 

@@ -36,7 +36,8 @@ class Declared:
     @classmethod
     def from_ranges(cls, main_ranges: DataFrame, slot_ranges: DataFrame) -> Declared:
         """The distinct ``attr`` values of the two tables of attribute ranges."""
-        return cls.from_table(main_ranges.selectExpr("'main' AS role", "attr").union(slot_ranges.selectExpr("'slot'", "attr")))
+        main, slots = main_ranges.selectExpr("'main' AS role", "attr"), slot_ranges.selectExpr("'slot'", "attr")
+        return cls.from_table(main.union(slots))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Declared:

@@ -24,6 +24,7 @@ from tabwright.plans.equipment.declared import (
 )
 from tabwright.plans.equipment.validation import (
     NUMERIC_FEATURES,
+    only_valid,
     read_valid_sales,
     valid_sales,
     with_features,
@@ -126,11 +127,15 @@ def encode_requests(requests: DataFrame, folder: str, strict: bool = False) -> D
     scaled = features.scaler.array_sql("FLOAT") if features.encoder.levels else "CAST(NULL AS ARRAY<FLOAT>)"
     encoded = {"scaled": scaled, **_INDEXES}
     return mark_unseen(located, features.encoder, "error" if strict else "refuse").selectExpr(
-        "request_id", "status", *(f"if(status IN ('ok', 'unseen'), {sql}, NULL) AS {name}" for name, sql in encoded.items())
+        "request_id",
+        "status",
+        *(f"if(status IN ('ok', 'unseen'), {sql}, NULL) AS {name}" for name, sql in encoded.items()),
     )
 
 
-def equip_request_features(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def equip_request_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Fit the encoding on the sales, save it, and encode the requests from what was saved."""
     output = output_folder(spark, output)
     save_encoding(read_sales(spark, data_dir), read_declared(spark, data_dir), output)
@@ -139,8 +144,8 @@ def equip_request_features(spark: SparkSession, data_dir: str, output: str | Non
 
 def equip_random_split(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """Hold out exactly a fifth of the valid sales, written to ``split/subset=train`` and ``split/subset=valid``."""
-    sales = with_status(read_sales(spark, data_dir), read_declared(spark, data_dir)).where("status = 'ok'")
-    split = random_split(sales.drop("status"), seed=seed, held_out="valid")
+    sales = only_valid(read_sales(spark, data_dir), read_declared(spark, data_dir))
+    split = random_split(sales, seed=seed, held_out="valid")
     stored = write_table(split.rows, child(output_folder(spark, output), "split"), ["subset"])
     sizes = (f"{split.train_count}L AS train_rows", f"{split.held_out_count}L AS valid_rows")
     return stored.selectExpr("row_id", "serverid", "subset", *sizes)
@@ -148,4 +153,5 @@ def equip_random_split(spark: SparkSession, data_dir: str, output: str | None =
 
 def approx_equip_stable_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Hold out about a fifth of the valid sales, so that none changes sides when more arrive."""
-    return stable_split(read_valid_sales(spark, data_dir), seed=seed, held_out="valid").select("row_id", "serverid", "subset")
+    sides = stable_split(read_valid_sales(spark, data_dir), seed=seed, held_out="valid")
+    return sides.select("row_id", "serverid", "subset")

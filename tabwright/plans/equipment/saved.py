@@ -111,7 +111,8 @@ def approx_equip_error_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         return no_rows(spark, QUANTILE_COLUMNS)
     quantiles = F.percentile_approx(F.abs("error"), [p / 100 for p in PERCENTILES]).alias("quantiles")
     grouped = _errors(model, sales).groupBy(MAIN).agg(F.expr("count(*) AS scored_count"), quantiles)
-    return grouped.selectExpr(MAIN, "scored_count", *(f"quantiles[{no}] AS error_p{p}" for no, p in enumerate(PERCENTILES)))
+    errors = (f"quantiles[{no}] AS error_p{percent}" for no, percent in enumerate(PERCENTILES))
+    return grouped.selectExpr(MAIN, "scored_count", *errors)
 
 
 def equip_encoder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

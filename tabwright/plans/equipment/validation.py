@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import sqltext
@@ -21,7 +24,7 @@ from tabwright.sources.json_files import json_array_scan
 from tabwright.sources.storage import child, output_folder, write_by_outcome
 from tabwright.sources.tables import SALE_COLUMNS
 
-REQUIRED_NUMBERS = ("repair_num", "added_attr_num", "equip_level", "serverid", "sale_days", "kindid", "main_attrs_value")
+REQUIRED_NUMBERS = tuple(column for column, sql_type in SALE_COLUMNS.items() if sql_type == "BIGINT")
 SLOT_VALUES = tuple(f"{slot}_value" for slot in SLOTS)
 SQUARES = {"level_sq": "equip_level", "main_value_sq": "main_attrs_value"}
 PRODUCTS = {
@@ -46,24 +49,34 @@ def read_sales_json(spark: SparkSession, path: str) -> DataFrame:
     return json_array_scan(spark, path, SALE_COLUMNS, position="row_id")
 
 
+def _rules(equipment: DataFrame, declared: Declared) -> dict[str, Column]:
+    """The conditions that must be true, in order, by the status of a row that fails them."""
+    slot_names = ("", *declared.slot_names)
+    rules = {
+        "unknown_main": F.expr(sqltext.is_one_of(MAIN, declared.main_names)),
+        "unknown_slot": F.expr(" AND ".join(sqltext.is_one_of(slot, slot_names) for slot in SLOTS)),
+        "slot_gap": valid_slot_prefix(SLOTS),
+        "bad_date": F.isnotnull(parse_timestamp("pay_date", strict=False)),
+        "missing_number": F.expr(" AND ".join(f"{number} IS NOT NULL" for number in REQUIRED_NUMBERS)),
+        "bad_slot_value": F.expr(" AND ".join(f"({v} IS NULL OR {v} RLIKE {_SLOT_VALUE})" for v in SLOT_VALUES)),
+    }
+    if "price" in equipment.columns:
+        rules["bad_price"] = F.expr(f"{sqltext.finite('price')} >= 0")
+    return rules
+
+
 def with_status(equipment: DataFrame, declared: Declared) -> DataFrame:
     """Add the ``status``: the first rule that a row breaks, or ``ok``. A price is checked if there is one.
 
     This is a projection, so it shuffles nothing and works on streams.
     """
-    slot_names = ("", *declared.slot_names)
-    broken = {
-        "unknown_main": F.expr(f"NOT {sqltext.is_one_of(MAIN, declared.main_names)}"),
-        "unknown_slot": F.expr(" OR ".join(f"NOT {sqltext.is_one_of(slot, slot_names)}" for slot in SLOTS)),
-        "slot_gap": ~valid_slot_prefix(SLOTS),
-        "bad_date": F.isnull(parse_timestamp("pay_date", strict=False)),
-        "missing_number": F.expr(" OR ".join(f"{number} IS NULL" for number in REQUIRED_NUMBERS)),
-        "bad_slot_value": F.expr(" OR ".join(f"{value} NOT RLIKE {_SLOT_VALUE}" for value in SLOT_VALUES)),
-    }
-    if "price" in equipment.columns:
-        broken["bad_price"] = F.expr(f"coalesce({sqltext.finite('price')} < 0, true)")
-    status = F.coalesce(*(F.when(condition, name) for name, condition in broken.items()), F.lit("ok"))
-    return equipment.withColumn("status", status)
+    verdicts = (F.when(rule, None).otherwise(status) for status, rule in _rules(equipment, declared).items())
+    return equipment.withColumn("status", F.coalesce(*verdicts, F.lit("ok")))
+
+
+def only_valid(equipment: DataFrame, declared: Declared) -> DataFrame:
+    """The rows that pass all rules, unchanged."""
+    return equipment.where(reduce(operator.and_, _rules(equipment, declared).values()))
 
 
 def with_features(equipment: DataFrame) -> DataFrame:
@@ -91,7 +104,7 @@ def numeric_columns_sql() -> list[str]:
 
 def valid_sales(sales: DataFrame, declared: Declared) -> DataFrame:
     """The sales that pass all rules, with their features."""
-    return with_features(with_status(sales, declared).where("status = 'ok'").drop("status"))
+    return with_features(only_valid(sales, declared))
 
 
 def read_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +119,9 @@ def quarantine_invalid(sales: DataFrame, declared: Declared, output: str, strict
     return write_by_outcome(judged, child(output, "sales"))
 
 
-def equip_validate_sales(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def equip_validate_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Check every sale, and quarantine those that would abort or spoil training."""
     sales, declared = read_sales(spark, data_dir), read_declared(spark, data_dir)
     return quarantine_invalid(sales, declared, output_folder(spark, output), strict).select("row_id", "status")

@@ -104,7 +104,8 @@ def signal_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     per_class = materialize(partial_moments(usable(refine(read_readings(spark, data_dir))), MEASURES, [LABEL]))
     overall = with_deviation(merge_moments(per_class), ddof=0)
     compared = per_class.join(overall.selectExpr("feature", "row_count AS total", "mean AS center", "std"), "feature")
-    distances = (f"max(if(std = 0, 0D, (mean - center) / std)) FILTER (WHERE feature = '{m}') AS mean_z_{m}" for m in MEASURES)
+    distance = "if(std = 0, 0D, (mean - center) / std)"
+    distances = (f"max({distance}) FILTER (WHERE feature = '{m}') AS mean_z_{m}" for m in MEASURES)
     totals = ("max(row_count) AS reading_count", "max(row_count / total) AS share", *distances)
     return compared.groupBy(LABEL).agg(*map(F.expr, totals))
 

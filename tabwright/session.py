@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile methods above this size, so Spark should not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -132,7 +132,11 @@ class Versions:
         return write_table(df, self.path(self.next()))
 
     def read(
-        self, schema: StructType | str, versions: Sequence[int] | None = None, piece: str = "", partitioned: bool = False
+        self,
+        schema: StructType | str,
+        versions: Sequence[int] | None = None,
+        piece: str = "",
+        partitioned: bool = False,
     ) -> DataFrame:
         """The rows of the given versions together; by default those of all complete ones."""
         paths = [escape_glob(self.path(v, piece)) for v in (self.complete() if versions is None else versions)]

@@ -123,4 +123,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
     """One of :data:`TABLES` as a stream of its present and future files. A backlog comes in several batches."""
     # A file stream takes a plain path for a folder, while a pattern may also match a single file.
     pattern = child(escape_glob(data_dir), f"{{{table}}}.parquet")
-    return spark.readStream.schema(sqltext.ddl(TABLES[table])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(sqltext.ddl(TABLES[table]))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -23,7 +23,13 @@ from tabwright.streaming.sinks import SummaryTable, append_to_table, read_append
 
 VOCABULARY = SummaryTable(
     "vocabulary",
-    {COMBINATION: "STRING", "combination_code": "BIGINT", "sale_count": "BIGINT", "first_sold": "DATE", "last_sold": "DATE"},
+    {
+        COMBINATION: "STRING",
+        "combination_code": "BIGINT",
+        "sale_count": "BIGINT",
+        "first_sold": "DATE",
+        "last_sold": "DATE",
+    },
     {"sale_count": "sum(sale_count)", "first_sold": "min(first_sold)", "last_sold": "max(last_sold)"},
 )
 
@@ -91,8 +97,9 @@ def stream_equip_intake(spark: SparkSession, data_dir: str, output: str | None =
         query.awaitTermination()
     stored = read_appended(spark, output, "features", {"log_price": "DOUBLE", "sale_month": "STRING"})
     quarantined = read_appended(spark, output, "quarantine", {"status": "STRING"})
-    sales = stored.selectExpr("'ok' AS status", "sale_month", "log_price").union(quarantined.selectExpr("status", "''", "NULL"))
-    return sales.groupBy("status", "sale_month").agg(F.expr("count(*) AS sale_count"), F.expr("avg(log_price) AS mean_log_price"))
+    sales = stored.selectExpr("*", "'ok' AS status").union(quarantined.selectExpr("NULL", "''", "status"))
+    totals = ("count(*) AS sale_count", "avg(log_price) AS mean_log_price")
+    return sales.groupBy("status", "sale_month").agg(*map(F.expr, totals))
 
 
 def stream_equip_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

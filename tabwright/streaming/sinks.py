@@ -19,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -95,12 +96,12 @@ class SummaryTable:
             summaries.write.format("noop").mode("append").save()
             return
         if done and batch_id % self.snapshot_every == 0:
-            summaries = summaries.select(*self.columns).union(store.read(sqltext.ddl(self.columns), self._current(done)))
+            summaries = summaries.unionByName(store.read(sqltext.ddl(self.columns), self._current(done)))
         write_table(self.merge(summaries), store.path(batch_id))
 
     def maintain(
         self, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], output: str, every: str | None = None
     ) -> StreamingQuery:
         """Keep the table up to date from a stream. ``summarize`` turns a batch into rows of the table."""
-        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.upsert(summarize(batch), output, batch_id))
+        writer = stream.writeStream.foreachBatch(lambda rows, batch_id: self.upsert(summarize(rows), output, batch_id))
         return _start(stream.sparkSession, writer, output, self.name, every)

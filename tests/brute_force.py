@@ -183,4 +183,5 @@ def json_records(file_name, text):
 
 
 def delivered_sales(folder):
-    return [row for file in audited_files(folder, ["equip"]) for row in json_records(file["file_name"], file["file_text"])]
+    files = audited_files(folder, ["equip"])
+    return [row for file in files for row in json_records(file["file_name"], file["file_text"])]

@@ -32,7 +32,8 @@ def write(folder, tables, files=1):
 
 def write_first_rows(source, folder, rows, **replaced):
     tables = {name: read(source, name) for name in TABLES}
-    return write(folder, {name: t if name in FIXED_TABLES else t.slice(0, rows) for name, t in tables.items()} | replaced)
+    cut = {name: table.slice(0, rows) for name, table in tables.items() if name not in FIXED_TABLES}
+    return write(folder, tables | cut | replaced)
 
 
 def _readings():

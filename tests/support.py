@@ -35,7 +35,8 @@ def _close(left, right, tolerance):
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(_close(a, b, max(tolerance, 1e-6)) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, (float, int)):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000) or (left != left and right != right)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
     return left == right
 
 

@@ -13,7 +13,6 @@ from tabwright.plans.equipment.validation import equip_validate_sales
 from tabwright.sources.csv_files import csv_scan, csv_sink
 from tabwright.sources.json_files import json_array_scan
 from tabwright.sources.storage import write_table
-from tests import brute_force as brute
 from tests import odd_tables
 from tests.support import records, rows_of
 
@@ -42,7 +41,8 @@ def test_json_arrays(spark, tmp_path):
     (tmp_path / "a.json").write_text('[\n\n{"n": 5, "v": false},\n{"v": 7.5, "extra": 1}\n]')
     (tmp_path / "b.json").write_text('[{"n": 1, "v": ""}]')
     schema = {"n": "BIGINT", "v": "STRING"}
-    assert sorted(json_array_scan(spark, tmp_path, schema, "row_id").collect()) == [(0, 5, "false"), (1, None, "7.5"), (2, 1, "")]
+    rows = json_array_scan(spark, tmp_path, schema, "row_id").collect()
+    assert sorted(rows) == [(0, 5, "false"), (1, None, "7.5"), (2, 1, "")]
     (tmp_path / "c.json").write_text('[{"n": 1')
     with pytest.raises(Exception, match="c.json|MALFORMED"):
         json_array_scan(spark, tmp_path, schema).collect()
@@ -96,7 +96,8 @@ def as_frame(folder, table):
 def test_signals_from_csv(spark, small_dir, tmp_path, capsys):
     readings = as_frame(small_dir, "signal_readings").sort_values("row_id").drop(columns="row_id")
     readings.rename(columns={"cid": "CID"}).to_csv(tmp_path / "readings.csv", index=False)
-    run("signals", "--readings", tmp_path / "readings.csv", "--output", tmp_path / "out", "--epochs", 2, "--fit-on", "train")
+    paths = ["--readings", tmp_path / "readings.csv", "--output", tmp_path / "out"]
+    run("signals", *paths, "--epochs", 2, "--fit-on", "train")
     refined = pd.concat(map(pd.read_csv, (tmp_path / "out/refined").glob("*.csv"))).sort_values("row_id")
     expected = pd.read_csv(tmp_path / "readings.csv").drop_duplicates(["rsrp", "rsrq", "snr", "rat", "CID"])
     assert refined.row_id.tolist() == expected.index.tolist()
@@ -106,8 +107,10 @@ def test_signals_from_csv(spark, small_dir, tmp_path, capsys):
 def test_houses_from_checked_csv_with_other_names(spark, small_dir, tmp_path):
     names = {"house_id": "Id", "sale_price": "SalePrice", "first_flr_sf": "1st.floor"}
     for side in ("train", "test"):
-        as_frame(small_dir, f"house_{side}").rename(columns=names).to_csv(tmp_path / f"{side}.csv", index=False, na_rep="NA")
-    arguments = ["houses", "--train", tmp_path / "train.csv", "--test", tmp_path / "test.csv", "--output", tmp_path / "out"]
+        renamed = as_frame(small_dir, f"house_{side}").rename(columns=names)
+        renamed.to_csv(tmp_path / f"{side}.csv", index=False, na_rep="NA")
+    arguments = ["houses", "--output", tmp_path / "out"]
+    arguments += ["--train", tmp_path / "train.csv", "--test", tmp_path / "test.csv"]
     arguments += ["--epochs", 2, "--floor-areas", "total_bsmt_sf", "1st.floor", "--train-sha1"]
     with pytest.raises(ValueError, match="published SHA-1"):
         run(*arguments, "0" * 40)
@@ -120,7 +123,8 @@ def test_houses_from_checked_csv_with_other_names(spark, small_dir, tmp_path):
 def test_equipment_from_json(spark, small_dir, tmp_path, capsys):
     arguments = ["equipment", "--model", tmp_path / "model", "--output", tmp_path / "out", "--epochs", 1]
     tables = {"sales": "equip_sales", "requests": "equip_requests"}
-    for option, table in (tables | {"main-attributes": "main_attr_ranges", "slot-attributes": "assist_attr_ranges"}).items():
+    tables |= {"main-attributes": "main_attr_ranges", "slot-attributes": "assist_attr_ranges"}
+    for option, table in tables.items():
         (tmp_path / f"{table}.json").write_text(json.dumps(records(small_dir, table), default=str))
         arguments += [f"--{option}", tmp_path / f"{table}.json"]
     priced = []

@@ -58,7 +58,8 @@ def test_adam_equals_the_textbook(adam):
     for step, size in enumerate([1, 1e-9, 1e-3, 5], 1):
         gradient = size * rng.normal(size=len(expected))
         adam.update(*state, gradient.copy(), step)
-        gradient = gradient * (min(1, 1 / (np.linalg.norm(gradient) + 1e-6)) if adam.clip_norm else 1) + adam.l2 * expected
+        clip = min(1, 1 / (np.linalg.norm(gradient) + 1e-6)) if adam.clip_norm else 1
+        gradient = gradient * clip + adam.l2 * expected
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         change = 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         expected = expected * (1 - 0.1 * adam.decay) - change

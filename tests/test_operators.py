@@ -55,7 +55,8 @@ def test_slots_and_keys(table):
     slots = table("a STRING, b STRING, c STRING", ("", "", ""), ("x", "x", "x"), ("x", "", "y"), ("x", None, ""))
     assert values(slots, scalars.cross_key(["a", "b", "c"])) == ["__", "x_x_x", "x__y", None]
     assert values(slots, scalars.valid_slot_prefix(["a", "b", "c"]))[:3] == [True, True, False]
-    assert values(table("v STRING", None, "", "false", "0", "7", "x"), scalars.falsy_to_zero("v")) == [0, 0, 0, 0, 7, None]
+    texts = table("v STRING", None, "", "false", "0", "7", "x")
+    assert values(texts, scalars.falsy_to_zero("v")) == [0, 0, 0, 0, 7, None]
 
 
 def test_derived_numbers(spark, table):
@@ -94,7 +95,8 @@ def test_choosing_and_typing_columns(table):
     assert dict(frames.cast_columns(rows, {"1st.floor": "FLOAT"}).dtypes)["1st.floor"] == "float"
     assert values(frames.assemble_features(rows, ["flag", "1st.floor"]), "features") == [[1, 2.5]]
     features, labels = frames.feature_label_split(rows, "y")
-    assert "y" not in features.columns and frames.attach_predictions(features, labels, "row_id").collect() == rows.collect()
+    assert "y" not in features.columns
+    assert frames.attach_predictions(features, labels, "row_id").collect() == rows.collect()
 
 
 def test_stacking_matches_columns_by_name(table):
@@ -110,24 +112,29 @@ def test_row_slices_follow_python(spark, start, stop):
 
 
 def test_value_counts(table):
-    assert frames.value_counts(table("v STRING", "b", "c", None, "c", "a"), "v").collect() == [("c", 2), ("a", 1), ("b", 1)]
+    texts = table("v STRING", "b", "c", None, "c", "a")
+    assert frames.value_counts(texts, "v").collect() == [("c", 2), ("a", 1), ("b", 1)]
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(
-        st.tuples(st.none() | st.integers(-3, 11), st.sampled_from([None, "a", "b", "", "é"]), st.none() | st.integers(0, 99)),
+        st.tuples(
+            st.none() | st.integers(-3, 11), st.sampled_from([None, "a", "b", "", "é"]), st.none() | st.integers(0, 99)
+        ),
         min_size=8,
         max_size=40,
     )
 )
 def test_preparation_equals_pandas(table, cells):
-    rows = table("row_id BIGINT, code BIGINT, text STRING, number BIGINT", *((no, *row) for no, row in enumerate(cells)))
+    numbered = ((no, *row) for no, row in enumerate(cells))
+    rows = table("row_id BIGINT, code BIGINT, text STRING, number BIGINT", *numbered)
     local = pd.DataFrame(cells, columns=["code", "text", "number"]).astype({"code": "Int64", "number": float})
     kept = frames.dedup_keep_first(rows.repartition(3), ["code", "text"], "row_id")
     assert sorted(kept.collect()) == [(no, *cells[no]) for no in local.drop_duplicates(["code", "text"]).index]
     scaled = frames.fill_missing(scaling.zscore_sample(rows, ["number"]), ["number"])
-    np.testing.assert_allclose(values(scaled, "number"), ((local.number - local.number.mean()) / local.number.std()).fillna(0))
+    standard = (local.number - local.number.mean()) / local.number.std()
+    np.testing.assert_allclose(values(scaled, "number"), standard.fillna(0))
     for encoded, expected in (
         (encoding.onehot_drop_first(rows, ["code"]), pd.get_dummies(local, columns=["code"], drop_first=True)),
         (encoding.onehot_with_missing(rows), pd.get_dummies(local, columns=["text"], dummy_na=True)),

@@ -84,7 +84,9 @@ def test_signal_metrics_and_losses(spark, odd_dir):
         batches = [slice(start, start + 32) for start in range(0, count, 32)]
         batched = sum(np.average(terms[b], weights=weights[b]) * len(terms[b]) for b in batches) / count
         losses.append((model["model_id"], count, terms.mean(), np.average(terms, weights=weights), batched))
-    assert_same_rows(signals.signal_saved_metrics(spark, odd_dir), [dict(zip(signals.METRIC_COLUMNS, m)) for m in metrics])
+    assert_same_rows(
+        signals.signal_saved_metrics(spark, odd_dir), [dict(zip(signals.METRIC_COLUMNS, m)) for m in metrics]
+    )
     assert_same_rows(
         signals.signal_saved_cross_entropy(spark, odd_dir), [dict(zip(signals.LOSS_COLUMNS, row)) for row in losses]
     )
@@ -104,7 +106,8 @@ def test_equipment_losses(spark, odd_dir):
     for model in brute.models(odd_dir, "equip"):
         scored = brute.covered(model, sales)
         errors = brute.outputs(model, scored)[:, 0] - brute.column(scored, "log_price")
-        values = (model["model_id"], len(scored), len(sales) - len(scored), brute.huber(errors).mean(), (errors**2).mean())
+        counts = (len(scored), len(sales) - len(scored))
+        values = (model["model_id"], *counts, brute.huber(errors).mean(), (errors**2).mean())
         expected.append(dict(zip(equipment.LOSS_COLUMNS, values)))
     assert_same_rows(equipment.equip_saved_huber_loss(spark, odd_dir), expected)
 
@@ -113,7 +116,8 @@ def test_errors_by_server(spark, odd_dir, sale_errors):
     expected = []
     for server, sales in sale_errors.dropna().groupby("serverid"):
         worst = sales.row_id[sales.error.abs().round(6).idxmax()]
-        expected.append(dict(zip(equipment.SERVER_COLUMNS, (server, len(sales), sales.error.mean(), sales.huber.mean(), worst))))
+        values = (server, len(sales), sales.error.mean(), sales.huber.mean(), worst)
+        expected.append(dict(zip(equipment.SERVER_COLUMNS, values)))
     assert_same_rows(equipment.equip_error_by_server(spark, odd_dir), expected)
 
 
@@ -137,7 +141,8 @@ def test_error_quantiles_have_nearly_the_right_rank(spark, odd_dir, sale_errors)
     for row in estimates:
         errors = groups[row["main_attrs"]]
         for percent in equipment.PERCENTILES:
-            ranks = np.array([np.floor((percent - 0.5) / 100 * len(errors)), np.ceil((percent + 0.5) / 100 * len(errors))])
+            rank, slack = percent / 100 * len(errors), 0.005 * len(errors)
+            ranks = np.array([np.floor(rank - slack), np.ceil(rank + slack)])
             low, high = errors[ranks.clip(1, len(errors)).astype(int) - 1]
             assert low - 1e-6 <= row[f"error_p{percent}"] <= high + 1e-6
 
@@ -160,7 +165,8 @@ def test_house_errors(spark, odd_dir):
     for model in brute.models(odd_dir, "house"):
         predicted = brute.outputs(model, priced)[:, 0]
         errors = price_errors(predicted, brute.column(priced, "sale_price"))
-        expected.append(dict(zip(houses.ERROR_COLUMNS, (model["model_id"], len(priced), skipped, (predicted < 1).sum(), *errors))))
+        values = (model["model_id"], len(priced), skipped, (predicted < 1).sum(), *errors)
+        expected.append(dict(zip(houses.ERROR_COLUMNS, values)))
     assert_same_rows(houses.house_saved_errors(spark, odd_dir), expected)
 
 
@@ -189,7 +195,9 @@ def test_house_warm_start(spark, odd_dir, tmp_path):
     model, priced = brute.models(odd_dir, "house")[-1], brute.priced_houses(odd_dir)
     prices = brute.column(priced, "sale_price")
     steps = brute.adam_steps(model, priced, lambda out: 2 * (out - prices[:, None]) / len(prices), 10, 0.01, l2=0.1)
-    expected = [dict(zip(houses.STEP_COLUMNS, (no, *price_errors(out[:, 0], prices)))) for no, (out, _) in enumerate(steps)]
+    expected = [
+        dict(zip(houses.STEP_COLUMNS, (no, *price_errors(out[:, 0], prices)))) for no, (out, _) in enumerate(steps)
+    ]
     assert_same_rows(houses.house_warm_start(spark, odd_dir, tmp_path), expected, 1e-8)
     assert_saved_weights(spark, tmp_path, model)
 
@@ -202,7 +210,8 @@ def test_equipment_warm_start(spark, odd_dir, tmp_path):
         model, sales, lambda out: (out - targets).clip(-1, 1) / len(sales), 10, 0.001, shrink=1 - 1e-5, clip=True
     )
     expected = [
-        {"step_no": no, "loss": brute.huber(out - targets).mean(), "gradient_norm": norm} for no, (out, norm) in enumerate(steps)
+        {"step_no": no, "loss": brute.huber(out - targets).mean(), "gradient_norm": norm}
+        for no, (out, norm) in enumerate(steps)
     ]
     assert_same_rows(equipment.equip_warm_start(spark, odd_dir, tmp_path), expected, 1e-8)
     assert_saved_weights(spark, tmp_path, model)

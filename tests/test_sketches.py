@@ -17,7 +17,8 @@ def about(count):
 
 def assert_frequent(found, counts):
     total = sum(counts.values())
-    assert {v for v, n in counts.items() if n >= 0.005 * total} <= set(found) <= {v for v, n in counts.items() if n >= 0.004 * total}
+    required, allowed = ({value for value, n in counts.items() if n >= share * total} for share in (0.005, 0.004))
+    assert required <= set(found) <= allowed
     assert all(abs(estimate - counts[value]) <= 0.001 * total for value, estimate in found.items())
 
 

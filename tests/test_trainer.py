@@ -95,7 +95,8 @@ def test_a_tree_of_merges_gives_the_weighted_means_and_the_sums(spark, monkeypat
     def contribute(batches):
         for source in (source for batch in batches for source in batch["id"].to_pylist()):
             rows = np.array([source % 2, 3])
-            yield from to_pieces("mean", source, Partial(rows, np.full((2, 1), float(source)), np.full(2, source + 1.0)))
+            values, weights = np.full((2, 1), float(source)), np.full(2, source + 1.0)
+            yield from to_pieces("mean", source, Partial(rows, values, weights))
             yield from to_pieces("sum", source, Partial.of_sums([[source]]))
 
     monkeypatch.setattr(partials, "FAN_IN", 3)
@@ -108,7 +109,8 @@ def test_a_tree_of_merges_gives_the_weighted_means_and_the_sums(spark, monkeypat
 def test_one_worker_is_the_same_however_often_it_reports(rows):
     recipe = replace(RECIPE, plateau=None, workers=1, epochs=3)
     often, seldom = (
-        fitting.fit_regressor(rows, FEATURES, "y", HELD_OUT, recipe=replace(recipe, epochs_per_average=n)) for n in (1, 3)
+        fitting.fit_regressor(rows, FEATURES, "y", HELD_OUT, recipe=replace(recipe, epochs_per_average=epochs))
+        for epochs in (1, 3)
     )
     assert same_weights(often, seldom) and often.history == seldom.history
 
@@ -170,5 +172,6 @@ def test_a_stage_is_saved_and_loaded_with_its_pipeline(rows, tmp_path):
 
 @pytest.mark.parametrize("estimator", [NeuralRegressor, RobustNeuralRegressor])
 def test_regressor_stages_beat_a_constant(rows, estimator):
-    model = estimator(numericCols=["x"], categoricalCols=["band"], labelCol="y", maxIter=6).fit(rows.where(f"NOT {HELD_OUT}"))
+    stage = estimator(numericCols=["x"], categoricalCols=["band"], labelCol="y", maxIter=6)
+    model = stage.fit(rows.where(f"NOT {HELD_OUT}"))
     assert RegressionEvaluator(labelCol="y", metricName="r2").evaluate(model.transform(rows.where(HELD_OUT))) > 0.5
