@@ -7,6 +7,7 @@ The table lies on shared storage, so a lost executor only means that its tasks r
 
 from __future__ import annotations
 
+import functools
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -92,9 +93,9 @@ def _pack(key, rows):
     return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "examples": [packed.getvalue()]})
 
 
-def unpack(packed: pa.BinaryScalar) -> Examples:
+def unpack(packed: bytes) -> Examples:
     """The examples in a stored block."""
-    stream = io.BytesIO(packed.as_py())
+    stream = io.BytesIO(packed)
     return Examples(*(np.load(stream) for _ in Examples._fields))
 
 
@@ -142,22 +143,30 @@ class Blocks:
         return cls(write_table(packed, scratch_folder(df.sparkSession, "blocks"), ["turn"]), rows, workers, turns)
 
     def reduce(
-        self, work: Work, parameters: Sequence[np.ndarray], results: Mapping[str, np.ndarray], turn: int | None = None
+        self,
+        works: Sequence[Work],
+        parameters: Sequence[np.ndarray],
+        results: Mapping[str, np.ndarray],
+        turn: int | None = None,
     ) -> None:
-        """Run ``work(block number, examples, parameters)`` on all blocks, or on one turn's, as one Spark job.
+        """Run each ``work(block number, examples, parameters)`` on all blocks, or one turn's, as one Spark job.
 
-        The named partial results that it yields are combined into ``results``.
+        The named partial results that they yield are combined into ``results``. The works share one
+        task per block, unless the cluster has room to run them in several lanes.
         """
         table = self.table if turn is None else self.table.where(f"turn = {turn:d}")
         sources = self.workers * (self.turns if turn is None else 1)
+        lanes = min(math.ceil(table.sparkSession.sparkContext.defaultParallelism / sources), len(works))
+        table = functools.reduce(DataFrame.union, (table.selectExpr("*", f"{lane} AS lane") for lane in range(lanes)))
         shared = broadcast_parameters(table.sparkSession, parameters)
 
         def on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep_freed_memory()
-            for batch in batches:
-                for block, packed in zip(batch["block"].to_pylist(), batch["examples"]):
-                    for name, partial in work(block, unpack(packed), shared.value):
-                        yield from to_pieces(name, block % sources, partial)
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                examples = unpack(row["examples"])
+                for work in works[row["lane"] :: lanes]:
+                    for name, partial in work(row["block"], examples, shared.value):
+                        yield from to_pieces(name, row["block"] % sources, partial)
 
         try:
             combine(table.mapInArrow(on_blocks, PIECE_SCHEMA), sources, results)

@@ -5,6 +5,9 @@ parameters, lets every worker take many steps on its own block, and averages the
 and normalisation statistics included. With one worker this is ordinary mini-batch training. The
 networks of a cross-validation train in the same jobs and so share every read of the data.
 
+When epochs are short, one job covers several. The network after an epoch is then the average of the
+workers' copies at that point, which is scored but not handed back to them.
+
 Tasks draw their randomness from the seed, the fold, the epoch and the block, so a task that runs
 again returns the same result.
 """
@@ -64,24 +67,30 @@ class _Finished(NamedTuple):
     learned: np.ndarray
 
 
-def _learn_block(
-    jobs: Sequence[tuple[Run, Recipe, int]], epochs: range, block: int, examples: Examples, states: Sequence[np.ndarray]
-) -> Iterator[tuple[str, Partial]]:
-    """Task: advance every run over one block, and return the rows of its state that the block touched."""
-    for run_no, ((run, recipe, steps), state) in enumerate(zip(jobs, states)):
-        own = examples.take(run.trains_on(examples.folds))
+@dataclass(frozen=True)
+class _Learning:
+    """Task: advance one run over one block, and return the rows of its state that the block touched."""
+
+    run_no: int
+    run: Run
+    recipe: Recipe
+    steps: int
+    epochs: range
+
+    def __call__(self, block: int, examples: Examples, states: Sequence[np.ndarray]) -> Iterator[tuple[str, Partial]]:
+        own = examples.take(self.run.trains_on(examples.folds))
         if not len(own.labels):
-            continue
-        learner, tallies = learner_for(recipe, run.objective, own, state, steps), []
-        weights = np.full(len(learner.rows), float(len(own.labels)))
-        for epoch in epochs:
-            tallies.append(learner.epoch(run.rng(recipe, epoch, block)))
-            if epoch != epochs[-1] and run.scores(epoch, recipe):
-                yield f"{run_no}/epoch {epoch}", Partial(learner.rows, learner.state[0].copy(), weights)
+            return
+        learner = learner_for(self.recipe, self.run.objective, own, states[self.run_no], self.steps)
+        weights, tallies = np.full(len(learner.rows), float(len(own.labels))), []
+        for epoch in self.epochs:
+            tallies.append(learner.epoch(self.run.rng(self.recipe, epoch, block)))
+            if epoch != self.epochs[-1] and self.run.scores(epoch, self.recipe):
+                yield f"{self.run_no}/epoch {epoch}", Partial(learner.rows, learner.state[0].copy(), weights)
         for no, matrix in enumerate(learner.state):
-            yield f"{run_no}/state {no}", Partial(learner.rows, matrix, weights)
-        yield f"{run_no}/tallies", Partial.of_sums(tallies)
-        yield f"{run_no}/steps", Partial.of_sums([[learner.steps - steps]])._replace(weights=weights[:1])
+            yield f"{self.run_no}/state {no}", Partial(learner.rows, matrix, weights)
+        yield f"{self.run_no}/tallies", Partial.of_sums(tallies)
+        yield f"{self.run_no}/steps", Partial.of_sums([[learner.steps - self.steps]])._replace(weights=weights[:1])
 
 
 def _score_block(
@@ -169,13 +178,13 @@ class Trainer:
     def _take_turn(self, turn: int, epochs: range, earlier: Mapping[str, np.ndarray]) -> np.ndarray:
         """Replace each run's state by the workers' average, and fill in the averages of the earlier epochs."""
         tallies, steps = Tally.zeros(len(self._runs), len(epochs)), np.zeros((len(self._runs), 1, 1))
-        jobs, results = [], dict(earlier)
+        works, results = [], dict(earlier)
         for run_no, (run, progress) in enumerate(zip(self._runs, self.progress)):
             optimizer = replace(self._recipe.optimizer, rate=progress.schedule.learning_rate)
-            jobs.append((run, replace(self._recipe, optimizer=optimizer), progress.steps))
+            works.append(_Learning(run_no, run, replace(self._recipe, optimizer=optimizer), progress.steps, epochs))
             results |= {f"{run_no}/state {no}": matrix for no, matrix in enumerate(progress.state)}
             results |= {f"{run_no}/tallies": tallies[run_no], f"{run_no}/steps": steps[run_no]}
-        self._blocks.reduce(partial(_learn_block, jobs, epochs), [p.state for p in self.progress], results, turn)
+        self._blocks.reduce(works, [progress.state for progress in self.progress], results, turn)
         for progress, taken in zip(self.progress, steps):
             progress.steps += round(taken.item())
         return tallies
@@ -185,7 +194,7 @@ class Trainer:
         runs = [self._runs[finished.run_no] for finished in waiting]
         measured = {phase: Tally.zeros(len(waiting)) for phase in ("train", "valid")}
         if any(run.rescore or run.fold is not None for run in runs):
-            self._blocks.reduce(partial(_score_block, runs, self._recipe), [w.matrix for w in waiting], measured)
+            self._blocks.reduce([partial(_score_block, runs, self._recipe)], [w.matrix for w in waiting], measured)
         for finished, run, train, valid in zip(waiting, runs, measured["train"], measured["valid"]):
             progress = self.progress[finished.run_no]
             tallies = {"train": Tally(*(train if run.rescore else finished.learned)), "valid": Tally(*valid)}

@@ -16,6 +16,7 @@ from tabwright.learning.partials import Partial
 from tabwright.learning.recipes import Adam
 from tabwright.operators.bounded import small_table
 
+# A small table is not spread so thin that a task has fewer multiplications than this to do.
 _MIN_TASK_PRODUCTS = 10**8
 
 
@@ -63,7 +64,7 @@ def continue_training(
     report = []
     for step in range(steps + 1 if rows else 0):
         sums = {"gradient": np.zeros_like(state[0]), "tally": Tally.zeros(1)}
-        blocks.reduce(partial(_block_gradient, architecture, objective), state[:1], sums)
+        blocks.reduce([partial(_block_gradient, architecture, objective)], state[:1], sums)
         tally = Tally(*sums["tally"][0])
         gradient = architecture.learned(sums["gradient"] / tally.weight)
         report.append((step, tally.loss / tally.weight, objective.score(tally), np.linalg.norm(gradient)))

@@ -72,7 +72,7 @@ def onehot_layout(
 
 def index_column(field: str) -> str:
     """The name of the column that holds the place of a field's indicator."""
-    return f"{field}_index"
+    return f"{field}__index"
 
 
 @dataclass(frozen=True)

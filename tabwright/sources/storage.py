@@ -19,6 +19,7 @@ from tabwright.workspace import scratch_folder
 
 COMPLETE_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def child(folder: str, *names: str) -> str:
@@ -78,7 +79,7 @@ def make_way(spark: SparkSession, path: str) -> None:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet in place of any earlier output, and return the rows as read back from there."""
     make_way(df.sparkSession, path)
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    df.write.option(_WRITE_MARKER, True).parquet(path, partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
     return select_named(stored, df.columns) if partition_by else stored
 

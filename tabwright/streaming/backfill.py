@@ -7,23 +7,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tabwright.sources.storage import child, escape_glob, glob, move
-from tabwright.workspace import scratch_folder
+from tabwright.sources.storage import COMPLETE_MARKER, child, escape_glob, glob, move, write_table
 
 
-def backfill(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
+def backfill(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], output: str, deliveries: int = 3) -> None:
     """Deliver all rows of a table, unchanged, in several parts, and run the job to its end after each.
 
     This is how a scheduled job meets its input: every run resumes from the checkpoint of the one
     before. Rows are dealt out in turn, so early rows and copies of rows also arrive in later deliveries.
+    An ``output`` folder is backfilled once; calling this again only finishes what was left.
     """
-    spark = table.sparkSession
-    staged, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
-    dealt = table.selectExpr("*", f"pmod(monotonically_increasing_id(), {deliveries:d}) AS delivery")
-    dealt.write.parquet(staged, partitionBy="delivery")
+    spark, pending, inbox = table.sparkSession, child(output, "backfill", "pending"), child(output, "backfill", "inbox")
+    if not glob(spark, child(escape_glob(pending), COMPLETE_MARKER)):
+        dealt = table.selectExpr("*", f"pmod(monotonically_increasing_id(), {deliveries:d}) AS delivery")
+        write_table(dealt, pending, ["delivery"])
     stream = spark.readStream.schema(table.schema).parquet(child(escape_glob(inbox), "*"))
-    parts = sorted(glob(spark, child(escape_glob(staged), "delivery=*")))
-    for no, part in enumerate(parts or [None]):
-        if part:
-            move(spark, part, child(inbox, f"part-{no}"))
+    parts = sorted(glob(spark, child(escape_glob(pending), "delivery=*")))
+    for part in parts:
+        move(spark, part, child(inbox, part.rpartition("=")[-1]))
+        start(stream).awaitTermination()
+    if not parts:
         start(stream).awaitTermination()

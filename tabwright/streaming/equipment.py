@@ -106,7 +106,7 @@ def stream_equip_vocabulary(spark: SparkSession, data_dir: str, output: str | No
     """Stream the sales table through the vocabulary job, and return the combinations seen."""
     output, declared = output_folder(spark, output), read_declared(spark, data_dir)
     codes = declared.codes(spark, COMBINATION)
-    backfill(read_sales(spark, data_dir), lambda sales: start_vocabulary(sales, declared, codes, output))
+    backfill(read_sales(spark, data_dir), lambda sales: start_vocabulary(sales, declared, codes, output), output)
     return VOCABULARY.read(spark, output)
 
 
@@ -116,7 +116,7 @@ def stream_equip_quotes(spark: SparkSession, data_dir: str, output: str | None =
     if model is None:
         return no_rows(spark, QUOTE_COLUMNS)
     requests = read_table(spark, data_dir, "equip_requests")
-    backfill(requests, lambda stream: start_quoting(stream, model, declared, output))
+    backfill(requests, lambda stream: start_quoting(stream, model, declared, output), output)
     return read_appended(spark, output, "quotes", QUOTE_COLUMNS)
 
 
@@ -125,5 +125,5 @@ def stream_equip_daily_loss(spark: SparkSession, data_dir: str, output: str | No
     (model, declared), output = _model_and_declared(spark, data_dir), output_folder(spark, output)
     if model is None:
         return no_rows(spark, DAILY_LOSS.columns)
-    backfill(read_sales(spark, data_dir), lambda sales: start_daily_loss(sales, model, declared, output))
+    backfill(read_sales(spark, data_dir), lambda sales: start_daily_loss(sales, model, declared, output), output)
     return DAILY_LOSS.read(spark, output)

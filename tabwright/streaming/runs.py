@@ -66,5 +66,5 @@ def start_monitor(logs: DataFrame, output: str, every: str | None = None) -> Str
 def stream_run_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the batch logs through the monitor, and return each fold's progress and latest validation loss."""
     output = output_folder(spark, output)
-    backfill(read_table(spark, data_dir, "batch_logs"), lambda logs: start_monitor(logs, output))
+    backfill(read_table(spark, data_dir, "batch_logs"), lambda logs: start_monitor(logs, output), output)
     return PROGRESS.read(spark, output).drop("valid_rows")

@@ -40,7 +40,7 @@ def start_alerting(readings: DataFrame, model: Model, output: str, every: str |
 def stream_signal_refine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the readings table through the refining job, and return the refined table."""
     output = output_folder(spark, output)
-    backfill(read_readings(spark, data_dir), lambda readings: start_refining(readings, output))
+    backfill(read_readings(spark, data_dir), lambda readings: start_refining(readings, output), output)
     return REFINED.read(spark, output)
 
 

@@ -157,7 +157,7 @@ def test_stored_state_encodes_new_rows(table):
     features = Features(scaling.Scaler.fit_population(old, ["x"]), encoding.Encoder.fit(old, ["c"]))
     assert features.names == ["x", "c_a", "c_b"]
     assert values(apply_fitted(features, new), "features") == [[2, 0, 1], [0, 0, 0]]
-    assert values(encoding.onehot_strict(old, ["c"]), "c_index") == [0, 1]
+    assert values(encoding.onehot_strict(old, ["c"]), encoding.index_column("c")) == [0, 1]
     with pytest.raises(Exception, match="unseen level of c: z"):
         encoding.onehot_strict(new, ["c"], features.encoder).collect()
 

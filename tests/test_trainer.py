@@ -69,13 +69,15 @@ def test_merging_in_a_shuffle_changes_nothing(rows, fitted, monkeypatch):
 def test_several_turns_per_epoch_equal_a_replay_in_one_process(rows, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 12_000)
     recipe, run = replace(RECIPE, epochs=2), Run(Huber())
-    dealt = blocks.Blocks.deal(rows, FEATURES, "y", key="row_id", rows=3000, workers=3)
+    dealt = blocks.Blocks.deal(rows, FEATURES, "y", key="row_id", rows=3000, workers=3, element_type="DOUBLE")
     stored = dealt.table.toArrow().sort_by("block")
-    examples = [blocks.unpack(packed) for packed in stored["examples"]]
+    examples = [blocks.unpack(packed) for packed in stored["examples"].to_pylist()]
     assert (dealt.turns, len(examples)) == (3, 9) and all(280 < len(block.labels) < 390 for block in examples)
 
     trainer = Trainer(dealt, FEATURES.width, recipe, [run])
-    state, steps = trainer.progress[0].state.copy(), 0
+    # Adam blows rounding noise up into whole steps, so the two can only be compared in double precision.
+    state, steps = trainer.progress[0].state.astype(np.float64), 0
+    trainer.progress[0].state = state.copy()
     trainer.train()
     for epoch, turn in product((1, 2), range(3)):
         total, weight, taken = np.zeros(state.shape), np.zeros((state.shape[1], 1)), 0
@@ -85,9 +87,9 @@ def test_several_turns_per_epoch_equal_a_replay_in_one_process(rows, monkeypatch
             total[:, learner.rows] += count * learner.state
             weight[learner.rows] += count
             taken += count * learner.steps
-        state = np.where(weight > 0, total / weight.clip(1), state).astype(np.float32)
+        state = np.where(weight > 0, total / weight.clip(1), state)
         steps = round(taken / weight.max())
-    np.testing.assert_allclose(trainer.progress[0].state[0], state[0], atol=1e-4)
+    np.testing.assert_allclose(trainer.progress[0].state, state, atol=1e-6)
     assert [score.row_count for score in trainer.progress[0].history] == [3000, 3000]
 
 
