@@ -73,12 +73,12 @@ def broadcast_parameters(spark: SparkSession, matrices: Sequence[np.ndarray]) ->
 
 
 def default_workers(rows: int, batch_size: int) -> int:
-    """A power of two near a quarter of the square root of the number of batches.
+    """The largest power of two up to a quarter of the square root of the number of batches.
 
     More workers finish an epoch sooner, but each takes fewer steps. With this rule both grow with the
     data, which keeps averaged local steps converging (Stich, 2019).
     """
-    return 2 ** max(round(math.log2(max(rows / batch_size, 1)) / 2) - 2, 0)
+    return 2 ** max(int(math.log2(max(rows / batch_size, 1)) / 2) - 2, 0)
 
 
 def _pack(key, rows):

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import argmax_class
@@ -39,36 +39,50 @@ class Model:
         return "FLOAT" if self.network.matrix.dtype == np.float32 else "DOUBLE"
 
 
-def predict_outputs(model: Model, df: DataFrame, output: str = "outputs") -> DataFrame:
-    """Add the network's outputs as an array, null where an input is missing. Streams work too.
+Among = str | Callable[[Model], str]
 
-    Spark scales and encodes the rows and hands only these inputs, in Arrow batches, to the matrix
-    products. Nothing is shuffled. The encoder's index columns stay on the rows.
-    """
-    architecture = model.network.architecture
-    shared = broadcast_parameters(df.sparkSession, [model.network.matrix])
 
-    def network_outputs(numbers: pa.Array, places: pa.Array) -> pa.Array:
+def _network_function(spark: SparkSession, network: Network) -> Callable[[str], Column]:
+    architecture, shared = network.architecture, broadcast_parameters(spark, [network.matrix])
+
+    def network_outputs(rows: pa.Array) -> pa.Array:
         keep_freed_memory()
-        inputs = as_matrix(numbers)
-        outputs = Network(architecture, shared.value[0]).outputs(inputs, as_matrix(places))
-        offsets = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]
-        return pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=pa.array(np.isnan(inputs).any(axis=1)))
+        numbers, places = as_matrix(rows.field("_numbers")), as_matrix(rows.field("_places"))
+        scored = rows.field("wanted").to_numpy(zero_copy_only=False) & ~np.isnan(numbers).any(axis=1)
+        outputs = Network(architecture, shared.value[0]).outputs(numbers[scored], places[scored])
+        offsets = np.concatenate([[0], np.cumsum(scored)]).astype(np.int32) * outputs.shape[1]
+        return pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=pa.array(~scored))
 
     # The mark keeps the optimiser from copying the call into later filters and so running it twice.
-    apply_network = F.arrow_udf(network_outputs, "ARRAY<DOUBLE>").asNondeterministic()
-    encoded = model.features.sparse(df, model.element_type)
-    return encoded.withColumn(output, apply_network("_numbers", "_places")).drop("_numbers", "_places")
+    return F.arrow_udf(network_outputs, "ARRAY<DOUBLE>").asNondeterministic()
+
+
+def predict_outputs(models: Mapping[str, Model], df: DataFrame, among: Among = "true") -> DataFrame:
+    """Add each network's outputs as an array, under the name that maps to it. Streams work too.
+
+    The array is null where an input is missing or the SQL condition ``among`` is not met. That condition
+    may depend on the model, and may use the index columns of its encoder, which stay on the rows.
+
+    Spark scales and encodes the rows and hands only these inputs, in Arrow batches, to the matrix
+    products. Nothing is shuffled, and all models share one pass.
+    """
+    calls, helpers = {}, ["_numbers", "_places"]
+    for no, (output, model) in enumerate(models.items()):
+        helpers.append(f"_inputs_{no}")
+        inputs = f"struct(_numbers, _places, ({among(model) if callable(among) else among}) IS TRUE AS wanted)"
+        df = model.features.sparse(df, model.element_type).withColumn(helpers[-1], F.expr(inputs))
+        calls[output] = _network_function(df.sparkSession, model.network)(helpers[-1])
+    return df.withColumns(calls).drop(*helpers)
 
 
-def predict_class(model: Model, df: DataFrame, output: str = "predicted") -> DataFrame:
+def predict_class(model: Model, df: DataFrame, output: str = "predicted", among: Among = "true") -> DataFrame:
     """Add ``logits`` and the class with the largest one, the lowest class on ties."""
-    return predict_outputs(model, df, "logits").withColumn(output, argmax_class("logits"))
+    return predict_outputs({"logits": model}, df, among).withColumn(output, argmax_class("logits"))
 
 
-def predict_value(model: Model, df: DataFrame, output: str = "predicted") -> DataFrame:
+def predict_value(model: Model, df: DataFrame, output: str = "predicted", among: Among = "true") -> DataFrame:
     """Add a regressor's output, neither rounded nor clamped."""
-    return predict_outputs(model, df, output).withColumn(output, F.get(output, 0))
+    return predict_outputs({output: model}, df, among).withColumn(output, F.get(output, 0))
 
 
 def model_versions(spark: SparkSession, folder: str) -> Versions:

@@ -5,7 +5,7 @@ A save that was interrupted leaves one of the three null. Such rows are never us
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions import sqltext
 from tabwright.learning.blocks import as_matrix
-from tabwright.learning.model import Model
+from tabwright.learning.model import Among, Model, predict_outputs
 from tabwright.learning.network import Layer, Network
 from tabwright.operators.bounded import TooLargeError, small_table
 from tabwright.operators.encoding import Encoder
@@ -80,15 +80,11 @@ def registry_entry(spark: SparkSession, model: Model, model_id: int, task: str)
     return spark.createDataFrame(pa.Table.from_pylist([row], schema))
 
 
-def score_with_each(
-    models: Mapping[int, Model], df: DataFrame, score: Callable[[Model, DataFrame], DataFrame], result: str
-) -> DataFrame:
-    """One row per row and ``model_id``, from a single pass. ``score`` adds one model's ``result`` column."""
-    kept, entries = list(df.columns), []
-    for no, (model_id, model) in enumerate(models.items()):
-        df = score(model, df).withColumnRenamed(result, f"_result_{no}")
-        entries.append(f"struct({model_id}L AS model_id, _result_{no} AS {result})")
-    return df.selectExpr(*map(sqltext.name, kept), f"inline(array({', '.join(entries)}))")
+def score_with_each(models: Mapping[int, Model], df: DataFrame, among: Among = "true") -> DataFrame:
+    """One row per row and ``model_id``, with that model's ``outputs``, from a single pass."""
+    scored = predict_outputs({f"_outputs_{no}": model for no, model in enumerate(models.values())}, df, among)
+    entries = (f"struct({model_id}L AS model_id, _outputs_{no} AS outputs)" for no, model_id in enumerate(models))
+    return scored.selectExpr(*map(sqltext.name, df.columns), f"inline(array({', '.join(entries)}))")
 
 
 def one_row_per_model(models: Mapping[int, Model], summaries: DataFrame, counts: Sequence[str]) -> DataFrame:

@@ -101,6 +101,12 @@ def attach_predictions(rows: DataFrame, predictions: DataFrame, key: str) -> Dat
     return rows.join(predictions, key, "left")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of a few small files out to all cores. A scan that already fills them is not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+
+
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """The row with the lowest ``order_by`` of each key, nulls comparing equal.
 

@@ -24,8 +24,8 @@ from tabwright.learning.warm_start import continue_training
 from tabwright.operators.bounded import no_rows
 from tabwright.operators.encoding import observed_categories
 from tabwright.plans.equipment.declared import CATEGORIES, MAIN, read_declared
-from tabwright.plans.equipment.preparation import covered, distinct_requests
-from tabwright.plans.equipment.scoring import score_requests, score_sales
+from tabwright.plans.equipment.preparation import distinct_requests
+from tabwright.plans.equipment.scoring import covered_by, score_requests, score_sales
 from tabwright.plans.equipment.validation import read_valid_sales
 from tabwright.session import concurrently
 from tabwright.sources.storage import child, output_folder, write_table
@@ -88,7 +88,7 @@ def equip_saved_huber_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     if not models:
         return no_rows(spark, LOSS_COLUMNS)
     losses = (huber("log_price", "predicted"), mse("log_price", "predicted"))
-    scored = score_with_each(models, sales, score_sales, "predicted")
+    scored = score_with_each(models, sales, covered_by).selectExpr("*", "outputs[0] AS predicted")
     summaries = scored.groupBy("model_id").agg(*map(F.expr, COVERAGE_COUNTS), *losses).toDF(*LOSS_COLUMNS)
     return one_row_per_model(models, summaries, ["scored_count", "unseen_count"])
 
@@ -148,8 +148,7 @@ def equip_warm_start(spark: SparkSession, data_dir: str, output: str | None = No
     model, sales = _newest_and_sales(spark, data_dir)
     if model is None:
         return no_rows(spark, STEP_COLUMNS)
-    encoder = model.features.encoder
-    known = encoder.locate(sales).where(covered(encoder))
+    known = model.features.encoder.locate(sales).where(covered_by(model))
     updated, report = continue_training(model, known, "log_price", Huber(), ROBUST_REGRESSOR.optimizer, steps)
     model_save(spark, updated, child(output_folder(spark, output), "model"))
     return report.select(*STEP_COLUMNS)

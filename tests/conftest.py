@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC shows up any shift of a date.
         "spark.sql.session.timeZone": "Asia/Shanghai",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is run again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -121,7 +121,7 @@ def test_the_rate_is_cut_on_the_first_stall_beyond_the_patience():
 
 
 def test_workers_and_their_steps_both_grow_with_the_data():
-    assert [default_workers(rows, 32) for rows in (0, 500, 50_000, 10**8, 10**12)] == [1, 1, 8, 512, 32768]
+    assert [default_workers(rows, 32) for rows in (0, 2000, 50_000, 10**8, 10**12)] == [1, 1, 8, 256, 32768]
 
 
 def test_impossible_recipes_are_refused():

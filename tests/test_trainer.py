@@ -1,10 +1,12 @@
 """Distributed training: repeatable, blind to held-out labels, resumable, and sound beyond one block per worker."""
 
+import os
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
@@ -60,6 +62,19 @@ def test_only_the_seed_and_the_training_rows_shape_the_model(rows, fitted):
     assert not same_weights(fit(rows, replace(RECIPE, seed=7)), fitted)
 
 
+def test_tasks_that_die_midway_and_run_again_change_nothing(rows, fitted, monkeypatch, tmp_path):
+    def send_and_die(name, source, partial):
+        yield from to_pieces(name, source, partial)
+        if TaskContext.get().attemptNumber() == 0 and source == 1:
+            (tmp_path / str(TaskContext.get().stageId())).touch()
+            os._exit(1)
+
+    monkeypatch.setattr(blocks, "to_pieces", send_and_die)
+    survived = fit(rows)
+    assert len(list(tmp_path.iterdir())) > RECIPE.epochs
+    assert same_weights(survived, fitted) and survived.history == fitted.history
+
+
 def test_merging_in_a_shuffle_changes_nothing(rows, fitted, monkeypatch):
     monkeypatch.setattr(partials, "COLLECT_BYTES", 0)
     monkeypatch.setattr(partials, "PIECE_BYTES", 4000)
