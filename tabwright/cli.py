@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright import plans, streaming
 from tabwright.learning.progress import Checkpoints
 from tabwright.learning.recipes import CLASSIFIER, REGRESSOR, ROBUST_REGRESSOR, Recipe
+from tabwright.operators.frames import value_counts
+from tabwright.plans.deliveries.ingest import HOUSE_DATASETS, audit_files, ingest_houses, ingest_readings, ingest_sales
 from tabwright.plans.equipment.declared import Declared
 from tabwright.plans.equipment.preparation import ON_UNKNOWN
 from tabwright.plans.equipment.pricing import quote_prices
@@ -21,8 +23,10 @@ from tabwright.plans.equipment.validation import read_sales_json
 from tabwright.plans.houses.preparation import FLOOR_AREAS
 from tabwright.plans.houses.pricing import price_houses, read_houses_csv
 from tabwright.plans.signals.detection import detect_weak_signals
-from tabwright.plans.signals.readings import read_readings_csv
+from tabwright.plans.signals.readings import LABEL, publish_refined, read_readings_csv
 from tabwright.session import build_session
+from tabwright.sources.csv_files import csv_scan
+from tabwright.sources.files import read_files, verified
 from tabwright.sources.json_files import json_array_scan
 from tabwright.sources.storage import child, escape_glob, write_table
 from tabwright.sources.tables import EQUIPMENT_COLUMNS
@@ -59,9 +63,38 @@ def _show(spark: SparkSession, output: str, *tables: str) -> None:
         spark.read.parquet(escape_glob(child(output, table))).show()
 
 
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    columns = {"file_name": "STRING", "published_sha1": "STRING"}
+    return spark.read.parquet(path) if _is_parquet(path) else csv_scan(spark, path, columns)
+
+
+def _readings(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path) if _is_parquet(path) else read_readings_csv(spark, path)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    audit = audit_files(read_files(spark, args.files, dataset=""), _manifest(spark, args.manifest), args.output)
+    value_counts(audit, "status").show()
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = read_files(spark, args.files, args.dataset)
+    if args.dataset in HOUSE_DATASETS:
+        if not args.manifest:
+            raise SystemExit("house files are read only if they match a --manifest")
+        records = ingest_houses(files, _manifest(spark, args.manifest), args.output)
+    else:
+        checked = verified(files, _manifest(spark, args.manifest)) if args.manifest else files
+        records = (ingest_readings if args.dataset == "signal" else ingest_sales)(checked, args.output)
+    value_counts(records, "status").show()
+
+
+def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
+    value_counts(publish_refined(_readings(spark, args.readings), args.output), LABEL).show()
+
+
 def _signals(spark: SparkSession, args: argparse.Namespace) -> None:
-    path = args.readings
-    readings = spark.read.parquet(path) if _is_parquet(path) else read_readings_csv(spark, path)
+    readings = _readings(spark, args.readings)
     detect_weak_signals(readings, args.output, _recipe(CLASSIFIER, args), args.folds, not args.unweighted, args.fit_on)
     _show(spark, args.output, "label_counts", "cv_summary", "test_metrics")
 
@@ -94,7 +127,7 @@ def _houses(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
-    options = {name: value for name in ("epochs", "seed") if (value := getattr(args, name)) is not None}
+    options = {name: value for name in ("epochs", "seed", "strict") if (value := getattr(args, name)) is not None}
     accepted = inspect.signature(job).parameters
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.job} has no option --{unknown.pop()}")
@@ -112,15 +145,24 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(action=action)
         options.add_argument("--output", required=True, help="folder for the job's tables")
-        options.add_argument("--epochs", type=int, default=preset and preset.epochs)
-        options.add_argument("--seed", type=int, default=preset and preset.seed)
         if preset:
+            options.add_argument("--epochs", type=int, default=preset.epochs)
+            options.add_argument("--seed", type=int, default=preset.seed)
             options.add_argument("--workers", type=int, help="copies that train side by side; by default from the rows")
             options.add_argument("--fit-on", choices=("all", "train"), default="all", help="rows that shape features")
         return options
 
+    audit = command("audit", _audit, "compare delivered files with their published checksums")
+    ingest = command("ingest", _ingest, "parse delivered files and quarantine what is broken")
+    ingest.add_argument("dataset", choices=("signal", "equip", *HOUSE_DATASETS))
+    for options in (audit, ingest):
+        options.add_argument("--files", required=True, help="a file, a folder or a pattern")
+        options.add_argument("--manifest", required=options is audit, help="table of file_name and published_sha1")
+
+    refine = command("refine", _refine, "remove repeated measurements and publish the rest as CSV")
     signals = command("signals", _signals, "train and evaluate the weak-signal classifier", CLASSIFIER)
-    signals.add_argument("--readings", required=True, help="CSV files, or a .parquet table with row_id")
+    for options in (refine, signals):
+        options.add_argument("--readings", required=True, help="CSV files, or a .parquet table with row_id")
     signals.add_argument("--folds", type=int, default=5)
     signals.add_argument("--unweighted", action="store_true", help="do not balance the classes")
 
@@ -141,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job on a folder of input tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="see the command 'list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--epochs", type=int, help="for the equipment training jobs")
+    run.add_argument("--seed", type=int, help="for the jobs that split rows")
+    run.add_argument("--strict", action="store_true", default=None, help="fail on an invalid sale or unseen level")
 
     commands.add_parser("list", help="list the jobs for 'run'").set_defaults(action=None)
     return parser

@@ -1,7 +1,7 @@
 """Adds up or averages the matrices that tasks produce, in a tree of shuffles.
 
 Matrices are cut into pieces by row, and each piece is merged on its own, from a bounded number of
-copies at a time. No task and not the driver ever holds a copy per worker. Copies are merged in a
+copies at a time. No process ever holds a copy for each of many workers. Copies are merged in a
 fixed order, so the result is the same to the last bit whichever task ends first or runs twice.
 """
 

@@ -19,8 +19,8 @@ from tabwright.sources.storage import java_texts
 _SHA1 = "sha1(binary(file_text))"
 
 
-def read_files(spark: SparkSession, path: str, dataset: str = "") -> DataFrame:
-    """A file, a folder or a pattern as a table of files. Names must be unique without their folders."""
+def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """A file, a folder or a pattern as files of one data set. Names must be unique without their folders."""
     scanned = spark.read.format("binaryFile").load(str(path))
     # Spark's scan skips empty files, so they are taken from its listing.
     listed = small_table(spark, zip(java_texts(spark, scanned._jdf.inputFiles())), {"uri": "STRING"})
@@ -66,8 +66,8 @@ def verified(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def require_checksum(spark: SparkSession, path: str, sha1: str) -> None:
     """Fail unless the single file at ``path`` has this SHA-1."""
-    actual = [row[0] for row in collect_at_most(read_files(spark, path).selectExpr(_SHA1), 1, f"file at {path}")]
-    if actual != [sha1.lower()]:
+    actual = collect_at_most(read_files(spark, path, dataset="").selectExpr(_SHA1), 1, f"file at {path}")
+    if actual != [(sha1.lower(),)]:
         raise ValueError(f"{path} does not have the published SHA-1 {sha1}; fetch it again")
 
 

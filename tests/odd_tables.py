@@ -126,6 +126,7 @@ def _files(sale):
             "",
             "\r\n\n",
             "rsrp,only_here",
+            *("rsrp" + "".join(f"\n{no}" for no in range(count)) for count in (1024, 2049)),
             "\nispoor,snr,snr,rsrq,rsrp\r1,+2,x,-0,007\r\n\r\n1,2\n1,2,3,4,5,6\n \nNA,None,,#N/A N/A,nan\n"
             '0,1.0,1,1,1\n0, 1,1,1,1\n0,"1",1,1,1\n0,9223372036854775808,1,-9223372036854775808,١',
             "cid,rat,snr,rsrq,rsrp,ispoor\n2,1,9,-9,-90,5\n77,1,1,1,1,\n77,1,1,1,1,1\n,,,,,\n",
@@ -135,7 +136,7 @@ def _files(sale):
             'sale_price,"house_id",zoning,lot_area\r\n1e3,1,"a,""b""",.5\n5.,1,"NA",""\n1e999,1.0,"""",inf\n'
             '1,2,3,4,5\n"7","8","x,y"\n,,a"b, 3\n1,2,"' + '""ab' * 20000 + '",1d',
         ],
-        "house_test": ["house_id,fence\n", "house_id,zoning,bedrooms\n9, R1 ,3\n9, R1 ,3"],
+        "house_test": ["house_id,fence\n", "house_id,zoning,bedrooms" + "\n9, R1 ,3" * 1025],
         "equip": [
             whole, whole[:-1], whole + "]", whole + " x", "", " [ ] ", "{}", "null", "[1]", "[null]", "[[]]", "[{}]",
             '["{}"]', "[],[]", "[{'price': 1}]", '[{"price": NaN}]', '[{"price": 1,}]',

@@ -137,6 +137,23 @@ def test_equipment_from_json(spark, small_dir, tmp_path, capsys):
     assert 0 < priced[0] < priced[1]
 
 
+def test_auditing_ingesting_and_refining_a_folder(spark, tmp_path, capsys):
+    header = "rsrp,rsrq,snr,rat,cid,ispoor"
+    texts = {"a.csv": f"{header}\n1,1,1,1,1,0\n", "b.csv": f"{header}\n1,1,1,1,1,1\n"}
+    (tmp_path / "files").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "files" / name).write_text(text)
+    sha1 = hashlib.sha1(texts["a.csv"].encode()).hexdigest()
+    (tmp_path / "manifest.csv").write_text(f"file_name,published_sha1\na.csv,{sha1}\nb.csv,{sha1}\n")
+    paths = ["--files", tmp_path / "files", "--manifest", tmp_path / "manifest.csv", "--output", tmp_path / "out"]
+    run("audit", *paths)
+    assert "mismatch" in capsys.readouterr().out
+    run("ingest", "signal", *paths)
+    assert [row.file_name for row in spark.read.parquet(f"{tmp_path}/out/readings").collect()] == ["a.csv"]
+    run("refine", "--readings", tmp_path / "files", "--output", tmp_path / "out")
+    assert [row.ispoor for row in spark.read.csv(f"{tmp_path}/out/refined", header=True).collect()] == ["0"]
+
+
 def test_running_and_listing_jobs(spark, small_dir, tmp_path, capsys):
     run("run", "signal_refine_dataset", "--data", small_dir, "--output", tmp_path)
     assert {path.name for path in tmp_path.iterdir()} == {"refined", "result"}
