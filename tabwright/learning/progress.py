@@ -41,7 +41,7 @@ class Progress:
 
 @dataclass(frozen=True)
 class Checkpoints:
-    """Where training stores its progress: after ``every`` so many epochs, and after the last."""
+    """Where training stores its progress: at the first average after ``every`` so many epochs, and at the end."""
 
     folder: str
     every: int = 10

@@ -99,7 +99,7 @@ class Recipe:
 
     ``workers`` is how many copies of the network train side by side. By default it follows from the
     number of rows alone, so a seed gives the same model on any cluster. ``epochs_per_average`` is how
-    many epochs the copies may run apart when epochs are short.
+    many epochs the copies may run apart when epochs are short and there is no ``plateau`` schedule.
     """
 
     hidden: tuple[Hidden, ...]

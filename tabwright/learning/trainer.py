@@ -139,26 +139,37 @@ class Trainer:
         """Run the remaining epochs."""
         span = self._epochs_per_job()
         while self.epoch < self._recipe.epochs:
-            epochs = range(self.epoch + 1, min((self.epoch // span + 1) * span, self._recipe.epochs) + 1)
+            count = min(span - self.epoch % span, self._recipe.epochs - self.epoch, self._epochs_at_this_rate())
+            epochs = range(self.epoch + 1, self.epoch + 1 + count)
             self._learn(epochs)
             last = self.epoch == self._recipe.epochs
             store = self._checkpoints and (last or any(epoch % self._checkpoints.every == 0 for epoch in epochs))
-            if last or store or self._rate_may_change() or sum(w.matrix.nbytes for w in self._waiting) > WAITING_BYTES:
+            crowded = sum(finished.matrix.nbytes for finished in self._waiting) > WAITING_BYTES
+            if last or store or crowded or not self._epochs_at_this_rate():
                 self._score_waiting()
             if store:
                 self._checkpoints.save(self._spark, self._identity, self.progress)
 
     def _epochs_per_job(self) -> int:
-        if self._blocks.turns > 1 or self._recipe.plateau:
+        blocks, recipe = self._blocks, self._recipe
+        if blocks.turns > 1:
             return 1
-        steps = self._blocks.rows // (self._blocks.workers * self._recipe.batch_size) + 1
-        epoch_bytes = sum(progress.state[0].nbytes for progress in self.progress)
-        return max(min(self._recipe.epochs_per_average, MAX_STEPS_APART // steps, WAITING_BYTES // epoch_bytes), 1)
-
-    def _rate_may_change(self) -> bool:
-        """Whether the schedule would cut a rate if none of the unscored epochs brought an improvement."""
-        plateau, unscored = self._recipe.plateau, len(self._waiting) // len(self._runs)
-        return bool(plateau) and any(p.schedule.stalled_epochs + unscored > plateau.patience for p in self.progress)
+        steps = blocks.rows // (blocks.workers * recipe.batch_size) + 1
+        span = min(MAX_STEPS_APART // steps, WAITING_BYTES // sum(p.state[0].nbytes for p in self.progress))
+        if blocks.workers > 1:
+            # A schedule is steered by the network that training goes on with, so it needs an average per epoch.
+            span = min(span, 1 if recipe.plateau else recipe.epochs_per_average)
+        elif self._checkpoints:
+            # A lone worker's result does not depend on where jobs end, so they can end at the checkpoints.
+            span = max(length for length in range(1, max(span, 1) + 1) if self._checkpoints.every % length == 0)
+        return max(span, 1)
+
+    def _epochs_at_this_rate(self) -> int:
+        """How many more epochs keep the current rates, even if none of the unscored ones has improved."""
+        if not self._recipe.plateau:
+            return self._recipe.epochs
+        stalled = max(progress.schedule.stalled_epochs for progress in self.progress)
+        return self._recipe.plateau.patience + 1 - stalled - len(self._waiting) // len(self._runs)
 
     def _learn(self, epochs: range) -> None:
         earlier = {

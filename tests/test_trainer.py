@@ -132,8 +132,9 @@ def test_one_worker_is_the_same_however_often_it_reports(rows):
     assert same_weights(often, seldom) and often.history == seldom.history
 
 
-def test_a_restart_resumes_weights_moments_and_schedule(rows, tmp_path):
-    recipe = replace(RECIPE, plateau=Plateau(patience=1, threshold=0.999), epochs=5)
+@pytest.mark.parametrize("workers", [1, 3])
+def test_a_restart_resumes_weights_moments_and_schedule(rows, tmp_path, workers):
+    recipe = replace(RECIPE, plateau=Plateau(patience=1, threshold=0.999), epochs=5, workers=workers)
     unbroken, checkpoints = fit(rows, recipe), Checkpoints(str(tmp_path), every=1)
     state = Schedule(0.01)
     for score in unbroken.history[1::2]:
