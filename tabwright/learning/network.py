@@ -34,6 +34,15 @@ class Layer(NamedTuple):
     norm_var: np.ndarray | None = None
 
 
+class Tile(NamedTuple):
+    """Some rows as a dense matrix over the ``inputs`` they use, and the layers narrowed to those inputs."""
+
+    rows: slice
+    x: np.ndarray
+    layers: list[Layer]
+    inputs: np.ndarray | slice
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The width of every layer, output included, and which layers are normalised."""
@@ -85,10 +94,11 @@ class Network:
     matrix: np.ndarray
 
     @classmethod
-    def of_layers(cls, layers: Sequence[Layer], dtype: type = np.float64) -> Network:
+    def of_layers(cls, layers: Sequence[Layer]) -> Network:
+        """A double-precision network with these layers' values."""
         normalized = (*(layer.norm_gain is not None for layer in layers[:-1]), False)
         architecture = Architecture(tuple(len(layer.bias) for layer in layers), normalized)
-        matrix = np.zeros((len(layers[0].weights) + architecture.tail_rows, architecture.widths[0]), dtype)
+        matrix = np.zeros((len(layers[0].weights) + architecture.tail_rows, architecture.widths[0]))
         for views, layer in zip(architecture.layers(matrix), layers):
             for view, values in zip(views, layer):
                 if view is not None:
@@ -116,20 +126,25 @@ class Network:
     def layers(self) -> list[Layer]:
         return self.architecture.layers(self.matrix)
 
-    def tiles(self, numbers: np.ndarray, places: np.ndarray) -> Iterator[tuple[slice, np.ndarray, list[Layer], object]]:
-        """Walk over sparse rows in small tiles: the tile, its dense inputs, and the layers and inputs they fit."""
+    def tiles(self, numbers: np.ndarray, places: np.ndarray) -> Iterator[Tile]:
+        """Walk over sparse rows in tiles small enough to be made dense."""
         layers, wide = self.layers, self.inputs > DENSE_INPUTS
         for start in range(0, len(numbers), TILE_ROWS):
             tile = slice(start, start + TILE_ROWS)
             used, local = narrow(places[tile], numbers.shape[1]) if wide else (slice(0, self.inputs), places[tile])
             first = layers[0]._replace(weights=layers[0].weights[used])
-            yield tile, expand(numbers[tile], local, len(first.weights)), [first, *layers[1:]], used
+            yield Tile(tile, expand(numbers[tile], local, len(first.weights)), [first, *layers[1:]], used)
 
     def outputs(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The outputs for sparse rows, without dropout and with the running statistics."""
+        """The outputs for sparse rows, without dropout and with the running statistics.
+
+        Matrix products round differently at a ragged edge, so a short tile is padded. That way equal rows
+        get equal outputs wherever they lie.
+        """
         outputs = np.empty((len(numbers), self.architecture.widths[-1]))
         for tile, x, layers, _ in self.tiles(numbers, places):
-            outputs[tile] = forward(layers, x)[0]
+            padded = x if len(x) == TILE_ROWS else np.pad(x, [(0, TILE_ROWS - len(x)), (0, 0)])
+            outputs[tile] = forward(layers, padded)[0][: len(x)]
         return outputs
 
 

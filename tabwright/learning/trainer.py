@@ -49,12 +49,15 @@ class Run:
     rescore: bool = False
 
     def trains_on(self, folds: np.ndarray) -> np.ndarray:
+        """Which rows it learns from. Rows in no fold serve only a run on all rows."""
         return np.full(len(folds), True) if self.fold is None else (folds != self.fold) & (folds != NO_FOLD)
 
     def rng(self, recipe: Recipe, epoch: int = 0, block: int = 0) -> np.random.Generator:
+        """The randomness of one epoch on one block; epoch 0 draws the initial weights."""
         return np.random.default_rng([recipe.seed % 2**64, 0 if self.fold is None else self.fold + 1, epoch, block])
 
     def scores(self, epoch: int, recipe: Recipe) -> bool:
+        """Whether the epoch gets an entry in the history."""
         return self.curve or recipe.plateau is not None or epoch == recipe.epochs
 
 
@@ -212,6 +215,7 @@ class Trainer:
             losses = {phase: float(tally.loss / tally.weight) for phase, tally in tallies.items() if tally.rows}
             if self._recipe.plateau and "valid" in losses:
                 progress.schedule = self._recipe.plateau.after(progress.schedule, losses["valid"])
+            rate = progress.schedule.learning_rate
             for phase, loss in losses.items():
                 rows, score = int(tallies[phase].rows), run.objective.score(tallies[phase])
-                progress.history.append(EpochScore(finished.epoch, phase, rows, loss, score, progress.schedule[0]))
+                progress.history.append(EpochScore(finished.epoch, phase, rows, loss, score, rate))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import sqltext
@@ -14,15 +14,22 @@ from tabwright.operators.bounded import collect_at_most, small_table
 from tabwright.operators.frames import replace_columns
 
 MAX_FEATURES = 100_000
-
+_FAR = 1e6
+
+MOMENT_COLUMNS = {
+    "feature": "STRING",
+    "feature_index": "INT",
+    **dict.fromkeys(("row_count", "present_count"), "BIGINT"),
+    **dict.fromkeys(("mean", "squares", "lowest", "highest"), "DOUBLE"),
+}
 SCALER_COLUMNS = {"feature_index": "INT", "field": "STRING", "center": "DOUBLE", "spread": "DOUBLE", "fill": "DOUBLE"}
 
 
 def partial_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """A mergeable summary per group and feature, from one pass. Non-finite numbers are missing.
 
-    ``squares`` is the sum of squared distances from the mean, which stays accurate when the values lie
-    far from 0. Without ``by``, every feature has a row even if the table is empty.
+    ``squares`` is the sum of squared distances from the mean. Without ``by``, every feature has a row
+    even if the table is empty.
     """
     values = sqltext.array((f"double({sqltext.name(col)})" for col in cols), "DOUBLE")
     rows = df.selectExpr(*by, f"{values} AS numbers", "true AS is_row")
@@ -43,6 +50,28 @@ def partial_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
     return cells.groupBy(*by, "feature_index").agg(*map(F.expr, summaries)).selectExpr(feature, "*")
 
 
+def table_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The :func:`partial_moments` of a whole table, accurate however far from 0 the values lie.
+
+    Running sums lose the differences between values that are tiny beside their size. If the first pass
+    shows such a feature, a second one measures it from its lowest value.
+    """
+
+    def measure(rows: DataFrame) -> list[Row]:
+        return collect_at_most(partial_moments(rows, cols).select(*MOMENT_COLUMNS), len(cols), "features")
+
+    moments = measure(df)
+    origins = {m.feature: m.lowest for m in moments if m.lowest and 0 < m.highest - m.lowest < abs(m.lowest) / _FAR}
+    if not origins:
+        return small_table(df.sparkSession, moments, MOMENT_COLUMNS)
+    shifted = replace_columns(df, {col: f"{sqltext.name(col)} - {sqltext.number(at)}" for col, at in origins.items()})
+    moments = [m.asDict() for m in measure(shifted)]
+    for m in moments:
+        if m["feature"] in origins:
+            m.update({place: m[place] + origins[m["feature"]] for place in ("mean", "lowest", "highest")})
+    return small_table(df.sparkSession, (m.values() for m in moments), MOMENT_COLUMNS)
+
+
 def merge_moments(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries of disjoint sets of rows into the summary of their union (Chan et al., 1979)."""
     keys = ["feature", *by, "feature_index"]
@@ -65,9 +94,9 @@ def with_deviation(moments: DataFrame, ddof: int) -> DataFrame:
     return moments.selectExpr("*", f"if(present_count > {ddof:d}, {std}, NULL) AS std")
 
 
-def column_moments(df: DataFrame, cols: Sequence[str], ddof: int = 0, by: Sequence[str] = ()) -> DataFrame:
-    """Counts, ``mean`` and ``std`` per group and feature, skipping missing values."""
-    return with_deviation(partial_moments(df, cols, by), ddof)
+def column_moments(df: DataFrame, cols: Sequence[str], ddof: int = 0) -> DataFrame:
+    """Counts, ``mean`` and ``std`` per feature, skipping missing values."""
+    return with_deviation(table_moments(df, cols), ddof)
 
 
 class Scale(NamedTuple):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.scaling import merge_moments, partial_moments, with_deviation
+from tabwright.operators.scaling import merge_moments, table_moments, with_deviation
 from tabwright.plans.deliveries.ingest import ingest_readings, ingest_sales, read_cache
 from tabwright.plans.equipment.declared import Declared, read_declared, read_sales
 from tabwright.plans.equipment.validation import NUMERIC_FEATURES, valid_sales
@@ -59,14 +59,17 @@ def signal_refined_merge(spark: SparkSession, data_dir: str, output: str | None
 
 def store_statistics(sales: DataFrame, declared: Declared, folder: str) -> DataFrame:
     """Make the mergeable statistics of the valid sales the folder's current ones."""
-    moments = partial_moments(valid_sales(sales, declared), NUMERIC_FEATURES)
+    moments = table_moments(valid_sales(sales, declared), NUMERIC_FEATURES)
     return Versions(sales.sparkSession, folder).add(moments)
 
 
 def update_statistics(new_sales: DataFrame, declared: Declared, folder: str) -> DataFrame:
-    """Merge new sales into the folder's current statistics. The earlier sales are not read."""
+    """Merge new sales into the folder's current statistics. The earlier sales are not read.
+
+    Every sale counts, repeated or not, so each delivery must be merged once.
+    """
     store = Versions(new_sales.sparkSession, folder)
-    added = partial_moments(valid_sales(new_sales, declared), NUMERIC_FEATURES)
+    added = table_moments(valid_sales(new_sales, declared), NUMERIC_FEATURES)
     return store.add(merge_moments(store.read(added.schema, store.complete()[-1:]).unionByName(added)))
 
 

@@ -76,9 +76,8 @@ def mark_unseen(located: DataFrame, encoder: Encoder, on_unknown: str = "refuse"
 
 def equip_scaler_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the ``scaler``: mean and population deviation of each numeric feature."""
-    output = output_folder(spark, output)
-    moments = write_table(column_moments(read_valid_sales(spark, data_dir), NUMERIC_FEATURES), child(output, "moments"))
-    save_scaler(spark, Scaler.of_population(moments), output)
+    moments = column_moments(read_valid_sales(spark, data_dir), NUMERIC_FEATURES)
+    save_scaler(spark, Scaler.of_population(moments), output_folder(spark, output))
     spread = "if(std = 0, 1D, std) AS spread"
     return moments.selectExpr("feature", "feature_index", "row_count AS sale_count", "mean", "std", spread)
 

@@ -112,6 +112,15 @@ def test_preset_sizes_and_initial_weights(recipe, outputs, per_input, others):
     assert (network.layers[0].weights.min(), network.layers[0].weights.max()) == pytest.approx((-0.2, 0.2), abs=0.005)
 
 
+@pytest.mark.parametrize("inputs", [9, 3000])
+def test_a_row_scores_the_same_among_any_other_rows(inputs):
+    network = Network.initial(REGRESSOR.architecture(1), inputs, np.random.default_rng(0))
+    numbers, places, *_ = random_examples(1000, inputs)
+    together = network.outputs(numbers, places)
+    for rows in (slice(0, 1), slice(3, 10), slice(500, 757)):
+        assert np.array_equal(network.outputs(numbers[rows], places[rows]), together[rows])
+
+
 def test_the_rate_is_cut_on_the_first_stall_beyond_the_patience():
     state, rates = Schedule(0.001), []
     for _ in range(53):

@@ -152,6 +152,13 @@ def test_constant_columns_have_no_spread_however_they_are_partitioned(spark):
     assert set(values(scaling.zscore_sample(rows, ["flat"]), "flat")) == {None}
 
 
+def test_a_large_offset_leaves_the_deviation_alone(spark):
+    offsets = {f"plus_{no}": offset for no, offset in enumerate((0, 10**6, 10**12, -(10**15)))}
+    rows = spark.range(0, 100_000, 1, 2).selectExpr(*(f"id % 5 + {n} AS {col}" for col, n in offsets.items()))
+    for moments in scaling.column_moments(rows, list(offsets)).collect():
+        assert (moments.mean - offsets[moments.feature], moments.std) == pytest.approx((2, math.sqrt(2)), rel=1e-9)
+
+
 def test_stored_state_encodes_new_rows(table):
     old, new = table("x DOUBLE, c STRING", (1.0, "a"), (3.0, "b")), table("x DOUBLE, c STRING", (4.0, "b"), (2.0, "z"))
     features = Features(scaling.Scaler.fit_population(old, ["x"]), encoding.Encoder.fit(old, ["c"]))

@@ -9,7 +9,7 @@ from tabwright.plans.equipment.declared import equip_unknown_categories
 from tabwright.plans.equipment.preparation import approx_equip_stable_split
 from tabwright.plans.equipment.saved import equip_saved_huber_loss
 from tabwright.plans.equipment.validation import equip_numeric_features
-from tabwright.plans.houses.preparation import house_column_moments, house_fold_statistics, house_train_fitted_features
+from tabwright.plans.houses.preparation import house_fold_statistics, house_train_fitted_features
 from tabwright.plans.runs.reports import run_learning_curves, run_pooled_cv_summary
 from tabwright.plans.signals.readings import read_readings, refine, signal_label_conflicts
 from tabwright.streaming.resends import drop_resent
@@ -38,7 +38,7 @@ def test_validation_is_a_scan_with_pushed_filters(spark, small_dir, job):
 
 
 def test_scans_read_only_what_they_need(spark, small_dir):
-    assert "district" not in physical_plan(house_column_moments(spark, small_dir))
+    assert "district" not in physical_plan(house_fold_statistics(spark, small_dir))
     assert "logged_at" not in physical_plan(run_pooled_cv_summary(spark, small_dir))
 
 
