@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def read_sales_json(spark: SparkSession, path: str) -> DataFrame:
     return json_array_scan(spark, path, SALE_COLUMNS, position="row_id")
 
 
-def _rules(equipment: DataFrame, declared: Declared) -> dict[str, Column]:
+@lru_cache(maxsize=8)
+def _rules(declared: Declared, priced: bool) -> dict[str, Column]:
     """The conditions that must be true, in order, by the status of a row that fails them."""
     slot_names = ("", *declared.slot_names)
     rules = {
@@ -60,7 +61,7 @@ def _rules(equipment: DataFrame, declared: Declared) -> dict[str, Column]:
         "missing_number": F.expr(" AND ".join(f"{number} IS NOT NULL" for number in REQUIRED_NUMBERS)),
         "bad_slot_value": F.expr(" AND ".join(f"({v} IS NULL OR {v} RLIKE {_SLOT_VALUE})" for v in SLOT_VALUES)),
     }
-    if "price" in equipment.columns:
+    if priced:
         rules["bad_price"] = F.expr(f"{sqltext.finite('price')} >= 0")
     return rules
 
@@ -70,31 +71,36 @@ def with_status(equipment: DataFrame, declared: Declared) -> DataFrame:
 
     This is a projection, so it shuffles nothing and works on streams.
     """
-    verdicts = (F.when(rule, None).otherwise(status) for status, rule in _rules(equipment, declared).items())
-    return equipment.withColumn("status", F.coalesce(*verdicts, F.lit("ok")))
+    status = F.lit("ok")
+    for failure, rule in reversed(_rules(declared, "price" in equipment.columns).items()):
+        status = F.when(rule, status).otherwise(failure)
+    return equipment.withColumn("status", status)
 
 
 def only_valid(equipment: DataFrame, declared: Declared) -> DataFrame:
     """The rows that pass all rules, unchanged."""
-    return equipment.where(reduce(operator.and_, _rules(equipment, declared).values()))
+    return equipment.where(reduce(operator.and_, _rules(declared, "price" in equipment.columns).values()))
 
 
-def with_features(equipment: DataFrame) -> DataFrame:
-    """Add ``sale_date``, ``combination``, all :data:`NUMERIC_FEATURES` and, given a price, ``log_price``.
-
-    The values mean something only for rows whose status is ``ok``, but no row makes this fail.
-    """
+@cache
+def _derived_columns(priced: bool) -> dict[str, Column]:
     sale_date = F.expr("try_cast(pay_date AS DATE)")
-    derived = {
+    return {
         "sale_date": sale_date,
         **date_parts(sale_date, "pay_"),
         **{value: falsy_to_zero(value) for value in SLOT_VALUES},
         **square_features(SQUARES),
         **interaction_features(PRODUCTS),
+        **({"log_price": log_target("price")} if priced else {}),
     }
-    if "price" in equipment.columns:
-        derived["log_price"] = log_target("price")
-    return with_combination(equipment.withColumns(derived))
+
+
+def with_features(equipment: DataFrame) -> DataFrame:
+    """Add ``sale_date``, ``combination``, all :data:`NUMERIC_FEATURES` and, given a price, ``log_price``.
+
+    The values mean something only for rows whose status is ``ok``, but no row makes this fail.
+    """
+    return with_combination(equipment.withColumns(_derived_columns("price" in equipment.columns)))
 
 
 def numeric_columns_sql() -> list[str]:
