@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.session import unless_configured
+
 PIECE_SCHEMA = "name STRING, piece BIGINT, source BIGINT, payload BINARY"
 _LABELS = ("name", "piece", "source")
 
@@ -26,6 +28,9 @@ PIECE_BYTES = 1 << 20
 FAN_IN = 64
 COLLECT_BYTES = 128 << 20
 
+# Left to the garbage collector, the shuffle files of a thousand epochs would fill the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Partial(NamedTuple):
     """Some rows of a matrix. With ``weights``, copies of a row are averaged; without, they are added."""
@@ -81,10 +86,11 @@ def combine(pieces: DataFrame, sources: int, results: Mapping[str, np.ndarray])
     Rows that no source sent stay as they are.
     """
     bytes_per_source = sum(result.nbytes for result in results.values())
-    while sources > FAN_IN or (sources > 1 and sources * bytes_per_source > COLLECT_BYTES):
-        grouped = pieces.withColumn("group", F.expr(f"source DIV {FAN_IN}")).groupBy("name", "piece", "group")
-        pieces, sources = grouped.applyInArrow(_merge_group, PIECE_SCHEMA), math.ceil(sources / FAN_IN)
-    table = pieces.toArrow()
+    with unless_configured(pieces.sparkSession, _RELEASE_SHUFFLES):
+        while sources > FAN_IN or (sources > 1 and sources * bytes_per_source > COLLECT_BYTES):
+            grouped = pieces.withColumn("group", F.expr(f"source DIV {FAN_IN}")).groupBy("name", "piece", "group")
+            pieces, sources = grouped.applyInArrow(_merge_group, PIECE_SCHEMA), math.ceil(sources / FAN_IN)
+        table = pieces.toArrow()
     copies = defaultdict(dict)
     for name, piece, source, payload in zip(*(table[column].to_pylist() for column in _LABELS), table["payload"]):
         copies[name, piece][source] = payload

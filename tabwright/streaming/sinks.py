@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabwright.functions import sqltext
+from tabwright.session import unless_configured
 from tabwright.sources.storage import Versions, child, write_table
 
 # Remembered keys go to RocksDB on the executors' disks, unless the session chooses otherwise.
@@ -23,21 +23,9 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, table: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _disk_backed_state(spark):
+    with unless_configured(spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=child(output, "checkpoints", table))
 
 
