@@ -8,7 +8,7 @@ can therefore work on, and send back, only their rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -18,9 +18,9 @@ import numpy as np
 NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
 
-# A network with more inputs than this is narrowed to the inputs that a batch really sets.
+# A network with more inputs than this touches only the weights of the indicators that rows really set.
 DENSE_INPUTS = 256
-TILE_ROWS = 256
+TILE_ROWS = 512
 
 
 class Layer(NamedTuple):
@@ -34,15 +34,6 @@ class Layer(NamedTuple):
     norm_var: np.ndarray | None = None
 
 
-class Tile(NamedTuple):
-    """Some rows as a dense matrix over the ``inputs`` they use, and the layers narrowed to those inputs."""
-
-    rows: slice
-    x: np.ndarray
-    layers: list[Layer]
-    inputs: np.ndarray | slice
-
-
 @dataclass(frozen=True)
 class Architecture:
     """The width of every layer, output included, and which layers are normalised."""
@@ -122,29 +113,35 @@ class Network:
     def inputs(self) -> int:
         return len(self.matrix) - self.architecture.tail_rows
 
-    @property
+    @cached_property
     def layers(self) -> list[Layer]:
         return self.architecture.layers(self.matrix)
 
-    def tiles(self, numbers: np.ndarray, places: np.ndarray) -> Iterator[Tile]:
-        """Walk over sparse rows in tiles small enough to be made dense."""
-        layers, wide = self.layers, self.inputs > DENSE_INPUTS
-        for start in range(0, len(numbers), TILE_ROWS):
-            tile = slice(start, start + TILE_ROWS)
-            used, local = narrow(places[tile], numbers.shape[1]) if wide else (slice(0, self.inputs), places[tile])
-            first = layers[0]._replace(weights=layers[0].weights[used])
-            yield Tile(tile, expand(numbers[tile], local, len(first.weights)), [first, *layers[1:]], used)
+    def forward_sparse(self, numbers: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """:func:`forward` for sparse rows, without dropout and with the running statistics.
+
+        A wide network multiplies only the numbers. Each row's indicator weights are looked up and join its bias.
+        """
+        first, *later = self.layers
+        if self.inputs <= DENSE_INPUTS:
+            return forward(self.layers, expand(numbers, places, self.inputs))
+        bias = first.bias
+        for field in places.T:
+            looked_up = first.weights[field]
+            looked_up[field < 0] = 0
+            bias = np.add(looked_up, bias, out=looked_up)
+        return forward([first._replace(weights=first.weights[: numbers.shape[1]], bias=bias), *later], numbers)
 
     def outputs(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The outputs for sparse rows, without dropout and with the running statistics.
+        """The outputs for any number of sparse rows, computed in tiles that stay in the CPU cache.
 
-        Matrix products round differently at a ragged edge, so a short tile is padded. That way equal rows
-        get equal outputs wherever they lie.
+        Matrix products round differently at a ragged edge, so a short tile is filled up with repeats. That
+        way equal rows get equal outputs wherever they lie.
         """
         outputs = np.empty((len(numbers), self.architecture.widths[-1]))
-        for tile, x, layers, _ in self.tiles(numbers, places):
-            padded = x if len(x) == TILE_ROWS else np.pad(x, [(0, TILE_ROWS - len(x)), (0, 0)])
-            outputs[tile] = forward(layers, padded)[0][: len(x)]
+        for start in range(0, len(numbers), TILE_ROWS):
+            tile = np.minimum(np.arange(start, start + TILE_ROWS), len(numbers) - 1)
+            outputs[tile] = self.forward_sparse(numbers[tile], places[tile])[0]
         return outputs
 
 
@@ -211,8 +208,11 @@ def _standardize(layer: Layer, active: np.ndarray, training: bool) -> tuple[np.n
 
 def backward(
     layers: Sequence[Layer], trace: Sequence[tuple], slope: np.ndarray, gradients: Sequence[Layer], training: bool
-) -> None:
-    """Fill ``gradients`` from the loss's ``slope`` at the outputs. ReLU's slope at 0 is 0."""
+) -> np.ndarray:
+    """Fill ``gradients`` from the loss's ``slope`` at the outputs, and return its slope at the first layer.
+
+    ReLU's slope at 0 is 0.
+    """
     for no in reversed(range(len(layers))):
         layer, gradient, (x, active, standard, scale, kept) = layers[no], gradients[no], trace[no]
         if kept is not None:
@@ -230,3 +230,4 @@ def backward(
         np.add.reduce(slope, out=gradient.bias)
         if no:
             slope = slope @ layer.weights.T
+    return slope

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tabwright.learning.blocks import Blocks, Examples
 from tabwright.learning.model import Model
-from tabwright.learning.network import TILE_ROWS, Architecture, Network, backward, forward
+from tabwright.learning.network import DENSE_INPUTS, TILE_ROWS, Architecture, Network, backward
 from tabwright.learning.objectives import Objective, Tally
 from tabwright.learning.partials import Partial
 from tabwright.learning.recipes import Adam
@@ -20,22 +20,34 @@ from tabwright.operators.bounded import small_table
 _MIN_TASK_PRODUCTS = 10**8
 
 
+def _add_to_indicators(gradient: np.ndarray, places: np.ndarray, slope: np.ndarray) -> None:
+    """Add each row's slope at the first layer to the gradient of every indicator that it sets."""
+    rows, fields = np.nonzero(places >= 0)
+    cells = places[rows, fields, None].astype(np.intp) * slope.shape[1] + np.arange(slope.shape[1])
+    np.add.at(gradient.reshape(-1), cells.ravel(), slope[rows].ravel())
+
+
 def _block_gradient(
     architecture: Architecture, objective: Objective, _block: int, examples: Examples, matrices: Sequence[np.ndarray]
 ) -> Iterator[tuple[str, Partial]]:
     """Task: one block's share of the loss and of its gradient, not yet divided by the total weight."""
-    network, tail = Network(architecture, matrices[0]), architecture.tail_rows
-    weights = objective.weights(examples.labels)
-    gradient, outputs = np.zeros_like(network.matrix), np.empty((len(weights), objective.outputs))
-    for tile, x, layers, used in network.tiles(examples.numbers, examples.places):
-        outputs[tile], trace = forward(layers, x)
-        slope = objective.slopes(outputs[tile], examples.labels[tile]) * weights[tile, None]
-        local = np.zeros((x.shape[1] + tail, gradient.shape[1]))
-        backward(layers, trace, slope, architecture.layers(local), training=False)
-        gradient[used] += local[:-tail]
+    network, (numbers, places, labels, _) = Network(architecture, matrices[0]), examples
+    weights, outputs = objective.weights(labels), np.empty((len(labels), objective.outputs))
+    wide, tail = network.inputs > DENSE_INPUTS, architecture.tail_rows
+    multiplied = numbers.shape[1] if wide else network.inputs
+    gradient, local = np.zeros_like(network.matrix), np.zeros((multiplied + tail, architecture.widths[0]))
+    local_layers = architecture.layers(local)
+    for start in range(0, len(labels), TILE_ROWS):
+        tile = slice(start, start + TILE_ROWS)
+        outputs[tile], trace = network.forward_sparse(numbers[tile], places[tile])
+        slope = objective.slopes(outputs[tile], labels[tile]) * weights[tile, None]
+        slope = backward(network.layers, trace, slope, local_layers, training=False)
+        gradient[:multiplied] += local[:multiplied]
         gradient[-tail:] += local[-tail:]
+        if wide:
+            _add_to_indicators(gradient, places[tile], slope)
     yield "gradient", Partial(np.arange(len(gradient)), gradient)
-    yield "tally", Partial.of_sums([objective.tally(outputs, examples.labels)])
+    yield "tally", Partial.of_sums([objective.tally(outputs, labels)])
 
 
 def continue_training(
@@ -56,7 +68,7 @@ def continue_training(
     """
     spark, architecture = df.sparkSession, model.network.architecture
     rows = df.count() if rows is None else rows
-    products = rows * architecture.widths[0] * (min(model.network.inputs, TILE_ROWS) + architecture.tail_rows)
+    products = rows * architecture.widths[0] * (min(model.network.inputs, DENSE_INPUTS) + architecture.tail_rows)
     workers = min(products // _MIN_TASK_PRODUCTS + 2, spark.sparkContext.defaultParallelism)
     blocks = Blocks.deal(df, model.features, label, key=key, rows=rows, workers=workers, element_type="DOUBLE")
     state = np.zeros((3, *model.network.matrix.shape))
