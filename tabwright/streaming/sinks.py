@@ -25,7 +25,11 @@ _STATE_SETTINGS = {
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, table: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with unless_configured(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # There is one state store per shuffle partition, and Spark's default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with unless_configured(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=child(output, "checkpoints", table))
 
 
