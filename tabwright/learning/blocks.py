@@ -1,8 +1,7 @@
-"""Training rows dealt at random into blocks of bounded size, stored once and then read many times.
+"""Training rows dealt at random into blocks, stored once and then read many times.
 
 A block is one table row that holds packed arrays, so a pass over the data costs no shuffle and no
-per-row conversion. Blocks form a grid: each *turn* has one block per worker, and an epoch is all turns.
-The table lies on shared storage, so a lost executor only means that its tasks run again.
+per-row conversion. The table lies on shared storage, so a lost executor only means that its tasks run again.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 import functools
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,10 +23,10 @@ from tabwright.learning.partials import PIECE_SCHEMA, Partial, combine, to_piece
 from tabwright.operators.bounded import TooLargeError
 from tabwright.operators.features import Features
 from tabwright.operators.splits import SEED, draw
-from tabwright.sources.storage import write_table
-from tabwright.workspace import scratch_folder
+from tabwright.workspace import materialize
 
-BLOCK_BYTES = 32 << 20
+# A block is one cell of a table and is held whole by its task.
+MAX_BLOCK_BYTES = 1 << 30
 # Every task holds the parameters in memory, so larger ones could not be used by any route.
 MAX_PARAMETER_BYTES = 2 << 30
 NO_FOLD = -1
@@ -64,29 +63,31 @@ def keep_freed_memory() -> None:
     np.empty(30 << 20, np.uint8)
 
 
-def broadcast_parameters(spark: SparkSession, matrices: Sequence[np.ndarray]) -> Broadcast:
-    """Send parameter matrices to the executors. Their size depends on the network, never on the rows."""
-    size = sum(matrix.nbytes for matrix in matrices)
+def require_small_parameters(size: int) -> None:
+    """Fail on more bytes of parameters than a task could hold. They depend on the network, never on the rows."""
     if size > MAX_PARAMETER_BYTES:
         raise TooLargeError(f"{size:,} bytes of parameters; use fewer levels or a narrower first layer")
-    return spark.sparkContext.broadcast(list(matrices))
 
 
-def default_workers(rows: int, batch_size: int) -> int:
-    """The largest power of two up to a quarter of the square root of the number of batches.
+def broadcast_parameters(spark: SparkSession, matrices: Sequence[np.ndarray]) -> Broadcast:
+    """Send parameter matrices to the executors, after checking their size."""
+    require_small_parameters(sum(matrix.nbytes for matrix in matrices))
+    return spark.sparkContext.broadcast(list(matrices))
+
 
-    More workers finish an epoch sooner, but each takes fewer steps. With this rule both grow with the
-    data, which keeps averaged local steps converging (Stich, 2019).
-    """
-    return 2 ** max(int(math.log2(max(rows / batch_size, 1)) / 2) - 2, 0)
+def row_bytes(features: Features) -> int:
+    """The most that a row takes in a block."""
+    return 8 * (features.numbers + len(features.encoder.places) + 2)
 
 
 def _pack(key, rows):
     rows = rows.sort_by("key")
     arrays = [as_matrix(rows["_numbers"]), as_matrix(rows["_places"])]
     arrays += [rows["label"].to_numpy(), rows["fold"].to_numpy()]
-    if not (np.isfinite(arrays[0]).all() and np.isfinite(arrays[2]).all()):
-        raise ValueError("training rows must have finite features and labels")
+    finite = np.isfinite(arrays[0]).all(axis=1) & np.isfinite(arrays[2])
+    if not finite.all():
+        culprit = rows["key"][int(finite.argmin())]
+        raise ValueError(f"training rows must have finite features and labels, but row {culprit} has not")
     packed = io.BytesIO()
     for array in arrays:
         np.save(packed, array)
@@ -104,9 +105,7 @@ class Blocks:
     """The stored blocks of one training set."""
 
     table: DataFrame
-    rows: int
-    workers: int
-    turns: int
+    count: int
 
     @classmethod
     def deal(
@@ -117,46 +116,40 @@ class Blocks:
         *,
         key: str,
         rows: int,
-        workers: int,
+        count: int,
         fold: str = "NULL",
         seed: int = SEED,
         element_type: str = "FLOAT",
     ) -> Blocks:
-        """Encode the ``rows`` rows of ``df`` and deal them by a hash of their unique ``key``.
+        """Encode the ``rows`` rows of ``df`` and deal them into ``count`` blocks by a hash of their unique ``key``.
 
         No value of any feature or label has a say in the block, so a frequent one cannot make a block
         large, and every block is a fair sample. ``fold`` is SQL for each row's fold.
         """
-        row_bytes = 8 * (features.numbers + len(features.encoder.places) + 2)
-        turns = max(math.ceil(rows * row_bytes / (workers * BLOCK_BYTES)), 1)
+        needed = math.ceil(rows * row_bytes(features) / MAX_BLOCK_BYTES)
+        if count < needed:
+            raise TooLargeError(f"{rows:,} rows need at least {needed:,} workers")
         examples = features.sparse(df, element_type).selectExpr(
-            f"int(pmod({draw(key, 'block', seed)}, {workers * turns})) AS block",
+            f"int(pmod({draw(key, 'block', seed)}, {count})) AS block",
             f"{sqltext.name(key)} AS key",
             "_numbers",
             "_places",
             f"double({sqltext.name(label)}) AS label",
             f"coalesce(int({fold}), {NO_FOLD}) AS fold",
         )
-        tasks = max(min(workers * turns, _MAX_DEALING_TASKS), workers)
-        dealt = examples.repartitionById(tasks, "block").groupBy("block")
-        packed = dealt.applyInArrow(_pack, "block INT, examples BINARY").selectExpr("*", f"block DIV {workers} AS turn")
-        return cls(write_table(packed, scratch_folder(df.sparkSession, "blocks"), ["turn"]), rows, workers, turns)
+        dealt = examples.repartitionById(min(count, _MAX_DEALING_TASKS), "block").groupBy("block")
+        return cls(materialize(dealt.applyInArrow(_pack, "block INT, examples BINARY"), "blocks"), count)
 
     def reduce(
-        self,
-        works: Sequence[Work],
-        parameters: Sequence[np.ndarray],
-        results: Mapping[str, np.ndarray],
-        turn: int | None = None,
+        self, works: Sequence[Work], parameters: Sequence[np.ndarray], results: Mapping[str, np.ndarray]
     ) -> None:
-        """Run each ``work(block number, examples, parameters)`` on all blocks, or one turn's, as one Spark job.
+        """Run each ``work(block number, examples, parameters)`` on all blocks, as one Spark job.
 
         The named partial results that they yield are combined into ``results``. The works share one
         task per block, unless the cluster has room to run them in several lanes.
         """
-        table = self.table if turn is None else self.table.where(f"turn = {turn:d}")
-        sources = self.workers * (self.turns if turn is None else 1)
-        lanes = min(math.ceil(table.sparkSession.sparkContext.defaultParallelism / sources), len(works))
+        table = self.table
+        lanes = min(math.ceil(table.sparkSession.sparkContext.defaultParallelism / self.count), len(works))
         table = functools.reduce(DataFrame.union, (table.selectExpr("*", f"{lane} AS lane") for lane in range(lanes)))
         shared = broadcast_parameters(table.sparkSession, parameters)
 
@@ -166,10 +159,10 @@ class Blocks:
                 examples = unpack(row["examples"])
                 for work in works[row["lane"] :: lanes]:
                     for name, partial in work(row["block"], examples, shared.value):
-                        yield from to_pieces(name, row["block"] % sources, partial)
+                        yield from to_pieces(name, row["block"], partial)
 
         try:
-            combine(table.mapInArrow(on_blocks, PIECE_SCHEMA), sources, results)
+            combine(table.mapInArrow(on_blocks, PIECE_SCHEMA), self.count, results)
         finally:
             shared.destroy()
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.learning.blocks import Blocks, default_workers
+from tabwright.learning.blocks import Blocks
 from tabwright.learning.model import Model
 from tabwright.learning.network import Network
 from tabwright.learning.objectives import CrossEntropy, Huber, SquaredError
@@ -23,13 +23,17 @@ from tabwright.operators.splits import balancing_weights, class_sizes, require_f
 class Fit:
     """A trained model with its last weights, and its scores per epoch.
 
-    ``epochs_trained`` leaves out the epochs that came from a checkpoint.
+    ``epochs_trained`` leaves out the epochs that came from a checkpoint. The ``recipe`` names its workers.
     """
 
     run: Run
     model: Model
     history: tuple[EpochScore, ...]
     epochs_trained: int
+    recipe: Recipe
+
+
+Watcher = Callable[[list[Fit]], None]
 
 
 def fit_runs(
@@ -43,32 +47,49 @@ def fit_runs(
     fold: str = "fold",
     rows: int | None = None,
     checkpoints: Checkpoints | None = None,
+    watchers: Sequence[Watcher] = (),
 ) -> list[Fit]:
     """Train a fresh network for each run, all in the same Spark jobs.
 
     ``key`` must be unique. ``fold`` is SQL for a row's fold, and is read only if a run holds one out.
-    The rows are counted unless ``rows`` gives their number.
+    The rows are counted unless ``rows`` gives their number. After every average, and before training
+    goes on, the ``watchers`` are shown the fits so far.
     """
     rows = df.count() if rows is None else rows
     features = checkpoints.pin_features(df.sparkSession, features) if checkpoints else features
-    workers = recipe.workers or default_workers(rows, recipe.batch_size)
+    recipe = recipe.for_rows(rows)
     fold = fold if any(run.fold is not None for run in runs) else "NULL"
-    blocks = Blocks.deal(df, features, label, key=key, rows=rows, workers=workers, fold=fold, seed=recipe.seed)
+    blocks = Blocks.deal(df, features, label, key=key, rows=rows, count=recipe.workers, fold=fold, seed=recipe.seed)
     trainer = Trainer(blocks, features.width, recipe, runs, checkpoints)
-    remaining = recipe.epochs - trainer.epoch
-    trainer.train()
-    fits = []
-    for run, progress in zip(runs, trainer.progress):
-        network = Network(recipe.architecture(run.objective.outputs), progress.state[0].copy())
-        fits.append(Fit(run, Model(features, network), tuple(progress.history), remaining))
-    return fits
+    restored = trainer.epoch
+
+    def fits() -> list[Fit]:
+        found = []
+        for run, progress in zip(runs, trainer.progress):
+            model = Model(features, Network(recipe.architecture(run.objective.outputs), progress.state[0].copy()))
+            found.append(Fit(run, model, tuple(progress.history), trainer.epoch - restored, recipe))
+        return found
+
+    def report() -> None:
+        for watcher in watchers:
+            watcher(fits())
+
+    trainer.train(report if watchers else None)
+    return fits()
 
 
-def history_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
-    """One row per ``fold``, ``epoch`` and ``phase``. The fold is null for a fit on all rows."""
+def history_table(spark: SparkSession, fits: Sequence[Fit], after_epoch: int = 0) -> DataFrame:
+    """One row per ``fold``, ``epoch`` and ``phase``, with how it was trained. A fit on all rows has no fold."""
     columns = {"fold": "INT", "epoch": "INT", "phase": "STRING", "row_count": "BIGINT", "loss": "DOUBLE"}
     columns |= {fits[0].run.objective.score_name: "DOUBLE", "learning_rate": "DOUBLE"}
-    return small_table(spark, ((fit.run.fold, *score) for fit in fits for score in fit.history), columns).coalesce(1)
+    columns |= {"workers": "INT", "epochs_per_average": "INT"}
+    rows = (
+        (fit.run.fold, *score, fit.recipe.workers, fit.recipe.epochs_per_average)
+        for fit in fits
+        for score in fit.history
+        if score.epoch > after_epoch
+    )
+    return small_table(spark, rows, columns).coalesce(1)
 
 
 def class_objective(sizes: Mapping[Hashable, int], weighted: bool = True, classes: int = 2) -> CrossEntropy:

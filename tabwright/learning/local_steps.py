@@ -12,6 +12,8 @@ from tabwright.learning.network import DENSE_INPUTS, backward, expand, forward,
 from tabwright.learning.objectives import Objective, Tally
 from tabwright.learning.recipes import FIRST_BETA, SECOND_BETA, Recipe
 
+IDLING_TERMS = 5
+
 # Values that fade towards 0 are set to 0 now and then, as subnormal floats slow arithmetic a hundredfold.
 _NEGLIGIBLE = (1e-12, 1e-12, 1e-30)
 _STEPS_PER_FLUSH = 128
@@ -25,6 +27,25 @@ def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
 
 
+def sit_out(rows: np.ndarray, idling: np.ndarray, spare: np.ndarray | None = None) -> None:
+    """Apply to rows of a state, in place, the closed form of AdamW steps in which they had no gradient.
+
+    ``idling`` has five numbers per row: what is left of the weights and of each moment, how far a unit of
+    momentum carries a weight, and that distance weighted by epsilon.
+    """
+    (weights, first, second), drift = rows, idling[3]
+    epsilon = np.divide(idling[4], drift, out=np.ones_like(drift), where=(drift > 0) & (idling[4] > 0))
+    shrink, fade_first, fade_second, drift, epsilon = np.array([*idling[:4], epsilon], rows.dtype)[..., None]
+    moved = np.sqrt(second, out=spare)
+    moved += epsilon
+    np.divide(first, moved, out=moved)
+    moved *= drift
+    weights *= shrink
+    weights -= moved
+    first *= fade_first * (fade_first > _NEGLIGIBLE[1])
+    second *= fade_second
+
+
 class Learner:
     """Trains its own copy of a state (a parameter matrix and its two Adam moments) on some examples.
 
@@ -43,6 +64,10 @@ class Learner:
         self.state, self.rows = bench[:3], np.arange(state.shape[1])
         self._work_on(bench)
 
+    def idling(self) -> np.ndarray:
+        """What the steps so far would have done to a row that this learner does not hold; see :func:`sit_out`."""
+        return np.zeros(IDLING_TERMS)
+
     def _work_on(self, bench: np.ndarray) -> None:
         """Point the steps at a stack of parameters, first moments, second moments and gradients."""
         self._layers, self._gradients = self.architecture.layers(bench[0]), self.architecture.layers(bench[3])
@@ -94,10 +119,14 @@ class SparseLearner(Learner):
         self._bench = _aligned_zeros((4, self._seats + tail, state.shape[2]), state.dtype)
         self._bench[:3, -tail:] = state[:, -tail:]
         # Per input: the steps it sat out, how far a unit of momentum carried it, and that sum weighted by epsilon.
-        self._missed = np.zeros((3, len(used)))
+        # The last column stands for all the inputs that no example sets.
+        self._missed = np.zeros((3, len(used) + 1))
+
+    def idling(self) -> np.ndarray:
+        return self._idling(-1)
 
     def epoch(self, rng: np.random.Generator) -> Tally:
-        tally, inputs = super().epoch(rng), self._missed.shape[1]
+        tally, inputs = super().epoch(rng), self._missed.shape[1] - 1
         self.state[:, inputs:] = self._bench[:3, self._seats :]
         for start in range(0, inputs, max(self._seats, 1)):
             some = slice(start, min(start + self._seats, inputs))
@@ -124,21 +153,14 @@ class SparseLearner(Learner):
         self._missed[:, used] = 0
         return outputs
 
+    def _idling(self, inputs: np.ndarray | slice | int) -> np.ndarray:
+        optimizer, (idle, drift, epsilon) = self.recipe.optimizer, self._missed[:, inputs]
+        shrink = (1 - optimizer.rate * optimizer.decay) ** idle
+        return np.array([shrink, FIRST_BETA**idle, SECOND_BETA**idle, drift, epsilon])
+
     def _catch_up(self, inputs: np.ndarray | slice, rows: np.ndarray) -> None:
         """Apply the steps that these inputs sat out."""
-        optimizer, (weights, first, second) = self.recipe.optimizer, rows
-        idle, drift, epsilon = self._missed[:, inputs]
-        factors = [(1 - optimizer.rate * optimizer.decay) ** idle, FIRST_BETA**idle, SECOND_BETA**idle, drift]
-        factors.append(np.divide(epsilon, drift, out=np.ones_like(drift), where=drift > 0))
-        shrink, fade_first, fade_second, drift, epsilon = np.array(factors, rows.dtype)[..., None]
-        moved = np.sqrt(second, out=self._bench[3, : len(second)])
-        moved += epsilon
-        np.divide(first, moved, out=moved)
-        moved *= drift
-        weights *= shrink
-        weights -= moved
-        first *= fade_first * (fade_first > _NEGLIGIBLE[1])
-        second *= fade_second
+        sit_out(rows, self._idling(inputs), self._bench[3, : rows.shape[1]])
         self._missed[:, inputs] = 0
 
 

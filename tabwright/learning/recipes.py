@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -97,9 +97,9 @@ class Hidden:
 class Recipe:
     """How to train a network. Derive variants of a preset with ``dataclasses.replace``.
 
-    ``workers`` is how many copies of the network train side by side. By default it follows from the
-    number of rows alone, so a seed gives the same model on any cluster. ``epochs_per_average`` is how
-    many epochs the copies may run apart when epochs are short and there is no ``plateau`` schedule.
+    ``workers`` is how many copies of the network train side by side, and they are averaged after every
+    ``epochs_per_average`` epochs. These settings and the rows decide the model; the cluster, memory limits and
+    other networks in the same job do not. See :meth:`for_rows` for the default number of workers.
     """
 
     hidden: tuple[Hidden, ...]
@@ -109,27 +109,43 @@ class Recipe:
     plateau: Plateau | None = None
     seed: int = SEED
     workers: int | None = None
-    epochs_per_average: int = 10
+    epochs_per_average: int = 1
+    batches_per_worker: int = 1024
 
     def __post_init__(self):
-        counts = [self.epochs, self.batch_size, self.epochs_per_average, *(layer.units for layer in self.hidden)]
+        counts = [self.epochs, self.batch_size, self.epochs_per_average, self.batches_per_worker]
+        counts += [layer.units for layer in self.hidden]
         if min(counts) < 1 or (self.workers is not None and self.workers < 1):
             raise ValueError("epochs, batch size, units and workers must be positive")
         if not all(0 <= layer.dropout < 1 for layer in self.hidden):
             raise ValueError("dropout must be at least 0 and below 1")
+        if self.plateau and self.epochs_per_average > 1:
+            raise ValueError("a plateau schedule is steered by the average, so it needs one after every epoch")
+
+    def for_rows(self, rows: int) -> Recipe:
+        """This recipe with a number of workers, if it names none.
+
+        That is the largest power of two up to a quarter of the square root of the number of batches, which keeps
+        averaged local steps converging (Stich, 2019), but enough for none to get over ``batches_per_worker``. So
+        on large data the workers grow in step with the rows, and an epoch takes no longer.
+        """
+        batches = max(rows / self.batch_size, 1)
+        by_root = 2 ** max(int(math.log2(batches) / 2) - 2, 0)
+        return replace(self, workers=self.workers or max(by_root, math.ceil(batches / self.batches_per_worker)))
 
     def architecture(self, outputs: int) -> Architecture:
         widths = (*(layer.units for layer in self.hidden), outputs)
         return Architecture(widths, (*(layer.batch_norm for layer in self.hidden), False))
 
 
-CLASSIFIER = Recipe(hidden=(Hidden(20),), epochs=50, batch_size=32)
+CLASSIFIER = Recipe(hidden=(Hidden(20),), epochs=50, batch_size=32, epochs_per_average=10)
 
 REGRESSOR = Recipe(
     hidden=(Hidden(256, dropout=0.1), Hidden(128, dropout=0.1)),
     epochs=100,
     batch_size=16,
     optimizer=Adam(rate=0.01, l2=0.1),
+    epochs_per_average=10,
 )
 
 ROBUST_REGRESSOR = Recipe(

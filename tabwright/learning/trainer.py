@@ -5,8 +5,10 @@ parameters, lets every worker take many steps on its own block, and averages the
 and normalisation statistics included. With one worker this is ordinary mini-batch training. The
 networks of a cross-validation train in the same jobs and so share every read of the data.
 
-When epochs are short, one job covers several. The network after an epoch is then the average of the
-workers' copies at that point, which is scored but not handed back to them.
+There is one rule at every size and width: after each ``epochs_per_average`` epochs, every parameter becomes
+the mean of all workers' copies, weighted by their rows. A worker need not send the weights of indicators that
+its rows never set, since its copy of those has a closed form. Between two averages, the network after an epoch
+is that same mean, which is scored but not handed back to the workers.
 
 Tasks draw their randomness from the seed, the fold, the epoch and the block, so a task that runs
 again returns the same result.
@@ -14,7 +16,8 @@ again returns the same result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -22,17 +25,17 @@ from typing import NamedTuple
 import numpy as np
 
 from tabwright.learning.blocks import NO_FOLD, Blocks, Examples
-from tabwright.learning.local_steps import learner_for
+from tabwright.learning.local_steps import IDLING_TERMS, learner_for, sit_out
 from tabwright.learning.network import Network
 from tabwright.learning.objectives import Objective, Tally
 from tabwright.learning.partials import Partial
 from tabwright.learning.progress import Checkpoints, EpochScore, Progress
-from tabwright.learning.recipes import Recipe, Schedule
+from tabwright.learning.recipes import Adam, Recipe, Schedule
 
-# Workers run several epochs apart only while that takes no more than this many steps.
-MAX_STEPS_APART = 4096
-# Parameters of finished epochs wait to be scored in one job until they fill this much memory.
-WAITING_BYTES = 64 << 20
+# Runs share a job, and finished epochs wait to be scored in one, until their parameters fill this much memory.
+# It decides only how the work is cut into jobs.
+JOB_BYTES = 128 << 20
+_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -40,13 +43,15 @@ class Run:
     """One network to train. It is validated on ``fold`` and trained on the other folds, or on all rows.
 
     Without ``curve``, only the last epoch is scored. Training scores normally come from the batches as
-    they were learned; ``rescore`` measures them after the epoch instead, without dropout.
+    they were learned; ``rescore`` measures them after the epoch instead, without dropout. An
+    ``optimizer`` replaces the recipe's.
     """
 
     objective: Objective
     fold: int | None = None
     curve: bool = True
     rescore: bool = False
+    optimizer: Adam | None = None
 
     def trains_on(self, folds: np.ndarray) -> np.ndarray:
         """Which rows it learns from. Rows in no fold serve only a run on all rows."""
@@ -85,17 +90,62 @@ class _Learning:
         if not len(own.labels):
             return
         learner = learner_for(self.recipe, self.run.objective, own, states[self.run_no], self.steps)
-        weights, tallies = np.full(len(learner.rows), float(len(own.labels))), []
+        weights, tallies, idling = np.full(len(learner.rows), float(len(own.labels))), [], []
         for epoch in self.epochs:
             tallies.append(learner.epoch(self.run.rng(self.recipe, epoch, block)))
             if epoch != self.epochs[-1] and self.run.scores(epoch, self.recipe):
                 yield f"{self.run_no}/epoch {epoch}", Partial(learner.rows, learner.state[0].copy(), weights)
+            idling.append([1, *learner.idling()])
         for no, matrix in enumerate(learner.state):
             yield f"{self.run_no}/state {no}", Partial(learner.rows, matrix, weights)
+        yield f"{self.run_no}/senders", Partial(learner.rows, np.outer(weights, idling))
         yield f"{self.run_no}/tallies", Partial.of_sums(tallies)
         yield f"{self.run_no}/steps", Partial.of_sums([[learner.steps - self.steps]])._replace(weights=weights[:1])
 
 
+def _add_silent_workers(means: np.ndarray, start: np.ndarray, senders: np.ndarray) -> None:
+    """Turn the means over the workers that sent each row into means over all workers.
+
+    ``senders`` holds per row the summed weight and idling of those workers. All of them send the last row.
+    """
+    total = senders[-1]
+    incomplete = np.flatnonzero(senders[:, 0] < total[0])
+    for first in range(0, len(incomplete), _ROWS_AT_ONCE):
+        rows = incomplete[first : first + _ROWS_AT_ONCE]
+        silent, idled = ((total - senders[rows]) / total[0]).T, start[:, rows]
+        sit_out(idled, silent[1:])
+        means[:, rows] = means[:, rows] * (1 - silent[0, :, None]).astype(means.dtype) + idled[: len(means)]
+
+
+class _Round:
+    """One run from one average to the next: its task, and the ``results`` that the workers' parts are merged into."""
+
+    def __init__(self, place: int, run: Run, recipe: Recipe, progress: Progress, epochs: range):
+        optimizer = replace(run.optimizer or recipe.optimizer, rate=progress.schedule.learning_rate)
+        self.work = _Learning(place, run, replace(recipe, optimizer=optimizer), progress.steps, epochs)
+        self._progress, self._state, self._steps = progress, progress.state.copy(), np.zeros((1, 1))
+        self._earlier = {epoch: progress.state[:1].copy() for epoch in epochs[:-1] if run.scores(epoch, recipe)}
+        self._tallies = Tally.zeros(len(epochs))
+        self._senders = np.zeros((progress.state.shape[1], len(epochs) * (1 + IDLING_TERMS)))
+        results = {"tallies": self._tallies, "steps": self._steps, "senders": self._senders}
+        results |= {f"state {no}": matrix for no, matrix in enumerate(self._state)}
+        results |= {f"epoch {epoch}": state[0] for epoch, state in self._earlier.items()}
+        self.results = {f"{place}/{name}": result for name, result in results.items()}
+
+    def finish(self, run_no: int) -> list[_Finished]:
+        """Move the run's progress to the new average, and return the epochs that are to be scored."""
+        work, progress, finished = self.work, self._progress, []
+        means = self._earlier | {work.epochs[-1]: self._state}
+        for epoch, learned, senders in zip(work.epochs, self._tallies, np.hsplit(self._senders, len(work.epochs))):
+            if epoch in means:
+                _add_silent_workers(means[epoch], progress.state, senders)
+            if work.run.scores(epoch, work.recipe):
+                finished.append(_Finished(run_no, epoch, means[epoch][0].copy(), learned))
+        progress.state, progress.epoch = self._state, work.epochs[-1]
+        progress.steps += round(self._steps.item())
+        return finished
+
+
 def _score_block(
     runs: Sequence[Run], recipe: Recipe, _block: int, examples: Examples, matrices: Sequence[np.ndarray]
 ) -> Iterator[tuple[str, Partial]]:
@@ -136,72 +186,42 @@ class Trainer:
         matrix = Network.initial(self._recipe.architecture(run.objective.outputs), inputs, run.rng(self._recipe)).matrix
         state = np.zeros((3, *matrix.shape), matrix.dtype)
         state[0] = matrix
-        return Progress(state, Schedule(self._recipe.optimizer.rate))
-
-    def train(self) -> None:
-        """Run the remaining epochs."""
-        span = self._epochs_per_job()
-        while self.epoch < self._recipe.epochs:
-            count = min(span - self.epoch % span, self._recipe.epochs - self.epoch, self._epochs_at_this_rate())
-            epochs = range(self.epoch + 1, self.epoch + 1 + count)
+        return Progress(state, Schedule((run.optimizer or self._recipe.optimizer).rate))
+
+    def train(self, report: Callable[[], None] | None = None) -> None:
+        """Run the remaining epochs. ``report`` is called after every average, with all histories up to date."""
+        recipe = self._recipe
+        while self.epoch < recipe.epochs:
+            next_average = (self.epoch // recipe.epochs_per_average + 1) * recipe.epochs_per_average
+            epochs = range(self.epoch + 1, min(next_average, recipe.epochs) + 1)
             self._learn(epochs)
-            last = self.epoch == self._recipe.epochs
+            last = self.epoch == recipe.epochs
             store = self._checkpoints and (last or any(epoch % self._checkpoints.every == 0 for epoch in epochs))
-            crowded = sum(finished.matrix.nbytes for finished in self._waiting) > WAITING_BYTES
-            if last or store or crowded or not self._epochs_at_this_rate():
+            if last or store or report or self._rate_may_fall():
                 self._score_waiting()
             if store:
                 self._checkpoints.save(self._spark, self._identity, self.progress)
+            if report:
+                report()
 
-    def _epochs_per_job(self) -> int:
-        blocks, recipe = self._blocks, self._recipe
-        if blocks.turns > 1:
-            return 1
-        steps = blocks.rows // (blocks.workers * recipe.batch_size) + 1
-        span = min(MAX_STEPS_APART // steps, WAITING_BYTES // sum(p.state[0].nbytes for p in self.progress))
-        if blocks.workers > 1:
-            # A schedule is steered by the network that training goes on with, so it needs an average per epoch.
-            span = min(span, 1 if recipe.plateau else recipe.epochs_per_average)
-        elif self._checkpoints:
-            # A lone worker's result does not depend on where jobs end, so they can end at the checkpoints.
-            span = max(length for length in range(1, max(span, 1) + 1) if self._checkpoints.every % length == 0)
-        return max(span, 1)
-
-    def _epochs_at_this_rate(self) -> int:
-        """How many more epochs keep the current rates, even if none of the unscored ones has improved."""
-        if not self._recipe.plateau:
-            return self._recipe.epochs
-        stalled = max(progress.schedule.stalled_epochs for progress in self.progress)
-        return self._recipe.plateau.patience + 1 - stalled - len(self._waiting) // len(self._runs)
+    def _rate_may_fall(self) -> bool:
+        """Whether a schedule would cut its rate now if none of the unscored epochs had improved."""
+        unscored = Counter(finished.run_no for finished in self._waiting)
+        stalled = max(progress.schedule.stalled_epochs + unscored[no] for no, progress in enumerate(self.progress))
+        return self._recipe.plateau is not None and stalled > self._recipe.plateau.patience
 
     def _learn(self, epochs: range) -> None:
-        earlier = {
-            f"{run_no}/epoch {epoch}": progress.state[0].copy()
-            for run_no, (run, progress) in enumerate(zip(self._runs, self.progress))
-            for epoch in epochs[:-1]
-            if run.scores(epoch, self._recipe)
-        }
-        tallies = sum(self._take_turn(turn, epochs, earlier) for turn in range(self._blocks.turns))
-        for run_no, (run, progress) in enumerate(zip(self._runs, self.progress)):
-            progress.epoch = epochs[-1]
-            for epoch, learned in zip(epochs, tallies[run_no]):
-                if run.scores(epoch, self._recipe):
-                    matrix = progress.state[0].copy() if epoch == epochs[-1] else earlier[f"{run_no}/epoch {epoch}"]
-                    self._waiting.append(_Finished(run_no, epoch, matrix, learned))
-
-    def _take_turn(self, turn: int, epochs: range, earlier: Mapping[str, np.ndarray]) -> np.ndarray:
-        """Replace each run's state by the workers' average, and fill in the averages of the earlier epochs."""
-        tallies, steps = Tally.zeros(len(self._runs), len(epochs)), np.zeros((len(self._runs), 1, 1))
-        works, results = [], dict(earlier)
-        for run_no, (run, progress) in enumerate(zip(self._runs, self.progress)):
-            optimizer = replace(self._recipe.optimizer, rate=progress.schedule.learning_rate)
-            works.append(_Learning(run_no, run, replace(self._recipe, optimizer=optimizer), progress.steps, epochs))
-            results |= {f"{run_no}/state {no}": matrix for no, matrix in enumerate(progress.state)}
-            results |= {f"{run_no}/tallies": tallies[run_no], f"{run_no}/steps": steps[run_no]}
-        self._blocks.reduce(works, [progress.state for progress in self.progress], results, turn)
-        for progress, taken in zip(self.progress, steps):
-            progress.steps += round(taken.item())
-        return tallies
+        run_bytes = max(progress.state.nbytes + len(epochs) * progress.state[0].nbytes for progress in self.progress)
+        per_job = max(JOB_BYTES // run_bytes, 1)
+        for first in range(0, len(self._runs), per_job):
+            together = list(zip(self._runs, self.progress))[first : first + per_job]
+            rounds = [_Round(no, run, self._recipe, progress, epochs) for no, (run, progress) in enumerate(together)]
+            results = {name: result for one in rounds for name, result in one.results.items()}
+            self._blocks.reduce([one.work for one in rounds], [progress.state for _, progress in together], results)
+            for run_no, one in enumerate(rounds, first):
+                self._waiting += one.finish(run_no)
+            if sum(finished.matrix.nbytes for finished in self._waiting) > JOB_BYTES:
+                self._score_waiting()
 
     def _score_waiting(self) -> None:
         waiting, self._waiting = self._waiting, []

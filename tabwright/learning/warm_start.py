@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabwright.learning.blocks import Blocks, Examples
+from tabwright.learning.blocks import Blocks, Examples, row_bytes
 from tabwright.learning.model import Model
 from tabwright.learning.network import DENSE_INPUTS, TILE_ROWS, Architecture, Network, backward
 from tabwright.learning.objectives import Objective, Tally
@@ -16,6 +16,7 @@ from tabwright.learning.partials import Partial
 from tabwright.learning.recipes import Adam
 from tabwright.operators.bounded import small_table
 
+BLOCK_BYTES = 32 << 20
 # A small table is not spread so thin that a task has fewer multiplications than this to do.
 _MIN_TASK_PRODUCTS = 10**8
 
@@ -69,8 +70,9 @@ def continue_training(
     spark, architecture = df.sparkSession, model.network.architecture
     rows = df.count() if rows is None else rows
     products = rows * architecture.widths[0] * (min(model.network.inputs, DENSE_INPUTS) + architecture.tail_rows)
-    workers = min(products // _MIN_TASK_PRODUCTS + 2, spark.sparkContext.defaultParallelism)
-    blocks = Blocks.deal(df, model.features, label, key=key, rows=rows, workers=workers, element_type="DOUBLE")
+    tasks = min(products // _MIN_TASK_PRODUCTS + 2, spark.sparkContext.defaultParallelism)
+    count = max(tasks, rows * row_bytes(model.features) // BLOCK_BYTES + 1)
+    blocks = Blocks.deal(df, model.features, label, key=key, rows=rows, count=count, element_type="DOUBLE")
     state = np.zeros((3, *model.network.matrix.shape))
     state[0] = model.network.matrix
     report = []

@@ -10,6 +10,7 @@ import re
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,6 +52,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return java_texts(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
 
 
+class Stored(NamedTuple):
+    """Whether a path is a single file, its bytes with all that lies below it, and when it last changed."""
+
+    is_file: bool
+    size: int
+    modified: int
+
+
+def describe(spark: SparkSession, path: str) -> Stored:
+    filesystem, location = _hadoop(spark, path)
+    status = filesystem.getFileStatus(location)
+    return Stored(status.isFile(), filesystem.getContentSummary(location).getLength(), status.getModificationTime())
+
+
 def java_texts(spark: SparkSession, java_array) -> list[str]:
     """The elements of a Java array as text, fetched in one call rather than one call each."""
     joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
@@ -115,12 +130,17 @@ class Versions:
 
     def _numbers(self, *below: str) -> set[int]:
         paths = glob(self.spark, child(escape_glob(self.folder), "version=[0-9]*", *below))
-        return {int(re.findall(r"/version=(\d+)", path)[-1]) for path in paths}
+        return {int(re.findall(r"/version=(\d+)", path.removesuffix(child("", *below)))[-1]) for path in paths}
 
     def complete(self) -> list[int]:
         """The numbers of the complete versions, oldest first."""
         return sorted(set.intersection(*(self._numbers(piece, COMPLETE_MARKER) for piece in self.pieces)))
 
+    def is_complete(self, version: int) -> bool:
+        """Look at one version without listing the others."""
+        markers = (escape_glob(child(self.path(version, piece), COMPLETE_MARKER)) for piece in self.pieces)
+        return all(glob(self.spark, marker) for marker in markers)
+
     def newest(self) -> int | None:
         return max(self.complete(), default=None)
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tabwright.learning.blocks import Examples, default_workers
+from tabwright.learning.blocks import Examples
 from tabwright.learning.local_steps import Learner, SparseLearner, learner_for
 from tabwright.learning.network import Network, backward, expand, forward
 from tabwright.learning.objectives import CrossEntropy, Huber, SquaredError
@@ -129,8 +129,9 @@ def test_the_rate_is_cut_on_the_first_stall_beyond_the_patience():
     assert rates == pytest.approx([0.001] * 51 + [0.0001] * 2) and state.stalled_epochs == 1
 
 
-def test_workers_and_their_steps_both_grow_with_the_data():
-    assert [default_workers(rows, 32) for rows in (0, 2000, 50_000, 10**8, 10**12)] == [1, 1, 8, 256, 32768]
+def test_workers_grow_in_step_with_large_data():
+    workers = [CLASSIFIER.for_rows(rows).workers for rows in (0, 2000, 50_000, 10**8, 10**10)]
+    assert workers == [1, 1, 8, 3052, 305_176] and replace(CLASSIFIER, workers=5).for_rows(10**8).workers == 5
 
 
 def test_impossible_recipes_are_refused():

@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import replace
-from itertools import product
 
 import numpy as np
 import pytest
@@ -11,10 +10,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from tabwright.functions.metrics import accuracy, huber
-from tabwright.learning import blocks, fitting, partials
+from tabwright.learning import blocks, fitting, partials, trainer
 from tabwright.learning.estimators import NeuralClassifier, NeuralRegressor, RobustNeuralRegressor
-from tabwright.learning.local_steps import learner_for
+from tabwright.learning.live_scores import LiveScores, read_live_scores
+from tabwright.learning.local_steps import Learner, SparseLearner, learner_for
 from tabwright.learning.model import fit_or_load, model_load, model_save, predict_class, predict_value
+from tabwright.learning.network import Network
 from tabwright.learning.objectives import Huber
 from tabwright.learning.partials import PIECE_SCHEMA, Partial, combine, to_pieces
 from tabwright.learning.progress import Checkpoints
@@ -81,31 +82,74 @@ def test_merging_in_a_shuffle_changes_nothing(rows, fitted, monkeypatch):
     assert same_weights(fit(rows), fitted)
 
 
-def test_several_turns_per_epoch_equal_a_replay_in_one_process(rows, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 12_000)
-    recipe, run = replace(RECIPE, epochs=2), Run(Huber())
-    dealt = blocks.Blocks.deal(rows, FEATURES, "y", key="row_id", rows=3000, workers=3, element_type="DOUBLE")
-    stored = dealt.table.toArrow().sort_by("block")
-    examples = [blocks.unpack(packed) for packed in stored["examples"].to_pylist()]
-    assert (dealt.turns, len(examples)) == (3, 9) and all(280 < len(block.labels) < 390 for block in examples)
+@pytest.fixture(scope="module")
+def wide(rows):
+    """1,500 levels, most of which only one or two workers meet, and some none."""
+    features = Features(FEATURES.scaler, Encoder(tuple(("level", str(level)) for level in range(1500))))
+    return rows.selectExpr("* EXCEPT (level)", "row_id * 7 % 1409 AS level", "row_id % 5 AS fold"), features
+
+
+def test_sparse_workers_give_the_mean_of_dense_ones_on_the_whole_matrix(wide):
+    (rows, features), run = wide, Run(Huber(), rescore=True)
+    recipe = replace(RECIPE, plateau=None, epochs_per_average=2)
+    dealt = blocks.Blocks.deal(rows, features, "y", key="row_id", rows=3000, count=4, element_type="DOUBLE")
+    examples = [blocks.unpack(packed) for packed in dealt.table.toArrow().sort_by("block")["examples"].to_pylist()]
+    assert len(examples) == 4 and all(680 < len(block.labels) < 820 for block in examples)
 
-    trainer = Trainer(dealt, FEATURES.width, recipe, [run])
+    training = Trainer(dealt, features.width, recipe, [run])
     # Adam blows rounding noise up into whole steps, so the two can only be compared in double precision.
-    state, steps = trainer.progress[0].state.astype(np.float64), 0
-    trainer.progress[0].state = state.copy()
-    trainer.train()
-    for epoch, turn in product((1, 2), range(3)):
-        total, weight, taken = np.zeros(state.shape), np.zeros((state.shape[1], 1)), 0
-        for block in range(3 * turn, 3 * turn + 3):
-            learner = learner_for(recipe, Huber(), examples[block], state, steps)
-            count = learner.epoch(run.rng(recipe, epoch, block)).rows
-            total[:, learner.rows] += count * learner.state
-            weight[learner.rows] += count
-            taken += count * learner.steps
-        state = np.where(weight > 0, total / weight.clip(1), state)
-        steps = round(taken / weight.max())
-    np.testing.assert_allclose(trainer.progress[0].state, state, atol=1e-6)
-    assert [score.row_count for score in trainer.progress[0].history] == [3000, 3000]
+    state, steps, losses = training.progress[0].state.astype(np.float64), 0, []
+    assert isinstance(learner_for(recipe, Huber(), examples[0], state, 0), SparseLearner)
+    training.progress[0].state = state.copy()
+    training.train()
+    sizes, everything = [len(block.labels) for block in examples], blocks.Examples(*map(np.concatenate, zip(*examples)))
+    for epochs in ((1, 2), (3, 4)):
+        dense = [Learner(recipe, Huber(), block, state, steps) for block in examples]
+        for epoch in epochs:
+            for block, learner in enumerate(dense):
+                learner.epoch(run.rng(recipe, epoch, block))
+            state = np.average([learner.state for learner in dense], axis=0, weights=sizes)
+            outputs = Network(recipe.architecture(1), state[0]).outputs(everything.numbers, everything.places)
+            losses.append(Huber().losses(outputs, everything.labels).mean())
+        steps = round(np.average([learner.steps for learner in dense], weights=sizes))
+    np.testing.assert_allclose(training.progress[0].state, state, rtol=1e-6, atol=1e-6)
+    assert [score.loss for score in training.progress[0].history] == pytest.approx(losses)
+
+
+def test_neither_other_runs_nor_memory_limits_change_a_model(wide, monkeypatch):
+    (rows, features), recipe = wide, replace(RECIPE, plateau=None, epochs_per_average=2, workers=4)
+    runs = [Run(Huber(), fold) for fold in (0, 1, 2, 3, 4, None)]
+    together = fitting.fit_runs(rows, features, "y", recipe, runs)
+    (alone,) = fitting.fit_runs(rows, features, "y", recipe, runs[1:2])
+    assert same_weights(alone, together[1]) and alone.history == together[1].history
+
+    monkeypatch.setattr(trainer, "JOB_BYTES", 1)
+    monkeypatch.setattr(partials, "COLLECT_BYTES", 0)
+    monkeypatch.setattr(partials, "PIECE_BYTES", 30_000)
+    for tight, roomy in zip(fitting.fit_runs(rows, features, "y", recipe, runs[:2]), together):
+        assert same_weights(tight, roomy) and tight.history == roomy.history
+
+
+def test_too_few_workers_for_the_rows_are_refused(rows, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_BYTES", 12_000)
+    with pytest.raises(TooLargeError, match="at least 8 workers"):
+        fit(rows)
+
+
+def test_live_scores_outlast_a_stop_and_are_not_doubled_by_the_restart(spark, rows, fitted, tmp_path):
+    def stop(fits):
+        if fits[0].epochs_trained == 3:
+            raise InterruptedError
+
+    checkpoints = Checkpoints(str(tmp_path / "checkpoints"), every=2)
+    with pytest.raises(InterruptedError):
+        fit(rows, checkpoints=checkpoints, watchers=[LiveScores(spark, tmp_path), stop])
+    assert read_live_scores(spark, tmp_path).count() == 6
+    (tmp_path / "scores/version=0/version=2/_SUCCESS").unlink()
+    assert read_live_scores(spark, tmp_path).count() == 4
+    assert same_weights(fit(rows, checkpoints=checkpoints, watchers=[LiveScores(spark, tmp_path)]), fitted)
+    stored = read_live_scores(spark, tmp_path).orderBy("epoch", "phase").collect()
+    assert stored == [(0, *score, 3, 1) for score in fitted.history]
 
 
 def test_a_tree_of_merges_gives_the_weighted_means_and_the_sums(spark, monkeypatch):
@@ -129,7 +173,11 @@ def test_one_worker_is_the_same_however_often_it_reports(rows):
         fitting.fit_regressor(rows, FEATURES, "y", HELD_OUT, recipe=replace(recipe, epochs_per_average=epochs))
         for epochs in (1, 3)
     )
-    assert same_weights(often, seldom) and often.history == seldom.history
+    assert often.history == seldom.history
+    # No row has the last level. Its weights only decay, in one closed step per average, which rounds differently.
+    left, right, unused = often.model.network.matrix, seldom.model.network.matrix, FEATURES.width - 1
+    np.testing.assert_array_equal(np.delete(left, unused, 0), np.delete(right, unused, 0))
+    np.testing.assert_allclose(left[unused], right[unused], rtol=1e-6)
 
 
 @pytest.mark.parametrize("workers", [1, 3])
@@ -158,7 +206,7 @@ def test_a_classifier_for_three_classes(rows):
 
 
 def test_a_missing_label_is_refused(rows):
-    with pytest.raises(Exception, match="finite features and labels"):
+    with pytest.raises(Exception, match="finite features and labels, but row 1 has not"):
         fit(rows.selectExpr("* EXCEPT (y)", "if(row_id = 1, NULL, y) AS y"))
 
 
