@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.scalars import argmax_class
 from tabwright.learning.arrays import read_arrays, write_arrays
-from tabwright.learning.blocks import as_matrix, broadcast_parameters, keep_freed_memory
+from tabwright.learning.blocks import as_matrix, broadcast_parameters, keep_freed_memory, require_small_parameters
 from tabwright.learning.network import Architecture, Network
+from tabwright.operators.encoding import Encoder, Level
 from tabwright.operators.features import Features
 from tabwright.session import concurrently
 from tabwright.sources.fitted import FEATURE_PIECES, load_features, save_features
@@ -38,18 +39,40 @@ class Model:
         """The SQL type in which the network computes."""
         return "FLOAT" if self.network.matrix.dtype == np.float32 else "DOUBLE"
 
+    def ignoring_nulls(self) -> Model:
+        """This model with no weight on its null categories, so that a null sets no indicator."""
+        levels, matrix = self.features.encoder.levels, self.network.matrix.copy()
+        matrix[[place for place, (_, category) in enumerate(levels, self.features.numbers) if category is None]] = 0
+        return Model(self.features, Network(self.network.architecture, matrix))
+
+    def with_levels(self, levels: Sequence[Level]) -> Model:
+        """This model with those levels appended that it lacks. Each starts with the mean weights of its field."""
+        encoder, matrix = self.features.encoder, self.network.matrix
+        added = [(field, category) for field, category in levels if category not in encoder.places.get(field, ())]
+        indicators, unknown = matrix[self.features.numbers :], np.zeros_like(matrix[0])
+        means = {field: indicators[list(places.values())].mean(axis=0) for field, places in encoder.places.items()}
+        first_layer, later = np.split(matrix, [self.network.inputs])
+        wider = np.vstack([first_layer, *(means.get(field, unknown) for field, _ in added), later])
+        features = Features(self.features.scaler, Encoder((*encoder.levels, *added)))
+        return Model(features, Network(self.network.architecture, wider))
+
 
 Among = str | Callable[[Model], str]
 
 
-def _network_function(spark: SparkSession, network: Network) -> Callable[[str], Column]:
-    architecture, shared = network.architecture, broadcast_parameters(spark, [network.matrix])
+def _network_function(spark: SparkSession, networks: Sequence[Network]) -> Callable[[Column | str], Column]:
+    """The outputs for a struct of ``_numbers``, ``_places`` and ``choice``, which is a network's place or else -1."""
+    architecture, shared = networks[0].architecture, broadcast_parameters(spark, [each.matrix for each in networks])
 
     def network_outputs(rows: pa.Array) -> pa.Array:
         keep_freed_memory()
         numbers, places = as_matrix(rows.field("_numbers")), as_matrix(rows.field("_places"))
-        scored = rows.field("wanted").to_numpy(zero_copy_only=False) & ~np.isnan(numbers).any(axis=1)
-        outputs = Network(architecture, shared.value[0]).outputs(numbers[scored], places[scored])
+        choices = np.where(np.isnan(numbers).any(axis=1), -1, rows.field("choice").to_numpy())
+        scored = choices >= 0
+        outputs = np.empty((scored.sum(), architecture.widths[-1]))
+        for choice in np.unique(choices[scored]):
+            own = choices == choice
+            outputs[own[scored]] = Network(architecture, shared.value[choice]).outputs(numbers[own], places[own])
         offsets = np.concatenate([[0], np.cumsum(scored)]).astype(np.int32) * outputs.shape[1]
         return pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=pa.array(~scored))
 
@@ -66,13 +89,29 @@ def predict_outputs(models: Mapping[str, Model], df: DataFrame, among: Among = "
     Spark scales and encodes the rows and hands only these inputs, in Arrow batches, to the matrix
     products. Nothing is shuffled, and all models share one pass.
     """
-    calls, helpers = {}, ["_numbers", "_places"]
-    for no, (output, model) in enumerate(models.items()):
-        helpers.append(f"_inputs_{no}")
-        inputs = f"struct(_numbers, _places, ({among(model) if callable(among) else among}) IS TRUE AS wanted)"
-        df = model.features.sparse(df, model.element_type).withColumn(helpers[-1], F.expr(inputs))
-        calls[output] = _network_function(df.sparkSession, model.network)(helpers[-1])
-    return df.withColumns(calls).drop(*helpers)
+    require_small_parameters(sum(model.network.matrix.nbytes for model in models.values()))
+    calls, inputs = {}, {}
+    for output, model in models.items():
+        wanted = among(model) if callable(among) else among
+        encoding = (model.features, model.element_type, wanted)
+        if encoding not in inputs:
+            inputs[encoding] = f"_inputs_{len(inputs)}"
+            packed = F.expr(f"struct(_numbers, _places, if({wanted}, 0, -1) AS choice)")
+            df = model.features.sparse(df, model.element_type).withColumn(inputs[encoding], packed)
+        calls[output] = _network_function(df.sparkSession, [model.network])(inputs[encoding])
+    return df.withColumns(calls).drop("_numbers", "_places", *inputs.values())
+
+
+def predict_by_choice(models: Sequence[Model], df: DataFrame, choice: str, output: str = "predicted") -> DataFrame:
+    """Add to each row the output of one of several regressors that differ only in their weights, like those of folds.
+
+    ``choice`` is SQL for that model's place in the list, or null for none. Each row is encoded and scored once.
+    """
+    scored = _network_function(df.sparkSession, [model.network for model in models])(
+        F.expr(f"struct(_numbers, _places, coalesce(int({choice}), -1) AS choice)")
+    )
+    encoded = models[0].features.sparse(df, models[0].element_type)
+    return encoded.withColumn(output, scored).withColumn(output, F.get(output, 0)).drop("_numbers", "_places")
 
 
 def predict_class(model: Model, df: DataFrame, output: str = "predicted", among: Among = "true") -> DataFrame:

@@ -5,7 +5,8 @@ A save that was interrupted leaves one of the three null. Such rows are never us
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabwright.functions import sqltext
-from tabwright.learning.blocks import as_matrix
+from tabwright.learning.blocks import as_matrix, require_small_parameters
 from tabwright.learning.model import Among, Model, predict_outputs
 from tabwright.learning.network import Layer, Network
-from tabwright.operators.bounded import TooLargeError, small_table
+from tabwright.operators.bounded import no_rows, small_table
 from tabwright.operators.encoding import Encoder
 from tabwright.operators.features import Features
 from tabwright.operators.scaling import Scale, Scaler
+from tabwright.sources.storage import child, escape_glob, write_table
 from tabwright.sources.tables import MODEL_COLUMNS
+from tabwright.workspace import materialize
 
-MAX_COMPARED_MODELS = 256
+# Models are compared in groups of up to this size and number, with one pass over the rows per group.
+GROUP_BYTES = 256 << 20
+GROUP_MODELS = 32
+
+_ENTRY_BYTES = """aggregate(layers, 0L, (bytes, layer) -> bytes + 8L * size(layer.bias) * (size(layer.weights[0]) + 5))
+    + aggregate(encoder, 0L, (bytes, level) -> bytes + octet_length(concat_ws('', level.field, level.category)))"""
 
 
 def complete_entries(registry: DataFrame, task: str) -> DataFrame:
@@ -32,8 +40,14 @@ def complete_entries(registry: DataFrame, task: str) -> DataFrame:
     return registry.where(f"task = {sqltext.text(task)}").dropna(subset=["scaler", "encoder", "layers"])
 
 
-def _newest(registry: DataFrame, task: str, limit: int, fill: float | None) -> dict[int, Model]:
-    rows = complete_entries(registry, task).orderBy(F.desc("model_id")).limit(limit).toArrow()
+def _newest_sizes(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("model_id", _ENTRY_BYTES).orderBy(F.desc("model_id"))
+
+
+def _fetch(entries: DataFrame, sizes: Mapping[int, int], fill: float | None) -> dict[int, Model]:
+    """The models whose sizes were measured. ``fill`` is the input for a missing number."""
+    require_small_parameters(sum(sizes.values()))
+    rows = entries.where(F.col("model_id").isin(*sizes)).toArrow()
     models = {}
     for model_id, scales, levels, layers in zip(rows["model_id"], rows["scaler"], rows["encoder"], rows["layers"]):
         scaler = Scaler(tuple(Scale(**scale, fill=fill) for scale in scales.as_py()))
@@ -47,17 +61,40 @@ def _layer(stored: pa.StructScalar) -> Layer:
     return Layer(as_matrix(stored["weights"].values).T, **vectors)
 
 
-def complete_models(registry: DataFrame, task: str, fill: float | None = None) -> dict[int, Model]:
-    """All complete models of a task by ``model_id``. ``fill`` is the input for a missing number."""
-    models = _newest(registry, task, MAX_COMPARED_MODELS + 1, fill)
-    if len(models) > MAX_COMPARED_MODELS:
-        raise TooLargeError(f"more than {MAX_COMPARED_MODELS} {task} models; filter the registry first")
-    return models
+def _groups(entries: DataFrame) -> Iterator[dict[int, int]]:
+    sizes = {}
+    for model_id, size in _newest_sizes(entries).toLocalIterator():
+        if sizes and (len(sizes) == GROUP_MODELS or sum(sizes.values()) + size > GROUP_BYTES):
+            yield sizes
+            sizes = {}
+        sizes[model_id] = size
+    if sizes:
+        yield sizes
+
+
+def compare_models(
+    registry: DataFrame,
+    task: str,
+    summarize: Callable[[dict[int, Model]], DataFrame],
+    columns: Mapping[str, str],
+    fill: float | None = None,
+) -> DataFrame:
+    """The summaries of all complete models of a task, however many there are, under the given ``columns``.
+
+    ``summarize`` gets one group of models by ``model_id`` at a time, and only that group is held in memory.
+    """
+    entries, summaries = complete_entries(registry, task), []
+    for sizes in _groups(entries):
+        summaries[-1:] = map(materialize, summaries[-1:])
+        summaries.append(summarize(_fetch(entries, sizes, fill)).toDF(*columns))
+    return reduce(DataFrame.union, summaries) if summaries else no_rows(registry.sparkSession, columns)
 
 
 def newest_model(registry: DataFrame, task: str, fill: float | None = None) -> Model | None:
     """The complete model of a task that has the highest ``model_id``, if there is any."""
-    return next(iter(_newest(registry, task, 1, fill).values()), None)
+    entries = complete_entries(registry, task)
+    sizes = dict(_newest_sizes(entries).take(1))
+    return _fetch(entries, sizes, fill).popitem()[1] if sizes else None
 
 
 def registry_entry(spark: SparkSession, model: Model, model_id: int, task: str) -> DataFrame:
@@ -80,6 +117,25 @@ def registry_entry(spark: SparkSession, model: Model, model_id: int, task: str)
     return spark.createDataFrame(pa.Table.from_pylist([row], schema))
 
 
+def publish_model(spark: SparkSession, model: Model, task: str, registry_folder: str) -> int:
+    """Add a model to a registry that is a folder of files, and return its id, which is 1 above all others.
+
+    The whole model is one row of one new file, so a scoring job sees all of it or nothing. There must be one
+    publisher at a time.
+    """
+    registry = spark.read.schema(sqltext.ddl(MODEL_COLUMNS)).parquet(escape_glob(registry_folder))
+    model_id = registry.selectExpr("coalesce(max(model_id), 0) + 1").first()[0]
+    registry_entry(spark, model, model_id, task).coalesce(1).write.parquet(str(registry_folder), mode="append")
+    return model_id
+
+
+def publish_to_copy(registry: DataFrame, model: Model, task: str, output: str) -> int:
+    """Copy a registry to the table ``saved_models`` in the folder ``output``, and publish the model there."""
+    folder = child(output, "saved_models.parquet")
+    write_table(registry, folder)
+    return publish_model(registry.sparkSession, model, task, folder)
+
+
 def score_with_each(models: Mapping[int, Model], df: DataFrame, among: Among = "true") -> DataFrame:
     """One row per row and ``model_id``, with that model's ``outputs``, from a single pass."""
     scored = predict_outputs({f"_outputs_{no}": model for no, model in enumerate(models.values())}, df, among)

@@ -14,8 +14,8 @@ from tabwright.learning.model import Model, model_load, model_save
 from tabwright.learning.objectives import Huber
 from tabwright.learning.recipes import ROBUST_REGRESSOR
 from tabwright.learning.registry import (
+    compare_models,
     complete_entries,
-    complete_models,
     newest_model,
     one_row_per_model,
     score_with_each,
@@ -80,17 +80,14 @@ def equip_saved_quotes(spark: SparkSession, data_dir: str, output: str | None =
 
 def equip_saved_huber_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all saved models by their loss on log prices, over the valid sales that each one covers."""
-    models, sales = concurrently(
-        spark,
-        lambda: complete_models(read_table(spark, data_dir, "saved_models"), TASK),
-        lambda: read_valid_sales(spark, data_dir),
-    )
-    if not models:
-        return no_rows(spark, LOSS_COLUMNS)
-    losses = (huber("log_price", "predicted"), mse("log_price", "predicted"))
-    scored = score_with_each(models, sales, covered_by).selectExpr("*", "outputs[0] AS predicted")
-    summaries = scored.groupBy("model_id").agg(*map(F.expr, COVERAGE_COUNTS), *losses).toDF(*LOSS_COLUMNS)
-    return one_row_per_model(models, summaries, ["scored_count", "unseen_count"])
+    sales, losses = read_valid_sales(spark, data_dir), (huber("log_price", "predicted"), mse("log_price", "predicted"))
+
+    def summarize(models: dict[int, Model]) -> DataFrame:
+        scored = score_with_each(models, sales, covered_by).selectExpr("*", "outputs[0] AS predicted")
+        summaries = scored.groupBy("model_id").agg(*map(F.expr, COVERAGE_COUNTS), *losses)
+        return one_row_per_model(models, summaries.toDF(*LOSS_COLUMNS), ["scored_count", "unseen_count"])
+
+    return compare_models(read_table(spark, data_dir, "saved_models"), TASK, summarize, LOSS_COLUMNS)
 
 
 def equip_error_by_server(spark: SparkSession, data_dir: str) -> DataFrame:

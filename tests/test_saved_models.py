@@ -5,8 +5,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tabwright.learning import blocks, registry
 from tabwright.learning.model import model_load
-from tabwright.learning.registry import complete_models, registry_entry
+from tabwright.learning.registry import newest_model, registry_entry
+from tabwright.operators.bounded import TooLargeError
 from tabwright.plans.equipment import saved as equipment
 from tabwright.plans.equipment.sql import JUDGED_REQUESTS
 from tabwright.plans.houses import saved as houses
@@ -238,8 +240,8 @@ REGISTRY_JOBS = {
 
 @pytest.fixture(scope="module")
 def incomplete_dir(small_dir, tmp_path_factory):
-    registry = odd_tables.read(small_dir, "saved_models")
-    broken = pa.Table.from_pylist([row for row in registry.to_pylist() if None in row.values()], registry.schema)
+    stored = odd_tables.read(small_dir, "saved_models")
+    broken = pa.Table.from_pylist([row for row in stored.to_pylist() if None in row.values()], stored.schema)
     return odd_tables.write_first_rows(small_dir, tmp_path_factory.mktemp("incomplete"), 10, saved_models=broken)
 
 
@@ -252,7 +254,57 @@ def test_without_rows_or_without_a_complete_model(spark, empty_dir, incomplete_d
 
 
 def test_a_model_survives_the_way_into_the_registry(spark, small_dir):
-    for task in ("equip", "house"):
-        stored = {row["model_id"]: row for row in records(small_dir, "saved_models")}
-        for model_id, model in complete_models(read_table(spark, small_dir, "saved_models"), task).items():
-            assert rows_of(registry_entry(spark, model, model_id, task)) == [stored[model_id]]
+    for row in records(small_dir, "saved_models"):
+        if row["task"] in ("equip", "house") and None not in row.values():
+            up_to_it = read_table(spark, small_dir, "saved_models").where(f"model_id <= {row['model_id']}")
+            model = newest_model(up_to_it, row["task"])
+            assert rows_of(registry_entry(spark, model, row["model_id"], row["task"])) == [row]
+
+
+def linear_model(model_id, task, field, levels=()):
+    """A made-up model without hidden layers, whose last output is its id plus the sum of its inputs."""
+    units = [[0.0] * (1 + len(levels))] * (task == "signal") + [[1.0] * (1 + len(levels))]
+    return {
+        "model_id": model_id,
+        "task": task,
+        "scaler": [{"field": field, "center": 0.0, "spread": 1.0}],
+        "encoder": [{"field": name, "category": category} for name, category in levels],
+        "layers": [{"weights": units, "bias": [0.0] * (len(units) - 1) + [model_id]}],
+    }
+
+
+def with_models(source, folder, models):
+    stored = pa.Table.from_pylist(models, odd_tables.read(source, "saved_models").schema)
+    return odd_tables.write_first_rows(source, folder, 2000, saved_models=stored)
+
+
+@pytest.mark.parametrize(
+    ("job", "task", "field"),
+    [
+        (signals.signal_saved_metrics, "signal", "snr"),
+        (signals.signal_saved_cross_entropy, "signal", "snr"),
+        (equipment.equip_saved_huber_loss, "equip", "kindid"),
+        (houses.house_saved_errors, "house", "bedrooms"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_any_number_of_models_is_compared(spark, small_dir, tmp_path, job, task, field):
+    data_dir = with_models(small_dir, tmp_path, [linear_model(no, task, field) for no in range(300)])
+    assert sorted(row["model_id"] for row in rows_of(job(spark, data_dir))) == list(range(300))
+
+
+def test_models_are_measured_before_they_are_fetched(spark, small_dir, monkeypatch):
+    together = rows_of(houses.house_saved_errors(spark, small_dir))
+    monkeypatch.setattr(registry, "GROUP_BYTES", 1)
+    assert_same_rows(houses.house_saved_errors(spark, small_dir), together)
+    monkeypatch.setattr(blocks, "MAX_PARAMETER_BYTES", 100)
+    with pytest.raises(TooLargeError):
+        houses.newest_house_model(spark, small_dir)
+
+
+def test_a_reading_without_a_cell_sets_no_indicator(spark, odd_dir, tmp_path):
+    data_dir = with_models(odd_dir, tmp_path, [linear_model(0, "signal", "snr", [("cid", None)])])
+    readings = {row["row_id"]: row for row in records(data_dir, "signal_readings")}
+    scored = [row for row in rows_of(signals.signal_saved_predictions(spark, data_dir)) if row["logit_1"] is not None]
+    assert any(readings[row["row_id"]]["cid"] is None for row in scored)
+    assert all(row["logit_1"] == readings[row["row_id"]]["snr"] for row in scored)
