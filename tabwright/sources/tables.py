@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions import sqltext
 from tabwright.sources.storage import child, escape_glob
 
+MAX_BATCH_BYTES = 256 << 30
+
 READING_COLUMNS = dict.fromkeys(("rsrp", "rsrq", "snr", "rat", "cid", "ispoor"), "BIGINT")
 
 EQUIPMENT_COLUMNS = {
@@ -119,9 +121,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(sqltext.ddl(TABLES[table])).parquet(child(data_dir, f"{table}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """One of :data:`TABLES` as a stream of its present and future files. A backlog comes in several batches."""
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = MAX_BATCH_BYTES, paused: bool = False
+) -> DataFrame:
+    """One of :data:`TABLES` as a stream of its present and future files, however old. A backlog comes in batches.
+
+    A ``paused`` stream finds no new files, but still finishes a batch that its checkpoint has begun.
+    """
     # A file stream takes a plain path for a folder, while a pattern may also match a single file.
-    pattern = child(escape_glob(data_dir), f"{{{table}}}.parquet")
+    pattern = child(escape_glob(data_dir), f"{{{table}}}.{'paused' if paused else 'parquet'}")
     reader = spark.readStream.schema(sqltext.ddl(TABLES[table]))
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(pattern)

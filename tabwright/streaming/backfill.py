@@ -1,30 +1,49 @@
-"""Feeding a stored table through a streaming job."""
+"""Bringing a streaming job up to date with a stored table, whose own files it reads and remembers."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabwright.sources.storage import COMPLETE_MARKER, child, escape_glob, glob, move, write_table
+from tabwright.operators.bounded import small_table
+from tabwright.sources.storage import Stored, Versions, child, describe
+from tabwright.sources.tables import MAX_BATCH_BYTES, stream_table
 
 
-def backfill(table: DataFrame, start: Callable[[DataFrame], StreamingQuery], output: str, deliveries: int = 3) -> None:
-    """Deliver all rows of a table, unchanged, in several parts, and run the job to its end after each.
+def _require_same_file(spark: SparkSession, path: str, stored: Stored, output: str) -> None:
+    """A stream knows files by name, so it would pass over the new rows of a single file that was written anew."""
+    notes = Versions(spark, child(output, "streamed_file"))
+    if notes.newest() is None:
+        if stored.is_file:
+            notes.add(small_table(spark, [stored], {"is_file": "BOOLEAN", "size": "BIGINT", "modified": "BIGINT"}))
+    elif notes.read("is_file BOOLEAN, size BIGINT, modified BIGINT").first() != stored:
+        raise ValueError(f"{path} was replaced after it was streamed; use a new output, and add rows as new files")
 
-    This is how a scheduled job meets its input: every run resumes from the checkpoint of the one
-    before. Rows are dealt out in turn, so early rows and copies of rows also arrive in later deliveries.
-    An ``output`` folder is backfilled once; calling this again only finishes what was left.
+
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    output: str,
+    deliveries: int = 3,
+) -> None:
+    """Run a job over those files of a table that its checkpoint has not seen, in several batches. Nothing is copied.
+
+    A folder of files is cut between its files. A table that is a single file comes in ``deliveries`` slices of its
+    rows, and the job resumes from its checkpoint for each.
     """
-    spark, pending, inbox = table.sparkSession, child(output, "backfill", "pending"), child(output, "backfill", "inbox")
-    if not glob(spark, child(escape_glob(pending), COMPLETE_MARKER)):
-        dealt = table.selectExpr("*", f"pmod(monotonically_increasing_id(), {deliveries:d}) AS delivery")
-        write_table(dealt, pending, ["delivery"])
-    stream = spark.readStream.schema(table.schema).parquet(child(escape_glob(inbox), "*"))
-    parts = sorted(glob(spark, child(escape_glob(pending), "delivery=*")))
-    for part in parts:
-        move(spark, part, child(inbox, part.rpartition("=")[-1]))
-        start(stream).awaitTermination()
-    if not parts:
-        start(stream).awaitTermination()
+    path = child(data_dir, f"{table}.parquet")
+    stored = describe(spark, path)
+    _require_same_file(spark, path, stored, output)
+    if not stored.is_file:
+        batch_bytes = min(stored.size // deliveries + 1, MAX_BATCH_BYTES)
+        start(stream_table(spark, data_dir, table, batch_bytes)).awaitTermination()
+        return
+    for delivery in range(deliveries):
+        streams = (stream_table(spark, data_dir, table, paused=no > delivery) for no in range(deliveries))
+        slices = (rows.where(f"_metadata.row_index % {deliveries:d} = {no}") for no, rows in enumerate(streams))
+        start(reduce(DataFrame.union, slices)).awaitTermination()

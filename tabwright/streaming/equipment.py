@@ -10,13 +10,13 @@ from tabwright.functions.metrics import huber_term
 from tabwright.learning.model import Model
 from tabwright.operators.bounded import no_rows
 from tabwright.operators.vocabulary import label_encode
-from tabwright.plans.equipment.declared import COMBINATION, Declared, read_declared, read_sales
+from tabwright.plans.equipment.declared import COMBINATION, Declared, read_declared
 from tabwright.plans.equipment.saved import COVERAGE_COUNTS, newest_price_model
 from tabwright.plans.equipment.scoring import score_requests, score_sales
 from tabwright.plans.equipment.validation import SALE_MONTH, numeric_columns_sql, valid_sales, with_status
 from tabwright.session import concurrently
 from tabwright.sources.storage import output_folder
-from tabwright.sources.tables import read_table, stream_table
+from tabwright.sources.tables import stream_table
 from tabwright.streaming.backfill import backfill
 from tabwright.streaming.resends import drop_resent
 from tabwright.streaming.sinks import SummaryTable, append_to_table, read_appended
@@ -106,7 +106,7 @@ def stream_equip_vocabulary(spark: SparkSession, data_dir: str, output: str | No
     """Stream the sales table through the vocabulary job, and return the combinations seen."""
     output, declared = output_folder(spark, output), read_declared(spark, data_dir)
     codes = declared.codes(spark, COMBINATION)
-    backfill(read_sales(spark, data_dir), lambda sales: start_vocabulary(sales, declared, codes, output), output)
+    backfill(spark, data_dir, "equip_sales", lambda sales: start_vocabulary(sales, declared, codes, output), output)
     return VOCABULARY.read(spark, output)
 
 
@@ -115,8 +115,7 @@ def stream_equip_quotes(spark: SparkSession, data_dir: str, output: str | None =
     (model, declared), output = _model_and_declared(spark, data_dir), output_folder(spark, output)
     if model is None:
         return no_rows(spark, QUOTE_COLUMNS)
-    requests = read_table(spark, data_dir, "equip_requests")
-    backfill(requests, lambda stream: start_quoting(stream, model, declared, output), output)
+    backfill(spark, data_dir, "equip_requests", lambda stream: start_quoting(stream, model, declared, output), output)
     return read_appended(spark, output, "quotes", QUOTE_COLUMNS)
 
 
@@ -125,5 +124,5 @@ def stream_equip_daily_loss(spark: SparkSession, data_dir: str, output: str | No
     (model, declared), output = _model_and_declared(spark, data_dir), output_folder(spark, output)
     if model is None:
         return no_rows(spark, DAILY_LOSS.columns)
-    backfill(read_sales(spark, data_dir), lambda sales: start_daily_loss(sales, model, declared, output), output)
+    backfill(spark, data_dir, "equip_sales", lambda sales: start_daily_loss(sales, model, declared, output), output)
     return DAILY_LOSS.read(spark, output)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright.operators.history import COUNTED
 from tabwright.plans.runs.reports import BATCH_KEY
 from tabwright.sources.storage import output_folder
-from tabwright.sources.tables import read_table
 from tabwright.streaming.backfill import backfill
 from tabwright.streaming.resends import drop_resent
 from tabwright.streaming.sinks import SummaryTable
@@ -66,5 +65,5 @@ def start_monitor(logs: DataFrame, output: str, every: str | None = None) -> Str
 def stream_run_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the batch logs through the monitor, and return each fold's progress and latest validation loss."""
     output = output_folder(spark, output)
-    backfill(read_table(spark, data_dir, "batch_logs"), lambda logs: start_monitor(logs, output), output)
+    backfill(spark, data_dir, "batch_logs", lambda logs: start_monitor(logs, output), output)
     return PROGRESS.read(spark, output).drop("valid_rows")

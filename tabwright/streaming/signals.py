@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.learning.model import Model
 from tabwright.operators.bounded import no_rows
-from tabwright.plans.signals.readings import LABEL, read_readings
+from tabwright.plans.signals.readings import LABEL
 from tabwright.plans.signals.saved import classify, newest_classifier
 from tabwright.sources.storage import output_folder
 from tabwright.sources.tables import TABLES, stream_table
@@ -40,7 +40,7 @@ def start_alerting(readings: DataFrame, model: Model, output: str, every: str |
 def stream_signal_refine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the readings table through the refining job, and return the refined table."""
     output = output_folder(spark, output)
-    backfill(read_readings(spark, data_dir), lambda readings: start_refining(readings, output), output)
+    backfill(spark, data_dir, "signal_readings", lambda readings: start_refining(readings, output), output)
     return REFINED.read(spark, output)
 
 

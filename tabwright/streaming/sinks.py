@@ -82,13 +82,13 @@ class SummaryTable:
     def upsert(self, summaries: DataFrame, output: str, batch_id: int) -> None:
         """Merge one batch's summaries into the table, unless that has already happened."""
         store = Versions(summaries.sparkSession, child(output, self.name))
-        done = store.complete()
-        if batch_id in done:
+        if store.is_complete(batch_id):
             # The batch must still be computed, so that any state upstream takes it in.
             summaries.write.format("noop").mode("append").save()
             return
-        if done and batch_id % self.snapshot_every == 0:
-            summaries = summaries.unionByName(store.read(sqltext.ddl(self.columns), self._current(done)))
+        if batch_id and batch_id % self.snapshot_every == 0:
+            since_snapshot = range(batch_id - self.snapshot_every, batch_id)
+            summaries = summaries.unionByName(store.read(sqltext.ddl(self.columns), since_snapshot))
         write_table(self.merge(summaries), store.path(batch_id))
 
     def maintain(
