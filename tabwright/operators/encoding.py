@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import sqltext
-from tabwright.operators.bounded import collect_at_most, lookup, small_table
+from tabwright.operators.bounded import TooLargeError, collect_at_most, lookup, small_table
 from tabwright.operators.frames import numeric_columns, replace_columns, text_columns
 from tabwright.operators.ranking import with_row_index
 
 # Every level is one input of a network, so an encoder with more of them could not be used.
 MAX_LEVELS = 1_000_000
+# Spark's planning time grows faster than the number of columns: seconds for a thousand, minutes for this many.
+MAX_NAMED_LEVELS = 20_000
 # Fields with up to this many levels are looked up in an expression, and larger ones by a join.
 INLINE_LEVELS = 64
 _JOIN_BYTES_PER_LEVEL = 64
@@ -157,6 +159,8 @@ class Encoder:
 
         Spark ignores case in names, so a name that is taken in any spelling gets a ``_`` appended.
         """
+        if len(self.levels) > MAX_NAMED_LEVELS:
+            raise TooLargeError(f"more than {MAX_NAMED_LEVELS:,} indicator columns; use the sparse form, locate()")
         columns = {col: sqltext.name(col) for col in df.columns if col not in cols}
         taken = {col.lower() for col in columns}
         for (field, category), name in zip(self.levels, self.names):

@@ -15,12 +15,14 @@ from tabwright.operators.frames import replace_columns
 
 MAX_FEATURES = 100_000
 _FAR = 1e6
+# Squares of huge values would overflow. Such a feature is summed in large units, in which small values are 0.
+_HUGE, _NOT_SMALL, _LARGE_UNIT = 1e100, 1e60, 2.0**600
 
 MOMENT_COLUMNS = {
     "feature": "STRING",
     "feature_index": "INT",
     **dict.fromkeys(("row_count", "present_count"), "BIGINT"),
-    **dict.fromkeys(("mean", "squares", "lowest", "highest"), "DOUBLE"),
+    **dict.fromkeys(("mean", "deviation", "lowest", "highest"), "DOUBLE"),
 }
 SCALER_COLUMNS = {"feature_index": "INT", "field": "STRING", "center": "DOUBLE", "spread": "DOUBLE", "fill": "DOUBLE"}
 
@@ -28,7 +30,7 @@ SCALER_COLUMNS = {"feature_index": "INT", "field": "STRING", "center": "DOUBLE",
 def partial_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """A mergeable summary per group and feature, from one pass. Non-finite numbers are missing.
 
-    ``squares`` is the sum of squared distances from the mean. Without ``by``, every feature has a row
+    ``deviation`` is the population standard deviation. Without ``by``, every feature has a row
     even if the table is empty.
     """
     values = sqltext.array((f"double({sqltext.name(col)})" for col in cols), "DOUBLE")
@@ -38,11 +40,16 @@ def partial_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
         rows = rows.union(placeholder.selectExpr(f"array_repeat(double(NULL), {len(cols)})", "false"))
     cells = rows.selectExpr(*by, "is_row", "posexplode(numbers) AS (feature_index, value)")
     cells = cells.withColumn("value", F.expr(sqltext.finite("value")))
+
+    def at_any_size(statistic: str) -> str:
+        in_large_units = f"{statistic}(if(abs(value) < {_NOT_SMALL}, 0, value / {_LARGE_UNIT}))"
+        return f"if(greatest(max(value), -min(value)) < {_HUGE}, {statistic}(value), {in_large_units} * {_LARGE_UNIT})"
+
     summaries = (
         "count_if(is_row) AS row_count",
         "count(value) AS present_count",
-        "if(min(value) = max(value), min(value), avg(value)) AS mean",
-        "var_pop(value) * count(value) AS squares",
+        f"if(min(value) = max(value), min(value), {at_any_size('avg')}) AS mean",
+        f"{at_any_size('stddev_pop')} AS deviation",
         "min(value) AS lowest",
         "max(value) AS highest",
     )
@@ -76,21 +83,23 @@ def merge_moments(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries of disjoint sets of rows into the summary of their union (Chan et al., 1979)."""
     keys = ["feature", *by, "feature_index"]
     over = f"OVER (PARTITION BY {', '.join(keys)})"
-    pooled = f"try_divide(sum(mean * present_count) {over}, sum(present_count) {over}) AS pooled"
+    unit = f"if(max(greatest(highest, -lowest)) {over} < {_HUGE}, 1, {_LARGE_UNIT}) AS unit"
+    pooled = f"try_divide(sum(mean / unit * present_count) {over}, sum(present_count) {over}) AS pooled"
+    squares = "sum(present_count * (pow(deviation / unit, 2) + pow(mean / unit - pooled, 2)))"
     summaries = (
         "sum(row_count) AS row_count",
         "sum(present_count) AS present_count",
-        "if(min(lowest) = max(highest), min(lowest), max(pooled)) AS mean",
-        "sum(squares + present_count * (mean - pooled) * (mean - pooled)) AS squares",
+        "if(min(lowest) = max(highest), min(lowest), max(pooled * unit)) AS mean",
+        f"sqrt(try_divide({squares}, sum(present_count))) * max(unit) AS deviation",
         "min(lowest) AS lowest",
         "max(highest) AS highest",
     )
-    return partials.selectExpr("*", pooled).groupBy(*keys).agg(*map(F.expr, summaries))
+    return partials.selectExpr("*", unit).selectExpr("*", pooled).groupBy(*keys).agg(*map(F.expr, summaries))
 
 
 def with_deviation(moments: DataFrame, ddof: int) -> DataFrame:
     """Add ``std`` with divisor ``n - ddof``: exactly 0 for a constant, and null with too few values."""
-    std = f"if(lowest = highest, 0D, sqrt(squares / (present_count - {ddof:d})))"
+    std = f"if(lowest = highest, 0D, deviation * sqrt(present_count / (present_count - {ddof:d})))"
     return moments.selectExpr("*", f"if(present_count > {ddof:d}, {std}, NULL) AS std")
 
 

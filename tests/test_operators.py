@@ -1,6 +1,7 @@
 """Column functions and table operators on small worked examples, and against pandas."""
 
 import math
+import statistics
 from datetime import datetime
 
 import numpy as np
@@ -159,6 +160,17 @@ def test_a_large_offset_leaves_the_deviation_alone(spark):
         assert (moments.mean - offsets[moments.feature], moments.std) == pytest.approx((2, math.sqrt(2)), rel=1e-9)
 
 
+@pytest.mark.parametrize("huge", [1e200, -1.7e308])
+def test_huge_values_have_finite_moments(spark, huge):
+    numbers = [huge, huge / 2, 0.0, 5.0, 1e80]
+    rows = small_table(spark, enumerate(numbers), {"id": "BIGINT", "x": "DOUBLE"})
+    merged = scaling.with_deviation(scaling.merge_moments(scaling.partial_moments(rows, ["x"], ["id"])), ddof=1)
+    expected = statistics.mean(numbers), statistics.stdev(numbers)
+    for moments in (scaling.column_moments(rows, ["x"], ddof=1), merged):
+        assert tuple(moments.select("mean", "std").first()) == pytest.approx(expected)
+    assert statistics.stdev(values(scaling.zscore_sample(rows, ["x"]), "x")) == pytest.approx(1)
+
+
 def test_stored_state_encodes_new_rows(table):
     old, new = table("x DOUBLE, c STRING", (1.0, "a"), (3.0, "b")), table("x DOUBLE, c STRING", (4.0, "b"), (2.0, "z"))
     features = Features(scaling.Scaler.fit_population(old, ["x"]), encoding.Encoder.fit(old, ["c"]))
