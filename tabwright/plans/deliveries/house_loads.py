@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import sqltext
-from tabwright.plans.deliveries.ingest import HOUSE_DATASETS, ingest_houses, read_cache, read_manifest
+from tabwright.operators.bounded import BROADCAST_BYTES
+from tabwright.plans.deliveries.ingest import HOUSE_DATASETS, ingest_listed_houses, read_cache, read_manifest
 from tabwright.sources.files import checksum_audit, of_datasets
 from tabwright.sources.storage import Versions, accepted, child, output_folder, write_table
 from tabwright.sources.tables import PRICED_HOUSE_COLUMNS
@@ -18,6 +19,18 @@ _RECORD_SCHEMA = sqltext.ddl(
     | {"line": "STRING", "outcome": "STRING"}
 )
 _LEDGER_SCHEMA = "file_name STRING, dataset STRING, status STRING, actual_sha1 STRING, load_no BIGINT"
+_JOIN_BYTES_PER_NAME = 32
+
+
+def _without_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Drop loaded files by name, so that they are not hashed again.
+
+    If too many others remain to be broadcast, all stay: hashing the texts costs less than shuffling them.
+    """
+    loaded = ledger.where("status = 'loaded'")
+    pending = materialize(files.select("file_name").join(loaded, "file_name", "left_anti"), "pending")
+    size = pending.selectExpr(f"coalesce(sum(octet_length(file_name) + {_JOIN_BYTES_PER_NAME}), 0)").first()[0]
+    return files.join(F.broadcast(pending), "file_name", "left_semi") if size <= BROADCAST_BYTES else files
 
 
 class HouseStore:
@@ -52,11 +65,13 @@ class HouseStore:
         A file that was turned down is judged again whenever it is offered, as it may have been refetched.
         """
         ledger, load_no = self.ledger(), self._loads.next()
-        verdicts = checksum_audit(of_datasets(files, HOUSE_DATASETS), manifest, listed_too=False).selectExpr(
+        files = _without_loaded(of_datasets(files, HOUSE_DATASETS), ledger)
+        verdicts = checksum_audit(files, manifest, listed_too=False).selectExpr(
             "file_name",
             "dataset",
             "if(status = 'ok', 'loaded', status) AS status",
             "actual_sha1",
+            "byte_count",
             f"{load_no}L AS load_no",
         )
         known = ledger.selectExpr("file_name AS known_name", "status AS known_status", "actual_sha1 AS known_sha1")
@@ -64,8 +79,7 @@ class HouseStore:
         news = materialize(verdicts.join(known, F.expr(f"file_name = known_name AND ({settled})"), "left_anti"), "news")
         if news.isEmpty():
             return False
-        wanted = news.where("status = 'loaded'").selectExpr("file_name", "actual_sha1 AS published_sha1")
-        ingest_houses(files, wanted, self._loads.path(load_no))
+        ingest_listed_houses(files, news.where("status = 'loaded'"), self._loads.path(load_no))
         write_table(news, self._loads.path(load_no, "ledger"))
         return True
 

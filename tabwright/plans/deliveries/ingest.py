@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.sources.csv_files import infer_csv_types, parse_csv_files
-from tabwright.sources.files import checksum_audit, of_datasets, verified
+from tabwright.sources.files import checksum_audit, of_datasets, verified_listing
 from tabwright.sources.json_files import parse_json_files
 from tabwright.sources.storage import child, output_folder, write_by_outcome, write_table
 from tabwright.sources.tables import PRICED_HOUSE_COLUMNS, READING_COLUMNS, SALE_COLUMNS, read_table
@@ -39,12 +39,18 @@ def ingest_readings(files: DataFrame, output: str) -> DataFrame:
     return write_by_outcome(records.drop("dataset"), child(output, "readings"))
 
 
-def ingest_houses(files: DataFrame, manifest: DataFrame, output: str) -> DataFrame:
-    """Parse the house files whose checksum is right into ``houses``, with one table per data set."""
-    records = parse_csv_files(verified(of_datasets(files, HOUSE_DATASETS), manifest), PRICED_HOUSE_COLUMNS)
+def ingest_listed_houses(files: DataFrame, listing: DataFrame, output: str) -> DataFrame:
+    """Parse the listed house files into ``houses``, with one table per data set."""
+    records = parse_csv_files(files, PRICED_HOUSE_COLUMNS, listing=listing)
     return write_by_outcome(records, child(output, "houses"), ["dataset"])
 
 
+def ingest_houses(files: DataFrame, manifest: DataFrame, output: str) -> DataFrame:
+    """Parse the house files whose checksum is right into ``houses``."""
+    files = of_datasets(files, HOUSE_DATASETS)
+    return ingest_listed_houses(files, verified_listing(files, manifest), output)
+
+
 def ingest_sales(files: DataFrame, output: str) -> DataFrame:
     """Parse the equipment files into ``sales``. A broken file is quarantined whole."""
     return write_by_outcome(parse_json_files(of_datasets(files, ["equip"]), SALE_COLUMNS), child(output, "sales"))
@@ -74,4 +80,4 @@ def equip_json_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV column's type from all verified files; it decides between scaling and encoding."""
     files = of_datasets(read_cache(spark, data_dir), ["signal", *HOUSE_DATASETS])
-    return infer_csv_types(verified(files, read_manifest(spark, data_dir)))
+    return infer_csv_types(files, verified_listing(files, read_manifest(spark, data_dir)))

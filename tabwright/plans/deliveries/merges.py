@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.scaling import merge_moments, table_moments, with_deviation
+from tabwright.functions import sqltext
+from tabwright.operators.bounded import no_rows
+from tabwright.operators.scaling import MOMENT_COLUMNS, merge_moments, table_moments, with_deviation
 from tabwright.plans.deliveries.ingest import ingest_readings, ingest_sales, read_cache
 from tabwright.plans.equipment.declared import Declared, read_declared, read_sales
 from tabwright.plans.equipment.validation import NUMERIC_FEATURES, valid_sales
 from tabwright.plans.signals.readings import KEY, LABEL, read_readings, refine
 from tabwright.session import concurrently
-from tabwright.sources.storage import Versions, accepted, child, output_folder
+from tabwright.sources.storage import Versions, accepted, child, output_folder, write_table
+from tabwright.workspace import materialize
 
 
 def _add_unseen(store: Versions, readings: DataFrame) -> DataFrame:
@@ -57,20 +60,37 @@ def signal_refined_merge(spark: SparkSession, data_dir: str, output: str | None
     return merge_into_refined(delivered, child(output, "refined_table"))
 
 
+def _statistics(spark: SparkSession, folder: str) -> Versions:
+    return Versions(spark, str(folder), ("moments", "files"))
+
+
+def _add_statistics(store: Versions, moments: DataFrame, file_names: DataFrame) -> DataFrame:
+    version = store.next()
+    write_table(file_names, store.path(version, "files"))
+    return write_table(moments, store.path(version, "moments"))
+
+
 def store_statistics(sales: DataFrame, declared: Declared, folder: str) -> DataFrame:
     """Make the mergeable statistics of the valid sales the folder's current ones."""
-    moments = table_moments(valid_sales(sales, declared), NUMERIC_FEATURES)
-    return Versions(sales.sparkSession, folder).add(moments)
+    spark, moments = sales.sparkSession, table_moments(valid_sales(sales, declared), NUMERIC_FEATURES)
+    return _add_statistics(_statistics(spark, folder), moments, no_rows(spark, {"file_name": "STRING"}))
 
 
-def update_statistics(new_sales: DataFrame, declared: Declared, folder: str) -> DataFrame:
-    """Merge new sales into the folder's current statistics. The earlier sales are not read.
+def update_statistics(delivered: DataFrame, declared: Declared, folder: str) -> DataFrame:
+    """Merge delivered sales into the folder's current statistics. The earlier sales are not read.
 
-    Every sale counts, repeated or not, so each delivery must be merged once.
+    Every sale counts, repeated or not, but a version remembers each ``file_name`` that went into it. So a file
+    that is offered again, as in a retry, changes nothing.
     """
-    store = Versions(new_sales.sparkSession, folder)
-    added = table_moments(valid_sales(new_sales, declared), NUMERIC_FEATURES)
-    return store.add(merge_moments(store.read(added.schema, store.complete()[-1:]).unionByName(added)))
+    store = _statistics(delivered.sparkSession, folder)
+    newest = store.complete()[-1:]
+    known = store.read("file_name STRING", newest, "files")
+    current = store.read(sqltext.ddl(MOMENT_COLUMNS), newest, "moments")
+    unknown = materialize(delivered.select("file_name").distinct().join(known, "file_name", "left_anti"), "new-files")
+    if newest and unknown.isEmpty():
+        return current
+    added = table_moments(valid_sales(delivered.join(unknown, "file_name", "left_semi"), declared), NUMERIC_FEATURES)
+    return _add_statistics(store, merge_moments(current.unionByName(added)), known.union(unknown))
 
 
 def equip_scaler_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

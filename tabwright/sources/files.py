@@ -57,11 +57,14 @@ def checksum_audit(files: DataFrame, manifest: DataFrame, listed_too: bool = Tru
     return joined.selectExpr("file_name", "dataset", status, "published_sha1", "actual_sha1", "byte_count")
 
 
+def verified_listing(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``byte_count`` of the files whose SHA-1 is the published one."""
+    return checksum_audit(files, manifest, listed_too=False).where("status = 'ok'").select("file_name", "byte_count")
+
+
 def verified(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The files whose SHA-1 is the published one."""
-    published = manifest.select("file_name", "published_sha1")
-    hashed = files.selectExpr("*", f"{_SHA1} AS published_sha1")
-    return hashed.join(published, ["file_name", "published_sha1"], "left_semi").drop("published_sha1")
+    """Those files themselves. The CSV readers take the listing instead, which saves them a shuffle of the texts."""
+    return files.join(verified_listing(files, manifest), "file_name", "left_semi")
 
 
 def require_checksum(spark: SparkSession, path: str, sha1: str) -> None:

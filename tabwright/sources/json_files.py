@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from tabwright.functions import sqltext
 from tabwright.sources.files import with_file_position
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# All up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = sqltext.text(r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)')
 
 
 def json_array_scan(
@@ -37,11 +38,12 @@ def _is_array_of_objects(text: str) -> str:
     return f"exists(array({parsed}), p -> coalesce({whole}, false))"
 
 
-def _with_numbers_as_written(text: str, columns: Mapping[str, str]) -> str:
-    """SQL that quotes the numbers of text columns, which Spark would otherwise print in its own way."""
-    keys = "|".join(re.escape(col) for col, sql_type in columns.items() if sql_type == "STRING")
-    pattern = sqltext.text(rf'("(?:{keys})"\s*:\s*)(-?\d[\d.eE+-]*)')
-    return f"""regexp_replace({text}, {pattern}, '$1"$2"')"""
+def _value(cell: str, sql_type: str) -> str:
+    """SQL for a column's value, from a cell in which numbers stand between ``opening`` and ``closing``."""
+    number = f"if(startswith({cell}, opening), split_part({cell}, '(', 2), NULL)"
+    if sql_type != "STRING":
+        return f"try_cast({number} AS {sql_type})"
+    return f"""coalesce({number}, replace(replace({cell}, '"' || opening), closing || '"'))"""
 
 
 def parse_json_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -49,16 +51,23 @@ def parse_json_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     Absent keys and values of the wrong type are null, but a text column takes any value as its JSON
     text. A file that is not one array of objects gives a single ``bad_file`` row that keeps ``file_text``.
+
+    Spark's parser prints numbers in its own way. So every number token, under whatever key, passes through it as
+    a string, marked by the hash of its file, which that file cannot hold.
     """
-    schema = sqltext.text(f"ARRAY<STRUCT<{sqltext.ddl(columns)}>>")
-    records = f"from_json({_with_numbers_as_written('file_text', columns)}, {schema}, {_STRICT})"
-    parsed = files.selectExpr("*", f"if({_is_array_of_objects('file_text')}, {records}, NULL) AS records")
-    judged = parsed.selectExpr("file_name", "records", "if(records IS NULL, file_text, NULL) AS file_text")
-    rows = judged.selectExpr("file_name", "file_text", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
+    schema = sqltext.text(f"ARRAY<STRUCT<{sqltext.ddl(dict.fromkeys(columns, 'STRING'))}>>")
+    marks = files.selectExpr("*", "hex(xxhash64(file_text)) || '(' AS opening", "reverse(opening) AS closing")
+    marked = f"""regexp_replace(file_text, {_NEXT_NUMBER}, concat('$1"', opening, '$2', closing, '"'))"""
+    records = f"if({_is_array_of_objects('file_text')}, from_json({marked}, {schema}, {_STRICT}), NULL) AS records"
+    judged = marks.selectExpr("*", records).selectExpr(
+        "file_name", "opening", "closing", "records", "if(records IS NULL, file_text, NULL) AS file_text"
+    )
+    rows = judged.selectExpr("* EXCEPT (records)", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
+    values = (f"{_value(f'record.{sqltext.name(col)}', to)} AS {sqltext.name(col)}" for col, to in columns.items())
     return rows.selectExpr(
         "file_name",
         "if(file_text IS NULL, place + 1L, 0L) AS record_no",
         "if(file_text IS NULL, 'ok', 'bad_file') AS status",
-        "record.*",
+        *values,
         "file_text",
     )
