@@ -12,14 +12,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import plans, streaming
+from tabwright.learning.model import model_load
 from tabwright.learning.progress import Checkpoints
 from tabwright.learning.recipes import CLASSIFIER, REGRESSOR, ROBUST_REGRESSOR, Recipe
+from tabwright.learning.registry import publish_model
 from tabwright.operators.frames import value_counts
 from tabwright.plans.deliveries.ingest import HOUSE_DATASETS, audit_files, ingest_houses, ingest_readings, ingest_sales
 from tabwright.plans.equipment.declared import Declared
 from tabwright.plans.equipment.preparation import ON_UNKNOWN
 from tabwright.plans.equipment.pricing import quote_prices
-from tabwright.plans.equipment.validation import read_sales_json
+from tabwright.plans.equipment.validation import read_requests_json, read_sales_json
 from tabwright.plans.houses.preparation import FLOOR_AREAS
 from tabwright.plans.houses.pricing import price_houses, read_houses_csv
 from tabwright.plans.signals.detection import detect_weak_signals
@@ -29,9 +31,8 @@ from tabwright.sources.csv_files import csv_scan
 from tabwright.sources.files import read_files, verified
 from tabwright.sources.json_files import json_array_scan
 from tabwright.sources.storage import child, escape_glob, write_table
-from tabwright.sources.tables import EQUIPMENT_COLUMNS
 
-_JOB_PREFIXES = ("signal_", "equip_", "house_", "run_", "file_", "csv_", "stream_", "approx_")
+_JOB_PREFIXES = ("signal_", "equip_", "house_", "run_", "file_", "csv_", "stream_", "approx_", "training_")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -49,8 +50,8 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _parquet_or_json(spark: SparkSession, path: str, schema: Mapping[str, str], key: str | None = None) -> DataFrame:
-    return spark.read.parquet(path) if _is_parquet(path) else json_array_scan(spark, path, schema, key)
+def _parquet_or_json(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
+    return spark.read.parquet(path) if _is_parquet(path) else json_array_scan(spark, path, schema)
 
 
 def _recipe(preset: Recipe, args: argparse.Namespace) -> Recipe:
@@ -103,7 +104,7 @@ def _equipment(spark: SparkSession, args: argparse.Namespace) -> None:
     names = (_parquet_or_json(spark, path, {"attr": "STRING"}) for path in (args.main_attributes, args.slot_attributes))
     pricing = quote_prices(
         spark.read.parquet(args.sales) if _is_parquet(args.sales) else read_sales_json(spark, args.sales),
-        _parquet_or_json(spark, args.requests, EQUIPMENT_COLUMNS, "request_id"),
+        spark.read.parquet(args.requests) if _is_parquet(args.requests) else read_requests_json(spark, args.requests),
         Declared.from_ranges(*names),
         args.model,
         args.output,
@@ -125,10 +126,18 @@ def _houses(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(spark, args.output, "shapes", "cv_summary")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"Published as model {publish_model(spark, model_load(spark, args.model), args.task, args.registry)}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
-    options = {name: value for name in ("epochs", "seed", "strict") if (value := getattr(args, name)) is not None}
+    options = {name: value for name in ("epochs", "seed", "workers") if (value := getattr(args, name)) is not None}
     accepted = inspect.signature(job).parameters
+    if "recipe" in accepted:
+        options = {"recipe": replace(accepted["recipe"].default, **options)}
+    if args.strict:
+        options["strict"] = True
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.job} has no option --{unknown.pop()}")
     if "output" in accepted:
@@ -183,10 +192,17 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job on a folder of input tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="see the command 'list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--epochs", type=int, help="for the equipment training jobs")
+    run.add_argument("--epochs", type=int, help="for the equipment jobs and the cross-validations")
+    run.add_argument("--workers", type=int, help="for the training jobs: copies that train side by side")
     run.add_argument("--seed", type=int, help="for the jobs that split rows")
     run.add_argument("--strict", action="store_true", default=None, help="fail on an invalid sale or unseen level")
 
+    publish = commands.add_parser("publish", help="add a trained model to the registry that scoring jobs read")
+    publish.set_defaults(action=_publish)
+    publish.add_argument("task", choices=("signal", "equip", "house"))
+    publish.add_argument("--model", required=True, help="the model folder that a job wrote")
+    publish.add_argument("--registry", required=True, help="the folder of the table saved_models")
+
     commands.add_parser("list", help="list the jobs for 'run'").set_defaults(action=None)
     return parser
 

@@ -22,7 +22,7 @@ from tabwright.functions.scalars import (
 from tabwright.plans.equipment.declared import MAIN, SLOTS, Declared, read_declared, read_sales, with_combination
 from tabwright.sources.json_files import json_array_scan
 from tabwright.sources.storage import child, output_folder, write_by_outcome
-from tabwright.sources.tables import SALE_COLUMNS
+from tabwright.sources.tables import EQUIPMENT_COLUMNS, SALE_COLUMNS
 
 REQUIRED_NUMBERS = tuple(column for column, sql_type in SALE_COLUMNS.items() if sql_type == "BIGINT")
 SLOT_VALUES = tuple(f"{slot}_value" for slot in SLOTS)
@@ -49,6 +49,13 @@ def read_sales_json(spark: SparkSession, path: str) -> DataFrame:
     return json_array_scan(spark, path, SALE_COLUMNS, position="row_id")
 
 
+def read_requests_json(spark: SparkSession, path: str) -> DataFrame:
+    """Requests from JSON array files. One without a ``request_id`` gets its place, counted on from the highest id."""
+    requests = json_array_scan(spark, path, {"request_id": "BIGINT", **EQUIPMENT_COLUMNS}, position="place")
+    unused = requests.selectExpr("coalesce(max(request_id) + 1, 0)").first()[0]
+    return requests.withColumn("request_id", F.coalesce("request_id", F.col("place") + unused)).drop("place")
+
+
 @lru_cache(maxsize=8)
 def _rules(declared: Declared, priced: bool) -> dict[str, Column]:
     """The conditions that must be true, in order, by the status of a row that fails them."""

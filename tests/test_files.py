@@ -132,9 +132,14 @@ def test_equipment_from_json(spark, small_dir, tmp_path, capsys):
         run(*arguments, "--on-unknown", on_unknown)
         assert verb in capsys.readouterr().out
         quotes = rows_of(spark.read.parquet(f"{tmp_path}/out/quotes"))
-        assert len(quotes) == len(records(small_dir, "equip_requests"))
+        asked = {request["request_id"] for request in records(small_dir, "equip_requests")}
+        assert sorted(quote["request_id"] for quote in quotes) == sorted(asked)
         priced.append(sum(quote["price"] is not None for quote in quotes))
     assert 0 < priced[0] < priced[1]
+    (tmp_path / "registry").mkdir()
+    for model_id in (1, 2):
+        run("publish", "equip", "--model", tmp_path / "model", "--registry", tmp_path / "registry")
+        assert f"model {model_id}" in capsys.readouterr().out
 
 
 def test_auditing_ingesting_and_refining_a_folder(spark, tmp_path, capsys):
