@@ -169,6 +169,6 @@ def scan_licenses(
         "path",
         F.coalesce("own.license", "nearest.own.license", unrecognised).alias("license"),
         F.coalesce("own.similarity", "nearest.own.similarity").alias("similarity"),
-        F.expr("own IS NULL AND nearest IS NOT NULL AS inherited"),
+        F.expr("own IS NULL AND (nearest.path <> path) IS TRUE AS inherited"),
         F.expr("if(own IS NULL, nearest.path, path) AS license_path"),
     )
