@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tabwright.functions import sqltext
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # SPDX identifiers, and the names under which notices refer to them.
@@ -66,12 +70,13 @@ _WORDINGS = {
 }
 
 
-def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and a text that states it."""
+def standard_templates(spark: SparkSession) -> DataFrame:
+    """Rows of a ``license`` and a ``text`` that states it."""
     templates = list(_WORDINGS.items())
     for identifier, names in _NAMES.items():
         templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         templates += [(identifier, f"{sentence} the {name}") for name in names for sentence in _SENTENCES]
         if names[0].startswith("GNU"):
             templates.append((identifier, _GNU_HEADER.format(*names[0].split(", "))))
-    return templates
+    rows = ", ".join(f"({sqltext.text(identifier)}, {sqltext.text(text)})" for identifier, text in templates)
+    return spark.sql(f"VALUES {rows} AS templates(license, text)")

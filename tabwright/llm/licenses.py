@@ -9,15 +9,13 @@ Everything runs on built-in Spark functions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.columns import let, named, or_empty
 from tabwright.llm.joins import attach
 from tabwright.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
-from tabwright.operators.bounded import TooLargeError, small_table
+from tabwright.operators.bounded import TooLargeError
 from tabwright.workspace import materialize
 
 # SPDX's word for a licence that is there but was not recognised.
@@ -76,20 +74,21 @@ def _postings(templates: DataFrame, count: int) -> DataFrame:
     return weighted.withColumn("template_norm", norm).groupBy("term", "idf").agg(F.collect_list(posting).alias("hits"))
 
 
-def closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per ``digest`` of a ``text``: the ``license``, ``similarity`` and ``template_norm`` of the closest template.
 
     The passages are dealt by digest once. Their terms then stay in that partition, so no term is ever a join key
     of a shuffle. Terms that no template has count against the similarity with the highest weight.
     """
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+    templates = templates.toDF("license", "text").dropna().distinct()
+    count, chars = templates.selectExpr("count(*)", "coalesce(sum(length(license || text)), 0)").first()
+    if chars > MAX_TEMPLATE_CHARS:
         raise TooLargeError(f"the templates have more than {MAX_TEMPLATE_CHARS:,} characters")
-    columns = {"template": "INT", "license": "STRING", "text": "STRING"}
-    table = small_table(passages.sparkSession, ((no, *pair) for no, pair in enumerate(templates)), columns)
-    postings = F.broadcast(_postings(table.coalesce(1), len(templates)))
+    numbered = templates.withColumn("template", F.xxhash64("license", "text"))
+    postings = F.broadcast(materialize(_postings(numbered.coalesce(1), count), "postings"))
 
     distinct = passages.select("digest", "text").distinct().repartition("digest")
-    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
+    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), count))
     weighted = _term_frequencies(distinct, "digest").join(postings.drop("hits"), "term", "left")
     unit = weighted.select("digest", "term", (weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest")))))
     products = unit.toDF("digest", "term", "weight").join(postings, "term").select("digest", "weight", F.inline("hits"))
@@ -100,7 +99,7 @@ def closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]])
     return cosines.groupBy("digest").agg(best).select("digest", "best.*")
 
 
-def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+def _own_licenses(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """Per ``file``, the match with the most matching wording. Reserved rights yield to any grant."""
     passages = files.select("file", F.explode("passages").alias("text"))
     passages = passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -128,7 +127,7 @@ def _inherited(files: DataFrame) -> DataFrame:
 
 def scan_licenses(
     files: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
+    templates: DataFrame | None = None,
     *,
     min_similarity: float = MIN_SIMILARITY,
     cue: str = CUE,
@@ -139,14 +138,17 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: its id, ``repo``, ``path``, ``license``, ``similarity``, ``inherited`` and ``license_path``.
 
-    ``templates`` pairs licences with texts that state them. A notice anywhere in a file's whole text comes first.
-    Otherwise the nearest licence file in its folder or above decides, and if that matches no template the licence
-    is ``NOASSERTION``, not that of a folder further up. With neither it is null. Ties go to the first licence, then
-    the first path, by name.
+    ``templates`` has two columns: a licence, and a text that states it and in which the pattern ``cue`` is found.
+    A notice anywhere in a file's whole text comes first. Otherwise the nearest licence file in its folder or above
+    decides, and if that matches no template the licence is ``NOASSERTION``, not that of a folder further up. With
+    neither it is null. Ties go to the first licence, then the first path, by name.
 
     A null or empty text states nothing, a file without a path inherits nothing, and null is a repository like any
     other. Repeated rows stay, other columns are ignored, and an empty table gives an empty one.
     """
+    templates = standard_templates(files.sparkSession) if templates is None else templates.toDF("license", "text")
+    if uncued := templates.where(~F.col("text").rlike(cue)).first():
+        raise ValueError(f"a template of {uncued.license} lacks the cue, so its notices would be passed over")
     steps = F.filter(F.split(named(path), "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
     scanned = files.select(
@@ -159,7 +161,7 @@ def scan_licenses(
         _passages(or_empty(text), is_license_file, cue).alias("passages"),
     )
     scanned = materialize(scanned, "passages")
-    own = _own_licenses(scanned, standard_templates() if templates is None else templates, min_similarity)
+    own = _own_licenses(scanned, templates, min_similarity)
     stated = attach(scanned.drop("passages"), materialize(own, "own-licenses"), "file")
     placed = attach(stated, materialize(_inherited(stated), "folders"), "repo", "folder", spread=F.col("file"))
     unrecognised = F.when(F.col("nearest").isNotNull(), UNRECOGNISED)

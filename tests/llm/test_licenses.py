@@ -13,11 +13,21 @@ from tests.llm.support import bag, prose, table, with_clashing_columns
 from tests.support import physical_plan
 
 FILES = "doc_id BIGINT, repo STRING, path STRING, text STRING"
+TEMPLATES = "license STRING, text STRING"
 
 
-def wording(license_id, margin=""):
-    longest = max((text for name, text in standard_templates() if name == license_id), key=len)
-    return textwrap.indent(textwrap.fill(" ".join(longest.split())), margin)
+@pytest.fixture(scope="module")
+def standard(spark):
+    return standard_templates(spark).collect()
+
+
+@pytest.fixture(scope="module")
+def wording(standard):
+    def wrapped(license_id, margin=""):
+        longest = max((text for name, text in standard if name == license_id), key=len)
+        return textwrap.indent(textwrap.fill(" ".join(longest.split())), margin)
+
+    return wrapped
 
 
 def term_counts(text):
@@ -38,14 +48,15 @@ def test_cosines_equal_plain_python(spark):
         own = vector(text)
         return max((sum(own.get(t, 0) * w for t, w in vector(other).items()), name) for name, other in templates)
 
-    found = closest_templates(table(spark, enumerate(texts), "digest INT, text STRING"), templates)
+    passages = table(spark, enumerate(texts), "digest INT, text STRING")
+    found = closest_templates(passages, table(spark, [*templates, templates[0], ("D", None)], TEMPLATES))
     assert {row.digest: (pytest.approx(row.similarity), row.license) for row in found.collect()} == {
         no: closest(text) for no, text in enumerate(texts[:3])
     }
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(found))
 
 
-def test_own_notices_come_first_and_then_the_nearest_license_file(spark, either_plan):
+def test_own_notices_come_first_and_then_the_nearest_license_file(spark, wording, either_plan):
     code = "\n".join(prose(no, 6) for no in range(50))
     reserved = "Copyright 2001 Nobody. All rights reserved."
     tree = {
@@ -73,11 +84,16 @@ def test_own_notices_come_first_and_then_the_nearest_license_file(spark, either_
     assert bag(scan_licenses(files).select("repo", "path", "license", "license_path")) == expected
 
 
-def test_every_template_is_recognised_and_ties_go_by_name(spark):
-    templates = [*standard_templates(), ("Twin-B", "A twin license of ours"), ("Twin-A", "A twin license of ours")]
+def test_every_template_is_recognised_and_ties_go_by_name(spark, standard):
+    templates = [*standard, ("Twin-B", "A twin license of ours"), ("Twin-A", "A twin license of ours")]
     files = table(spark, [(no, "repo", f"{no}.txt", text) for no, (_, text) in enumerate(templates)], FILES)
-    found = [row.license for row in scan_licenses(files, templates).orderBy("doc_id").collect()]
-    assert found == [name for name, _ in standard_templates()] + ["Twin-A"] * 2
+    found = scan_licenses(files, table(spark, templates, TEMPLATES)).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [name for name, _ in standard] + ["Twin-A"] * 2
+
+
+def test_a_template_that_could_never_be_found_is_refused(spark):
+    with pytest.raises(ValueError, match="Odd lacks the cue"):
+        scan_licenses(table(spark, [], FILES), table(spark, [("Odd", "Do as you please")], TEMPLATES))
 
 
 def test_empty_table(spark):
