@@ -15,12 +15,21 @@ _NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
+    "Zlib": ("zlib License",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "PSF-2.0": ("Python Software Foundation License, Version 2",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
+    "MPL-1.1": ("Mozilla Public License 1.1",),
     "MPL-2.0": ("Mozilla Public License 2.0",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
+    "GFDL-1.2": ("GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, version 1.3",),
     "CC0-1.0": ("CC0 1.0", "Creative Commons CC0 1.0 Universal Public Domain Dedication"),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -30,9 +39,13 @@ _NAMES = {
 }
 _SENTENCES = ("Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of")
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {} as
+_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {} as
 published by the Free Software Foundation, either {} of the License, or (at your option) any later version."""
 
+_GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the {}, {}
+or any later version published by the Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and
+no Back-Cover Texts."""
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
@@ -63,20 +76,45 @@ _WORDINGS = {
     "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following restrictions:""",
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+        distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to
+        permit third-parties to whom the Software is furnished to do so, all subject to the following:""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License 2.0 which is available at""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+        may not use this file except in compliance with the License. You may obtain a copy of the License at""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# Clauses that identify the full texts of licences which often come without their header.
+_CLAUSES = {
+    "Apache-2.0": """Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor
+        hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright
+        license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and
+        distribute the Work and such Derivative Works in Source or Object form.""",
+    "PSF-2.0": """Subject to the terms and conditions of this License Agreement, PSF hereby grants Licensee a
+        nonexclusive, royalty-free, world-wide license to reproduce, analyze, test, perform and/or display publicly,
+        prepare derivative works, distribute, and otherwise use Python alone or in any derivative version, provided,
+        however, that PSF's License Agreement and PSF's notice of copyright are retained in Python alone or in any
+        derivative version prepared by Licensee.""",
+    "CC0-1.0": "Public License Fallback.",
+}
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """Rows of a ``license`` and a ``text`` that states it."""
-    templates = list(_WORDINGS.items())
+    templates = [*_WORDINGS.items(), *_CLAUSES.items()]
     for identifier, names in _NAMES.items():
         templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         templates += [(identifier, f"{sentence} the {name}") for name in names for sentence in _SENTENCES]
         if names[0].startswith("GNU"):
-            templates.append((identifier, _GNU_HEADER.format(*names[0].split(", "))))
+            header = _GPL_HEADER if "GPL" in identifier else _GFDL_HEADER
+            templates.append((identifier, header.format(*names[0].split(", "))))
     rows = ", ".join(f"({sqltext.text(identifier)}, {sqltext.text(text)})" for identifier, text in templates)
     return spark.sql(f"VALUES {rows} AS templates(license, text)")
