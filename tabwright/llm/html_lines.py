@@ -34,11 +34,18 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """A block element. ``names`` holds its class, id and role."""
+    """A block element around the lines from ``first`` up to ``stop``. ``names`` holds its class, id and role."""
 
     tag: str
+    classes: str
     names: str
     parent: Block | None
+    first: int = 0
+    stop: int = 0
+
+    @property
+    def lines(self) -> range:
+        return range(self.first, self.stop)
 
 
 class Line(NamedTuple):
@@ -48,6 +55,14 @@ class Line(NamedTuple):
     block: Block
 
 
+class Page(NamedTuple):
+    """A page's blocks, parents first, and its visible lines."""
+
+    title: str
+    blocks: list[Block]
+    lines: list[Line]
+
+
 class _Open(NamedTuple):
     """An open element, and the state of the text inside it."""
 
@@ -61,13 +76,13 @@ class _Open(NamedTuple):
 class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks, self.lines = [Block("html", "", None)], []
-        self._open, self._open_tags = [_Open("", self.blocks[0], False, False, frozenset())], Counter()
+        self._title, self._blocks, self._lines = "", [Block("html", "", "", None)], []
+        self._open, self._open_tags = [_Open("", self._blocks[0], False, False, frozenset())], Counter()
         self._pieces, self._link_chars, self._tags = [], 0, 0
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._open[-1].block))
+            self._lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._open[-1].block))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
@@ -76,13 +91,14 @@ class _LineParser(HTMLParser):
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(remaining, 0):
             if self._open[-1].tag in BLOCKS and not self._open[-1].unseen:
-                self.end_line()
+                self._end_line()
+                self._open[-1].block.stop = len(self._lines)
             self._open_tags[self._open.pop().tag] -= 1
 
     def handle_starttag(self, tag, attrs):
         self._tags += 1
         if (tag in BLOCKS or tag in ("br", "hr")) and not self._open[-1].unseen:
-            self.end_line()
+            self._end_line()
         if tag in VOID:
             return
         if tag in BLOCKS and self._open[-1].block.tag == "p" and not self._open[-1].unseen:
@@ -92,8 +108,9 @@ class _LineParser(HTMLParser):
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         block = outer.block
         if tag in BLOCKS:
-            block = Block(tag, " ".join(filter(None, map(values.get, ("class", "id", "role")))), block)
-            self.blocks.append(block)
+            names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
+            block = Block(tag, values.get("class", ""), names, block, len(self._lines))
+            self._blocks.append(block)
         hidden = tag not in ("html", "body") and ("hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")))
         unseen = outer.unseen or tag in UNSEEN or bool(hidden)
         items = frozenset() if tag in _LISTS else outer.items | {tag} if tag in _ENDS else outer.items
@@ -108,13 +125,20 @@ class _LineParser(HTMLParser):
         if not self._open[-1].unseen:
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if self._open[-1].linked else 0
+        elif self._open[-1].tag == "title":
+            self._title = self._title or " ".join(data.split())
+
+    def page(self) -> Page:
+        self.close()
+        self._end_line()
+        for unclosed in self._open:
+            unclosed.block.stop = len(self._lines)
+        return Page(self._title, self._blocks, self._lines)
 
 
-def parse_lines(html: str) -> tuple[list[Block], list[Line]]:
-    """A page's blocks, parents first, and its visible lines, with references decoded and white space collapsed."""
+def parse_page(html: str) -> Page:
+    """Read a whole page, with references decoded and white space collapsed."""
     parser = _LineParser()
     # Browsers read "<![" as the start of a comment, while the parser would raise on most of them.
-    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
-    parser.close()
-    parser.end_line()
-    return parser.blocks, parser.lines
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
+    return parser.page()

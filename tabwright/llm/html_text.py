@@ -1,17 +1,16 @@
 """The main text of web pages by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Each line's ratio of text to tags is smoothed with a Gaussian kernel and split in two clusters by a threshold. The
-lines of the upper cluster pick the content regions. A region is then taken whole, which keeps the headings and
-short paragraphs that a threshold alone loses. Links, and blocks that declare themselves to be menus, adverts or
-comments, count as no text.
+lines of the upper cluster, the *dense* ones, pick the content regions. A region is then taken whole, which keeps the
+headings and short paragraphs that a threshold alone loses. Links, and blocks that declare themselves to be menus,
+adverts or comments, count as no text.
 """
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence, Set
 
 import numpy as np
 import pyarrow as pa
@@ -19,38 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.columns import or_empty
-from tabwright.llm.html_lines import FURNITURE, HEADINGS, PROSE, TABLE_PARTS, Block, Line, parse_lines
+from tabwright.llm.html_layout import Setting, line_settings
+from tabwright.llm.html_lines import HEADINGS, Block, Line, Page, parse_page
 
 SMOOTHING_LINES = 1.0
 # A line is a menu entry if links make up more than this share of it.
 MAX_LINK_SHARE = 0.7
-# A region counts beside the largest one, and a marked article beside the page, if it has this share of its text.
+# A container counts beside the largest one, and a marked article beside the page, if it has this share of its text.
 MIN_SHARE = 0.25
 
-# Words in a class, id or role that mark what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search
-    header masthead banner footer contentinfo copyright legal byline
-    sidebar side aside complementary widget related recommended trending share sharing social
-    notice cookie cookies consent gdpr alert dialog modal popup newsletter subscribe signup login
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies responses discussion
-    """.split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "tag-social" tell of an element without naming it.
-_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-
-
-class _Setting(NamedTuple):
-    """Where a block lies: the enclosing layout block, any enclosing article, and whether that is all furniture."""
-
-    container: Block
-    article: Block | None
-    furniture: bool
-    headings_only: bool
-
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian-weighted means of each value's neighbours."""
@@ -67,54 +43,10 @@ def two_means_threshold(values: np.ndarray) -> float:
     sizes, sums = np.arange(1, len(ordered)), ordered.cumsum()
     lower, upper = sums[:-1] / sizes, (sums[-1] - sums[:-1]) / sizes[::-1]
     best = np.argmax(sizes * sizes[::-1] * (upper - lower) ** 2)
-    return (lower[best] + upper[best]) / 2
-
-
-def _furniture_words(block: Block) -> set[str]:
-    words = {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", block.names))} if block.names else set()
-    return (words & FURNITURE_WORDS) | ({block.tag} & FURNITURE)
-
-
-def _page_wrappers(blocks: Sequence[Block], lines: Sequence[Line]) -> set[Block]:
-    """Blocks that hold the headline and most of the text. Whatever they are called, the article is inside."""
-    chars, headed = Counter(), {block for block in blocks if block.tag in ("h1", "main")}
-    for line in lines:
-        chars[line.block] += len(line.text)
-    for block in reversed(blocks):
-        chars[block.parent] += chars[block]
-        if block in headed:
-            headed.add(block.parent)
-    return {block for block in headed if 2 * chars[block] > chars[None]}
-
-
-def _settings(blocks: Sequence[Block], lines: Sequence[Line]) -> dict[Block, _Setting]:
-    wrappers, parents = _page_wrappers(blocks, lines), {block.parent for block in blocks}
-    settings = {blocks[0]: _Setting(blocks[0], None, False, False)}
-    for block in blocks[1:]:
-        outer = settings[block.parent]
-        exempt = block in wrappers or block.tag in HEADINGS or block.tag in ("html", "body")
-        words = set() if exempt else _furniture_words(block)
-        own_header = words == {"header"} and outer.article is not None
-        # A cell with blocks inside lays out the page, while other tables belong to the text around them.
-        in_text = block.tag in PROSE or (block.tag in TABLE_PARTS and not (block.tag == "td" and block in parents))
-        settings[block] = _Setting(
-            outer.container if in_text else block,
-            block if block.tag in ("article", "main") else outer.article,
-            outer.furniture or (bool(words) and not own_header),
-            outer.headings_only or own_header,
-        )
-    return settings
-
-
-def _region(setting: _Setting) -> Hashable:
-    """An article is one region. Elsewhere a layout block is, together with its siblings of the same name."""
-    if setting.article and setting.article.tag == "article":
-        return setting.article
-    block = setting.container
-    return (block.parent, block.tag, block.names) if block.names or block.tag == "section" else block
-
-
-def _text_sizes(lines: Sequence[Line], settings: Sequence[_Setting]) -> np.ndarray:
+    return min((lower[best] + upper[best]) / 2, ordered[-1])
+
+
+def _text_sizes(lines: Sequence[Line], settings: Sequence[Setting]) -> np.ndarray:
     """The characters of each line that may belong to the article."""
     sizes = np.zeros(len(lines))
     for no, (line, setting) in enumerate(zip(lines, settings)):
@@ -127,32 +59,95 @@ def _text_sizes(lines: Sequence[Line], settings: Sequence[_Setting]) -> np.ndarr
     return marked if has_headline or marked.sum() >= MIN_SHARE * sizes.sum() else sizes
 
 
-def _dense_lines(sizes: np.ndarray, tags: Sequence[int], sigma: float) -> np.ndarray:
+def _dense_lines(sizes: np.ndarray, tags: Sequence[int], sigma: float) -> list[int]:
     """The upper cluster of the smoothed ratios. A line cannot rise above its own ratio by its neighbours'."""
-    ratios = np.sqrt(sizes / np.maximum(tags, 1))
+    ratios = np.log1p(sizes / np.maximum(tags, 1))
     density = np.minimum(smooth(ratios, sigma), ratios)
-    return np.flatnonzero(density >= two_means_threshold(density))
+    return np.flatnonzero(density >= two_means_threshold(density)).tolist()
+
+
+class _Selection:
+    """Finds the article on a page that has some text. Lines are known by their numbers."""
+
+    def __init__(self, page: Page, settings: Sequence[Setting], sizes: np.ndarray, sigma: float):
+        self._page, self._lines, self._settings, self._sizes = page, page.lines, settings, sizes
+        self._readable, self._chars = np.flatnonzero(sizes).tolist(), Counter()
+        for no in self._readable:
+            self._chars[settings[no].container] += sizes[no]
+        dense = _dense_lines(sizes, [line.tags for line in page.lines], sigma)
+        heaviest = max(dense, key=self._weight)
+        self._weighty = [no for no in dense if self._weight(no) >= MIN_SHARE * self._weight(heaviest)]
+        self._headline = self._find_headline(heaviest)
+
+    def _weight(self, no: int) -> float:
+        return self._chars[self._settings[no].container]
+
+    def _tag(self, no: int) -> str:
+        return self._lines[no].block.tag
+
+    def _find_headline(self, heaviest: int) -> int | None:
+        """The longest among the headings that the title repeats and the last top heading before the main bulk."""
+        titled = [no for no in self._readable if self._tag(no) in HEADINGS and self._lines[no].text in self._page.title]
+        tops = [no for no in self._readable if self._tag(no) == "h1" and no <= heaviest]
+        return max(titled + tops[-1:], key=self._sizes.item, default=None)
+
+    def _near_headline(self) -> list[int]:
+        """The weighty lines in the smallest block around the headline that has any. Comments may be longer."""
+        others = [no for no in self._weighty if no != self._headline]
+        block = None if self._headline is None else self._lines[self._headline].block
+        while block:
+            if inside := others[bisect_left(others, block.first) : bisect_left(others, block.stop)]:
+                return inside
+            block = block.parent
+        return self._weighty
+
+    def _grow(self, edge: int, step: int) -> int:
+        """Move an edge outwards over running text."""
+        while 0 <= edge + step < len(self._lines) and self._sizes[edge + step] and self._tag(edge + step) != "div":
+            edge += step
+        return edge
+
+    def _edges(self, home: Block, core: Sequence[int], regions: Set[int]) -> tuple[int, int]:
+        """The first and last line of the text. Where no block sets it apart, they are found from its long lines."""
+        if home.tag == "article":
+            return home.first, home.stop - 1
+        if len(home.lines) == len(self._lines):
+            long_lines = np.compress(self._sizes[core] >= MIN_SHARE * self._sizes[core].max(), core)
+            return self._grow(long_lines[0], -1), self._grow(long_lines[-1], 1)
+        own = [no for no in self._readable if self._settings[no].region in regions]
+        return own[0], own[-1]
+
+    def _with_headings(self, first: int) -> int:
+        """Move the start up to the headline, unless a menu lies between, or else over the headings right before it."""
+        if self._headline is not None and self._headline <= first:
+            if all(self._sizes[no] or self._settings[no].furniture for no in range(self._headline, first)):
+                return self._headline
+        while first and self._sizes[first - 1] and self._tag(first - 1) in HEADINGS:
+            first -= 1
+        return first
+
+    def content(self) -> list[int]:
+        settings, seed = self._settings, self._settings[max(self._near_headline(), key=self._weight)]
+        home = seed.article if seed.article and seed.article.tag == "article" else seed.container
+        core = [no for no in self._weighty if no in home.lines]
+        regions = {settings[no].region for no in core}
+        first, last = self._edges(home, core, regions)
+        span = range(self._with_headings(first), last + 1)
+
+        def inserted(no: int) -> bool:
+            """Bare text in a small box of its own, such as an advert between two paragraphs."""
+            return settings[no].region not in regions and settings[no].container is self._lines[no].block is not home
+
+        return [no for no in self._readable if no in span and not inserted(no)]
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     """The blocks of a page's article in their order, one per line."""
-    blocks, lines = parse_lines(html)
-    by_block = _settings(blocks, lines)
-    settings = [by_block[line.block] for line in lines]
-    sizes = _text_sizes(lines, settings)
-    if not sizes.any():
-        return ""
-    regions, chars = [_region(setting) for setting in settings], Counter()
-    for region, size in zip(regions, sizes):
-        chars[region] += size
-    dense = {regions[no] for no in _dense_lines(sizes, [line.tags for line in lines], sigma)}
-    least = MIN_SHARE * max(chars[region] for region in dense)
-    readable = np.flatnonzero(sizes)
-    chosen = [place for place, no in enumerate(readable) if regions[no] in dense and chars[regions[no]] >= least]
-    first = chosen[0]
-    while first and lines[readable[first - 1]].block.tag in HEADINGS and lines[readable[first]].block.tag != "h1":
-        first -= 1
-    return "\n".join(lines[no].text for no in readable[first : chosen[-1] + 1])
+    page = parse_page(html)
+    settings = line_settings(page)
+    sizes = _text_sizes(page.lines, settings)
+    chosen = _Selection(page, settings, sizes, sigma).content() if sizes.any() else []
+    return "\n".join(page.lines[no].text for no in chosen)
 
 
 def extract_text(
@@ -161,11 +156,13 @@ def extract_text(
     """Add the :func:`main_text` of every whole page, in place of any column called ``output``. Nothing is shuffled.
 
     A null or empty page, or one without an article, gives the empty text. Broken markup is read as far as a
-    browser would guess, and plain text is one block. Repeated rows stay, and an empty table gives an empty one.
+    browser would guess, and plain text is one block. Of equally large regions the first is taken. Repeated rows
+    stay, and an empty table gives an empty one.
     """
 
     @F.arrow_udf("string")
     def main_texts(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py(), sigma) for page in pages], pa.string())
 
-    return pages.withColumn(output, main_texts(or_empty(html)))
+    # The mark keeps the optimiser from copying the call into later filters and so running it twice.
+    return pages.withColumn(output, main_texts.asNondeterministic()(or_empty(html)))

@@ -12,12 +12,15 @@ from tabwright.llm.html_text import extract_text, main_text, smooth, two_means_t
 from tabwright.llm.queries import page_texts
 from tabwright.llm.tables import read_corpus
 from tests.llm.support import bag, prose, table, with_clashing_columns
+from tests.llm.web_pages import STYLES, random_page
 
 BLOCKS = ["The headline", prose(1, 60), "Short.", "A subheading", prose(2, 90), "first item", "second item", "End."]
 HEAD = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*BLOCKS)
 TAIL = "<h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>".format(*BLOCKS[3:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{no}">{prose(no, 2)}</a></li>' for no in range(8)) + "</ul>"
 OTHER, BRIEF = prose(3, 200), prose(4, 9)
+REMARKS = "".join(f'<div class="k"><b>{prose(no, 1)}</b><p>{prose(no, 200)}</p></div>' for no in range(5, 9))
+PIECES = "<p> </p> <li> <td> </table> <nav> <a href> <![ <!-- --> <? < &# <svg/> <div> </div> <h1> <article> <title> x"
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>Site</title><style>p {{}}</style><script>x = "<p>{OTHER}</p>"</script></head>
@@ -35,6 +38,18 @@ LAYOUTS = {
     "inside a form": f"<form><div>{LINKS}</div><div>{HEAD}<p hidden>{OTHER}</p>{TAIL}</div><p>{BRIEF}</p></form>",
     "own header": f"""<article><header><h1>{BLOCKS[0]}</h1><p>By someone</p></header><div><p>{BLOCKS[1]}<p>{BLOCKS[2]}
         </div><!-- {OTHER} -->{TAIL}</article><div><p>{OTHER}</p></div>""",
+    "meaningless classes": f"""<div class="a"><h1>Site</h1><p>{BRIEF}</p></div><div class="b">{LINKS}</div>
+        <div class="c"><p>{OTHER}</p></div><div class="d"><div class="e">{HEAD}<div class="f">{BRIEF}</div>{TAIL}</div>
+        <div class="g">{REMARKS}</div></div><div class="h"><p>{OTHER}</p></div>""",
+    "headline by title": f"""<title>{BLOCKS[0]} | Site</title><div><h1>Site</h1>{LINKS}</div>
+        <div>{HEAD.replace("h1>", "h2>")}{TAIL}</div><div><h3>About</h3><p>{OTHER}</p></div>""",
+    "headline apart": f"""<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1><div class="share">{LINKS}</div>
+        <div class="x"><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div><div class="y">{TAIL}</div></div><div>{REMARKS}</div>""",
+    "columns": f"""<div>{LINKS}</div><div class="col"><div>{HEAD}</div></div><div class="z">{BRIEF}</div>
+        <div class="col"><div>{TAIL}</div></div><div>{BRIEF}</div>""",
+    "divisions as paragraphs": f"<div>{LINKS}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div><p>{BRIEF}</p>",
+    "flat": f"<body><p>{BRIEF}</p>{LINKS}<div>{BRIEF}</div>{HEAD}{TAIL}<div>{LINKS}</div><p>{BRIEF}</p></body>",
+    "nested articles": f"<article>{HEAD}{TAIL}<section><article><p>{OTHER}</p></article></section></article>",
 }
 
 
@@ -43,6 +58,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_articles_of_random_pages_come_back_exactly(style):
+    pages = [random_page(f"unseen {no}", style) for no in range(200)]
+    assert sum(main_text(page).split("\n") == blocks for page, blocks in pages) >= 196
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -59,7 +80,7 @@ def test_odd_markup(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </table> <nav> <a href> <![ <!-- --> <? < &# <svg/> x".split())))
+@given(st.lists(st.sampled_from(PIECES.split())))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text(" ".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
