@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.columns import let, or_empty, pack, unpack
 from tabwright.llm.joins import attach
 from tabwright.llm.url_rules import ALLOW, BLOCK, url_host, url_path, url_query, with_rule
+from tabwright.sources.storage import Versions, escape_glob, write_table
 from tabwright.workspace import materialize
 
 MAX_TRAINING_URLS = 500_000
@@ -22,6 +23,7 @@ _URLS_PER_TASK = 50_000
 # A suffix's block rate is drawn towards the overall rate as if it had this many more URLs.
 _PRIOR_URLS = 20
 _SUFFIXES = ("top_domain", "extension")
+_SAVED_TABLES = ("suffixes", "summary")
 
 
 def _count(text: str, pattern: str) -> Column:
@@ -112,6 +114,28 @@ class UrlModel:
         finally:
             examples.unpersist()
 
+    def save(self, folder: str) -> None:
+        """Store the model as the folder's next version, which counts only once all of it is written."""
+        spark = self.suffixes.sparkSession
+        versions = Versions(spark, str(folder), _SAVED_TABLES)
+        version = versions.next()
+        if self.trees:
+            self.trees.save(versions.path(version, "trees"))
+        write_table(self.suffixes, versions.path(version, "suffixes"))
+        summary = (F.lit(self.block_rate).alias("block_rate"), F.lit(self.trees is not None).alias("has_trees"))
+        write_table(spark.range(1).select(*summary), versions.path(version, "summary"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        """The newest completely saved model in a folder."""
+        versions = Versions(spark, str(folder), _SAVED_TABLES)
+        if (version := versions.newest()) is None:
+            raise FileNotFoundError(f"{folder} holds no complete URL model")
+        suffixes, summary = (spark.read.parquet(escape_glob(versions.path(version, name))) for name in _SAVED_TABLES)
+        block_rate, has_trees = summary.first()
+        trees = GBTClassificationModel.load(versions.path(version, "trees")) if has_trees else None
+        return cls(trees, suffixes, block_rate)
+
     def with_score(self, parts: DataFrame) -> DataFrame:
         """Add ``block_score``, from 0 to 1, to the result of :func:`with_url_parts`."""
         if self.trees is None:
