@@ -26,6 +26,12 @@ def source_sizes(docs: DataFrame, size: Column, source: str = "source") -> DataF
     return materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
 
 
+def with_weights(sources: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the ``weight`` from two columns, a source and its weight. Repeated ones add up, and absent ones are null."""
+    summed = weights.toDF("source", "weight").groupBy("source").agg(F.sum("weight").alias("weight"))
+    return materialize(attach(sources, summed, "source"), "weights")
+
+
 def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Add a ``weight`` that goes round ``cycle`` over the sources in order of their names, null last."""
     ranked = with_row_index(sources, [F.col("source").asc_nulls_last()], "weight")

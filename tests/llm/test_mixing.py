@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.llm.columns import or_empty, word_count
-from tabwright.llm.mixing import mix, plan_mix, source_sizes, with_cyclic_weights
+from tabwright.llm.mixing import mix, plan_mix, source_sizes, with_cyclic_weights, with_weights
 from tabwright.llm.queries import source_mix, source_plan
 from tabwright.llm.tables import read_corpus
 from tests.llm.support import DOCUMENTS, bag, documents, table, with_clashing_columns, words_of
@@ -44,6 +44,12 @@ def test_weights_go_round_in_code_point_order(spark):
     assert bag(weighted) == Counter(zip(names, [0] * 6, [5, 2, 1] * 2))
 
 
+def test_listed_weights(spark):
+    sizes = table(spark, [("a", 1), (None, 2), ("unlisted", 3)], "source STRING, source_size BIGINT")
+    weights = table(spark, [("a", 1.0), ("a", 0.5), (None, 4.0), ("absent", 9.0)], "name STRING, share DOUBLE")
+    assert bag(with_weights(sizes, weights)) == {("a", 1, 1.5): 1, (None, 2, 4.0): 1, ("unlisted", 3, None): 1}
+
+
 def test_copies_follow_the_rates_whatever_the_partitions(spark, either_plan):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "nullif(string(id % 4), '3') AS source")
     plan = table(spark, [("0", 0.25), ("1", 2.0), (None, 2.5)], "source STRING, rate DOUBLE")
