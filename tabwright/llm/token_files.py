@@ -84,7 +84,9 @@ def write_token_files(
     spark, build = docs.sparkSession, functools.partial(WordEncoder if by_words else TextEncoder, end_id=end_id)
     encoder = PerWorker(spark, read_definition(tokenizer_path), build)
     texts = docs.select(named(id_column).alias("key"), or_empty(text).alias("text"))
-    in_order = texts.orderBy(F.col("key").asc_nulls_last(), F.xxhash64("text"))
+    # The task that a row comes from breaks the last ties, so that copies of one row can lie in several ranges.
+    traced = texts.withColumn("origin", F.spark_partition_id())
+    in_order = traced.orderBy(F.col("key").asc_nulls_last(), F.xxhash64("text"), "origin")
     counts = ", ".join(f"{name} BIGINT" for name in _COUNTS)
     schema = f"{counts}, keys ARRAY<{dict(texts.dtypes)['key']}>, boundaries BINARY, ids BINARY"
     segments = in_order.mapInArrow(functools.partial(_segments, encoder, segment_tokens), schema)

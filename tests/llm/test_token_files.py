@@ -17,6 +17,7 @@ from tabwright.llm.queries import TOKENIZER, token_file_listing
 from tabwright.llm.tables import read_corpus
 from tabwright.llm.token_files import read_token_files, write_token_files
 from tabwright.llm.tokenizing import WordEncoder, read_definition, tokenizer_file
+from tests.llm import support
 from tests.llm.support import documents, prose, with_clashing_columns
 
 AWKWARD = [" ", "\n", "\x0b", "\x1c", "\xa0", "\u2003", "\u0301", "e", "Σ", "İ", "'s", "^", "7", "𝒳", "<|endoftext|>"]
@@ -89,6 +90,14 @@ def test_files_hold_all_ids_in_order(spark, tmp_path, tokenizer, by_words, end_i
     assert read_token_files(spark, folder, 55, 170).orderBy("start").collect() == stored[55:170]
 
 
+def test_copies_of_one_row_are_encoded_by_many_tasks(spark, tmp_path):
+    copies = spark.range(4000, numPartitions=8).selectExpr("7L AS doc_id", "'a' AS text")
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(copies, str(tmp_path), tokenizer_file(TOKENIZER), 1)
+    assert spark.read.parquet(f"{tmp_path}/parts").count() >= 4
+    assert sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect()) == list(range(0, 8000, 2))
+
+
 def test_an_empty_table_replaces_earlier_files(spark, tmp_path):
     for texts in (["earlier"], []):
         write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file(TOKENIZER), 1)
