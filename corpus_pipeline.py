@@ -7,6 +7,8 @@ stage's operator documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.llm.columns import or_empty, word_count
@@ -16,7 +18,8 @@ from tabwright.llm.quality import QualityFilter
 from tabwright.llm.queries import quality_labels, source_plan, tokenize_and_verify
 from tabwright.llm.simhash import SimHashDedup
 from tabwright.llm.tables import read_corpus
-from tabwright.workspace import materialize
+from tabwright.session import build_session
+from tabwright.sources.storage import child, output_folder, write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, source_plan(docs, word_count(or_empty("text"))))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row, copies included, to token files, and list the rows as read back from them."""
-    return tokenize_and_verify(docs)
+    return tokenize_and_verify(docs, output)
 
 
 STAGES = [
@@ -53,9 +56,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read from there."""
-    docs = read_corpus(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written under its stage's name and read from there.
+
+    The token files go to ``tokens``. Without ``output``, all this lies in a new folder on shared storage.
+    """
+    docs, output = read_corpus(spark, sf_dir, "documents"), output_folder(spark, output)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"output": child(output, "tokens")} if stage is write_tokens else {}
+        docs = write_table(stage(spark, docs, sf_dir, **options), child(output, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for each stage's result and the token files")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
