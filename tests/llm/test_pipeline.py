@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tabwright.llm.tables import read_corpus
+from tabwright.llm.token_files import read_token_files
 from tabwright.workspace import materialize
 from tests.llm.support import DOCUMENTS, bag, prose, table, with_clashing_columns
 
@@ -35,7 +36,7 @@ def folder(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("corpus"), CLEAN + ODD + JUNK + COPIES + LEAKS)
 
 
-def test_each_stage_takes_effect(spark, folder):
+def test_each_stage_takes_effect(spark, folder, tmp_path):
     docs = with_clashing_columns(read_corpus(spark, folder, "documents"))
     columns, ids = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
@@ -46,7 +47,8 @@ def test_each_stage_takes_effect(spark, folder):
     assert ids[:3] == [Counter(row[0] for row in rows) for rows in survivors]
     assert {ids[3][no] for no in range(90, 100)} == {3} and {ids[3][no] for no in range(90)} == {3}
     assert ids[3][100] <= 1 and ids[4] == ids[3]
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(docs)
+    assert bag(corpus_pipeline.run(spark, folder, str(tmp_path))) == bag(docs)
+    assert read_token_files(spark, f"{tmp_path}/tokens").count() == ids[4].total()
 
 
 def test_no_documents(spark, tmp_path):
