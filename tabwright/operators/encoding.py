@@ -18,6 +18,7 @@ from tabwright.operators.ranking import with_row_index
 
 # Every level is one input of a network, so an encoder with more of them could not be used.
 MAX_LEVELS = 1_000_000
+MAX_FIELD_BYTES = 128 << 20
 # Spark's planning time grows faster than the number of columns: seconds for a thousand, minutes for this many.
 MAX_NAMED_LEVELS = 20_000
 # Fields with up to this many levels are looked up in an expression, and larger ones by a join.
@@ -72,6 +73,17 @@ def onehot_layout(
     return levels.selectExpr(f"int(row_index + {first_index:d}) AS feature_index", "* EXCEPT (row_index, field_no)")
 
 
+def _collect_levels(levels: DataFrame, order: Sequence[Column | str]) -> list[Level]:
+    """All levels in order. Their number and each field's bytes are bounded before any text is fetched."""
+    too_long = f"sum(octet_length(category)) OVER (PARTITION BY field) > {MAX_FIELD_BYTES} AS too_long"
+    measured = levels.limit(MAX_LEVELS + 1).selectExpr("*", too_long).orderBy(*order)
+    fetched = measured.selectExpr("field", "if(too_long, NULL, category) AS category", "too_long")
+    rows = collect_at_most(fetched, MAX_LEVELS, "levels")
+    if fields := {row.field for row in rows if row.too_long}:
+        raise TooLargeError(f"the levels of {min(fields)} have more than {MAX_FIELD_BYTES:,} bytes")
+    return [(field, category) for field, category, _ in rows]
+
+
 def index_column(field: str) -> str:
     """The name of the column that holds the place of a field's indicator."""
     return f"{field}__index"
@@ -89,8 +101,7 @@ class Encoder:
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], drop_first: bool = False, with_missing: bool = False) -> Encoder:
         """Every observed level; ``drop_first`` leaves out the smallest one of each field."""
-        observed = observed_categories(df, cols, with_missing).orderBy(*_level_order(df, cols))
-        levels = [tuple(row) for row in collect_at_most(observed.select("field", "category"), MAX_LEVELS, "levels")]
+        levels = _collect_levels(observed_categories(df, cols, with_missing), _level_order(df, cols))
         if drop_first:
             levels = [level for before, level in zip(levels, levels[1:]) if before[0] == level[0]]
         return cls(tuple(levels))
@@ -98,8 +109,7 @@ class Encoder:
     @classmethod
     def from_table(cls, table: DataFrame) -> Encoder:
         """The encoder of a table made by :meth:`to_table` or :func:`onehot_layout`."""
-        rows = collect_at_most(table.select(*ENCODER_COLUMNS), MAX_LEVELS, "levels")
-        return cls(tuple((field, category) for _, field, category in sorted(rows)))
+        return cls(tuple(_collect_levels(table.select(*ENCODER_COLUMNS), ["feature_index"])))
 
     def to_table(self, spark: SparkSession, first_index: int = 0) -> DataFrame:
         """One row per indicator, for storing."""

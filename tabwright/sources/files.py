@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import sqltext
-from tabwright.operators.bounded import collect_at_most, small_table
+from tabwright.operators.bounded import collect_at_most
 from tabwright.operators.ranking import with_row_index
-from tabwright.sources.storage import java_texts
+from tabwright.sources.storage import input_files
 
 _SHA1 = "sha1(binary(file_text))"
 
@@ -23,7 +23,7 @@ def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """A file, a folder or a pattern as files of one data set. Names must be unique without their folders."""
     scanned = spark.read.format("binaryFile").load(str(path))
     # Spark's scan skips empty files, so they are taken from its listing.
-    listed = small_table(spark, zip(java_texts(spark, scanned._jdf.inputFiles())), {"uri": "STRING"})
+    listed = input_files(scanned)
 
     def file_name(uri: str) -> str:
         return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"

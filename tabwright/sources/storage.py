@@ -49,7 +49,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     found = filesystem.globStatus(location)
     if found is None:
         return []
-    return java_texts(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+    return _java_texts(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
 
 
 class Stored(NamedTuple):
@@ -66,12 +66,20 @@ def describe(spark: SparkSession, path: str) -> Stored:
     return Stored(status.isFile(), filesystem.getContentSummary(location).getLength(), status.getModificationTime())
 
 
-def java_texts(spark: SparkSession, java_array) -> list[str]:
+def _java_texts(spark: SparkSession, java_array) -> list[str]:
     """The elements of a Java array as text, fetched in one call rather than one call each."""
     joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
     return joined.split("\0") if joined else []
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list does not leave the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("uri")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that does not exist yet."""
     (filesystem, old), (_, new) = _hadoop(spark, source), _hadoop(spark, target)

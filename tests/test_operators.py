@@ -192,6 +192,15 @@ def test_too_many_levels_are_an_error_not_a_cut(spark, monkeypatch):
         encoding.Encoder.fit(spark.range(10), ["id"])
 
 
+def test_too_many_bytes_of_levels_are_an_error(spark, monkeypatch):
+    rows = spark.range(10).selectExpr("id", "repeat('é', 5) || id AS long")
+    monkeypatch.setattr(encoding, "MAX_FIELD_BYTES", 110)
+    assert len(encoding.Encoder.fit(rows, rows.columns).levels) == 20
+    monkeypatch.setattr(encoding, "MAX_FIELD_BYTES", 109)
+    with pytest.raises(bounded.TooLargeError, match="levels of long"):
+        encoding.Encoder.fit(rows, rows.columns)
+
+
 def test_a_lookup_too_large_to_broadcast_is_salted(spark):
     rows = spark.range(0, 900, numPartitions=6).select("id", F.expr("string(if(id % 3 = 0, 0, id)) AS value"))
     codes = vocabulary.fit_label_codes(spark.range(500).selectExpr("string(id)"))
