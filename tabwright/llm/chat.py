@@ -128,8 +128,8 @@ class ChatFormatter:
 
     Turns are ordered by number, nulls last, and ties by role and text. A null role or text is empty, a repeated
     row is a repeated turn, and rows without an id form one conversation. No text is cut. So that no task has to
-    hold it, a conversation of more than ``max_turns`` comes as several pieces, whose texts, ids and masks add up
-    to those of the whole. Other columns are ignored, and an empty table gives an empty one.
+    hold it, a conversation above ``max_turns`` or ``max_bytes`` comes as several pieces of whole turns, whose texts,
+    ids and masks add up to those of the whole. Other columns are ignored, and an empty table gives an empty one.
     """
 
     tokenizer_path: str
@@ -137,10 +137,19 @@ class ChatFormatter:
     loss_roles: tuple[str, ...] = ("assistant",)
     loss_on_end: bool = False
     max_turns: int = 512
+    max_bytes: int = 1 << 20
 
     def _pieces(self, turns: DataFrame) -> DataFrame:
         """Add the ``piece`` of each turn and the number of ``pieces`` of its conversation."""
-        long_ones = materialize(turns.groupBy("id").count().where(F.col("count") > self.max_turns), "long-chats")
+        size = F.octet_length("turn.role") + F.octet_length("turn.text")
+        fitting = F.greatest(F.floor(F.try_divide(F.lit(self.max_bytes), F.max(size))), F.lit(1))
+        sized = turns.groupBy("id").agg(
+            F.count("*").alias("count"),
+            F.sum(size).alias("bytes"),
+            F.least(fitting, F.lit(self.max_turns)).alias("per_piece"),
+        )
+        too_long = (F.col("count") > self.max_turns) | (F.col("bytes") > self.max_bytes)
+        long_ones = materialize(sized.where(too_long), "long-chats")
         whole = ("id", "turn", "0 AS piece", "1 AS pieces")
         if long_ones.isEmpty():
             return turns.selectExpr(*whole)
@@ -149,7 +158,7 @@ class ChatFormatter:
         ranked = with_row_index(counted.where("count IS NOT NULL"), order, "rank")
         firsts = materialize(ranked.groupBy("id").agg(F.min("rank").alias("first")), "first-turns")
         cut = attach(ranked, firsts, "id", spread=F.col("rank")).selectExpr(
-            "id", "turn", f"int((rank - first) DIV {self.max_turns:d})", f"int(ceil(count / {self.max_turns:d}))"
+            "id", "turn", "int((rank - first) DIV per_piece)", "int(ceil(count / per_piece))"
         )
         return counted.where("count IS NULL").selectExpr(*whole).union(cut)
 

@@ -64,10 +64,11 @@ def test_odd_conversations_come_back_whole(spark, path, max_turns, either_plan):
     assert len(audited) == 4 and {row.conv_id: row[1:5] for row in audited} == expected
 
 
-def test_pieces_add_up_to_the_whole_encoding(spark, path):
+@pytest.mark.parametrize("limit", [{"max_turns": 3}, {"max_bytes": 36}])
+def test_pieces_add_up_to_the_whole_encoding(spark, path, limit):
     turns = table(spark, [(1, 10 * no, ("user", "assistant")[no % 2], f" {no} ") for no in range(7)], TURNS)
     (whole,) = ChatFormatter(path, loss_on_end=True).format(turns).collect()
-    pieces = ChatFormatter(path, loss_on_end=True, max_turns=3).format(turns).orderBy("piece").collect()
+    pieces = ChatFormatter(path, loss_on_end=True, **limit).format(turns).orderBy("piece").collect()
     assert [(row.piece, row.pieces) for row in pieces] == [(0, 3), (1, 3), (2, 3)]
     for column in ("text", "input_ids", "loss_mask"):
         assert [item for row in pieces for item in row[column]] == list(whole[column])
