@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Generic, TypeVar
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 Tool = TypeVar("Tool")
+Item = TypeVar("Item")
 
 
 class PerWorker(Generic[Tool]):
@@ -34,3 +35,16 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(int(np.searchsorted(totals, totals[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
+
+
+def in_runs(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:
+    """Cut a stream into runs whose sizes add up to at most ``limit``. A larger item is a run of its own."""
+    run, total = [], 0
+    for item in items:
+        if run and total + size(item) > limit:
+            yield run
+            run, total = [], 0
+        run.append(item)
+        total += size(item)
+    if run:
+        yield run

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabwright.llm import elias_fano
 from tabwright.llm.columns import named, or_empty
 from tabwright.llm.joins import attach
-from tabwright.llm.tasks import PerWorker, runs_within
+from tabwright.llm.tasks import PerWorker, in_runs
 from tabwright.llm.tokenizing import TextEncoder, WordEncoder, read_definition
 from tabwright.sources.storage import child, escape_glob, make_way, write_table
 
@@ -43,25 +43,24 @@ _PARQUET_OPTIONS = {
 
 
 def _segments(
-    encoder: PerWorker[TextEncoder], segment_tokens: int, batches: Iterator[pa.RecordBatch]
+    shared: PerWorker[TextEncoder], segment_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    part, documents, tokens = TaskContext.get().partitionId(), 0, 0
+    encoder, part, documents, tokens = shared.get(), TaskContext.get().partitionId(), 0, 0
     for batch in batches:
-        for rows in runs_within(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-            all_ids, offsets = encoder.get().encode(batch["text"][rows])
-            for run in runs_within(np.diff(offsets), segment_tokens):
-                keys, around = batch["key"][rows][run], offsets[run.start : run.stop + 1]
-                ids = all_ids[around[0] : around[-1]].astype(all_ids.dtype.newbyteorder("<"), copy=False)
-                counts = (part, documents, tokens, len(keys), len(ids), ids.itemsize)
-                yield pa.record_batch(
-                    {
-                        **{name: [count] for name, count in zip(_COUNTS, counts)},
-                        "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
-                        "boundaries": [elias_fano.encode(around - around[0])],
-                        "ids": [ids.tobytes()],
-                    }
-                )
-                documents, tokens = documents + len(keys), tokens + len(ids)
+        keys, texts = batch["key"], (text.as_py() for text in batch["text"])
+        encoded = chain.from_iterable(map(encoder.encode, in_runs(texts, _TEXT_BYTES_AT_ONCE)))
+        for run in in_runs(encoded, segment_tokens * encoder.id_bytes):
+            offsets = np.cumsum([0, *map(len, run)]) // encoder.id_bytes
+            counts = (part, documents, tokens, len(run), offsets[-1], encoder.id_bytes)
+            yield pa.record_batch(
+                {
+                    **{name: [count] for name, count in zip(_COUNTS, counts)},
+                    "keys": pa.ListArray.from_arrays([0, len(run)], keys[: len(run)]),
+                    "boundaries": [elias_fano.encode(offsets)],
+                    "ids": [b"".join(run)],
+                }
+            )
+            keys, documents, tokens = keys[len(run) :], documents + len(run), tokens + offsets[-1]
 
 
 def write_token_files(
@@ -83,7 +82,7 @@ def write_token_files(
     """
     spark, build = docs.sparkSession, functools.partial(WordEncoder if by_words else TextEncoder, end_id=end_id)
     encoder = PerWorker(spark, read_definition(tokenizer_path), build)
-    texts = docs.select(named(id_column).alias("key"), or_empty(text).alias("text"))
+    texts = docs.select(named(id_column).alias("key"), or_empty(text).cast("binary").alias("text"))
     # The task that a row comes from breaks the last ties, so that copies of one row can lie in several ranges.
     traced = texts.withColumn("origin", F.spark_partition_id())
     in_order = traced.orderBy(F.col("key").asc_nulls_last(), F.xxhash64("text"), "origin")

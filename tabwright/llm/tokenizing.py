@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import string
+import struct
+from collections.abc import Container, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tabwright.llm.tasks import runs_within
 from tabwright.operators.bounded import BROADCAST_BYTES, TooLargeError
 
-REMEMBERED_WORD_BYTES = 16 << 20
-_BYTES_PER_CALL = 2048
-_SEPARATOR = "^"
-_PROBE = "It's a  probe,\tof 12 words\n\n- more or less - für Σ. "
+REMEMBERED_WORD_BYTES = 12 << 20
+# Latin, Greek and Cyrillic letters. No Unicode form merges one of them with its neighbour.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PROBE = "It's a  probe,\tof 12 words\n\n- more or less - für Σ. CamelCase?! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,54 +48,82 @@ class TextEncoder:
     """Encodes each text whole, into 16-bit ids if they and ``end_id`` fit and else into 32-bit ones."""
 
     def __init__(self, definition: str, end_id: int):
-        self._tokenizer, self._end_id = load_tokenizer(definition), end_id
-        narrow = max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16
-        self._lists = pa.list_(pa.uint16() if narrow else pa.uint32())
+        self._tokenizer = load_tokenizer(definition)
+        self._id_format = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
+        self._end = self._pack([end_id])
+        self.id_bytes = len(self._end)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _pack(self, ids: Sequence[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._id_format}", *ids)
 
-    def _encode_lists(self, texts: pa.Array) -> pa.ListArray:
-        id_type = self._lists.value_type.to_pandas_dtype()
-        return pa.array([np.array(self._ids(text.as_py()), id_type) for text in texts], self._lists)
+    def _tokenize(self, text: bytes) -> bytes:
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return self._pack(encoded.ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each text's followed by the end id, and the offsets around the texts."""
-        lists = self._encode_lists(texts)
-        offsets = lists.offsets.to_numpy()
-        return np.insert(lists.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+    def _tokenize_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        return list(map(self._tokenize, texts))
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text and then the end id, as little-endian integers of ``id_bytes`` each."""
+        return [ids + self._end for ids in self._tokenize_all(texts)]
+
+
+def _split_words(texts: Sequence[bytes], stops: Container[str]) -> pa.ListArray:
+    """Cut texts before each ASCII white space, and between an ASCII letter and one of the ``stops``."""
+    joined, starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+
+    def among(characters: Container[str]) -> np.ndarray:
+        return np.frombuffer(joined.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    cuts = np.append(among(string.whitespace), True)
+    cuts[1:-1] |= among(string.ascii_letters)[:-1] & among(stops)[1:]
+    cuts[starts] = True
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+    return pa.ListArray.from_arrays(offsets.searchsorted(starts), words)
 
 
 class WordEncoder(TextEncoder):
-    """For tokenizers that drop white space and never look across it: the same ids, several times faster.
+    """For tokenizers that drop white space and part letters from punctuation: the same ids, ten times as fast.
 
-    Only words that this worker has not met go to the tokenizer. The words met first, which are the frequent
-    ones, are remembered up to a fixed size.
+    Only words that this worker has not met go to the tokenizer, and a plain run of letters goes straight to its
+    model. The words met first, among which are the frequent ones, are remembered up to a fixed size.
     """
 
     def __init__(self, definition: str, end_id: int):
         super().__init__(definition, end_id)
-        self._separator = self._ids(_SEPARATOR)
-        if len(self._separator) != 1 or self._ids(_PROBE) != [no for word in _PROBE.split() for no in self._ids(word)]:
+        self._words = self._word_ids = pa.array([], pa.binary())
+        self._spelling = {ord(letter): spelled for letter in _LETTERS if (spelled := self._spell(letter))}
+        self._model, self._letters = self._tokenizer.model, frozenset(map(chr, self._spelling))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._stops = set(string.punctuation).difference(*added)
+        probes = [probe.encode() for probe in (_PROBE, *added)]
+        if self._tokenize_all(probes) != super()._tokenize_all(probes):
             raise ValueError("this tokenizer cannot be applied word by word")
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], self._lists)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Many words in one call, with a separator after each. If a word has that token too, they go singly."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words.to_pylist(), ""])))
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return super()._encode_lists(words)
-        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
-        return pa.ListArray.from_arrays(offsets, pa.array(np.delete(ids, ends), self._lists.value_type))
-
-    def _encode_lists(self, texts: pa.Array) -> pa.ListArray:
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _spell(self, letter: str) -> str | None:
+        """What a letter turns into, if that is the same at any place in a word and never splits the word."""
+        spelled = "".join(self._pieces(letter))
+        return spelled if self._pieces("a".join(letter * 3)) == ["a".join([spelled] * 3)] else None
+
+    def _tokenize_word(self, word: bytes) -> bytes:
+        letters = word.lstrip().decode(errors="replace")
+        if not self._letters.issuperset(letters):
+            return self._tokenize(word)
+        return self._pack([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
+
+    def _tokenize_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        split, known = _split_words(texts, self._stops), len(self._words)
         coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        words, sizes = coded.dictionary, pc.binary_length(coded.dictionary).to_numpy()
-        new = (self._encode_words(words[known:][run]) for run in runs_within(sizes[known:], _BYTES_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *new])
-        remembered = np.searchsorted(sizes.cumsum(), REMEMBERED_WORD_BYTES)
-        self._words, self._word_ids = words[:remembered], word_ids[:remembered]
-        in_order = word_ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(in_order.offsets.take(split.offsets), in_order.values)
+        new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        word_ids = pa.concat_arrays([self._word_ids, pa.array(map(self._tokenize_word, new_words), pa.binary())])
+        remembered = pc.binary_length(coded.dictionary).to_numpy().cumsum().searchsorted(REMEMBERED_WORD_BYTES)
+        self._words, self._word_ids = coded.dictionary[:remembered], word_ids[:remembered]
+        by_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(coded.indices[known:]))
+        return pc.binary_join(by_text, b"").to_pylist()

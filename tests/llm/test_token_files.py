@@ -1,12 +1,12 @@
 """Exact round trips of offsets and of token ids."""
 
 import math
+import string
 import zlib
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,8 +38,8 @@ def plain_ids(tokenizer, text, end_id=1):
 
 
 def by_text(encoder, texts):
-    ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
-    return [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
+    encoded = encoder.encode([text.encode() for text in texts])
+    return [np.frombuffer(ids, f"<u{encoder.id_bytes}").tolist() for ids in encoded]
 
 
 @given(st.lists(st.integers(0, 5) | st.integers(0, 2**40), min_size=1, max_size=40), st.integers(1, 30), st.data())
@@ -65,6 +65,12 @@ def test_encoding_by_words_gives_the_tokenizers_ids(tokenizer, word_encoder, tex
     assert by_text(word_encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_every_letter_and_ending_gives_the_tokenizers_ids(tokenizer, word_encoder):
+    texts = [f"{c} J{c} {c}{c}s x{c}." for c in map(chr, range(0x600))]
+    texts += [f"It{one}{other} <|endoftext{one}{other}" for one in string.punctuation for other in "s>.'"]
+    assert by_text(word_encoder, texts) == [plain_ids(tokenizer, text) for text in texts]
+
+
 def test_forgetting_words_changes_nothing(tokenizer, word_encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORD_BYTES", 100)
     for text in (prose(1, 2000), prose(2, 50), prose(1, 2000)):
@@ -76,6 +82,13 @@ def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_words():
         WordEncoder(read_definition(tokenizer_file("byte_bpe_50k.json")), 1)
 
 
+def test_a_tokenizer_with_added_words_is_not_applied_by_words(tokenizer):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_tokens(["tabwright"])
+    with pytest.raises(ValueError):
+        WordEncoder(extended.to_str(), 1)
+
+
 @pytest.mark.parametrize(("by_words", "end_id"), [(True, 1), (False, 70_000)])
 def test_files_hold_all_ids_in_order(spark, tmp_path, tokenizer, by_words, end_id, either_plan):
     rows = [(97 * no % 300 - 100, prose(no, no % 9)) for no in range(300)]
