@@ -1,113 +1,53 @@
 """Finding benchmark items in training documents, also when their passages were reordered or edited.
 
-The benchmark is cut into blocks of bounded size. Each is broadcast and hash-joined with the documents on *seeds*,
-runs of a few words, so documents are never shuffled and a frequent phrase makes no task large. The seeds that a
-document shares with an item bound what tiles could cover, and only pairs that can reach the threshold are tiled.
+The benchmark is broadcast and hash-joined with the documents on their seeds, so documents are not shuffled and a
+frequent phrase makes no task large. Only pairs whose shared seeds can reach the threshold are tiled.
+
+A benchmark above the size limit is cut into blocks, and the documents are read once for each.
 """
 
 from __future__ import annotations
 
 import functools
-import re
-import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabwright.llm.columns import or_empty, pack, row_key, unpack
 from tabwright.llm.joins import attach
-from tabwright.llm.tasks import PerWorker
-from tabwright.llm.tiling import Hashed, Tile, greedy_tiles
+from tabwright.llm.seeds import Item, SeedIndex
+from tabwright.llm.tasks import PerWorker, in_runs
 from tabwright.workspace import materialize
 
-# Kana and Han characters are written without spaces, so each counts as a word.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
-
-_MATCH_COLUMNS = "item_id BIGINT, coverage DOUBLE, tiles ARRAY<STRUCT<item_word: INT, text_word: INT, words: INT>>"
+# What an item takes beside its text, so that a block cannot hold any number of short ones.
+_CHARS_PER_ITEM = 32
+_TILES_TYPE = "ARRAY<STRUCT<item_word: INT, text_word: INT, words: INT>>"
+_MATCHES_TYPE = f"ARRAY<STRUCT<item_id: BIGINT, coverage: DOUBLE, tiles: {_TILES_TYPE}>>"
 _TILE = pa.struct([("item_word", pa.int32()), ("text_word", pa.int32()), ("words", pa.int32())])
 _MATCH = pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.list_(_TILE))])
 
-Item = tuple[int | None, str]
-
-
-def plain_words(text: str) -> list[str]:
-    """Runs of letters and digits, regardless of case, Unicode form, punctuation and spacing."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
-
-
-class SeedIndex:
-    """The seeds of some benchmark items, sorted by hash, with their places in the items laid end to end."""
-
-    def __init__(self, items: Sequence[Item], min_match: int):
-        self._ids, self._min_match = [item_id for item_id, _ in items], min_match
-        worded = [plain_words(text) for _, text in items]
-        self._vocabulary = {word: code for code, word in enumerate(dict.fromkeys(chain.from_iterable(worded)), 1)}
-        self._codes = self._encode(list(chain.from_iterable(worded)))
-        self._lengths = np.array([len(words) for words in worded], np.int64)
-        self._ends = self._lengths.cumsum()
-        self._owners = np.repeat(np.arange(len(items)), self._lengths)
-        places = np.flatnonzero(np.arange(len(self._codes)) + min_match <= self._ends[self._owners])
-        seeds = Hashed(self._codes).windows_at(places, min_match)
-        order = np.argsort(seeds)
-        self._seeds, self._places = seeds[order], places[order]
-
-    def _encode(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self._vocabulary.get, words, repeat(0)), np.uint32, len(words))
-
-    def _shared_places(self, text: Hashed) -> np.ndarray:
-        """The ascending places of the items' seeds that the text has too."""
-        seeds = np.sort(text.windows(self._min_match))
-        seeds = np.unique(seeds[self._seeds.take(self._seeds.searchsorted(seeds), mode="clip") == seeds])
-        ranges = map(slice, self._seeds.searchsorted(seeds), self._seeds.searchsorted(seeds, "right"))
-        return np.sort(np.concatenate([self._places[:0], *(self._places[found] for found in ranges)]))
-
-    def matches(self, text: str, min_coverage: float) -> Iterator[tuple[int | None, float, list[Tile]]]:
-        """The id, coverage and tiles of each item of which the text holds enough."""
-        if not len(self._seeds):
-            return
-        hashed = Hashed(self._encode(plain_words(text)))
-        places = self._shared_places(hashed)
-        if not len(places):
-            return
-        items, firsts = np.unique(self._owners[places], return_index=True)
-        seeded = np.add.reduceat(np.diff(places, append=len(self._codes)).clip(max=self._min_match), firsts)
-        for item in items[seeded / self._lengths[items] >= min_coverage]:
-            length, end = int(self._lengths[item]), self._ends[item]
-            tiles = greedy_tiles(Hashed(self._codes[end - length : end]), hashed, self._min_match)
-            coverage = sum(tile.length for tile in tiles) / length
-            if coverage >= min_coverage:
-                yield self._ids[item], coverage, tiles
-
-
-def _match_batches(
-    index: PerWorker[SeedIndex], min_coverage: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    seeds = index.get()
-    for batch in batches:
-        for row, text in enumerate(batch["text"]):
-            if found := list(seeds.matches(text.as_py(), min_coverage)):
-                matches = pa.RecordBatch.from_struct_array(pa.array(found, _MATCH))
-                yield matches.add_column(0, "key", batch["key"].take([row] * len(found)))
-
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     """The distinct items in at least one block. Only a block of a single item can be above the size."""
     items = benchmark.toDF("item_id", "text").select(F.col("item_id").cast("bigint"), or_empty("text")).distinct()
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    yield block
+    blocks = in_runs(map(tuple, items.toLocalIterator()), block_chars, lambda item: len(item[1]) + _CHARS_PER_ITEM)
+    yield next(blocks, [])
+    yield from blocks
+
+
+def _find(index: PerWorker[SeedIndex], min_coverage: float) -> Column:
+    """The array of the matches of ``text`` with one block."""
+
+    @F.arrow_udf(_MATCHES_TYPE)
+    def matches(texts: pa.Array) -> pa.Array:
+        seeds = index.get()
+        return pa.array([list(seeds.matches(text.as_py(), min_coverage)) for text in texts], pa.list_(_MATCH))
+
+    # The mark keeps the optimiser from copying the call into later filters and so running it twice.
+    return matches.asNondeterministic()("text")
 
 
 @dataclass(frozen=True)
@@ -124,50 +64,45 @@ class Decontaminator:
     min_coverage: float = 0.5
     id_column: str = "doc_id"
     text: str = "text"
-    block_chars: int = 8 << 20
+    block_chars: int = 32 << 20
 
     def __post_init__(self):
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
 
-    def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        texts = docs.select(row_key(self.id_column, self.text).alias("key"), or_empty(self.text).alias("text"))
-        schema = StructType([texts.schema["key"], *StructType.fromDDL(_MATCH_COLUMNS)]).toNullable()
-        found = []
-        for block in _blocks(benchmark, self.block_chars):
-            index = PerWorker(docs.sparkSession, block, functools.partial(SeedIndex, min_match=self.min_match))
-            scan = functools.partial(_match_batches, index, self.min_coverage)
-            found.append(materialize(texts.mapInArrow(scan, schema), "matches"))
+    def _with_matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """Each packed row with its ``matches``. Those of all blocks but the last are stored and joined back."""
+        rows = pack(docs, key=row_key(self.id_column, self.text), text=or_empty(self.text))
+        build = functools.partial(SeedIndex, min_match=self.min_match)
+        indexes = (PerWorker(docs.sparkSession, block, build) for block in _blocks(benchmark, self.block_chars))
+        index, stored = next(indexes), []
+        for following in indexes:
+            found = rows.select("key", F.explode(_find(index, self.min_coverage)).alias("match"))
+            stored.append(materialize(found, "matches"))
             index.release()
-        return functools.reduce(DataFrame.union, found)
-
-    def _marked(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        summaries = (
-            self._matches(docs, benchmark)
-            .groupBy("key")
-            .agg(
-                F.expr("count(DISTINCT struct(item_id)) AS n_items"),
-                F.expr("min_by(item_id, struct(-coverage, isnull(item_id), item_id)) AS item_id"),
-                F.max("coverage").alias("coverage"),
-            )
-        )
-        return attach(pack(docs, key=row_key(self.id_column, self.text)), materialize(summaries, "leaks"), "key")
+            index = following
+        rows = rows.withColumn("matches", _find(index, self.min_coverage)).drop("text")
+        if not stored:
+            return rows
+        earlier = functools.reduce(DataFrame.union, stored).groupBy("key").agg(F.collect_set("match").alias("earlier"))
+        joined = attach(rows, materialize(earlier, "matches"), "key")
+        return joined.withColumn("matches", F.expr("if(earlier IS NULL, matches, concat(earlier, matches))"))
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per document and item found in it: both ids, the ``coverage`` and the ``tiles``, counted in words."""
-        found = self._matches(docs, benchmark)
-        return found.select(F.col("key.id").alias(self.id_column), "item_id", "coverage", "tiles")
+        return self._with_matches(docs, benchmark).select(F.col("key.id").alias(self.id_column), F.inline("matches"))
 
     def verdicts(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: its id, ``contaminated``, ``n_items``, and the best covered item, the least on a tie, or nulls."""
-        return self._marked(docs, benchmark).select(
+        found = self._with_matches(docs, benchmark).withColumn("coverage", F.array_max("matches.coverage"))
+        return found.select(
             F.col("key.id").alias(self.id_column),
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "item_id",
+            F.expr("size(matches) > 0 AS contaminated"),
+            F.expr("bigint(size(array_distinct(matches.item_id))) AS n_items"),
+            F.expr("array_min(filter(matches, match -> match.coverage = coverage).item_id) AS item_id"),
             "coverage",
         )
 
     def keep(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The clean rows with all their columns, whatever these are called."""
-        return unpack(self._marked(docs, benchmark).where("n_items IS NULL"))
+        return unpack(self._with_matches(docs, benchmark).where("size(matches) = 0"))

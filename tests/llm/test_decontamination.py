@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tabwright.llm.decontamination import Decontaminator, SeedIndex
+from tabwright.llm.decontamination import Decontaminator
 from tabwright.llm.queries import contamination_verdicts
+from tabwright.llm.seeds import SeedIndex
 from tabwright.llm.tables import read_corpus
 from tabwright.llm.tiling import Hashed, greedy_tiles
 from tests.llm.support import bag, documents, prose, table, with_clashing_columns
+from tests.support import physical_plan
 
 BENCHMARK = "item_id BIGINT, text STRING"
 CODES = st.lists(st.integers(1, 3), max_size=25)
@@ -92,6 +94,14 @@ def test_tiles_tell_where_the_passages_are(spark):
     assert Decontaminator().verdicts(docs.limit(0), benchmark).isEmpty()
 
 
+@pytest.mark.parametrize("result", ["matches", "verdicts", "keep"])
+def test_documents_are_read_and_matched_once_and_not_shuffled(spark, small_dir, result):
+    docs, benchmark = (read_corpus(spark, small_dir, name) for name in ("documents", "benchmark"))
+    plan = physical_plan(getattr(Decontaminator(), result)(docs, benchmark))
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    assert ("source" in plan) == (result == "keep")
+
+
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark, medium_dir):
     docs, items = (read_corpus(spark, medium_dir, name).collect() for name in ("documents", "benchmark"))
     quoting = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
