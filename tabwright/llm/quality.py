@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.binomial import binomial_cdf, upper_bound
 from tabwright.llm.columns import named, or_empty, pack, row_key, unpack
-from tabwright.llm.joins import attach
+from tabwright.llm.joins import attach, fits_broadcast
 from tabwright.llm.text_measures import text_measures
 from tabwright.workspace import materialize
 
@@ -51,6 +51,8 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", (2, 1, 0.5, 0.3, 0.2, 0.1, 0.05)),
+    Rule("capitals", "n_capitals", "word_chars", (0.8, 0.6, 0.5, 0.4, 0.3)),
+    Rule("digits", "n_digits", "word_chars", (0.8, 0.6, 0.5, 0.4, 0.3)),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", (0.8, 0.6, 0.5, 0.4, 0.3)),
     Rule("stutter", "n_stutters", "n_words", (0.7, 0.5, 0.4, 0.3, 0.2, 0.1)),
     Rule("long_words", "word_chars", "n_words", (40, 25, 16, 12, 10, 9)),
@@ -75,17 +77,18 @@ class Guarantee:
             raise ValueError("false_rejection must lie between 0 and 1, and confidence between 0.5 and 1")
 
 
+def _with_measures(docs: DataFrame, id_column: str, text: str, stratum: str) -> DataFrame:
+    rows = pack(docs, key=row_key(id_column, text, stratum), stratum=named(stratum), text=or_empty(text))
+    # Behind a generator the measures are computed once. A projection would be copied into each filter on them.
+    measured = rows.select("row", "key", "stratum", F.inline(F.array(text_measures(F.col("text")))))
+    return measured.withColumn("base_failed", F.expr(BASE_FAILURE))
+
+
 def measure_documents(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", stratum: str = "lang"
 ) -> DataFrame:
     """Read every text once and store its ``key``, ``stratum``, :func:`text_measures` and ``base_failed``."""
-    measured = docs.select(
-        row_key(id_column, text, stratum).alias("key"),
-        named(stratum).alias("stratum"),
-        text_measures(or_empty(text)).alias("measures"),
-    )
-    counts = measured.select("key", "stratum", "measures.*")
-    return materialize(counts.withColumn("base_failed", F.expr(BASE_FAILURE)), "measures")
+    return materialize(_with_measures(docs, id_column, text, stratum).drop("row"), "measures")
 
 
 def _holdout(measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -174,8 +177,26 @@ class QualityFilter:
         """Per row: its id, ``stratum``, measures, ``base_failed``, ``failed_rules`` and ``kept``, and no more."""
         return self._judge(docs, labels).select(F.col("key.id").alias(self.id_column), F.expr("* EXCEPT (key)"))
 
+    def calibrate(self, holdout: DataFrame, labels: DataFrame) -> DataFrame:
+        """The table of :func:`select_cutoffs` for some labelled documents. It can be stored and used again."""
+        measured = measure_documents(holdout, self.id_column, self.text, self.stratum)
+        return select_cutoffs(measured, labels, self.rules, self.guarantee)
+
+    def passing(self, docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
+        """The rows that pass the base rule and the given cutoffs, from one scan."""
+        measured = _with_measures(docs, self.id_column, self.text, self.stratum)
+        return unpack(apply_cutoffs(measured, cutoffs, self.rules).where("kept"))
+
     def keep(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """The rows that are kept, with all their columns, whatever these are called."""
+        """The rows that are kept, with all their columns, whatever these are called.
+
+        If the labelled ids can be broadcast, their documents are picked out first and no text is shuffled.
+        Otherwise all are measured once and the rejected ones are joined away. Both ways keep the same rows.
+        """
+        labelled = labels.toDF("labelled", "good").select("labelled")
+        if fits_broadcast(labelled):
+            holdout = pack(docs, labelled=named(self.id_column)).join(F.broadcast(labelled), "labelled", "left_semi")
+            return self.passing(docs, self.calibrate(unpack(holdout), labels))
         rejected = self._judge(docs, labels).where("NOT kept").select("key", "kept").distinct()
         keyed = pack(docs, key=row_key(self.id_column, self.text, self.stratum))
         return unpack(attach(keyed, materialize(rejected, "rejected"), "key").where("kept IS NULL"))

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.columns import WORD, let, words
 
-SYMBOL = "[#*$%&|<>]"
+CHARACTER_CLASSES = {"n_symbols": "[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_digits": "[0-9]"}
 REPEAT_WINDOW = 5
 
 
+def _count_characters(text: Column, character_class: str) -> Column:
+    """Counted by what their removal takes away, since ``regexp_count`` would hold every match as an object."""
+    return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))
+
+
 def _repeated_starts(windows: Column) -> Column:
     """The ascending starts of those sorted windows that equal a neighbour."""
 
@@ -42,16 +47,16 @@ def _repeat_words(tokens: Column) -> Column:
 def text_measures(text: Column) -> Column:
     """A struct of counts over a whole non-null text, in O(n log n) for n words.
 
-    ``n_words`` and ``word_chars``, the code points in them; ``n_symbols``; ``n_dup_lines`` of the ``n_lines``
-    that have a word; ``n_repeat_words``, which lie in a five-word window that occurs more than once; and
-    ``n_stutters``, the words that equal the one before.
+    ``n_words`` and ``word_chars``, the code points in them; ``n_symbols``, ``n_capitals`` and ``n_digits``;
+    ``n_dup_lines`` of the ``n_lines`` that have a word; ``n_repeat_words``, which lie in a five-word window that
+    occurs more than once; and ``n_stutters``, the words that equal the one before.
     """
 
     def measure(tokens: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(tokens),
             "word_chars": F.length(F.array_join(tokens, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+            **{name: _count_characters(text, members) for name, members in CHARACTER_CLASSES.items()},
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(tokens),
             "n_lines": F.size(lines),

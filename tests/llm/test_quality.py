@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 from tabwright.llm.binomial import binomial_cdf, upper_bound
 from tabwright.llm.quality import Guarantee, QualityFilter, Rule, measure_documents, select_cutoffs
 from tabwright.llm.queries import quality_labels, quality_verdicts
+from tabwright.llm.tables import read_corpus
 from tests.llm.support import DOCUMENTS, bag, documents, prose, table, with_clashing_columns, words_of
+from tests.support import physical_plan
 
 LABELS = "doc_id BIGINT, good INT"
 
@@ -24,6 +28,8 @@ def measures(text):
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
+        "n_capitals": sum(unicodedata.category(character) == "Lu" for character in text or ""),
+        "n_digits": len(re.findall("[0-9]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeated),
         "n_stutters": sum(a == b for a, b in zip(words, words[1:])),
@@ -42,7 +48,7 @@ def with_symbols(seed, count):
 
 def test_measures_equal_plain_python(spark):
     rng = random.Random(1)
-    pieces = ["a", "b", "é𝒳", "#", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", "\xa0", "\x1c"]
+    pieces = ["a", "B", "é𝒳", "7", "#", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", "\xa0", "\x1c"]
     texts = [None, "", " \n\n ", "a a a a a", "a a a a a a", "x\nx\r\nx\n \n ", "w" * 200_000]
     texts += [prose(2, 60_000) + " " + prose(2, 500), "spam " * 50_000]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 200))) for _ in range(60)]
@@ -101,6 +107,28 @@ def test_without_labels_only_the_base_rule_applies(spark):
     assert QualityFilter().keep(docs.limit(0), labels).isEmpty()
 
 
+def test_stored_cutoffs_keep_their_guarantee_on_fresh_documents(spark, tmp_path):
+    def sample(seed, size):
+        """Good documents have a few symbols and now and then many, and every fifth document is bad."""
+        rng = random.Random(seed)
+        counts = [int(rng.expovariate(0.5)) if no % 5 else rng.randint(5, 40) for no in range(size)]
+        return documents(spark, [with_symbols(f"{seed} {no}", count) for no, count in enumerate(counts)])
+
+    operator = QualityFilter(guarantee=Guarantee(false_rejection=0.05, loss_cost=0.0))
+    labels = table(spark, [(no, int(no % 5 > 0)) for no in range(1000)], LABELS)
+    operator.calibrate(sample(1, 1000), labels).write.parquet(f"{tmp_path}/cutoffs")
+    kept = operator.passing(sample(2, 5000), spark.read.parquet(f"{tmp_path}/cutoffs"))
+    good, bad = kept.selectExpr("count_if(doc_id % 5 > 0)", "count_if(doc_id % 5 = 0)").first()
+    assert 0.95 * 4000 <= good < 4000 and bad < 0.2 * 1000
+
+
+def test_with_few_labels_texts_are_measured_once_in_the_jvm_and_not_shuffled(spark, medium_dir):
+    kept = QualityFilter().keep(read_corpus(spark, medium_dir, "documents"), quality_labels(spark, medium_dir))
+    plan = physical_plan(kept)
+    assert plan.count("Generate") == 1 and not re.search("Python|Arrow|hashpartitioning", plan)
+    assert bag(kept.select("doc_id")) == bag(quality_verdicts(spark, medium_dir).where("kept").select("doc_id"))
+
+
 def test_the_job_keeps_good_documents_and_drops_bad_ones(spark, medium_dir):
     verdicts = quality_verdicts(spark, medium_dir).join(quality_labels(spark, medium_dir), "doc_id")
     kept = dict(verdicts.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
