@@ -87,16 +87,23 @@ def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     numbered = templates.withColumn("template", F.xxhash64("license", "text"))
     postings = F.broadcast(materialize(_postings(numbered.coalesce(1), count), "postings"))
 
-    distinct = passages.select("digest", "text").distinct().repartition("digest")
+    # Terms and postings multiply the rows a hundredfold, so small partitions must not be merged.
+    partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = passages.select("digest", "text").distinct().repartition(partitions, "digest")
+    weighted = _term_frequencies(distinct, "digest").join(postings, "term", "left")
     weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), count))
-    weighted = _term_frequencies(distinct, "digest").join(postings.drop("hits"), "term", "left")
-    unit = weighted.select("digest", "term", (weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest")))))
-    products = unit.toDF("digest", "term", "weight").join(postings, "term").select("digest", "weight", F.inline("hits"))
-    cosines = products.groupBy("digest", "template", "license", "template_norm").agg(
-        F.round(F.sum(F.expr("weight * template_weight / template_norm")), 9).alias("similarity")
+    # A term's square counts once, with its first posting, so that a passage's sums add up to its squared length.
+    products = weighted.select("digest", weight.alias("weight"), F.posexplode_outer("hits").alias("place", "hit"))
+    by_template = products.groupBy("digest", "hit.template", "hit.license", "hit.template_norm").agg(
+        F.expr("sum(weight * hit.template_weight / hit.template_norm) AS product"),
+        F.expr("sum(if(place > 0, 0, weight * weight)) AS squares"),
     )
-    best = F.expr("min_by(struct(license, similarity, template_norm), struct(-similarity, license, template)) AS best")
-    return cosines.groupBy("digest").agg(best).select("digest", "best.*")
+    rank = "struct(isnull(product), round(-product, 9), license, template)"
+    best = by_template.groupBy("digest").agg(
+        F.expr(f"min_by(struct(license, product, template_norm), {rank}) AS best"), F.expr("sqrt(sum(squares)) AS norm")
+    )
+    similarity = "round(best.product / norm, 9) AS similarity"
+    return best.where("best.product IS NOT NULL").selectExpr("digest", "best.license", similarity, "best.template_norm")
 
 
 def _own_licenses(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
