@@ -9,8 +9,10 @@ from __future__ import annotations
 import functools
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,12 @@ from tokenizers import Tokenizer
 
 from tabwright.llm.columns import named, or_empty
 from tabwright.llm.joins import attach
-from tabwright.llm.tasks import PerWorker, runs_within
+from tabwright.llm.tasks import PerWorker, in_runs
 from tabwright.llm.tokenizing import load_tokenizer, read_definition
 from tabwright.operators.ranking import with_row_index
 from tabwright.workspace import materialize
 
-_BYTES_AT_ONCE = 1 << 20
+_CHARS_AT_ONCE = 1 << 20
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _EXAMPLE = pa.struct([("text", pa.string()), ("input_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))])
 
@@ -89,11 +91,10 @@ class ChatTemplate:
 
 def span_mask(offsets: Sequence[Span], spans: Sequence[Span]) -> np.ndarray:
     """Which tokens overlap one of the spans. Both ascend, so each span takes two binary searches."""
-    starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
-    lows, highs = np.array([span for span in spans if span[0] < span[1]], np.int64).reshape(-1, 2).T
-    mask = np.zeros(len(starts), bool)
-    for first, stop in zip(ends.searchsorted(lows, "right"), starts.searchsorted(highs, "left")):
-        mask[first:stop] = True
+    mask = np.zeros(len(offsets), bool)
+    for start, end in spans:
+        first, stop = bisect_right(offsets, start, key=itemgetter(1)), bisect_left(offsets, end, key=itemgetter(0))
+        mask[first:stop] |= start < end
     return mask
 
 
@@ -115,11 +116,12 @@ class _Formatting:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in runs_within(batch["bytes"].to_numpy(), _BYTES_AT_ONCE):
-                chats = ([(turn["role"], turn["text"]) for turn in chat] for chat in batch["turns"][run].to_pylist())
-                examples = pa.array([self._example(chat) for chat in chats], _EXAMPLE)
-                labels = batch[run].select(["id", "piece", "pieces"])
-                yield pa.record_batch([*labels.columns, *examples.flatten()], labels.column_names + _EXAMPLE.names)
+            labels = batch.drop_columns("turns")
+            chats = ([(turn["role"], turn["text"]) for turn in chat.as_py()] for chat in batch["turns"])
+            for run in in_runs(map(self._example, chats), _CHARS_AT_ONCE, lambda example: len(example[0])):
+                columns = [*labels[: len(run)].columns, *pa.array(run, _EXAMPLE).flatten()]
+                yield pa.record_batch(columns, labels.column_names + _EXAMPLE.names)
+                labels = labels[len(run) :]
 
 
 @dataclass(frozen=True)
@@ -178,9 +180,7 @@ class ChatFormatter:
             or_empty(text).alias("text"),
         )
         pieces = self._pieces(turns.select(named(id_column).alias("id"), turn.alias("turn")))
-        chats = pieces.groupBy("id", "piece", "pieces").agg(
-            F.sort_array(F.collect_list("turn")).alias("turns"), F.sum(F.octet_length("turn.text")).alias("bytes")
-        )
+        chats = pieces.groupBy("id", "piece", "pieces").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         columns = "piece INT, pieces INT, text STRING, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
         formatted = chats.mapInArrow(task, f"id {dict(chats.dtypes)['id']}, {columns}")
         return formatted.withColumnRenamed("id", id_column)

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import compress, groupby
+from collections.abc import Iterator
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabwright.llm.chat import ChatFormatter
-from tabwright.llm.tasks import PerWorker
+from tabwright.llm.tasks import PerWorker, in_runs
 from tabwright.llm.tokenizing import read_definition
 from tabwright.workspace import materialize
 
-_ROWS_AT_ONCE = 64
+_CHARS_AT_ONCE = 1 << 20
 _PIECE = pa.schema(
     dict.fromkeys(("conv_id", "piece", "pieces", "n_turns", "formatted_chars"), pa.int64())
     | dict.fromkeys(("turns", "loss"), pa.string())
@@ -36,15 +36,14 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{field.name} {'BIGINT' if field.type == pa.int64() else 'STRING'}" for field in schema)
 
 
-def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+        yield from batch.to_struct_array()
 
 
 def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash has to meet its input in order, so the pieces of a conversation stream through it one by one."""
-    for conv_id, pieces in groupby((row for rows in _few_rows(batches) for row in rows), itemgetter("conv_id")):
+    for conv_id, pieces in groupby((row.as_py() for row in _rows(batches)), itemgetter("conv_id")):
         turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
         for piece in pieces:
             turns.update(piece["turns"].encode())
@@ -64,19 +63,20 @@ def audit_chats(formatted: DataFrame, formatter: ChatFormatter) -> DataFrame:
     template = formatter.template
     tokenizer = PerWorker(formatted.sparkSession, read_definition(formatter.tokenizer_path), template.tokenizer)
 
-    def read_back(row: dict) -> dict:
-        turns = template.parse(row["text"])
-        learned = tokenizer.get().decode(list(compress(row["input_ids"], row["loss_mask"])), skip_special_tokens=False)
-        return row | {
+    def read_back(row: pa.StructScalar) -> dict:
+        text, learned = row["text"].as_py(), row["input_ids"].values.filter(row["loss_mask"].values)
+        turns = template.parse(text)
+        return {
+            **{name: row[name].as_py() for name in ("conv_id", "piece", "pieces")},
             "n_turns": len(turns),
-            "formatted_chars": len(row["text"]),
-            "turns": "".join(f"{role}\n{text}\n" for role, text in turns),
-            "loss": template.unescape(learned),
+            "formatted_chars": len(text),
+            "turns": "".join(f"{role}\n{said}\n" for role, said in turns),
+            "loss": template.unescape(tokenizer.get().decode(learned.to_numpy().tolist(), skip_special_tokens=False)),
         }
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _few_rows(batches):
-            yield pa.RecordBatch.from_pylist([read_back(row) for row in rows], _PIECE)
+        for rows in in_runs(map(read_back, _rows(batches)), _CHARS_AT_ONCE, itemgetter("formatted_chars")):
+            yield pa.RecordBatch.from_pylist(rows, _PIECE)
 
     pieces = formatted.mapInArrow(read_batches, _ddl(_PIECE)).selectExpr(
         "* EXCEPT (turns, loss)",

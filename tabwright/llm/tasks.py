@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Generic, TypeVar
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 Tool = TypeVar("Tool")
@@ -28,15 +27,6 @@ class PerWorker(Generic[Tool]):
         self._shared.destroy()
 
 
-def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into runs whose sizes add up to at most ``limit``. A larger item is a run of its own."""
-    totals, start = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), 0
-    while start < len(sizes):
-        stop = max(int(np.searchsorted(totals, totals[start] + limit, "right")) - 1, start + 1)
-        yield slice(start, stop)
-        start = stop
-
-
 def in_runs(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:
     """Cut a stream into runs whose sizes add up to at most ``limit``. A larger item is a run of its own."""
     run, total = [], 0
