@@ -22,6 +22,7 @@ FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" tell of an element without naming it.
 _REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_PART_OF_ARTICLE = re.compile("article|entry|post|story", re.IGNORECASE)
 
 
 class Setting(NamedTuple):
@@ -76,7 +77,7 @@ def line_settings(page: Page) -> list[Setting]:
         wraps_page = block in headed and 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
         exempt = wraps_page or block.tag in HEADINGS or block.tag in ("html", "body")
         words = set() if exempt else _furniture_words(block)
-        own_header = words == {"header"} and article is not None
+        own_header = words == {"header"} and bool(article or _PART_OF_ARTICLE.search(block.names))
         # By the HTML standard, an article inside an article is a comment on it.
         comment = article in headed and block not in headed and block.tag == article.tag == "article"
         if not _is_paragraph(block, block in parents):

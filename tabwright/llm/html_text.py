@@ -8,9 +8,7 @@ adverts or comments, count as no text.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Sequence, Set
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +17,12 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.columns import or_empty
 from tabwright.llm.html_layout import Setting, line_settings
-from tabwright.llm.html_lines import HEADINGS, Block, Line, Page, parse_page
+from tabwright.llm.html_lines import HEADINGS, Line, parse_page
+from tabwright.llm.html_regions import MIN_SHARE, RegionChoice
 
 SMOOTHING_LINES = 1.0
 # A line is a menu entry if links make up more than this share of it.
 MAX_LINK_SHARE = 0.7
-# A container counts beside the largest one, and a marked article beside the page, if it has this share of its text.
-MIN_SHARE = 0.25
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -60,94 +57,21 @@ def _text_sizes(lines: Sequence[Line], settings: Sequence[Setting]) -> np.ndarra
 
 
 def _dense_lines(sizes: np.ndarray, tags: Sequence[int], sigma: float) -> list[int]:
-    """The upper cluster of the smoothed ratios. A line cannot rise above its own ratio by its neighbours'."""
+    """The upper cluster of the smoothed log ratios. A line cannot rise above its own ratio by its neighbours'."""
     ratios = np.log1p(sizes / np.maximum(tags, 1))
     density = np.minimum(smooth(ratios, sigma), ratios)
     return np.flatnonzero(density >= two_means_threshold(density)).tolist()
 
 
-class _Selection:
-    """Finds the article on a page that has some text. Lines are known by their numbers."""
-
-    def __init__(self, page: Page, settings: Sequence[Setting], sizes: np.ndarray, sigma: float):
-        self._page, self._lines, self._settings, self._sizes = page, page.lines, settings, sizes
-        self._readable, self._chars = np.flatnonzero(sizes).tolist(), Counter()
-        for no in self._readable:
-            self._chars[settings[no].container] += sizes[no]
-        dense = _dense_lines(sizes, [line.tags for line in page.lines], sigma)
-        heaviest = max(dense, key=self._weight)
-        self._weighty = [no for no in dense if self._weight(no) >= MIN_SHARE * self._weight(heaviest)]
-        self._headline = self._find_headline(heaviest)
-
-    def _weight(self, no: int) -> float:
-        return self._chars[self._settings[no].container]
-
-    def _tag(self, no: int) -> str:
-        return self._lines[no].block.tag
-
-    def _find_headline(self, heaviest: int) -> int | None:
-        """The longest among the headings that the title repeats and the last top heading before the main bulk."""
-        titled = [no for no in self._readable if self._tag(no) in HEADINGS and self._lines[no].text in self._page.title]
-        tops = [no for no in self._readable if self._tag(no) == "h1" and no <= heaviest]
-        return max(titled + tops[-1:], key=self._sizes.item, default=None)
-
-    def _near_headline(self) -> list[int]:
-        """The weighty lines in the smallest block around the headline that has any. Comments may be longer."""
-        others = [no for no in self._weighty if no != self._headline]
-        block = None if self._headline is None else self._lines[self._headline].block
-        while block:
-            if inside := others[bisect_left(others, block.first) : bisect_left(others, block.stop)]:
-                return inside
-            block = block.parent
-        return self._weighty
-
-    def _grow(self, edge: int, step: int) -> int:
-        """Move an edge outwards over running text."""
-        while 0 <= edge + step < len(self._lines) and self._sizes[edge + step] and self._tag(edge + step) != "div":
-            edge += step
-        return edge
-
-    def _edges(self, home: Block, core: Sequence[int], regions: Set[int]) -> tuple[int, int]:
-        """The first and last line of the text. Where no block sets it apart, they are found from its long lines."""
-        if home.tag == "article":
-            return home.first, home.stop - 1
-        if len(home.lines) == len(self._lines):
-            long_lines = np.compress(self._sizes[core] >= MIN_SHARE * self._sizes[core].max(), core)
-            return self._grow(long_lines[0], -1), self._grow(long_lines[-1], 1)
-        own = [no for no in self._readable if self._settings[no].region in regions]
-        return own[0], own[-1]
-
-    def _with_headings(self, first: int) -> int:
-        """Move the start up to the headline, unless a menu lies between, or else over the headings right before it."""
-        if self._headline is not None and self._headline <= first:
-            if all(self._sizes[no] or self._settings[no].furniture for no in range(self._headline, first)):
-                return self._headline
-        while first and self._sizes[first - 1] and self._tag(first - 1) in HEADINGS:
-            first -= 1
-        return first
-
-    def content(self) -> list[int]:
-        settings, seed = self._settings, self._settings[max(self._near_headline(), key=self._weight)]
-        home = seed.article if seed.article and seed.article.tag == "article" else seed.container
-        core = [no for no in self._weighty if no in home.lines]
-        regions = {settings[no].region for no in core}
-        first, last = self._edges(home, core, regions)
-        span = range(self._with_headings(first), last + 1)
-
-        def inserted(no: int) -> bool:
-            """Bare text in a small box of its own, such as an advert between two paragraphs."""
-            return settings[no].region not in regions and settings[no].container is self._lines[no].block is not home
-
-        return [no for no in self._readable if no in span and not inserted(no)]
-
-
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     """The blocks of a page's article in their order, one per line."""
     page = parse_page(html)
     settings = line_settings(page)
     sizes = _text_sizes(page.lines, settings)
-    chosen = _Selection(page, settings, sizes, sigma).content() if sizes.any() else []
-    return "\n".join(page.lines[no].text for no in chosen)
+    if not sizes.any():
+        return ""
+    dense = _dense_lines(sizes, [line.tags for line in page.lines], sigma)
+    return "\n".join(page.lines[no].text for no in RegionChoice(page, settings, sizes, dense).content())
 
 
 def extract_text(

@@ -49,6 +49,8 @@ LAYOUTS = {
         <div class="col"><div>{TAIL}</div></div><div>{BRIEF}</div>""",
     "divisions as paragraphs": f"<div>{LINKS}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div><p>{BRIEF}</p>",
     "flat": f"<body><p>{BRIEF}</p>{LINKS}<div>{BRIEF}</div>{HEAD}{TAIL}<div>{LINKS}</div><p>{BRIEF}</p></body>",
+    "named header": f"""<div class="site-header"><h1>Site</h1></div><div><div class="entry-header"><h1>{BLOCKS[0]}</h1>
+        <p>By someone</p></div><div class="text"><p>{BLOCKS[1]}<p>{BLOCKS[2]}{TAIL}</div></div><p>{BRIEF}</p>""",
     "nested articles": f"<article>{HEAD}{TAIL}<section><article><p>{OTHER}</p></article></section></article>",
 }
 
@@ -58,6 +60,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("start", ["<div class=a><h1>Title</h1>", "<h1>Title</h1><div class=a>"])
+def test_an_article_in_unlike_blocks_is_taken_whole(start):
+    paragraphs = [prose(no, 90 - 10 * no) for no in range(4)]
+    first, second = ("<p>" + "<p>".join(half) for half in (paragraphs[:2], paragraphs[2:]))
+    page = f"{LINKS}<div>{start}{first}</div><div class=b>{BRIEF}</div><div class=c>{second}</div><div>{REMARKS}"
+    assert main_text(page).split("\n") == ["Title", *paragraphs]
+
+
 @pytest.mark.parametrize("style", STYLES)
 def test_articles_of_random_pages_come_back_exactly(style):
     pages = [random_page(f"unseen {no}", style) for no in range(200)]
