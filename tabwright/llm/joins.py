@@ -33,15 +33,14 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def attach(rows: DataFrame, table: DataFrame, *keys: str, spread: Column | None = None) -> DataFrame:
-    """Left-join a stored table that has one row per key. Null keys match each other.
+def attach_by_shuffle(rows: DataFrame, table: DataFrame, *keys: str, spread: Column | None = None) -> DataFrame:
+    """Left-join a table of any size that has one row per key. Null keys match each other.
 
-    A table that is measured to be small is broadcast. Otherwise rows of one key are salted by ``spread``,
-    which should differ among them, and each table row is copied once per salt that asks for it. So a
-    frequent key is shared by many tasks and a rare one costs nothing extra.
+    Rows of one key are salted by ``spread``, which should differ among them, and each table row is copied once per
+    salt that asks for it. So a frequent key is shared by many tasks and a rare one costs nothing extra.
     """
-    if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, "left")
+    # Spark would go by the size of the compressed files, and so broadcast far more than it is allowed to.
+    table = table.hint("merge")
     if spread is None:
         return _join(rows, table, keys, "left")
     salted = rows.withColumn("_salt", _salt(spread))
@@ -49,6 +48,13 @@ def attach(rows: DataFrame, table: DataFrame, *keys: str, spread: Column | None
     return _join(salted, copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def attach(rows: DataFrame, table: DataFrame, *keys: str, spread: Column | None = None) -> DataFrame:
+    """The result of :func:`attach_by_shuffle`, by a broadcast if the stored table is measured to be small."""
+    if fits_broadcast(table):
+        return _join(rows, F.broadcast(table), keys, "left")
+    return attach_by_shuffle(rows, table, *keys, spread=spread)
+
+
 def with_group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add the least ``value`` of each row's non-null ``key``. A window would take a whole key to one task."""
     salted = rows.withColumn("_salt", _salt(F.col(value)))

@@ -169,13 +169,14 @@ class QualityFilter:
     text: str = "text"
     stratum: str = "lang"
 
-    def _judge(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        measured = measure_documents(docs, self.id_column, self.text, self.stratum)
-        return apply_cutoffs(measured, select_cutoffs(measured, labels, self.rules, self.guarantee), self.rules)
+    def _judge(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
+        cutoffs = select_cutoffs(measured.drop("row"), labels, self.rules, self.guarantee)
+        return apply_cutoffs(measured, cutoffs, self.rules)
 
     def verdicts(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """Per row: its id, ``stratum``, measures, ``base_failed``, ``failed_rules`` and ``kept``, and no more."""
-        return self._judge(docs, labels).select(F.col("key.id").alias(self.id_column), F.expr("* EXCEPT (key)"))
+        judged = self._judge(measure_documents(docs, self.id_column, self.text, self.stratum), labels)
+        return judged.select(F.col("key.id").alias(self.id_column), F.expr("* EXCEPT (key)"))
 
     def calibrate(self, holdout: DataFrame, labels: DataFrame) -> DataFrame:
         """The table of :func:`select_cutoffs` for some labelled documents. It can be stored and used again."""
@@ -190,13 +191,12 @@ class QualityFilter:
     def keep(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows that are kept, with all their columns, whatever these are called.
 
-        If the labelled ids can be broadcast, their documents are picked out first and no text is shuffled.
-        Otherwise all are measured once and the rejected ones are joined away. Both ways keep the same rows.
+        No text is shuffled. If the labelled ids can be broadcast, their documents are picked out for calibration.
+        Otherwise all rows wait with their measures in a stored table. Both ways keep the same rows.
         """
         labelled = labels.toDF("labelled", "good").select("labelled")
         if fits_broadcast(labelled):
             holdout = pack(docs, labelled=named(self.id_column)).join(F.broadcast(labelled), "labelled", "left_semi")
             return self.passing(docs, self.calibrate(unpack(holdout), labels))
-        rejected = self._judge(docs, labels).where("NOT kept").select("key", "kept").distinct()
-        keyed = pack(docs, key=row_key(self.id_column, self.text, self.stratum))
-        return unpack(attach(keyed, materialize(rejected, "rejected"), "key").where("kept IS NULL"))
+        measured = _with_measures(docs, self.id_column, self.text, self.stratum).where("NOT base_failed")
+        return unpack(self._judge(materialize(measured, "measured"), labels).where("kept"))

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from tabwright.llm.joins import attach, fits_broadcast, with_group_min
+from tabwright.workspace import materialize
 from tests.llm.support import bag, settings, table
+from tests.support import physical_plan
 
 UNMERGED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -26,6 +28,13 @@ def test_only_measured_tables_are_broadcast(spark):
         assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 5000) AS wide"))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    compressible = materialize(spark.range(100).selectExpr("id", "repeat('x', 5000) AS wide"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" in physical_plan(spark.range(10**6).join(compressible, "id", "left"))
+        assert "Broadcast" not in physical_plan(attach(spark.range(10**6), compressible, "id"))
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(20_000).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
     with settings(spark, UNMERGED):
