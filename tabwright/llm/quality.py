@@ -5,9 +5,10 @@ holdout. In each stratum, such as a language, a cutoff is certified if the exact
 good documents that it rejects is within the rule's part of the allowed risk.
 
 The chance of a wrong certificate is split evenly over the strata and by weight over the rules (Bonferroni).
-Along one ladder, rejections only grow, so it is tested in fixed sequence at no further cost. A rule's weight
-follows the bad documents it can catch, which are independent of the good ones that it is tested on. Any choice
-among certified cutoffs keeps the guarantee, and the one that separates the labels best is taken.
+Along one ladder, rejections only grow, so it is tested in fixed sequence at no further cost. Half of the weight
+follows the bad documents that a rule can catch, and half goes evenly to the rules that catch any. Those documents
+are independent of the good ones that a rule is tested on. Any choice among certified cutoffs keeps the guarantee,
+and the one that separates the labels best is taken.
 
 Everything runs on built-in Spark functions.
 """
@@ -128,8 +129,12 @@ def select_cutoffs(
     trials = materialize(_trials(_holdout(measured, labels), rules), "trials")
     strata = max(trials.select("stratum").distinct().count(), 1)
     in_stratum, in_rule = Window.partitionBy("stratum"), Window.partitionBy("stratum", "rule")
-    reach = F.sum(F.expr("if(leniency = 0, bad_rejected, 0)"))
-    weighted = trials.withColumn("weight", F.try_divide(reach.over(in_rule), reach.over(in_stratum)))
+
+    def share(amount: Column) -> Column:
+        return F.try_divide(F.sum(amount).over(in_rule), F.sum(amount).over(in_stratum))
+
+    reach = F.expr("if(leniency = 0, bad_rejected, 0)")
+    weighted = trials.withColumn("weight", (share(reach) + share(F.sign(reach))) / 2)
 
     lost, good = F.col("good_rejected"), F.col("n_good")
     risk = F.col("weight") * guarantee.false_rejection

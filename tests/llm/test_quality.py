@@ -90,6 +90,16 @@ def test_each_stratum_gets_the_best_cutoff_that_its_bound_allows(spark):
         assert cdf(row.good_rejected, row.n_good, row.false_rejection_bound) == pytest.approx(0.05 / 4)
 
 
+def test_a_rare_kind_of_junk_gets_a_cutoff_beside_a_common_one(spark):
+    stuttering = " ".join(word for word in prose("stutter", 20).split() for _ in range(3))
+    texts = [prose(no, 40) for no in range(500)] + [with_symbols(no, 30) for no in range(99)] + [stuttering]
+    labels = table(spark, [(no, int(no < 500)) for no in range(600)], LABELS)
+    chosen = QualityFilter().calibrate(documents(spark, texts), labels).collect()
+    assert {row.rule for row in chosen} == {"symbols", "stutter"}
+    assert sum(row.false_rejection_bound for row in chosen) <= 0.05
+    assert sum(cdf(0, 500, row.false_rejection_bound) for row in chosen) == pytest.approx(0.05)
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, either_plan):
     texts = [with_symbols(no, 0 if no % 5 else 30) for no in range(200)]
     clean, junk = prose("clean", 30), with_symbols("junk", 30)
