@@ -32,7 +32,7 @@ from tabwright.llm.tokenizing import TextEncoder, WordEncoder, read_definition
 from tabwright.sources.storage import child, escape_glob, make_way, write_table
 
 SEGMENT_TOKENS = 1 << 18
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _COUNTS = ("part", "first_document", "first_token", "documents", "tokens", "id_bytes")
 # Segments are large cells, so Parquet has to look at its buffers after every row.
 _PARQUET_OPTIONS = {

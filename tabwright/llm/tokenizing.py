@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tabwright.operators.bounded import BROADCAST_BYTES, TooLargeError
 
-REMEMBERED_WORD_BYTES = 12 << 20
+REMEMBERED_WORD_BYTES = 16 << 20
 # Latin, Greek and Cyrillic letters. No Unicode form merges one of them with its neighbour.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _PROBE = "It's a  probe,\tof 12 words\n\n- more or less - für Σ. CamelCase?! "
@@ -118,12 +118,21 @@ class WordEncoder(TextEncoder):
             return self._tokenize(word)
         return self._pack([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those remembered probe a table of these, which is far smaller than theirs."""
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        new_ids = pa.array(map(self._tokenize_word, new_words.to_numpy(zero_copy_only=False)), pa.binary())
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        if self._words.nbytes + new_words.nbytes <= REMEMBERED_WORD_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+        return word_ids.take(places)
+
     def _tokenize_all(self, texts: Sequence[bytes]) -> list[bytes]:
-        split, known = _split_words(texts, self._stops), len(self._words)
-        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        word_ids = pa.concat_arrays([self._word_ids, pa.array(map(self._tokenize_word, new_words), pa.binary())])
-        remembered = pc.binary_length(coded.dictionary).to_numpy().cumsum().searchsorted(REMEMBERED_WORD_BYTES)
-        self._words, self._word_ids = coded.dictionary[:remembered], word_ids[:remembered]
-        by_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(coded.indices[known:]))
+        split = _split_words(texts, self._stops)
+        coded = split.values.dictionary_encode()
+        by_text = pa.ListArray.from_arrays(split.offsets, self._look_up(coded.dictionary).take(coded.indices))
         return pc.binary_join(by_text, b"").to_pylist()
