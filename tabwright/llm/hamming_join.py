@@ -37,7 +37,9 @@ def _cut(members: DataFrame, masks: Sequence[int], max_distance: int) -> DataFra
         for mask in masks
     )
     masked = members.selectExpr("fingerprint", f"explode(CASE mask {' '.join(cases)} END) AS mask")
-    return masked.selectExpr("mask", "fingerprint & mask AS bits", "fingerprint")
+    subgroups = masked.selectExpr("mask", "fingerprint & mask AS bits", "fingerprint")
+    # Different masks can lead to the same finer one.
+    return subgroups.distinct() if len(masks) > 1 else subgroups
 
 
 def _bounded_groups(fingerprints: DataFrame, max_distance: int, max_group: int) -> DataFrame:
@@ -69,6 +71,10 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 
 def _join_groups(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for fingerprints, groups in _whole_groups(batches):
+        # A group comes again if a different number of cuts also leads to it, but a trie takes each member once.
+        fresh = np.ones(len(groups), bool)
+        fresh[1:] = (fingerprints[1:] != fingerprints[:-1]) | (groups[1:] != groups[:-1])
+        fingerprints, groups = fingerprints[fresh], groups[fresh]
         firsts = fingerprints[first_linked(fingerprints.view(np.uint64), groups, max_distance)]
         linked = firsts != fingerprints
         yield pa.record_batch({"fingerprint": fingerprints[linked], "other": firsts[linked]})
