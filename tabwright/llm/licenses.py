@@ -2,13 +2,19 @@
 
 Headers, notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors over words
 and word pairs. Terms are weighted by how rare they are among the templates, so a file's result does not depend on
-the rest of the corpus. Each distinct passage is scored once, however many files carry it.
+the rest of the corpus. Each distinct passage is scored once, however many files carry it. A passage is skipped only
+if the terms that it shares with each template cannot reach the required similarity.
 
-Everything runs on built-in Spark functions.
+The files are scanned and scored by built-in Spark functions alone.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter, defaultdict
+from collections.abc import Set
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +29,58 @@ UNRECOGNISED = "NOASSERTION"
 MIN_SIMILARITY = 0.6
 # The templates' vectors are broadcast. They take a few dozen bytes per character at most.
 MAX_TEMPLATE_CHARS = 4 << 20
+# More than rounding can add to a similarity.
+_ROUNDING = 1e-6
+# The starts of a few texts show which words are common. That decides only how much scoring is saved, never a result.
+_GLIMPSE_ROWS, _GLIMPSE_CHARS = 500, 2000
 
-# Only a passage with one of these words can be a notice.
-CUE = r"(?i)licen[cs]|rights\s+reserved|permission|redistribut|public\s+domain|(?:released|distributed)\s+under"
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^/]*|\.(?:txt|md|rst|lesser|lib))?\z"
 _COMMENT = r"(?m)(?:^[ \t]*+(?://|#|--|;|%)[^\n]*+\n?)++|/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)"
 _PARAGRAPH_BREAK = r"\n[\s#*/;%-]*\n"
 _SENTENCE_BREAK = r"\n|(?<=\.) "
 # Words and version numbers, but no articles, which notices use or leave out at will.
-_TERM = r"(?U)\b(?!(?:the|an?)\b)\p{L}+|[0-9]+(?:\.[0-9]+)?"
+_ARTICLE = "the|an?"
+_TERM = rf"(?U)\b(?!(?:{_ARTICLE})\b)\p{{L}}+|[0-9]+(?:\.[0-9]+)?"
+# Plain ways in which one word ends and the next begins.
+_GAP = rf"[\s,.;:!?]++(?:(?:{_ARTICLE})[\s,.;:!?]++)*+"
+
+
+def _respelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _any_of(keys: Set[str]) -> str:
+    """A pattern that is found in every respelled text with one of these terms, and in few others.
+
+    The first word of a pair counts unless the end or some unrelated word plainly follows it.
+    """
+    seconds, by_initial = defaultdict(list), defaultdict(list)
+    for first, _, second in (key.partition(" ") for key in sorted(keys)):
+        seconds[first].append(re.escape(second))
+    for first, following in seconds.items():
+        unrelated = rf"{_GAP}(?:\z|(?!(?:{'|'.join(following)}|{_ARTICLE})(?!\p{{L}}))\p{{L}})"
+        by_initial[first[0]].append(re.escape(first[1:]) + ("" if first in keys else f"(?!{unrelated})"))
+    by_kind = defaultdict(list)
+    for initial, rests in by_initial.items():
+        by_kind["[0-9]" if initial in "0123456789" else r"\p{L}"].append(f"{initial}(?:{'|'.join(rests)})")
+    return "|".join(f"(?={kind})(?<!{kind})(?:{'|'.join(branches)})(?!{kind})" for kind, branches in by_kind.items())
 
 
-def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
-    """The sentences, paragraphs and comments of a text that could be a notice, and all of a licence file."""
+def _passages(text: Column, is_license_file: Column, keys: Set[str]) -> Column:
+    """The sentences, paragraphs and comments of a text that may have a key term, and all of a licence file."""
+
+    def may_have_key(passage: Column) -> Column:
+        return _respelled(passage).rlike(_any_of(keys))
+
     cuts = F.concat(
         F.split(text, _SENTENCE_BREAK),
         F.split(text, _PARAGRAPH_BREAK),
         F.regexp_extract_all(text, F.lit(_COMMENT), 0),
-        F.array(F.when(is_license_file, text)),
     )
-    return F.when(text.rlike(cue), F.array_distinct(F.filter(cuts, lambda passage: passage.rlike(cue))))
+    return F.array_union(
+        F.when(may_have_key(text), F.filter(cuts, may_have_key)).otherwise(F.array()),
+        F.when(is_license_file, F.array(text)).otherwise(F.array()),
+    )
 
 
 def terms(text: Column) -> Column:
@@ -52,8 +90,7 @@ def terms(text: Column) -> Column:
         pairs = F.transform(words, lambda word, no: F.concat(word, F.lit(" "), F.get(words, no + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    respelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return let(F.regexp_extract_all(respelled, F.lit(_TERM), 0), with_pairs)
+    return let(F.regexp_extract_all(_respelled(text), F.lit(_TERM), 0), with_pairs)
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -74,18 +111,48 @@ def _postings(templates: DataFrame, count: int) -> DataFrame:
     return weighted.withColumn("template_norm", norm).groupBy("term", "idf").agg(F.collect_list(posting).alias("hits"))
 
 
+def _numbered(templates: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct templates, each with a number in ``template``, and how many they are."""
+    templates = templates.toDF("license", "text").dropna().distinct()
+    count, chars = templates.selectExpr("count(*)", "coalesce(sum(length(license || text)), 0)").first()
+    if chars > MAX_TEMPLATE_CHARS:
+        raise TooLargeError(f"the templates have more than {MAX_TEMPLATE_CHARS:,} characters")
+    return templates.withColumn("template", F.xxhash64("license", "text")).coalesce(1), count
+
+
+def _key_terms(templates: DataFrame, min_similarity: float, texts: DataFrame) -> set[str]:
+    """Terms of which a passage must have one to reach ``min_similarity`` with any template.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of the shared part of the template's unit
+    vector. So each template sets terms aside while they are too light together, and the rest are its keys. Any order
+    is exact. Terms whose words seem common in ``texts`` are set aside first, which leaves fewer passages to score.
+    """
+    starts = texts.select(F.substring("text", 1, _GLIMPSE_CHARS)).take(_GLIMPSE_ROWS)
+    seen = Counter(word for (start,) in starts for word in re.findall(r"\w+", start.lower()))
+    total = seen.total() + 1
+
+    def rarity(term: str) -> tuple[float, int, str]:
+        return math.prod(total / (seen[word] + 1) for word in term.split(" ")), len(term), term
+
+    hits = dict(_postings(*_numbered(templates)).drop("idf").collect())
+    keys, aside = set(), defaultdict(float)
+    for term in sorted(hits, key=rarity):
+        squares = {h.template: aside[h.template] + (h.template_weight / h.template_norm) ** 2 for h in hits[term]}
+        if math.sqrt(max(squares.values())) >= min_similarity - _ROUNDING:
+            keys.add(term)
+        else:
+            aside.update(squares)
+    return keys
+
+
 def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per ``digest`` of a ``text``: the ``license``, ``similarity`` and ``template_norm`` of the closest template.
 
     The passages are dealt by digest once. Their terms then stay in that partition, so no term is ever a join key
     of a shuffle. Terms that no template has count against the similarity with the highest weight.
     """
-    templates = templates.toDF("license", "text").dropna().distinct()
-    count, chars = templates.selectExpr("count(*)", "coalesce(sum(length(license || text)), 0)").first()
-    if chars > MAX_TEMPLATE_CHARS:
-        raise TooLargeError(f"the templates have more than {MAX_TEMPLATE_CHARS:,} characters")
-    numbered = templates.withColumn("template", F.xxhash64("license", "text"))
-    postings = F.broadcast(materialize(_postings(numbered.coalesce(1), count), "postings"))
+    numbered, count = _numbered(templates)
+    postings = F.broadcast(materialize(_postings(numbered, count), "postings"))
 
     # Terms and postings multiply the rows a hundredfold, so small partitions must not be merged.
     partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -137,7 +204,6 @@ def scan_licenses(
     templates: DataFrame | None = None,
     *,
     min_similarity: float = MIN_SIMILARITY,
-    cue: str = CUE,
     id_column: str = "doc_id",
     repo: str = "repo",
     path: str = "path",
@@ -145,7 +211,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: its id, ``repo``, ``path``, ``license``, ``similarity``, ``inherited`` and ``license_path``.
 
-    ``templates`` has two columns: a licence, and a text that states it and in which the pattern ``cue`` is found.
+    ``templates`` has two columns: a licence, and a text that states it.
     A notice anywhere in a file's whole text comes first. Otherwise the nearest licence file in its folder or above
     decides, and if that matches no template the licence is ``NOASSERTION``, not that of a folder further up. With
     neither it is null. Ties go to the first licence, then the first path, by name.
@@ -154,8 +220,7 @@ def scan_licenses(
     other. Repeated rows stay, other columns are ignored, and an empty table gives an empty one.
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates.toDF("license", "text")
-    if uncued := templates.where(~F.col("text").rlike(cue)).first():
-        raise ValueError(f"a template of {uncued.license} lacks the cue, so its notices would be passed over")
+    keys = _key_terms(templates, min_similarity, files.select(or_empty(text).alias("text")))
     steps = F.filter(F.split(named(path), "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
     scanned = files.select(
@@ -165,7 +230,7 @@ def scan_licenses(
         named(path).alias("path"),
         F.when(F.size(steps) > 0, F.slice(steps, 1, F.size(steps) - 1)).alias("folder"),
         is_license_file.alias("is_license_file"),
-        _passages(or_empty(text), is_license_file, cue).alias("passages"),
+        _passages(or_empty(text), is_license_file, keys).alias("passages"),
     )
     scanned = materialize(scanned, "passages")
     own = _own_licenses(scanned, templates, min_similarity)

@@ -1,12 +1,15 @@
 """Cosines against plain Python, and a made-up file tree."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabwright.llm import licenses
 from tabwright.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from tabwright.llm.licenses import UNRECOGNISED, closest_templates, scan_licenses
 from tests.llm.support import bag, prose, table, with_clashing_columns
@@ -91,9 +94,47 @@ def test_every_template_is_recognised_and_ties_go_by_name(spark, standard):
     assert [row.license for row in found] == [name for name, _ in standard] + ["Twin-A"] * 2
 
 
-def test_a_template_that_could_never_be_found_is_refused(spark):
-    with pytest.raises(ValueError, match="Odd lacks the cue"):
-        scan_licenses(table(spark, [], FILES), table(spark, [("Odd", "Do as you please")], TEMPLATES))
+def test_a_template_in_any_words_is_found(spark):
+    files = table(spark, [(1, "repo", "a.txt", "Do as you please")], FILES)
+    assert scan_licenses(files, table(spark, [("Odd", "Do as you please")], TEMPLATES)).first().license == "Odd"
+
+
+def test_notices_that_only_name_their_license(spark, wording):
+    tree = {
+        "LICENSE": (wording("MIT"), "MIT"),
+        "a.md": (f"{prose(1, 50)}\nAvailable under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        "b.py": (f"# Published under the GNU GPL v3.\n{prose(2, 50)}", "GPL-3.0"),
+        "c.md": ("CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        "d.md": ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        "lib/LICENSE": ("GNU GPL v3", "GPL-3.0"),
+        "lib/e.py": (prose(3, 50), "GPL-3.0"),
+    }
+    files = table(spark, [(1, "repo", path, text) for path, (text, _) in tree.items()], FILES)
+    found = dict(scan_licenses(files).select("path", "license").collect())
+    assert found == {path: name for path, (_, name) in tree.items()}
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6])
+def test_the_scan_equals_scoring_every_passage(spark, standard, monkeypatch, min_similarity):
+    rng = random.Random(5)
+
+    def scrap():
+        # Made-up notices: a few words out of a template, with or without other words and comment marks.
+        words = rng.choice(standard).text.split()
+        words = words[rng.randrange(len(words)) :][: rng.choice([1, 2, 4, 40])]
+        words += rng.choice([[], [prose(rng.random(), 2)]])
+        return " ".join(words) + rng.choice([" ", ". ", "\n", "\n\n", "\n# ", "\n#\n# ", " /* ", " */ "])
+
+    def every_passage(text, is_license_file, _):
+        cuts = [F.split(text, licenses._SENTENCE_BREAK), F.split(text, licenses._PARAGRAPH_BREAK)]
+        comments = F.regexp_extract_all(text, F.lit(licenses._COMMENT), 0)
+        return F.concat(*cuts, comments, F.array(F.when(is_license_file, text)))
+
+    texts = ["".join(scrap() for _ in range(rng.randint(1, 4))) for _ in range(1000)]
+    files = table(spark, [(no, str(no), rng.choice(["LICENSE", "a.c"]), text) for no, text in enumerate(texts)], FILES)
+    found = bag(scan_licenses(files, min_similarity=min_similarity))
+    monkeypatch.setattr(licenses, "_passages", every_passage)
+    assert found == bag(scan_licenses(files, min_similarity=min_similarity))
 
 
 def test_empty_table(spark):
