@@ -20,7 +20,7 @@ class RegionChoice:
     """Finds the article, given a page's ``dense`` lines and all lines' ``sizes``, which are 0 for furniture.
 
     Lines are known by their numbers. A line's *weight* is the text in its container, and the dense lines of the
-    heavier containers are called *weighty*.
+    heavier containers are called *weighty*. The article is found by those, and goes on over dense lines of any weight.
     """
 
     def __init__(self, page: Page, settings: Sequence[Setting], sizes: np.ndarray, dense: Sequence[int]):
@@ -32,6 +32,7 @@ class RegionChoice:
         heaviest = max(dense, key=self._weight)
         self._weighty = [no for no in dense if self._weight(no) >= MIN_SHARE * self._weight(heaviest)]
         self._headline = self._find_headline(heaviest)
+        self._prose = self._find_prose(dense)
 
     def _weight(self, no: int) -> float:
         return self._chars[self._settings[no].container]
@@ -58,6 +59,12 @@ class RegionChoice:
         per_parent = Counter(box.parent for box in signed if len(box.lines) > 1)
         return {box for box in signed if per_parent[box.parent] > 1 and self._headline not in box.parent.lines}
 
+    def _find_prose(self, dense: Sequence[int]) -> list[int]:
+        """The dense lines, except for those of small boxes that are signed or hold just one line of bare text."""
+        lone = {box for box in self._chars if len(box.lines) == 1 and self._lines[box.first].block is box}
+        weighty, apart = set(self._weighty), lone | self._signed()
+        return [no for no in dense if no in weighty or self._settings[no].container not in apart]
+
     def _near_headline(self) -> list[int]:
         """The weighty lines in the smallest block around the headline that has any. Other texts may be longer."""
         if self._headline is None:
@@ -72,13 +79,17 @@ class RegionChoice:
 
     def _continuations(self, home: Block) -> set[Block]:
         """The blocks beside ``home`` that lie under the same headline, or that go straight on with its text."""
-        if home.parent is None or len(home.parent.lines) == len(self._lines):
+        if home.parent is None:
             return set()
-        weighty = set(self._weighty)
-        beside = {block for no in weighty if (block := self._settings[no].container).parent is home.parent}
-        if self._headline is not None and home.parent.first <= self._headline < home.first:
+        prose = set(self._prose)
+        beside = {block for no in prose if (block := self._settings[no].container).parent is home.parent}
+        # A headline inside one part of the main element also heads the parts that follow.
+        headed = range(home.parent.first, home.stop if home.parent.tag == "main" else home.first)
+        if self._headline is not None and self._headline in headed:
             return {block for block in beside if self._without_menu(self._headline + 1, block.stop)}
-        opening = {block for block in beside if len(weighty.intersection(block.lines[:2])) == 2}
+        if len(home.parent.lines) == len(self._lines):
+            return set()
+        opening = {block for block in beside if len(prose.intersection(block.lines[:2])) == 2}
         return {block for block in opening if self._without_menu(home.stop, block.stop)}
 
     def _grow(self, edge: int, step: int) -> int:
@@ -110,7 +121,7 @@ class RegionChoice:
         settings, seed = self._settings, self._settings[max(self._near_headline(), key=self._weight)]
         home = seed.article if seed.article and seed.article.tag == "article" else seed.container
         continuations = self._continuations(home)
-        core = [no for no in self._weighty if no in home.lines or settings[no].container in continuations]
+        core = [no for no in self._prose if no in home.lines or settings[no].container in continuations]
         regions = {settings[no].region for no in core}
         first, last = self._edges(home, core, regions)
         span = range(self._with_headings(first), last + 1)

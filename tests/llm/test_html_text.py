@@ -68,6 +68,26 @@ def test_an_article_in_unlike_blocks_is_taken_whole(start):
     assert main_text(page).split("\n") == ["Title", *paragraphs]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>Title</h1><div class=a>{body}</div><div class=c>{closing}</div></main>",
+        "<main><div class=a><h1>Title</h1>{body}</div><div class=c>{closing}</div></main>",
+        "<body><h1>Title</h1><div class=a>{body}</div><div class=c>{closing}</div>{advert}</body>",
+        "{links}<div><h1>Title</h1><div class=a>{body}</div>{advert}<div class=c>{closing}</div><div>{remarks}",
+        "{links}<div><div class=a><h1>Title</h1>{body}</div>{advert}<div class=c>{closing}</div><div>{remarks}",
+        "{links}<div class=a><h1>Title</h1>{body}<div class=c>{closing}</div>{advert}</div>",
+    ],
+    ids=["main", "main with inner headline", "body", "headline above", "inner headline", "nested"],
+)
+@pytest.mark.parametrize("times", [10, 100])
+def test_a_closing_part_is_kept_however_much_longer_the_body_is(layout, times):
+    paragraphs = [prose(no, 40) for no in range(2 * times + 2)]
+    body, closing = ("".join(f"<p>{text}</p>" for text in part) for part in (paragraphs[:-2], paragraphs[-2:]))
+    page = layout.format(body=body, closing=closing, links=LINKS, advert=f"<div class=b>{BRIEF}</div>", remarks=REMARKS)
+    assert main_text(page).split("\n") == ["Title", *paragraphs]
+
+
 @pytest.mark.parametrize("style", STYLES)
 def test_articles_of_random_pages_come_back_exactly(style):
     pages = [random_page(f"unseen {no}", style) for no in range(200)]
