@@ -9,6 +9,7 @@ from tabwright.sources.storage import child
 
 CORPUS_TABLES = {
     "documents": {"doc_id": "BIGINT", "text": "STRING", "lang": "STRING", "source": "STRING", "n_chars": "BIGINT"},
+    "embeddings": {"vec_id": "BIGINT", "embedding": "ARRAY<DOUBLE>", "label": "BIGINT"},
     "labels": {"doc_id": "BIGINT", "quality": "BIGINT", "toxic": "BIGINT"},
     "benchmark": {"item_id": "BIGINT", "text": "STRING"},
     "pages": {"page_id": "BIGINT", "url": "STRING", "html": "STRING"},
