@@ -6,13 +6,18 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.llm.chat import ChatFormatter
 from tabwright.llm.columns import or_empty, word_count
 from tabwright.llm.decontamination import Decontaminator
+from tabwright.llm.digest_index import DigestIndex
+from tabwright.llm.exact_dedup import ExactDedup, History
+from tabwright.llm.hard_negatives import HardNegativeMiner
 from tabwright.llm.html_text import extract_text
 from tabwright.llm.licenses import scan_licenses
 from tabwright.llm.mixing import mix, plan_mix, source_sizes, with_weights
+from tabwright.llm.periodic import PeriodicRuns
 from tabwright.llm.quality import Guarantee, QualityFilter
 from tabwright.llm.sharding import write_shards
 from tabwright.llm.simhash import SimHashDedup
@@ -54,6 +59,29 @@ def _dedup(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     return operator.groups(docs) if args.report else operator.keep(docs)
 
 
+def _index_texts(docs: DataFrame, args: argparse.Namespace) -> None:
+    ExactDedup().index(docs, args.output, DigestIndex.load(docs.sparkSession, args.earlier) if args.earlier else None)
+
+
+def _exact_dedup(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    spark, operator, history = docs.sparkSession, ExactDedup(), None
+    if args.history:
+        earlier = spark.read.parquet(*args.history)
+        history = History(earlier, DigestIndex.load(spark, args.index) if args.index else operator.index(earlier))
+    elif args.index:
+        raise SystemExit("an --index needs its --history, against which repeats are checked")
+    return operator.verdicts(docs, history) if args.report else operator.keep(docs, history)
+
+
+def _collapse_runs(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    operator = PeriodicRuns(args.min_words, args.min_repeats)
+    return operator.annotate(docs).drop("text", "collapsed") if args.report else operator.collapse(docs)
+
+
+def _mine_negatives(embeddings: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return HardNegativeMiner(args.positives, args.negatives, *args.band).mine(embeddings, F.expr(args.anchors))
+
+
 def _decontaminate(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     operator = Decontaminator(args.min_match, args.min_coverage)
     benchmark = docs.sparkSession.read.parquet(args.benchmark).select("item_id", "text")
@@ -113,9 +141,26 @@ def _parser() -> argparse.ArgumentParser:
     leaks.add_argument("--benchmark", required=True, help="table with item_id and text")
     leaks.add_argument("--min-match", type=int, default=Decontaminator.min_match, help="words in the shortest tile")
     leaks.add_argument("--min-coverage", type=float, default=Decontaminator.min_coverage)
-    for options in (quality, dedup, leaks):
+
+    index = command("index-texts", _index_texts, "index documents as the history of later ones", "doc_id and text")
+    index.add_argument("--earlier", help="an index whose entries the new one takes over")
+    exact = command("exact-dedup", _exact_dedup, "drop copies of other new and earlier documents", "doc_id and text")
+    exact.add_argument("--history", nargs="+", help="tables of the earlier documents")
+    exact.add_argument("--index", help="the output of index-texts for them; by default it is built anew")
+
+    loops = command("collapse-runs", _collapse_runs, "cut loops of words down to their first period", "text")
+    loops.add_argument("--min-words", type=int, default=PeriodicRuns.min_words)
+    loops.add_argument("--min-repeats", type=int, default=PeriodicRuns.min_repeats)
+    for options in (quality, dedup, leaks, exact, loops):
         options.add_argument("--report", action="store_true", help="write the findings, not the documents that stay")
 
+    mining = command("mine-negatives", _mine_negatives, "find hard negatives", "vec_id, embedding and label")
+    mining.add_argument("--anchors", required=True, help="SQL condition for the rows that are anchors")
+    mining.add_argument("--positives", type=int, default=HardNegativeMiner.positives, help="per anchor")
+    mining.add_argument("--negatives", type=int, default=HardNegativeMiner.negatives, help="per positive")
+    band = HardNegativeMiner.min_percent, HardNegativeMiner.max_percent
+    mining.add_argument("--band", type=int, nargs=2, default=band, help="least and most percent of a positive's score")
+
     mixing = command("mix", _mix, "repeat and thin sources to target weights", "doc_id, source and text")
     mixing.add_argument("--weights", required=True, help="table with source and weight")
     mixing.add_argument("--size", help="column with each document's tokens; by default its words are counted")
