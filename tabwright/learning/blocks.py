@@ -1,17 +1,20 @@
-"""Training rows dealt at random into blocks, stored once and then read many times.
+"""Training rows dealt at random to workers, stored once and then read many times.
 
-A block is one table row that holds packed arrays, so a pass over the data costs no shuffle and no
-per-row conversion. The table lies on shared storage, so a lost executor only means that its tasks run again.
+A worker may have any number of rows. They are dealt again into windows, which it reads one after another and
+shuffles one at a time. A window is stored as blocks: table rows that hold packed arrays, so that a pass over the data
+converts no single rows. The table lies on shared storage, so a lost executor only means that its tasks run again.
 """
 
 from __future__ import annotations
 
-import functools
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +22,37 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sqltext
-from tabwright.learning.partials import PIECE_SCHEMA, Partial, combine, to_pieces
 from tabwright.operators.bounded import TooLargeError
 from tabwright.operators.features import Features
 from tabwright.operators.splits import SEED, draw
 from tabwright.workspace import materialize
 
-# A block is one cell of a table and is held whole by its task.
-MAX_BLOCK_BYTES = 1 << 30
+# How windows are cut for storage. It changes no result.
+BLOCK_BYTES = 4 << 20
+# A task holds one window at a time.
+MAX_WINDOW_BYTES = 1 << 30
 # Every task holds the parameters in memory, so larger ones could not be used by any route.
 MAX_PARAMETER_BYTES = 2 << 30
 NO_FOLD = -1
+_BLOCK_SCHEMA = "window BIGINT, part BIGINT, checksum BIGINT, indicators ARRAY<INT>, examples BINARY"
+_DEALING_TASK_BYTES = 64 << 20
 _MAX_DEALING_TASKS = 50_000
 
 
 class Examples(NamedTuple):
-    """The rows of a block: scaled numbers, places of the indicators that are 1, labels and folds."""
+    """Some rows: scaled numbers, places of the indicators that are 1, labels and folds."""
 
     numbers: np.ndarray
     places: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
 
-    def take(self, rows: np.ndarray) -> Examples:
-        return Examples(*(column[rows] for column in self))
-
+    @classmethod
+    def joined(cls, parts: Iterable[Examples]) -> Examples:
+        return cls(*map(np.concatenate, zip(*parts)))
 
-Work = Callable[[int, Examples, Sequence[np.ndarray]], Iterable[tuple[str, Partial]]]
+    def take(self, rows: np.ndarray | slice) -> Examples:
+        return Examples(*(column[rows] for column in self))
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -80,18 +87,24 @@ def row_bytes(features: Features) -> int:
     return 8 * (features.numbers + len(features.encoder.places) + 2)
 
 
-def _pack(key, rows):
+def _pack(rows: pa.Table, block_rows: int) -> pa.Table:
+    """The blocks of one window, whose rows lie in the order of their keys."""
     rows = rows.sort_by("key")
-    arrays = [as_matrix(rows["_numbers"]), as_matrix(rows["_places"])]
-    arrays += [rows["label"].to_numpy(), rows["fold"].to_numpy()]
-    finite = np.isfinite(arrays[0]).all(axis=1) & np.isfinite(arrays[2])
+    inputs = as_matrix(rows["_numbers"]), as_matrix(rows["_places"])
+    window = Examples(*inputs, rows["label"].to_numpy(), rows["fold"].to_numpy())
+    finite = np.isfinite(window.numbers).all(axis=1) & np.isfinite(window.labels)
     if not finite.all():
         culprit = rows["key"][int(finite.argmin())]
         raise ValueError(f"training rows must have finite features and labels, but row {culprit} has not")
-    packed = io.BytesIO()
-    for array in arrays:
-        np.save(packed, array)
-    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "examples": [packed.getvalue()]})
+    common = {"window": rows["window"][0].as_py(), "checksum": sum(map(zlib.crc32, window))}
+    blocks = []
+    for part, start in enumerate(range(0, len(rows), block_rows)):
+        block, packed = window.take(slice(start, start + block_rows)), io.BytesIO()
+        for array in block:
+            np.save(packed, array)
+        indicators = np.unique(block.places[block.places >= 0])
+        blocks.append({**common, "part": part, "indicators": indicators, "examples": packed.getvalue()})
+    return pa.Table.from_pylist(blocks)
 
 
 def unpack(packed: bytes) -> Examples:
@@ -100,12 +113,24 @@ def unpack(packed: bytes) -> Examples:
     return Examples(*(np.load(stream) for _ in Examples._fields))
 
 
+def read_windows(blocks: Iterable[Mapping[str, Any]]) -> Iterator[Examples]:
+    """Put windows together again from a stream of their blocks in order."""
+    for _, parts in groupby(blocks, itemgetter("window")):
+        yield Examples.joined(unpack(part["examples"]) for part in parts)
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """The stored blocks of one training set."""
+    """The stored blocks of one training set. Each of the ``workers`` has ``windows`` windows.
+
+    Windows are numbered through all workers. ``size`` is an upper bound in bytes.
+    """
 
     table: DataFrame
-    count: int
+    workers: int
+    windows: int
+    size: int
+    dtype: type
 
     @classmethod
     def deal(
@@ -116,56 +141,37 @@ class Blocks:
         *,
         key: str,
         rows: int,
-        count: int,
+        workers: int,
+        window_rows: int | None = None,
         fold: str = "NULL",
         seed: int = SEED,
         element_type: str = "FLOAT",
     ) -> Blocks:
-        """Encode the ``rows`` rows of ``df`` and deal them into ``count`` blocks by a hash of their unique ``key``.
+        """Encode the ``rows`` rows of ``df`` and deal them by hashes of their unique ``key``.
 
-        No value of any feature or label has a say in the block, so a frequent one cannot make a block
-        large, and every block is a fair sample. ``fold`` is SQL for each row's fold.
+        No value of any feature or label has a say, so a frequent one cannot make a window large, and every window is a
+        fair sample of about ``window_rows`` rows at most. Without that number, each worker gets a single block.
+        ``fold`` is SQL for each row's fold.
         """
-        needed = math.ceil(rows * row_bytes(features) / MAX_BLOCK_BYTES)
-        if count < needed:
-            raise TooLargeError(f"{rows:,} rows need at least {needed:,} workers")
+        size, windows = rows * row_bytes(features), max(math.ceil(rows / workers / (window_rows or math.inf)), 1)
+        if size > workers * windows * MAX_WINDOW_BYTES:
+            raise TooLargeError(f"a task can shuffle {MAX_WINDOW_BYTES // row_bytes(features):,} such rows at a time")
+        worker, window = f"pmod({draw(key, 'block', seed)}, {workers})", f"pmod({draw(key, 'window', seed)}, {windows})"
         examples = features.sparse(df, element_type).selectExpr(
-            f"int(pmod({draw(key, 'block', seed)}, {count})) AS block",
+            f"int({worker} * {windows} + {window}) AS window",
             f"{sqltext.name(key)} AS key",
             "_numbers",
             "_places",
             f"double({sqltext.name(label)}) AS label",
             f"coalesce(int({fold}), {NO_FOLD}) AS fold",
         )
-        dealt = examples.repartitionById(min(count, _MAX_DEALING_TASKS), "block").groupBy("block")
-        return cls(materialize(dealt.applyInArrow(_pack, "block INT, examples BINARY"), "blocks"), count)
-
-    def reduce(
-        self, works: Sequence[Work], parameters: Sequence[np.ndarray], results: Mapping[str, np.ndarray]
-    ) -> None:
-        """Run each ``work(block number, examples, parameters)`` on all blocks, as one Spark job.
-
-        The named partial results that they yield are combined into ``results``. The works share one
-        task per block, unless the cluster has room to run them in several lanes.
-        """
-        table = self.table
-        lanes = min(math.ceil(table.sparkSession.sparkContext.defaultParallelism / self.count), len(works))
-        table = functools.reduce(DataFrame.union, (table.selectExpr("*", f"{lane} AS lane") for lane in range(lanes)))
-        shared = broadcast_parameters(table.sparkSession, parameters)
-
-        def on_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keep_freed_memory()
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                examples = unpack(row["examples"])
-                for work in works[row["lane"] :: lanes]:
-                    for name, partial in work(row["block"], examples, shared.value):
-                        yield from to_pieces(name, row["block"], partial)
-
-        try:
-            combine(table.mapInArrow(on_blocks, PIECE_SCHEMA), self.count, results)
-        finally:
-            shared.destroy()
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, size // _DEALING_TASK_BYTES)
+        dealt = examples.repartitionById(min(tasks, workers * windows, _MAX_DEALING_TASKS), "window").groupBy("window")
+        block_rows = max(BLOCK_BYTES // row_bytes(features), 1) if window_rows else MAX_WINDOW_BYTES
+        packed = dealt.applyInArrow(lambda window: _pack(window, block_rows), _BLOCK_SCHEMA)
+        table = materialize(packed, "blocks").selectExpr("*", f"window DIV {windows} AS worker")
+        return cls(table, workers, windows, size, np.float32 if element_type == "FLOAT" else np.float64)
 
     def fingerprint(self) -> int:
-        """A hash of all stored examples."""
-        return self.table.selectExpr("coalesce(bit_xor(xxhash64(block, examples)), 0L)").first()[0]
+        """A hash of all stored examples, however they are cut into blocks."""
+        return self.table.where("part = 0").selectExpr("coalesce(bit_xor(xxhash64(window, checksum)), 0L)").first()[0]

@@ -9,31 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.learning.blocks import Blocks
 from tabwright.learning.model import Model
-from tabwright.learning.network import Network
 from tabwright.learning.objectives import CrossEntropy, Huber, SquaredError
 from tabwright.learning.progress import Checkpoints, EpochScore
 from tabwright.learning.recipes import CLASSIFIER, REGRESSOR, ROBUST_REGRESSOR, Recipe
-from tabwright.learning.trainer import Run, Trainer
+from tabwright.learning.rounds import Run
+from tabwright.learning.trainer import Trainer
 from tabwright.operators.bounded import small_table
 from tabwright.operators.features import Features
 from tabwright.operators.splits import balancing_weights, class_sizes, require_folds
 
 
 @dataclass(frozen=True)
-class Fit:
-    """A trained model with its last weights, and its scores per epoch.
+class Scores:
+    """A run's scores per epoch so far.
 
     ``epochs_trained`` leaves out the epochs that came from a checkpoint. The ``recipe`` names its workers.
     """
 
     run: Run
-    model: Model
     history: tuple[EpochScore, ...]
     epochs_trained: int
     recipe: Recipe
 
 
-Watcher = Callable[[list[Fit]], None]
+@dataclass(frozen=True)
+class Fit(Scores):
+    """A finished run: its scores, and the model with its last weights."""
+
+    model: Model
+
+
+Watcher = Callable[[list[Scores]], None]
 
 
 def fit_runs(
@@ -48,40 +54,39 @@ def fit_runs(
     rows: int | None = None,
     checkpoints: Checkpoints | None = None,
     watchers: Sequence[Watcher] = (),
+    pause: bool = False,
 ) -> list[Fit]:
     """Train a fresh network for each run, all in the same Spark jobs.
 
     ``key`` must be unique. ``fold`` is SQL for a row's fold, and is read only if a run holds one out.
-    The rows are counted unless ``rows`` gives their number. After every average, and before training
-    goes on, the ``watchers`` are shown the fits so far.
+    The rows are counted unless ``rows`` gives their number. After every average, the ``watchers`` are shown
+    the scores so far. With ``pause``, training waits for them.
     """
     rows = df.count() if rows is None else rows
     features = checkpoints.pin_features(df.sparkSession, features) if checkpoints else features
     recipe = recipe.for_rows(rows)
     fold = fold if any(run.fold is not None for run in runs) else "NULL"
-    blocks = Blocks.deal(df, features, label, key=key, rows=rows, count=recipe.workers, fold=fold, seed=recipe.seed)
-    trainer = Trainer(blocks, features.width, recipe, runs, checkpoints)
-    restored = trainer.epoch
+    dealing = {"workers": recipe.workers, "window_rows": recipe.shuffle_rows, "seed": recipe.seed}
+    blocks = Blocks.deal(df, features, label, key=key, rows=rows, fold=fold, **dealing)
+    with Trainer.started(blocks, features, recipe, runs, checkpoints) as trainer:
+        restored = trainer.epoch
 
-    def fits() -> list[Fit]:
-        found = []
-        for run, progress in zip(runs, trainer.progress):
-            model = Model(features, Network(recipe.architecture(run.objective.outputs), progress.state[0].copy()))
-            found.append(Fit(run, model, tuple(progress.history), trainer.epoch - restored, recipe))
-        return found
+        def scores() -> list[Scores]:
+            pairs = zip(runs, trainer.progress)
+            return [Scores(run, tuple(progress.history), progress.epoch - restored, recipe) for run, progress in pairs]
 
-    def report() -> None:
-        for watcher in watchers:
-            watcher(fits())
+        def report() -> None:
+            for watcher in watchers:
+                watcher(scores())
 
-    trainer.train(report if watchers else None)
-    return fits()
+        trainer.train(report, pause)
+        return [Fit(**vars(own), model=Model(features, network)) for own, network in zip(scores(), trainer.networks())]
 
 
-def history_table(spark: SparkSession, fits: Sequence[Fit], after_epoch: int = 0) -> DataFrame:
+def history_table(spark: SparkSession, fits: Sequence[Scores], after_epoch: int = 0) -> DataFrame:
     """One row per ``fold``, ``epoch`` and ``phase``, with how it was trained. A fit on all rows has no fold."""
     columns = {"fold": "INT", "epoch": "INT", "phase": "STRING", "row_count": "BIGINT", "loss": "DOUBLE"}
-    columns |= {fits[0].run.objective.score_name: "DOUBLE", "learning_rate": "DOUBLE"}
+    columns |= {fits[0].run.objective.score_name: "DOUBLE", "mean_error": "DOUBLE", "learning_rate": "DOUBLE"}
     columns |= {"workers": "INT", "epochs_per_average": "INT"}
     rows = (
         (fit.run.fold, *score, fit.recipe.workers, fit.recipe.epochs_per_average)

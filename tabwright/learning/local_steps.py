@@ -10,7 +10,7 @@ import numpy as np
 from tabwright.learning.blocks import Examples
 from tabwright.learning.network import DENSE_INPUTS, backward, expand, forward, narrow
 from tabwright.learning.objectives import Objective, Tally
-from tabwright.learning.recipes import FIRST_BETA, SECOND_BETA, Recipe
+from tabwright.learning.recipes import FIRST_BETA, SECOND_BETA, Adam, Recipe
 
 IDLING_TERMS = 5
 
@@ -47,15 +47,16 @@ def sit_out(rows: np.ndarray, idling: np.ndarray, spare: np.ndarray | None = Non
 
 
 class Learner:
-    """Trains its own copy of a state (a parameter matrix and its two Adam moments) on some examples.
+    """Trains its own copy of a state (a parameter matrix and its two Adam moments) on a stream of examples.
 
     ``state`` is that copy, and ``rows`` tells which rows of the whole state it holds.
     """
 
-    def __init__(self, recipe: Recipe, objective: Objective, examples: Examples, state: np.ndarray, steps: int):
-        self.recipe, self.objective, self.examples, self.steps = recipe, objective, examples, steps
+    def __init__(self, recipe: Recipe, objective: Objective, state: np.ndarray, steps: int):
+        self.recipe, self.objective, self.steps = recipe, objective, steps
         self.architecture = recipe.architecture(objective.outputs)
         self._dropout = [layer.dropout for layer in recipe.hidden]
+        self._waiting, self._tally = [], Tally.zeros()
         self._copy(state)
 
     def _copy(self, state: np.ndarray) -> None:
@@ -73,19 +74,30 @@ class Learner:
         self._layers, self._gradients = self.architecture.layers(bench[0]), self.architecture.layers(bench[3])
         self._flat = [self.architecture.learned(matrix) for matrix in bench]
 
-    def epoch(self, rng: np.random.Generator) -> Tally:
-        """One pass in shuffled batches. The tallied loss is the mean batch loss, weighted by batch size."""
-        numbers, places, labels, _ = self.examples.take(rng.permutation(len(self.examples.labels)))
-        bounds = [*range(0, len(labels), self.recipe.batch_size), len(labels)]
-        if any(self.architecture.normalized) and len(bounds) > 2 and bounds[-1] - bounds[-2] == 1:
-            del bounds[-2]  # A single row has no variance to be normalised by.
+    def feed(self, window: Examples, rng: np.random.Generator) -> None:
+        """Learn from some rows in shuffled batches. The last rows wait, so only an epoch's last batch is short."""
+        rows = Examples.joined([*self._waiting, window.take(rng.permutation(len(window.labels)))])
+        ready = max(len(rows.labels) // self.recipe.batch_size - 1, 0) * self.recipe.batch_size
+        self._waiting = [rows.take(slice(ready, None))]
+        if ready:
+            self._learn(rows.take(slice(ready)), rng)
+
+    def end_epoch(self, rng: np.random.Generator) -> Tally:
+        """Learn from the waiting rows. The epoch's tallied loss is the mean batch loss, weighted by batch size."""
+        self._learn(self._waiting.pop(), rng)
+        tally, self._tally = Tally(*self._tally), Tally.zeros()
+        return tally
+
+    def _learn(self, rows: Examples, rng: np.random.Generator) -> None:
+        numbers, places, labels, _ = rows
+        bounds = [*self.recipe.batch_starts(len(labels)), len(labels)]
         sizes, weights = np.diff(bounds), self.objective.weights(labels)
         shares = weights / np.repeat(np.add.reduceat(weights, bounds[:-1]), sizes)
         outputs = np.empty((len(labels), self.objective.outputs))
         for start, stop in pairwise(bounds):
             batch = slice(start, stop)
             outputs[batch] = self._step(numbers[batch], places[batch], labels[batch], shares[batch, None], rng)
-        return self.objective.tally(outputs, labels, shares * np.repeat(sizes, sizes))
+        self._tally += self.objective.tally(outputs, labels, shares * np.repeat(sizes, sizes))
 
     def _step(self, numbers, places, labels, shares, rng) -> np.ndarray:
         x = expand(numbers, places, len(self._layers[0].weights))
@@ -103,19 +115,22 @@ class Learner:
 class SparseLearner(Learner):
     """A :class:`Learner` whose steps cost the same however many one-hot inputs there are.
 
-    It holds only the rows of the inputs that its examples set, and each step works only on those of its
+    It holds only the rows of the inputs that its examples can set, and each step works only on those of its
     batch. Adam also moves the other rows, by decay and leftover momentum; that has a closed form and is
     applied when a row is next used.
     """
 
+    def __init__(
+        self, recipe: Recipe, objective: Objective, state: np.ndarray, steps: int, inputs: np.ndarray, per_batch: int
+    ):
+        """``inputs`` are those that it holds, of which one batch uses ``per_batch`` at most."""
+        self._inputs, self._seats = inputs, min(len(inputs), per_batch)
+        super().__init__(recipe, objective, state, steps)
+
     def _copy(self, state: np.ndarray) -> None:
-        numbers, fields = self.examples.numbers.shape[1], self.examples.places.shape[1]
-        tail = self.architecture.tail_rows
-        used, places = narrow(self.examples.places, numbers)
-        self.examples = self.examples._replace(places=places)
+        used, tail = self._inputs, self.architecture.tail_rows
         self.rows = np.concatenate([used, np.arange(state.shape[1] - tail, state.shape[1])])
         self.state = state.take(self.rows, axis=1)
-        self._seats = min(len(used), numbers + fields * (self.recipe.batch_size + 1))
         self._bench = _aligned_zeros((4, self._seats + tail, state.shape[2]), state.dtype)
         self._bench[:3, -tail:] = state[:, -tail:]
         # Per input: the steps it sat out, how far a unit of momentum carried it, and that sum weighted by epsilon.
@@ -125,8 +140,12 @@ class SparseLearner(Learner):
     def idling(self) -> np.ndarray:
         return self._idling(-1)
 
-    def epoch(self, rng: np.random.Generator) -> Tally:
-        tally, inputs = super().epoch(rng), self._missed.shape[1] - 1
+    def feed(self, window: Examples, rng: np.random.Generator) -> None:
+        held_at = np.where(window.places < 0, -1, np.searchsorted(self._inputs, window.places))
+        super().feed(window._replace(places=held_at), rng)
+
+    def end_epoch(self, rng: np.random.Generator) -> Tally:
+        tally, inputs = super().end_epoch(rng), len(self._inputs)
         self.state[:, inputs:] = self._bench[:3, self._seats :]
         for start in range(0, inputs, max(self._seats, 1)):
             some = slice(start, min(start + self._seats, inputs))
@@ -164,8 +183,18 @@ class SparseLearner(Learner):
         self._missed[:, inputs] = 0
 
 
-def learner_for(recipe: Recipe, objective: Objective, examples: Examples, state: np.ndarray, steps: int) -> Learner:
-    """The sparse learner for wide inputs, unless an L2 term gives even the unused ones a gradient."""
-    inputs = state.shape[1] - recipe.architecture(objective.outputs).tail_rows
-    kind = SparseLearner if inputs > DENSE_INPUTS and not recipe.optimizer.l2 else Learner
-    return kind(recipe, objective, examples, state, steps)
+def learns_sparsely(optimizer: Adam, inputs: int) -> bool:
+    """Wide inputs do, unless an L2 term gives even the unused ones a gradient."""
+    return inputs > DENSE_INPUTS and not optimizer.l2
+
+
+def learner_for(
+    recipe: Recipe, objective: Objective, examples: Examples, state: np.ndarray, steps: int, streaming: bool = False
+) -> Learner:
+    """A learner for these examples or, if it is ``streaming``, for any others like them too."""
+    inputs, numbers = state.shape[1] - recipe.architecture(objective.outputs).tail_rows, examples.numbers.shape[1]
+    if not learns_sparsely(recipe.optimizer, inputs):
+        return Learner(recipe, objective, state, steps)
+    held = np.arange(inputs) if streaming else narrow(examples.places, numbers)[0]
+    per_batch = numbers + examples.places.shape[1] * (recipe.batch_size + 1)
+    return SparseLearner(recipe, objective, state, steps, held, per_batch)

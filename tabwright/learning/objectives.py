@@ -15,6 +15,11 @@ class Tally(NamedTuple):
     weight: float
     loss: float
     score: float
+    error: float
+
+    @property
+    def mean_loss(self) -> float:
+        return float(self.loss / self.weight)
 
     @classmethod
     def zeros(cls, *shape: int) -> np.ndarray:
@@ -38,6 +43,10 @@ class Objective:
     def weights(self, labels: np.ndarray) -> np.ndarray:
         return np.ones(len(labels))
 
+    def errors(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each prediction minus its label. Their mean shows whether a network aims too high or too low."""
+        return outputs[:, 0] - labels
+
     def score_terms(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         return (outputs[:, 0] - labels) ** 2
 
@@ -46,8 +55,8 @@ class Objective:
 
     def tally(self, outputs: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> Tally:
         weights = self.weights(labels) if weights is None else weights
-        loss = weights @ self.losses(outputs, labels)
-        return Tally(len(labels), weights.sum(), loss, self.score_terms(outputs, labels).sum())
+        loss, score = weights @ self.losses(outputs, labels), self.score_terms(outputs, labels).sum()
+        return Tally(len(labels), weights.sum(), loss, score, self.errors(outputs, labels).sum())
 
 
 @dataclass(frozen=True)
@@ -74,6 +83,9 @@ class CrossEntropy(Objective):
     def weights(self, labels):
         return np.asarray(self.class_weights)[labels.astype(np.intp)]
 
+    def errors(self, outputs, labels):
+        return outputs.argmax(axis=1) - labels
+
     def score_terms(self, outputs, labels):
         return outputs.argmax(axis=1) == labels
 

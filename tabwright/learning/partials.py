@@ -1,8 +1,9 @@
-"""Adds up or averages the matrices that tasks produce, in a tree of shuffles.
+"""Adds up the matrices that workers produce: first inside tasks, then in a tree of shuffles.
 
-Matrices are cut into pieces by row, and each piece is merged on its own, from a bounded number of
-copies at a time. No process ever holds a copy for each of many workers. Copies are merged in a
-fixed order, so the result is the same to the last bit whichever task ends first or runs twice.
+The brackets of every sum follow from the workers' numbers alone: four neighbours are added in turn, then four such
+sums, and so on. The result is therefore the same to the last bit, whichever task takes over a branch of that tree,
+ends first or runs twice. Matrices travel in pieces of a few rows, and no process meets more than a bounded number of
+copies of a piece.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,79 +23,96 @@ from pyspark.sql import functions as F
 
 from tabwright.session import unless_configured
 
-PIECE_SCHEMA = "name STRING, piece BIGINT, source BIGINT, payload BINARY"
-_LABELS = ("name", "piece", "source")
-
+PIECE_SCHEMA = "run BIGINT, piece BIGINT, source BIGINT, payload BINARY"
 PIECE_BYTES = 1 << 20
+BRANCHES = 4
+# A power of BRANCHES.
 FAN_IN = 64
 COLLECT_BYTES = 128 << 20
 
 # Left to the garbage collector, the shuffle files of a thousand epochs would fill the executors' disks.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Summand = TypeVar("Summand")
 
 
 class Partial(NamedTuple):
-    """Some rows of a matrix. With ``weights``, copies of a row are averaged; without, they are added."""
-
-    rows: np.ndarray
-    values: np.ndarray
-    weights: np.ndarray | None = None
-
-    @classmethod
-    def of_sums(cls, sums: Sequence[Sequence[float]]) -> Partial:
-        return cls(np.arange(len(sums)), np.array(sums, np.float64))
-
-
-def _piece(name: str, piece: int, source: int, partial: Partial) -> pa.RecordBatch:
-    payload = pickle.dumps(tuple(partial), pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch({"name": [name], "piece": [piece], "source": [source], "payload": [payload]})
-
-
-def to_pieces(name: str, source: int, partial: Partial) -> Iterator[pa.RecordBatch]:
-    """Cut a task's partial result, whose rows ascend, into rows of :data:`PIECE_SCHEMA`."""
-    pieces = partial.rows // max(PIECE_BYTES // partial.values[0].nbytes, 1)
-    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(pieces)) + 1), len(pieces)]):
-        part = Partial(*(None if array is None else array[start:stop] for array in partial))
-        yield _piece(name, int(pieces[start]), source, part)
-
-
-def _merge(payloads: Iterable[pa.BinaryScalar]) -> Partial:
-    copies = [Partial(*pickle.loads(payload.as_buffer())) for payload in payloads]
-    if len(copies) == 1:
-        return copies[0]
-    rows = np.unique(np.concatenate([copy.rows for copy in copies]))
-    places = [slice(None) if len(copy.rows) == len(rows) else np.searchsorted(rows, copy.rows) for copy in copies]
-    values, weights = np.zeros((len(rows), copies[0].values.shape[1]), copies[0].values.dtype), None
-    if copies[0].weights is not None:
-        weights = np.zeros(len(rows))
-        for copy, at in zip(copies, places):
-            weights[at] += copy.weights
-    for copy, at in zip(copies, places):
-        share = 1 if weights is None else (copy.weights / weights[at]).astype(values.dtype)[:, None]
-        values[at] += copy.values * share
-    return Partial(rows, values, weights)
-
-
-def _merge_group(key, copies):
-    name, piece, group = (scalar.as_py() for scalar in key)
-    payloads = (copies["payload"][place] for place in np.argsort(copies["source"].to_numpy()))
-    return pa.Table.from_batches([_piece(name, piece, group, _merge(payloads))])
-
-
-def combine(pieces: DataFrame, sources: int, results: Mapping[str, np.ndarray]) -> None:
-    """Merge the pieces of sources numbered from 0 into the ``results`` of the same name.
-
-    Rows that no source sent stay as they are.
-    """
-    bytes_per_source = sum(result.nbytes for result in results.values())
-    with unless_configured(pieces.sparkSession, _RELEASE_SHUFFLES):
-        while sources > FAN_IN or (sources > 1 and sources * bytes_per_source > COLLECT_BYTES):
-            grouped = pieces.withColumn("group", F.expr(f"source DIV {FAN_IN}")).groupBy("name", "piece", "group")
-            pieces, sources = grouped.applyInArrow(_merge_group, PIECE_SCHEMA), math.ceil(sources / FAN_IN)
-        table = pieces.toArrow()
-    copies = defaultdict(dict)
-    for name, piece, source, payload in zip(*(table[column].to_pylist() for column in _LABELS), table["payload"]):
-        copies[name, piece][source] = payload
-    for (name, _), payloads in copies.items():
-        merged = _merge(payloads[source] for source in sorted(payloads))
-        results[name][merged.rows] = merged.values
+    """A share of a sum: a few ``totals``, and the ``values`` of some ascending ``rows`` of one or more matrices."""
+
+    totals: np.ndarray
+    rows: np.ndarray = np.zeros(0, np.int64)
+    values: Sequence[np.ndarray] = ()
+
+
+def add(left: Partial, right: Partial) -> Partial:
+    """The sum of two shares. ``left`` is used up."""
+    rows, values = np.union1d(left.rows, right.rows), []
+    at_left, at_right = np.searchsorted(rows, left.rows), np.searchsorted(rows, right.rows)
+    for some, more in zip(left.values, right.values):
+        total = some
+        if len(some) < len(rows):
+            total = np.zeros((len(rows), some.shape[1]), some.dtype)
+            total[at_left] = some
+        total[slice(None) if len(more) == len(rows) else at_right] += more
+        values.append(total)
+    return Partial(left.totals + right.totals, rows, values)
+
+
+def tree_sum(parts: Iterable[tuple[int, Summand]], span: int, plus: Callable[[Summand, Summand], Summand]) -> Summand:
+    """Add parts whose numbers ascend within one branch of ``span`` sources. One sum per level is held at a time."""
+    while span > 1:
+        branches = groupby(parts, lambda part: part[0] // BRANCHES)
+        parts = ((number, reduce(plus, (part for _, part in branch))) for number, branch in branches)
+        span //= BRANCHES
+    ((_, total),) = parts
+    return total
+
+
+def _piece(run: int, piece: int, source: int, partial: Partial) -> pa.RecordBatch:
+    payload = pa.py_buffer(pickle.dumps(tuple(partial), pickle.HIGHEST_PROTOCOL))
+    cell = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.int32([0, len(payload)])), payload])
+    return pa.record_batch({"run": [run], "piece": [piece], "source": [source], "payload": cell})
+
+
+def to_pieces(run: int, source: int, partial: Partial, firsts: Sequence[int] = (0,)) -> Iterator[pa.RecordBatch]:
+    """Cut a share into rows of :data:`PIECE_SCHEMA` that begin at the matrix rows ``firsts``. Each has the totals."""
+    cuts = pairwise([*np.searchsorted(partial.rows, firsts), len(partial.rows)])
+    for piece, (start, stop) in enumerate(cuts):
+        values = [matrix[start:stop] for matrix in partial.values]
+        yield _piece(run, piece, source, Partial(partial.totals, partial.rows[start:stop], values))
+
+
+def merged(copies: pa.Table) -> Partial:
+    """The sum of the copies of one piece that come from one branch of :data:`FAN_IN` sources."""
+    sources, payloads = copies["source"].to_numpy(), copies["payload"]
+    parts = ((sources[at], Partial(*pickle.loads(payloads[at].as_buffer()))) for at in np.argsort(sources))
+    return tree_sum(parts, FAN_IN, add)
+
+
+def _merge_branch(key, copies):
+    return pa.Table.from_batches([_piece(*(scalar.as_py() for scalar in key), merged(copies))])
+
+
+def summed(pieces: DataFrame, sources: int, leave: int) -> DataFrame:
+    """Merge the pieces of sources numbered from 0 until at most ``leave`` copies of each are left."""
+    while sources > min(leave, FAN_IN):
+        branches = pieces.withColumn("branch", F.expr(f"source DIV {FAN_IN}")).groupBy("run", "piece", "branch")
+        pieces, sources = branches.applyInArrow(_merge_branch, PIECE_SCHEMA), math.ceil(sources / FAN_IN)
+    return pieces
+
+
+def collect_sums(pieces: DataFrame, sources: int, bytes_per_source: int = 1) -> dict[int, Partial]:
+    """Fetch the whole sum of each run that has any pieces."""
+    with unless_configured(pieces.sparkSession, RELEASE_SHUFFLES):
+        # The setting is read when a DataFrame is made, so a new one must be made here.
+        table = summed(pieces.select("*"), sources, max(COLLECT_BYTES // bytes_per_source, 1)).toArrow()
+    copies, parts = defaultdict(list), defaultdict(list)
+    for place, key in enumerate(zip(table["run"].to_pylist(), table["piece"].to_pylist())):
+        copies[key].append(table.slice(place, 1))
+    for run, piece in sorted(copies):
+        parts[run].append(merged(pa.concat_tables(copies[run, piece])))
+    sums = {}
+    for run, own in parts.items():
+        totals, rows, values = zip(*own)
+        sums[run] = Partial(totals[0], np.concatenate(rows), [np.concatenate(matrix) for matrix in zip(*values)])
+    return sums

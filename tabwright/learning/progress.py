@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.learning.arrays import read_arrays, write_arrays
+from tabwright.learning.objectives import Objective, Tally
 from tabwright.learning.recipes import Schedule
+from tabwright.learning.state import KEPT_SCHEMA
+from tabwright.operators.bounded import small_table
 from tabwright.operators.features import Features
 from tabwright.sources.fitted import FEATURE_PIECES, load_features, save_features
-from tabwright.sources.storage import Versions, child
+from tabwright.sources.storage import Versions, child, escape_glob, write_table
 
 
 class EpochScore(NamedTuple):
@@ -25,17 +26,21 @@ class EpochScore(NamedTuple):
     row_count: int
     loss: float
     score: float
+    mean_error: float
     learning_rate: float
 
+    @classmethod
+    def of(cls, epoch: int, phase: str, tally: Tally, objective: Objective, learning_rate: float) -> EpochScore:
+        measures = tally.mean_loss, objective.score(tally), float(tally.error / tally.rows)
+        return cls(epoch, phase, int(tally.rows), *measures, learning_rate)
+
 
 @dataclass
 class Progress:
-    """All that a run needs to go on. ``state`` stacks the parameter matrix and its two Adam moments."""
+    """All that a run needs to go on, besides its weights and moments."""
 
-    state: np.ndarray
     schedule: Schedule
     epoch: int = 0
-    steps: int = 0
     history: list[EpochScore] = field(default_factory=list)
 
 
@@ -54,23 +59,29 @@ class Checkpoints:
         save_features(spark, features, versions.path(versions.next()))
         return features
 
-    def save(self, spark: SparkSession, identity: str, runs: Sequence[Progress]) -> None:
-        notes = {"identity": identity, "runs": [(run.schedule, run.epoch, run.steps, run.history) for run in runs]}
-        arrays = {f"state_{no}": run.state for no, run in enumerate(runs)}
+    def is_due(self, finished: range, last_epoch: int) -> bool:
+        return any(epoch % self.every == 0 or epoch == last_epoch for epoch in finished)
+
+    def save(self, identity: str, runs: Sequence[Progress], state: DataFrame) -> None:
+        """Copy the table of weights and moments, with one more row for the ``notes``."""
+        spark = state.sparkSession
+        notes = {"identity": identity, "runs": [(run.schedule, run.epoch, run.history) for run in runs]}
+        noted = small_table(spark, [(json.dumps(notes),)], {"notes": "STRING"})
         versions = Versions(spark, str(self.folder))
-        write_arrays(spark, {**arrays, "notes": np.array([json.dumps(notes).encode()])}, versions.path(versions.next()))
+        write_table(state.unionByName(noted, allowMissingColumns=True), versions.path(versions.next()))
 
-    def restore(self, spark: SparkSession, identity: str) -> list[Progress] | None:
+    def restore(self, spark: SparkSession, identity: str) -> tuple[list[Progress], DataFrame] | None:
         """The newest complete checkpoint, if any. ``identity`` names the rows and settings it must be for."""
         versions = Versions(spark, str(self.folder))
         newest = versions.newest()
         if newest is None:
             return None
-        arrays = read_arrays(spark, versions.path(newest))
-        notes = json.loads(arrays["notes"][0])
-        if notes["identity"] != identity:
+        stored = spark.read.schema(f"{KEPT_SCHEMA}, notes STRING").parquet(escape_glob(versions.path(newest)))
+        notes = json.loads(stored.selectExpr("coalesce(max(notes), '{}')").first()[0])
+        if notes.get("identity") != identity:
             raise ValueError(f"the checkpoints in {self.folder} belong to other rows or settings")
-        return [
-            Progress(arrays[f"state_{no}"], Schedule(*schedule), epoch, steps, [EpochScore(*s) for s in history])
-            for no, (schedule, epoch, steps, history) in enumerate(notes["runs"])
+        runs = [
+            Progress(Schedule(*schedule), epoch, [EpochScore(*score) for score in history])
+            for schedule, epoch, history in notes["runs"]
         ]
+        return runs, stored.where("notes IS NULL").drop("notes")

@@ -12,6 +12,7 @@ from tabwright.learning.network import Architecture
 from tabwright.operators.splits import SEED
 
 FIRST_BETA, SECOND_BETA, ADAM_EPSILON = 0.9, 0.999, 1e-8
+WORKERS = 8
 _CLIP_EPSILON = 1e-6
 # An update works on this many values at a time, so that its dozen passes over them stay in the CPU cache.
 _CACHED_VALUES = 36_000
@@ -83,6 +84,10 @@ class Plateau:
             return Schedule(state.learning_rate, state.best_loss, state.stalled_epochs + 1)
         return Schedule(max(state.learning_rate * self.factor, self.min_rate), state.best_loss, 0)
 
+    def steady_epochs(self, state: Schedule) -> float:
+        """How many of the next epochs are sure to run at the current rate, whatever their losses."""
+        return math.inf if state.learning_rate == self.min_rate else self.patience + 1 - state.stalled_epochs
+
 
 @dataclass(frozen=True)
 class Hidden:
@@ -98,8 +103,15 @@ class Recipe:
     """How to train a network. Derive variants of a preset with ``dataclasses.replace``.
 
     ``workers`` is how many copies of the network train side by side, and they are averaged after every
-    ``epochs_per_average`` epochs. These settings and the rows decide the model; the cluster, memory limits and
-    other networks in the same job do not. See :meth:`for_rows` for the default number of workers.
+    ``epochs_per_average`` epochs, and wherever a ``plateau`` could cut the rate. Any number of workers can train on
+    any number of rows. To keep a cluster busy, name at least one per core, or name ``rows_per_worker``, which adds
+    workers as the rows grow. A worker shuffles about ``shuffle_rows`` rows at a time.
+
+    ``start_at_mean`` starts the output's bias at the mean training label. A network that has to build that level from
+    its hidden units instead leans on their dropout noise, which lifts every ReLU's mean, and so predicts too low
+    once dropout is off.
+
+    These settings and the rows decide the model; the cluster, memory limits and other networks in the same job do not.
     """
 
     hidden: tuple[Hidden, ...]
@@ -108,30 +120,28 @@ class Recipe:
     optimizer: Adam = Adam()
     plateau: Plateau | None = None
     seed: int = SEED
-    workers: int | None = None
+    workers: int = WORKERS
+    rows_per_worker: int | None = None
     epochs_per_average: int = 1
-    batches_per_worker: int = 1024
+    shuffle_rows: int = 1 << 18
+    start_at_mean: bool = False
 
     def __post_init__(self):
-        counts = [self.epochs, self.batch_size, self.epochs_per_average, self.batches_per_worker]
+        counts = [self.epochs, self.batch_size, self.workers, self.epochs_per_average, self.shuffle_rows]
         counts += [layer.units for layer in self.hidden]
-        if min(counts) < 1 or (self.workers is not None and self.workers < 1):
-            raise ValueError("epochs, batch size, units and workers must be positive")
+        if min(counts) < 1 or (self.rows_per_worker is not None and self.rows_per_worker < 1):
+            raise ValueError("epochs, batch size, units, workers and their rows must be positive")
         if not all(0 <= layer.dropout < 1 for layer in self.hidden):
             raise ValueError("dropout must be at least 0 and below 1")
-        if self.plateau and self.epochs_per_average > 1:
-            raise ValueError("a plateau schedule is steered by the average, so it needs one after every epoch")
 
     def for_rows(self, rows: int) -> Recipe:
-        """This recipe with a number of workers, if it names none.
+        """This recipe with as many more workers as ``rows_per_worker`` asks for."""
+        return replace(self, workers=max(self.workers, math.ceil(rows / (self.rows_per_worker or math.inf))))
 
-        That is the largest power of two up to a quarter of the square root of the number of batches, which keeps
-        averaged local steps converging (Stich, 2019), but enough for none to get over ``batches_per_worker``. So
-        on large data the workers grow in step with the rows, and an epoch takes no longer.
-        """
-        batches = max(rows / self.batch_size, 1)
-        by_root = 2 ** max(int(math.log2(batches) / 2) - 2, 0)
-        return replace(self, workers=self.workers or max(by_root, math.ceil(batches / self.batches_per_worker)))
+    def batch_starts(self, rows: int) -> range:
+        """Where the batches of some rows begin. A lone last row has no variance to be normalised by and gets none."""
+        lone = rows > 1 and any(layer.batch_norm for layer in self.hidden)
+        return range(0, rows - lone, self.batch_size)
 
     def architecture(self, outputs: int) -> Architecture:
         widths = (*(layer.units for layer in self.hidden), outputs)
@@ -154,4 +164,5 @@ ROBUST_REGRESSOR = Recipe(
     batch_size=128,
     optimizer=Adam(rate=0.001, decay=0.01, clip_norm=1.0),
     plateau=Plateau(),
+    start_at_mean=True,
 )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -90,11 +91,22 @@ def compare_models(
     return reduce(DataFrame.union, summaries) if summaries else no_rows(registry.sparkSession, columns)
 
 
-def newest_model(registry: DataFrame, task: str, fill: float | None = None) -> Model | None:
+class Entry(NamedTuple):
+    model_id: int
+    model: Model
+
+
+def newest_entry(registry: DataFrame, task: str, fill: float | None = None) -> Entry | None:
     """The complete model of a task that has the highest ``model_id``, if there is any."""
     entries = complete_entries(registry, task)
     sizes = dict(_newest_sizes(entries).take(1))
-    return _fetch(entries, sizes, fill).popitem()[1] if sizes else None
+    return Entry(*_fetch(entries, sizes, fill).popitem()) if sizes else None
+
+
+def newest_model(registry: DataFrame, task: str, fill: float | None = None) -> Model | None:
+    """The model of :func:`newest_entry`."""
+    entry = newest_entry(registry, task, fill)
+    return entry and entry.model
 
 
 def registry_entry(spark: SparkSession, model: Model, model_id: int, task: str) -> DataFrame:

@@ -1,0 +1,197 @@
+"""What tasks compute between two averages: the workers' epochs, their mean, and the scores of that mean.
+
+There is one rule at every size and width: after a round, every parameter is the mean of all workers' copies, weighted
+by their rows. A worker need not send the weights of indicators that its rows never set, since its copy of those has a
+closed form. Inside a round, the network after an epoch is that same mean, which is scored but not handed back.
+
+Tasks draw their randomness from the seed, the fold, the epoch and the worker, so one that runs again returns the same.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from tabwright.learning.blocks import NO_FOLD, Examples
+from tabwright.learning.crews import Matrices, Passes, Shares
+from tabwright.learning.local_steps import IDLING_TERMS, learner_for, sit_out
+from tabwright.learning.network import Network
+from tabwright.learning.objectives import Objective, Tally
+from tabwright.learning.partials import Partial
+from tabwright.learning.recipes import Adam, Recipe
+from tabwright.learning.state import with_moments
+
+# A worker logs for every epoch its presence, which is its rows and its idling times its rows, and then its tally.
+_PRESENCE, _TALLY = slice(1 + IDLING_TERMS), slice(1 + IDLING_TERMS, None)
+
+
+@dataclass(frozen=True)
+class Run:
+    """One network to train. It is validated on ``fold`` and trained on the other folds, or on all rows.
+
+    Without ``curve``, only the last epoch is scored. Training scores normally come from the batches as
+    they were learned; ``rescore`` measures them after the epoch instead, without dropout. An
+    ``optimizer`` replaces the recipe's.
+    """
+
+    objective: Objective
+    fold: int | None = None
+    curve: bool = True
+    rescore: bool = False
+    optimizer: Adam | None = None
+
+    def trains_on(self, folds: np.ndarray) -> np.ndarray:
+        """Which rows it learns from. Rows in no fold serve only a run on all rows."""
+        return np.full(len(folds), True) if self.fold is None else (folds != self.fold) & (folds != NO_FOLD)
+
+    def rng(self, recipe: Recipe, epoch: int = 0, worker: int = 0) -> np.random.Generator:
+        """The randomness of one worker's epoch; epoch 0 draws the initial weights."""
+        return np.random.default_rng([recipe.seed % 2**64, 0 if self.fold is None else self.fold + 1, epoch, worker])
+
+    def scores(self, epoch: int, recipe: Recipe) -> bool:
+        """Whether the epoch gets an entry in the history."""
+        return self.curve or recipe.plateau is not None or epoch == recipe.epochs
+
+    def initial_weights(self, recipe: Recipe, inputs: int, mean_label: float) -> np.ndarray:
+        network = Network.initial(recipe.architecture(self.objective.outputs), inputs, self.rng(recipe))
+        if recipe.start_at_mean:
+            network.layers[-1].bias[:] = mean_label
+        return network.matrix
+
+
+class Census(NamedTuple):
+    """Sums over a run's training rows: of 1, of the label, and of the batches that the row's worker has."""
+
+    rows: float = 0
+    labels: float = 0
+    batches: float = 0
+
+    @property
+    def mean_label(self) -> float:
+        return self.labels / max(self.rows, 1)
+
+    def steps_after(self, epoch: int, epochs_per_average: int) -> int:
+        """The steps that the averaged network counts as taken. Each round adds the workers' mean, rounded."""
+        (rounds, rest), per_epoch = divmod(epoch, epochs_per_average), self.batches / max(self.rows, 1)
+        return rounds * round(epochs_per_average * per_epoch) + round(rest * per_epoch)
+
+
+def take_census(runs: Sequence[Run], recipe: Recipe, _worker: int, own: range, passes: Passes, _: Matrices) -> Shares:
+    """Work: each run's :class:`Census`."""
+    sums = {no: np.zeros(2) for no in own}
+    for window in next(passes):
+        for no in own:
+            labels = window.labels[runs[no].trains_on(window.folds)]
+            sums[no] += len(labels), labels.sum()
+    return {no: Partial(np.append(two, two[0] * len(recipe.batch_starts(int(two[0]))))) for no, two in sums.items()}
+
+
+class Course(NamedTuple):
+    """A run as a round finds it: the recipe at its current rate, its steps so far, and its training rows in all."""
+
+    run: Run
+    recipe: Recipe
+    steps: int
+    rows: float
+
+    def scored(self, epochs: range) -> list[int]:
+        return [epoch for epoch in epochs if self.run.scores(epoch, self.recipe)]
+
+
+class _Copy:
+    """One worker's copy of one network. It is made when the first of the worker's training rows arrive."""
+
+    def __init__(self, course: Course, state: np.ndarray, streaming: bool):
+        self._course, self._state, self._streaming = course, state, streaming
+        self._learner, self._earlier, self._log = None, [], []
+
+    def feed(self, window: Examples, rng: np.random.Generator) -> None:
+        run, recipe, steps, _ = self._course
+        own = window.take(run.trains_on(window.folds))
+        if not len(own.labels):
+            return
+        self._learner = self._learner or learner_for(recipe, run.objective, own, self._state, steps, self._streaming)
+        self._learner.feed(own, rng)
+
+    def end_epoch(self, rng: np.random.Generator, keep_weights: bool) -> None:
+        if learner := self._learner:
+            tally = learner.end_epoch(rng)
+            self._log.append([*tally.rows * np.array([1, *learner.idling()]), *tally])
+            if keep_weights:
+                self._earlier.append(learner.state[0].copy())
+
+    def share(self) -> Partial | None:
+        """Its part of the means: weights, moments and earlier weights, and last its presence in each of its rows."""
+        if not self._learner:
+            return None
+        log, rows, matrices = np.array(self._log), self._learner.rows, [*self._learner.state, *self._earlier]
+        for matrix in matrices:
+            matrix *= matrix.dtype.type(log[0, 0] / self._course.rows)
+        return Partial(log, rows, [*matrices, np.tile(log[:, _PRESENCE].ravel(), (len(rows), 1))])
+
+
+@dataclass(frozen=True)
+class Round:
+    """Some ``epochs`` of all ``courses``. ``streaming`` workers have several windows, and hold all inputs."""
+
+    courses: Sequence[Course]
+    epochs: range
+    streaming: bool
+
+    def learn(self, worker: int, own: range, passes: Passes, states: Matrices) -> Shares:
+        """Work: train a copy of each network through the epochs. All copies share each read of a window."""
+        states.update({no: with_moments(states[no]) for no in own})
+        copies = {no: _Copy(self.courses[no], states[no], self.streaming) for no in own}
+        for epoch, windows in zip(self.epochs, passes):
+            rngs = {no: self.courses[no].run.rng(self.courses[no].recipe, epoch, worker) for no in own}
+            for window in windows:
+                for no, copy in copies.items():
+                    copy.feed(window, rngs[no])
+            for no, copy in copies.items():
+                copy.end_epoch(rngs[no], keep_weights=epoch in self.courses[no].scored(self.epochs[:-1]))
+        return {no: share for no, copy in copies.items() if (share := copy.share()) is not None}
+
+    def average(self, no: int, start: np.ndarray, total: Partial | None) -> np.ndarray:
+        """Some rows' weights, moments and earlier weights: the workers' ``total``, plus the share of silent ones."""
+        earlier = self.courses[no].scored(self.epochs[:-1])
+        if total is None:
+            return np.concatenate([start, *[start[:1]] * len(earlier)])
+        means = np.zeros((len(start) + len(earlier), *start.shape[1:]), start.dtype)
+        present = np.zeros((start.shape[1], total.values[-1].shape[1]))
+        for mean, values in zip([*means, present], total.values):
+            mean[total.rows] = values
+        everyone = total.totals[:, _PRESENCE]
+        rows = np.flatnonzero(present[:, 0] < everyone[0, 0])
+        silent = (everyone - present.reshape(-1, *everyone.shape)[rows]) / everyone[0, 0]
+        for epoch, matrices in zip([self.epochs[-1], *earlier], np.split(means, range(len(start), len(means)))):
+            idled = start[:, rows]
+            sit_out(idled, silent[:, self.epochs.index(epoch), 1:].T)
+            matrices[:, rows] += idled[: len(matrices)]
+        return means
+
+    def score(self, _worker: int, own: range, passes: Passes, means: Matrices) -> Shares:
+        """Work: per scored epoch, the tallies of the averaged network on the training and the validation rows."""
+        tallies = {no: Tally.zeros(len(self.courses[no].scored(self.epochs)), 2) for no in own}
+        for window in next(passes):
+            for no in own:
+                run, recipe, *_ = self.courses[no]
+                measured = (window.folds == run.fold) | (run.trains_on(window.folds) & run.rescore)
+                numbers, places, labels, folds = window.take(measured)
+                for tally, matrix in zip(tallies[no], means[no]):
+                    outputs = Network(recipe.architecture(run.objective.outputs), matrix).outputs(numbers, places)
+                    phases = folds != run.fold, folds == run.fold
+                    tally += [run.objective.tally(outputs[rows], labels[rows]) for rows in phases]
+        return {no: Partial(tally) for no, tally in tallies.items()}
+
+    def tallies(self, no: int, log: np.ndarray | None, measured: Partial | None) -> Iterator[tuple[int, dict]]:
+        """A run's scored epochs with the tally of each phase that has rows, from the sums of its logs and scores."""
+        course, nothing = self.courses[no], Tally.zeros(2)
+        for place, epoch in enumerate(course.scored(self.epochs)):
+            train, valid = nothing if measured is None else measured.totals[place]
+            if log is not None and not course.run.rescore:
+                train = log.reshape(len(self.epochs), -1)[self.epochs.index(epoch), _TALLY]
+            phases = {"train": Tally(*train), "valid": Tally(*valid)}
+            yield epoch, {phase: tally for phase, tally in phases.items() if tally.rows}

@@ -1,241 +1,156 @@
 """Data-parallel training by local steps and periodic averaging (McDonald et al., 2010; Stich, 2019).
 
-One Spark job per mini-batch would spend its time on scheduling. Instead, each job broadcasts the
-parameters, lets every worker take many steps on its own block, and averages the results, Adam moments
-and normalisation statistics included. With one worker this is ordinary mini-batch training. The
-networks of a cross-validation train in the same jobs and so share every read of the data.
-
-There is one rule at every size and width: after each ``epochs_per_average`` epochs, every parameter becomes
-the mean of all workers' copies, weighted by their rows. A worker need not send the weights of indicators that
-its rows never set, since its copy of those has a closed form. Between two averages, the network after an epoch
-is that same mean, which is scored but not handed back to the workers.
-
-Tasks draw their randomness from the seed, the fold, the epoch and the block, so a task that runs
-again returns the same result.
+One Spark job per mini-batch would spend its time on scheduling. Instead, a round sends each task the parameter rows
+that its blocks use, lets every worker take many steps, and writes the average, Adam moments and normalisation
+statistics included, as the next table of parameters. Only scores come back to the submitting process, which steers
+the learning rate by them. With one worker this is ordinary mini-batch training. The networks of a cross-validation
+train in the same jobs and so share every read of the data.
+
+A round is scored while the next one learns, unless its scores could change the rate of that next round.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from contextlib import closing, contextmanager
+from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
+from pyspark.sql import DataFrame
 
-from tabwright.learning.blocks import NO_FOLD, Blocks, Examples
-from tabwright.learning.local_steps import IDLING_TERMS, learner_for, sit_out
+from tabwright.learning.blocks import Blocks, require_small_parameters
+from tabwright.learning.crews import Crews, Staffing
+from tabwright.learning.local_steps import learns_sparsely
 from tabwright.learning.network import Network
-from tabwright.learning.objectives import Objective, Tally
-from tabwright.learning.partials import Partial
+from tabwright.learning.objectives import Tally
+from tabwright.learning.partials import collect_sums
 from tabwright.learning.progress import Checkpoints, EpochScore, Progress
-from tabwright.learning.recipes import Adam, Recipe, Schedule
+from tabwright.learning.recipes import Recipe, Schedule
+from tabwright.learning.rounds import Census, Course, Round, Run, take_census
+from tabwright.learning.state import Layout, State, initial_rows
+from tabwright.operators.features import Features
+from tabwright.session import Background
 
-# Runs share a job, and finished epochs wait to be scored in one, until their parameters fill this much memory.
-# It decides only how the work is cut into jobs.
-JOB_BYTES = 128 << 20
-_ROWS_AT_ONCE = 64
 
+def _layout(blocks: Blocks, inputs: int, recipe: Recipe, runs: Sequence[Run]) -> Layout:
+    if len({run.objective.outputs for run in runs}) > 1:
+        raise ValueError("networks that train together must have the same number of outputs")
+    if recipe.plateau and recipe.epochs_per_average > 1 and len(runs) > 1:
+        raise ValueError("a rate cut ends a round early, so such a network must train alone or average every epoch")
+    architecture, epochs = recipe.architecture(runs[0].objective.outputs), min(recipe.epochs_per_average, recipe.epochs)
+    earlier = epochs - 1 if any(run.scores(1, recipe) for run in runs) else 0
+    layout = Layout(inputs + architecture.tail_rows, architecture.widths[0], blocks.dtype, 3 + earlier)
+    require_small_parameters(layout.run_bytes // layout.matrices * max(layout.matrices, len(runs)))
+    return layout
 
-@dataclass(frozen=True)
-class Run:
-    """One network to train. It is validated on ``fold`` and trained on the other folds, or on all rows.
 
-    Without ``curve``, only the last epoch is scored. Training scores normally come from the batches as
-    they were learned; ``rescore`` measures them after the epoch instead, without dropout. An
-    ``optimizer`` replaces the recipe's.
-    """
+class Trainer:
+    """Trains some runs of one recipe on the same blocks. Get one from :meth:`started`.
 
-    objective: Objective
-    fold: int | None = None
-    curve: bool = True
-    rescore: bool = False
-    optimizer: Adam | None = None
-
-    def trains_on(self, folds: np.ndarray) -> np.ndarray:
-        """Which rows it learns from. Rows in no fold serve only a run on all rows."""
-        return np.full(len(folds), True) if self.fold is None else (folds != self.fold) & (folds != NO_FOLD)
-
-    def rng(self, recipe: Recipe, epoch: int = 0, block: int = 0) -> np.random.Generator:
-        """The randomness of one epoch on one block; epoch 0 draws the initial weights."""
-        return np.random.default_rng([recipe.seed % 2**64, 0 if self.fold is None else self.fold + 1, epoch, block])
-
-    def scores(self, epoch: int, recipe: Recipe) -> bool:
-        """Whether the epoch gets an entry in the history."""
-        return self.curve or recipe.plateau is not None or epoch == recipe.epochs
-
-
-class _Finished(NamedTuple):
-    """An epoch of a run that still has to be scored."""
-
-    run_no: int
-    epoch: int
-    matrix: np.ndarray
-    learned: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Learning:
-    """Task: advance one run over one block, and return the rows of its state that the block touched."""
-
-    run_no: int
-    run: Run
-    recipe: Recipe
-    steps: int
-    epochs: range
-
-    def __call__(self, block: int, examples: Examples, states: Sequence[np.ndarray]) -> Iterator[tuple[str, Partial]]:
-        own = examples.take(self.run.trains_on(examples.folds))
-        if not len(own.labels):
-            return
-        learner = learner_for(self.recipe, self.run.objective, own, states[self.run_no], self.steps)
-        weights, tallies, idling = np.full(len(learner.rows), float(len(own.labels))), [], []
-        for epoch in self.epochs:
-            tallies.append(learner.epoch(self.run.rng(self.recipe, epoch, block)))
-            if epoch != self.epochs[-1] and self.run.scores(epoch, self.recipe):
-                yield f"{self.run_no}/epoch {epoch}", Partial(learner.rows, learner.state[0].copy(), weights)
-            idling.append([1, *learner.idling()])
-        for no, matrix in enumerate(learner.state):
-            yield f"{self.run_no}/state {no}", Partial(learner.rows, matrix, weights)
-        yield f"{self.run_no}/senders", Partial(learner.rows, np.outer(weights, idling))
-        yield f"{self.run_no}/tallies", Partial.of_sums(tallies)
-        yield f"{self.run_no}/steps", Partial.of_sums([[learner.steps - self.steps]])._replace(weights=weights[:1])
-
-
-def _add_silent_workers(means: np.ndarray, start: np.ndarray, senders: np.ndarray) -> None:
-    """Turn the means over the workers that sent each row into means over all workers.
-
-    ``senders`` holds per row the summed weight and idling of those workers. All of them send the last row.
+    ``epoch`` is the number of finished epochs, ``state`` has their result, and ``progress`` their scores.
     """
-    total = senders[-1]
-    incomplete = np.flatnonzero(senders[:, 0] < total[0])
-    for first in range(0, len(incomplete), _ROWS_AT_ONCE):
-        rows = incomplete[first : first + _ROWS_AT_ONCE]
-        silent, idled = ((total - senders[rows]) / total[0]).T, start[:, rows]
-        sit_out(idled, silent[1:])
-        means[:, rows] = means[:, rows] * (1 - silent[0, :, None]).astype(means.dtype) + idled[: len(means)]
-
-
-class _Round:
-    """One run from one average to the next: its task, and the ``results`` that the workers' parts are merged into."""
-
-    def __init__(self, place: int, run: Run, recipe: Recipe, progress: Progress, epochs: range):
-        optimizer = replace(run.optimizer or recipe.optimizer, rate=progress.schedule.learning_rate)
-        self.work = _Learning(place, run, replace(recipe, optimizer=optimizer), progress.steps, epochs)
-        self._progress, self._state, self._steps = progress, progress.state.copy(), np.zeros((1, 1))
-        self._earlier = {epoch: progress.state[:1].copy() for epoch in epochs[:-1] if run.scores(epoch, recipe)}
-        self._tallies = Tally.zeros(len(epochs))
-        self._senders = np.zeros((progress.state.shape[1], len(epochs) * (1 + IDLING_TERMS)))
-        results = {"tallies": self._tallies, "steps": self._steps, "senders": self._senders}
-        results |= {f"state {no}": matrix for no, matrix in enumerate(self._state)}
-        results |= {f"epoch {epoch}": state[0] for epoch, state in self._earlier.items()}
-        self.results = {f"{place}/{name}": result for name, result in results.items()}
-
-    def finish(self, run_no: int) -> list[_Finished]:
-        """Move the run's progress to the new average, and return the epochs that are to be scored."""
-        work, progress, finished = self.work, self._progress, []
-        means = self._earlier | {work.epochs[-1]: self._state}
-        for epoch, learned, senders in zip(work.epochs, self._tallies, np.hsplit(self._senders, len(work.epochs))):
-            if epoch in means:
-                _add_silent_workers(means[epoch], progress.state, senders)
-            if work.run.scores(epoch, work.recipe):
-                finished.append(_Finished(run_no, epoch, means[epoch][0].copy(), learned))
-        progress.state, progress.epoch = self._state, work.epochs[-1]
-        progress.steps += round(self._steps.item())
-        return finished
-
-
-def _score_block(
-    runs: Sequence[Run], recipe: Recipe, _block: int, examples: Examples, matrices: Sequence[np.ndarray]
-) -> Iterator[tuple[str, Partial]]:
-    """Task: tally each run's matrix on the block's training and validation rows."""
-    for phase in ("train", "valid"):
-        tallies = []
-        for run, matrix in zip(runs, matrices):
-            chosen = examples.folds == run.fold if phase == "valid" else run.trains_on(examples.folds) & run.rescore
-            numbers, places, labels, _ = examples.take(chosen)
-            outputs = Network(recipe.architecture(run.objective.outputs), matrix).outputs(numbers, places)
-            tallies.append(run.objective.tally(outputs, labels))
-        yield phase, Partial.of_sums(tallies)
-
-
-class Trainer:
-    """Trains some runs of one recipe on the same blocks."""
 
     def __init__(
-        self, blocks: Blocks, inputs: int, recipe: Recipe, runs: Sequence[Run], checkpoints: Checkpoints | None = None
+        self, crews: Crews, features: Features, recipe: Recipe, runs: Sequence[Run], checkpoints: Checkpoints | None
     ):
-        self._blocks, self._recipe, self._runs, self._checkpoints = blocks, recipe, runs, checkpoints
-        self._spark = blocks.table.sparkSession
-        self._waiting: list[_Finished] = []
-        restored = None
+        self._crews, self._recipe, self._runs, self._checkpoints = crews, recipe, runs, checkpoints
+        self._spark, inputs, restored = crews.table.sparkSession, features.width, None
+        counted = collect_sums(crews.run(partial(take_census, runs, recipe)), crews.staffing.crews)
+        self._censuses = [Census(*counted[no].totals) if counted else Census() for no in range(len(runs))]
         if checkpoints:
-            self._identity = repr((blocks.fingerprint(), inputs, replace(recipe, epochs=1), list(runs)))
+            self._identity = repr((crews.blocks.fingerprint(), inputs, replace(recipe, epochs=1), list(runs)))
             restored = checkpoints.restore(self._spark, self._identity)
-        self.progress = restored or [self._start(run, inputs) for run in runs]
+        self.progress, kept = restored or self._start(inputs)
+        self.epoch = self.progress[0].epoch
         if self.epoch > recipe.epochs:
             raise ValueError(f"the newest checkpoint is of epoch {self.epoch}, past the {recipe.epochs} asked for")
-
-    @property
-    def epoch(self) -> int:
-        """The number of finished epochs."""
-        return self.progress[0].epoch
-
-    def _start(self, run: Run, inputs: int) -> Progress:
-        matrix = Network.initial(self._recipe.architecture(run.objective.outputs), inputs, run.rng(self._recipe)).matrix
-        state = np.zeros((3, *matrix.shape), matrix.dtype)
-        state[0] = matrix
-        return Progress(state, Schedule((run.optimizer or self._recipe.optimizer).rate))
-
-    def train(self, report: Callable[[], None] | None = None) -> None:
-        """Run the remaining epochs. ``report`` is called after every average, with all histories up to date."""
-        recipe = self._recipe
-        while self.epoch < recipe.epochs:
-            next_average = (self.epoch // recipe.epochs_per_average + 1) * recipe.epochs_per_average
-            epochs = range(self.epoch + 1, min(next_average, recipe.epochs) + 1)
-            self._learn(epochs)
-            last = self.epoch == recipe.epochs
-            store = self._checkpoints and (last or any(epoch % self._checkpoints.every == 0 for epoch in epochs))
-            if last or store or report or self._rate_may_fall():
-                self._score_waiting()
-            if store:
-                self._checkpoints.save(self._spark, self._identity, self.progress)
-            if report:
-                report()
-
-    def _rate_may_fall(self) -> bool:
-        """Whether a schedule would cut its rate now if none of the unscored epochs had improved."""
-        unscored = Counter(finished.run_no for finished in self._waiting)
-        stalled = max(progress.schedule.stalled_epochs + unscored[no] for no, progress in enumerate(self.progress))
-        return self._recipe.plateau is not None and stalled > self._recipe.plateau.patience
-
-    def _learn(self, epochs: range) -> None:
-        run_bytes = max(progress.state.nbytes + len(epochs) * progress.state[0].nbytes for progress in self.progress)
-        per_job = max(JOB_BYTES // run_bytes, 1)
-        for first in range(0, len(self._runs), per_job):
-            together = list(zip(self._runs, self.progress))[first : first + per_job]
-            rounds = [_Round(no, run, self._recipe, progress, epochs) for no, (run, progress) in enumerate(together)]
-            results = {name: result for one in rounds for name, result in one.results.items()}
-            self._blocks.reduce([one.work for one in rounds], [progress.state for _, progress in together], results)
-            for run_no, one in enumerate(rounds, first):
-                self._waiting += one.finish(run_no)
-            if sum(finished.matrix.nbytes for finished in self._waiting) > JOB_BYTES:
-                self._score_waiting()
-
-    def _score_waiting(self) -> None:
-        waiting, self._waiting = self._waiting, []
-        runs = [self._runs[finished.run_no] for finished in waiting]
-        measured = {phase: Tally.zeros(len(waiting)) for phase in ("train", "valid")}
-        if any(run.rescore or run.fold is not None for run in runs):
-            self._blocks.reduce([partial(_score_block, runs, self._recipe)], [w.matrix for w in waiting], measured)
-        for finished, run, train, valid in zip(waiting, runs, measured["train"], measured["valid"]):
-            progress = self.progress[finished.run_no]
-            tallies = {"train": Tally(*(train if run.rescore else finished.learned)), "valid": Tally(*valid)}
-            losses = {phase: float(tally.loss / tally.weight) for phase, tally in tallies.items() if tally.rows}
-            if self._recipe.plateau and "valid" in losses:
-                progress.schedule = self._recipe.plateau.after(progress.schedule, losses["valid"])
-            rate = progress.schedule.learning_rate
-            for phase, loss in losses.items():
-                rows, score = int(tallies[phase].rows), run.objective.score(tallies[phase])
-                progress.history.append(EpochScore(finished.epoch, phase, rows, loss, score, rate))
+        sparse = all(learns_sparsely(run.optimizer or recipe.optimizer, inputs) for run in runs)
+        on_demand = range(features.numbers, inputs) if sparse and crews.blocks.windows == 1 else range(0)
+        self.state = State(crews.layout, crews.with_readers(kept, on_demand))
+
+    @classmethod
+    @contextmanager
+    def started(
+        cls,
+        blocks: Blocks,
+        features: Features,
+        recipe: Recipe,
+        runs: Sequence[Run],
+        checkpoints: Checkpoints | None = None,
+    ) -> Iterator[Trainer]:
+        """A trainer at the newest checkpoint or at fresh weights. Its tables last as long as the ``with`` block."""
+        layout = _layout(blocks, features.width, recipe, runs)
+        cores = blocks.table.sparkSession.sparkContext.defaultParallelism
+        staffing = Staffing.plan(blocks, len(runs), layout.run_bytes, recipe.epochs_per_average, cores)
+        with closing(Crews(blocks, staffing, layout)) as crews:
+            trainer = cls(crews, features, recipe, runs, checkpoints)
+            try:
+                yield trainer
+            finally:
+                trainer.state.discard()
+
+    def _start(self, inputs: int) -> tuple[list[Progress], DataFrame]:
+        recipe, runs, censuses = self._recipe, self._runs, self._censuses
+        weights = [partial(run.initial_weights, recipe, inputs, own.mean_label) for run, own in zip(runs, censuses)]
+        progress = [Progress(Schedule((run.optimizer or recipe.optimizer).rate)) for run in runs]
+        return progress, initial_rows(self._spark, self._crews.layout, weights)
+
+    def train(self, report: Callable[[], None] = lambda: None, pause: bool = False) -> None:
+        """Run the remaining epochs. ``report`` is called after every average, once its scores are in ``progress``.
+
+        Training goes on meanwhile, unless it is to ``pause``.
+        """
+        recipe, steady_until = self._recipe, self._steady_until()
+        with closing(Background(self._spark)) as scoring:
+            while self.epoch < recipe.epochs:
+                last = min((self.epoch // recipe.epochs_per_average + 1) * recipe.epochs_per_average, recipe.epochs)
+                if pause or last > steady_until:
+                    scoring.wait()
+                    steady_until = self._steady_until()
+                earlier, work = self.state, self._learn_until(min(last, steady_until))
+                try:
+                    scoring.wait()
+                finally:
+                    earlier.discard()
+                steady_until = self._steady_until()
+                scoring.start(partial(self._conclude, work, self.state, report))
+            scoring.wait()
+
+    def networks(self) -> list[Network]:
+        """Fetch the networks as they are now."""
+        architecture = self._recipe.architecture(self._runs[0].objective.outputs)
+        return [Network(architecture, matrix) for matrix in self.state.fetch_weights(len(self._runs))]
+
+    def _steady_until(self) -> float:
+        """The last epoch that is sure to run at the current rates, by the scores so far."""
+        plateau = self._recipe.plateau
+        return min(run.epoch + plateau.steady_epochs(run.schedule) for run in self.progress) if plateau else math.inf
+
+    def _learn_until(self, last: int) -> Round:
+        """Run one round."""
+        crews, courses = self._crews, []
+        for run, progress, census in zip(self._runs, self.progress, self._censuses):
+            optimizer = replace(run.optimizer or self._recipe.optimizer, rate=progress.schedule.learning_rate)
+            steps = census.steps_after(self.epoch, self._recipe.epochs_per_average)
+            courses.append(Course(run, replace(self._recipe, optimizer=optimizer), steps, census.rows))
+        work = Round(courses, range(self.epoch + 1, last + 1), streaming=crews.blocks.windows > 1)
+        pieces = crews.run(work.learn, self.state.for_learning(), len(work.epochs), crews.layout.firsts)
+        self.state, self.epoch = self.state.after(pieces, crews.staffing.crews, len(courses), work.average), last
+        return work
+
+    def _conclude(self, work: Round, state: State, report: Callable[[], None]) -> None:
+        """Score a finished round, move the schedules on, and store and report where training stands."""
+        crews, logs, measured = self._crews, state.totals(), {}
+        if any(c.scored(work.epochs) and (c.run.rescore or c.run.fold is not None) for c in work.courses):
+            measured = collect_sums(crews.run(work.score, state.for_scoring()), crews.staffing.crews)
+        for no, (run, progress) in enumerate(zip(self._runs, self.progress)):
+            for epoch, tallies in work.tallies(no, logs.get(no), measured.get(no)):
+                if self._recipe.plateau and "valid" in tallies:
+                    progress.schedule = self._recipe.plateau.after(progress.schedule, tallies["valid"].mean_loss)
+                rate = progress.schedule.learning_rate
+                progress.history += [EpochScore.of(epoch, *phase, run.objective, rate) for phase in tallies.items()]
+            progress.epoch = work.epochs[-1]
+        if self._checkpoints and self._checkpoints.is_due(work.epochs, self._recipe.epochs):
+            self._checkpoints.save(self._identity, self.progress, state.kept())
+        report()

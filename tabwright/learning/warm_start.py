@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabwright.learning.blocks import Blocks, Examples, row_bytes
+from tabwright.learning.blocks import Blocks, Examples, broadcast_parameters, keep_freed_memory, row_bytes, unpack
 from tabwright.learning.model import Model
-from tabwright.learning.network import DENSE_INPUTS, TILE_ROWS, Architecture, Network, backward
+from tabwright.learning.network import DENSE_INPUTS, TILE_ROWS, Network, backward
 from tabwright.learning.objectives import Objective, Tally
-from tabwright.learning.partials import Partial
+from tabwright.learning.partials import PIECE_BYTES, PIECE_SCHEMA, Partial, collect_sums, to_pieces
 from tabwright.learning.recipes import Adam
 from tabwright.operators.bounded import small_table
 
@@ -28,11 +28,9 @@ def _add_to_indicators(gradient: np.ndarray, places: np.ndarray, slope: np.ndarr
     np.add.at(gradient.reshape(-1), cells.ravel(), slope[rows].ravel())
 
 
-def _block_gradient(
-    architecture: Architecture, objective: Objective, _block: int, examples: Examples, matrices: Sequence[np.ndarray]
-) -> Iterator[tuple[str, Partial]]:
-    """Task: one block's share of the loss and of its gradient, not yet divided by the total weight."""
-    network, (numbers, places, labels, _) = Network(architecture, matrices[0]), examples
+def _block_gradient(network: Network, objective: Objective, examples: Examples) -> Partial:
+    """One block's tally and its share of the gradient, not yet divided by the total weight."""
+    architecture, (numbers, places, labels, _) = network.architecture, examples
     weights, outputs = objective.weights(labels), np.empty((len(labels), objective.outputs))
     wide, tail = network.inputs > DENSE_INPUTS, architecture.tail_rows
     multiplied = numbers.shape[1] if wide else network.inputs
@@ -47,8 +45,26 @@ def _block_gradient(
         gradient[-tail:] += local[-tail:]
         if wide:
             _add_to_indicators(gradient, places[tile], slope)
-    yield "gradient", Partial(np.arange(len(gradient)), gradient)
-    yield "tally", Partial.of_sums([objective.tally(outputs, labels)])
+    return Partial(np.array(objective.tally(outputs, labels)), np.arange(len(gradient)), [gradient])
+
+
+def _gradient(blocks: Blocks, network: Network, objective: Objective) -> tuple[Tally, np.ndarray]:
+    """The tally of all rows and the sum of their gradients, as one Spark job."""
+    architecture, shared = network.architecture, broadcast_parameters(blocks.table.sparkSession, [network.matrix])
+    firsts = range(0, len(network.matrix), max(PIECE_BYTES // network.matrix[0].nbytes, 1))
+
+    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            share = _block_gradient(Network(architecture, shared.value[0]), objective, unpack(block["examples"]))
+            yield from to_pieces(0, block["worker"], share, firsts)
+
+    try:
+        pieces = blocks.table.select("worker", "examples").mapInArrow(gradients, PIECE_SCHEMA)
+        total = collect_sums(pieces, blocks.workers, network.matrix.nbytes)[0]
+    finally:
+        shared.destroy()
+    return Tally(*total.totals), total.values[0]
 
 
 def continue_training(
@@ -72,16 +88,14 @@ def continue_training(
     products = rows * architecture.widths[0] * (min(model.network.inputs, DENSE_INPUTS) + architecture.tail_rows)
     tasks = min(products // _MIN_TASK_PRODUCTS + 2, spark.sparkContext.defaultParallelism)
     count = max(tasks, rows * row_bytes(model.features) // BLOCK_BYTES + 1)
-    blocks = Blocks.deal(df, model.features, label, key=key, rows=rows, count=count, element_type="DOUBLE")
+    blocks = Blocks.deal(df, model.features, label, key=key, rows=rows, workers=count, element_type="DOUBLE")
     state = np.zeros((3, *model.network.matrix.shape))
     state[0] = model.network.matrix
     report = []
     for step in range(steps + 1 if rows else 0):
-        sums = {"gradient": np.zeros_like(state[0]), "tally": Tally.zeros(1)}
-        blocks.reduce([partial(_block_gradient, architecture, objective)], state[:1], sums)
-        tally = Tally(*sums["tally"][0])
-        gradient = architecture.learned(sums["gradient"] / tally.weight)
-        report.append((step, tally.loss / tally.weight, objective.score(tally), np.linalg.norm(gradient)))
+        tally, summed = _gradient(blocks, Network(architecture, state[0]), objective)
+        gradient = architecture.learned(summed / tally.weight)
+        report.append((step, tally.mean_loss, objective.score(tally), np.linalg.norm(gradient)))
         if step < steps:
             optimizer.update(*map(architecture.learned, state), gradient, step + 1)
     columns = {"step_no": "INT", "loss": "DOUBLE", objective.score_name: "DOUBLE", "gradient_norm": "DOUBLE"}

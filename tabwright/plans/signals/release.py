@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.learning.model import model_load
+from tabwright.learning.recipes import WORKERS
 from tabwright.learning.registry import publish_to_copy
 from tabwright.operators.bounded import no_rows
 from tabwright.plans.signals.detection import signal_weak_detection
@@ -17,7 +18,7 @@ RELEASE_COLUMNS = dict.fromkeys(("row_id", LABEL, "model_id"), "BIGINT") | PREDI
 
 
 def signal_model_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None, workers: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, workers: int = WORKERS
 ) -> DataFrame:
     """Train the classifier, publish it to a copy of the registry, and classify every raw reading with it.
 

@@ -47,3 +47,22 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions) - 1, 1)) as pool:
         others = [pool.submit(with_job_properties(action)) for action in actions[1:]]
         return [actions[0](), *(other.result() for other in others)]
+
+
+class Background:
+    """Runs one action at a time beside the caller, with the caller's job properties."""
+
+    def __init__(self, spark: SparkSession):
+        self._with_job_properties = inheritable_thread_target(spark)
+        self._thread, self._running = ThreadPoolExecutor(1), []
+
+    def start(self, action: Callable[[], Any]) -> None:
+        self._running.append(self._thread.submit(self._with_job_properties(action)))
+
+    def wait(self) -> None:
+        """Wait for what was started, and raise what it raised."""
+        while self._running:
+            self._running.pop(0).result()
+
+    def close(self) -> None:
+        self._thread.shutdown()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.operators.frames import select_named
-from tabwright.workspace import scratch_folder
+from tabwright.workspace import hadoop_path, scratch_folder
 
 COMPLETE_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
@@ -38,14 +38,9 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_folder(spark, "output")
 
 
-def _hadoop(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    filesystem, location = _hadoop(spark, pattern)
+    filesystem, location = hadoop_path(spark, pattern)
     found = filesystem.globStatus(location)
     if found is None:
         return []
@@ -61,7 +56,7 @@ class Stored(NamedTuple):
 
 
 def describe(spark: SparkSession, path: str) -> Stored:
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     status = filesystem.getFileStatus(location)
     return Stored(status.isFile(), filesystem.getContentSummary(location).getLength(), status.getModificationTime())
 
@@ -82,14 +77,14 @@ def input_files(scan: DataFrame) -> DataFrame:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that does not exist yet."""
-    (filesystem, old), (_, new) = _hadoop(spark, source), _hadoop(spark, target)
+    (filesystem, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
     if not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
         raise OSError(f"could not move {source} to {target}")
 
 
 def make_way(spark: SparkSession, path: str) -> None:
     """Move an earlier output at ``path`` aside. Anything that Spark did not write there is refused."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     if not filesystem.exists(location):
         return
     written_by_spark = glob(spark, child(escape_glob(path), f"{{{COMPLETE_MARKER},_temporary,part-*,*=*}}"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +37,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tabwright-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The JVM's file system for a path, and the path as it knows it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+class ScratchTable:
+    """Stores a DataFrame in a new folder of its own. ``rows`` reads it back."""
+
+    def __init__(self, df: DataFrame, purpose: str, options: Mapping[str, str] | None = None):
+        self._folder = scratch_folder(df.sparkSession, purpose)
+        df.write.options(**(options or {})).parquet(self._folder)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made, for loops that would otherwise leave one behind at every step."""
+        filesystem, location = hadoop_path(self.rows.sparkSession, self._folder)
+        filesystem.delete(location, True)
+
+
 def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute ``df`` once and return it as a stored table, for results that several jobs read."""
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return ScratchTable(df, purpose).rows

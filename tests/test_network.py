@@ -25,6 +25,13 @@ def random_examples(count, inputs):
     return Examples(rng.normal(size=(count, 3)), places, rng.integers(0, 2, count) * 1.0, np.zeros(count, int))
 
 
+def one_epoch(learner, windows, seed=0):
+    rng = np.random.default_rng(seed)
+    for window in windows:
+        learner.feed(window, rng)
+    return learner.end_epoch(rng)
+
+
 @pytest.mark.parametrize("training", [True, False])
 @pytest.mark.parametrize("objective", [CrossEntropy((0.5, 3.0)), SquaredError(), Huber(0.5)], ids=repr)
 def test_gradients_equal_finite_differences(objective, training):
@@ -68,18 +75,25 @@ def test_adam_equals_the_textbook(adam):
 
 def test_sparse_steps_equal_dense_steps():
     examples, state = random_examples(400, 300), initial_state(SMALL, 300)
-    dense, sparse = Learner(SMALL, Huber(), examples, state, 0), learner_for(SMALL, Huber(), examples, state, 0)
+    dense, sparse = Learner(SMALL, Huber(), state, 0), learner_for(SMALL, Huber(), examples, state, 0)
     assert isinstance(sparse, SparseLearner) and len(sparse.rows) < len(dense.rows)
     for epoch in range(2):
-        assert sparse.epoch(np.random.default_rng(epoch)) == pytest.approx(dense.epoch(np.random.default_rng(epoch)))
+        assert one_epoch(sparse, [examples], epoch) == pytest.approx(one_epoch(dense, [examples], epoch))
     np.testing.assert_allclose(sparse.state, dense.state[:, sparse.rows], atol=1e-7)
     assert np.abs(dense.state[0] - state[0]).max() > 0.1
 
 
 def test_a_lone_last_row_joins_the_batch_before_it_only_under_batch_normalisation():
     for recipe, steps in ((SMALL, 2), (replace(SMALL, hidden=(Hidden(7),)), 3)):
-        learner = Learner(recipe, Huber(), random_examples(17, 9), initial_state(recipe, 9), 0)
-        assert (learner.epoch(np.random.default_rng(0)).rows, learner.steps) == (17, steps)
+        learner = Learner(recipe, Huber(), initial_state(recipe, 9), 0)
+        assert (one_epoch(learner, [random_examples(17, 9)]).rows, learner.steps) == (17, steps)
+
+
+@pytest.mark.parametrize("sizes", [(1,), (3, 3, 3), (16, 1), (5, 40, 1, 1, 13), (8, 8, 8)])
+def test_batches_run_on_across_windows(sizes):
+    learner = Learner(SMALL, Huber(), initial_state(SMALL, 9), 0)
+    assert one_epoch(learner, [random_examples(size, 9) for size in sizes]).rows == sum(sizes)
+    assert learner.steps == max((sum(sizes) + 6) // 8, 1)
 
 
 def test_training_tracks_statistics_and_drops_units():
@@ -95,9 +109,9 @@ def test_training_tracks_statistics_and_drops_units():
 def test_absurd_labels_and_logits_stay_finite():
     examples = random_examples(64, 9)._replace(labels=np.array([1e300, *[1.0] * 63]))
     examples = examples._replace(numbers=examples.numbers.astype(np.float32))
-    learner = Learner(REGRESSOR, SquaredError(), examples, initial_state(REGRESSOR, 9).astype(np.float32), 0)
+    learner = Learner(REGRESSOR, SquaredError(), initial_state(REGRESSOR, 9).astype(np.float32), 0)
     with np.errstate(over="ignore"):
-        learner.epoch(np.random.default_rng(0))
+        one_epoch(learner, [examples])
     assert np.isfinite(learner.state).all()
     assert CrossEntropy().losses(np.array([[1000.0, 0.0]]), np.array([1.0])) == [1000]
 
@@ -129,12 +143,14 @@ def test_the_rate_is_cut_on_the_first_stall_beyond_the_patience():
     assert rates == pytest.approx([0.001] * 51 + [0.0001] * 2) and state.stalled_epochs == 1
 
 
-def test_workers_grow_in_step_with_large_data():
-    workers = [CLASSIFIER.for_rows(rows).workers for rows in (0, 2000, 50_000, 10**8, 10**10)]
-    assert workers == [1, 1, 8, 3052, 305_176] and replace(CLASSIFIER, workers=5).for_rows(10**8).workers == 5
+def test_workers_grow_with_the_rows_only_on_request():
+    sizes, growing = (0, 2000, 50_000, 10**8, 10**10), replace(CLASSIFIER, workers=1, rows_per_worker=32_768)
+    assert [growing.for_rows(rows).workers for rows in sizes] == [1, 1, 2, 3052, 305_176]
+    for preset in (CLASSIFIER, REGRESSOR, ROBUST_REGRESSOR):
+        assert {preset.for_rows(rows) for rows in sizes} == {preset}
 
 
 def test_impossible_recipes_are_refused():
-    for change in ({"epochs": 0}, {"workers": 0}, {"hidden": (Hidden(4, dropout=1.0),)}):
+    for change in ({"epochs": 0}, {"workers": 0}, {"rows_per_worker": 0}, {"hidden": (Hidden(4, dropout=1.0),)}):
         with pytest.raises(ValueError):
             replace(SMALL, **change)

@@ -1,4 +1,4 @@
-"""Distributed training: repeatable, blind to held-out labels, resumable, and sound beyond one block per worker."""
+"""Distributed training: repeatable, blind to held-out labels, resumable, and the same however it is cut into tasks."""
 
 import os
 from dataclasses import replace
@@ -8,19 +8,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.sql import functions as F
 
 from tabwright.functions.metrics import accuracy, huber
-from tabwright.learning import blocks, fitting, partials, trainer
+from tabwright.learning import blocks, crews, fitting, partials, state
 from tabwright.learning.estimators import NeuralClassifier, NeuralRegressor, RobustNeuralRegressor
 from tabwright.learning.live_scores import LiveScores, read_live_scores
-from tabwright.learning.local_steps import Learner, SparseLearner, learner_for
 from tabwright.learning.model import fit_or_load, model_load, model_save, predict_class, predict_value
-from tabwright.learning.network import Network
 from tabwright.learning.objectives import Huber
-from tabwright.learning.partials import PIECE_SCHEMA, Partial, combine, to_pieces
+from tabwright.learning.partials import to_pieces
 from tabwright.learning.progress import Checkpoints
 from tabwright.learning.recipes import Adam, Hidden, Plateau, Recipe, Schedule
-from tabwright.learning.trainer import Run, Trainer
+from tabwright.learning.rounds import Run
 from tabwright.operators.bounded import TooLargeError
 from tabwright.operators.encoding import Encoder
 from tabwright.operators.features import Features
@@ -53,8 +52,15 @@ def same_weights(left, right):
 
 
 def test_the_history_is_what_spark_measures(rows, fitted):
-    measured = predict_value(fitted.model, rows.where(HELD_OUT)).select(huber("y", "predicted")).first()[0]
+    scored = predict_value(fitted.model, rows.where(HELD_OUT))
+    measured, error = scored.select(huber("y", "predicted"), F.expr("avg(predicted - y)")).first()
     assert fitted.history[-1][:4] == (4, "valid", 600, pytest.approx(measured)) and measured < 0.02
+    assert fitted.history[-1].mean_error == pytest.approx(error)
+
+
+def test_a_seed_gives_the_same_losses_from_release_to_release(fitted):
+    losses = [1.5955702, 0.4597549, 0.2455054, 0.0311415, 0.1531099, 0.0147576, 0.1578761, 0.0174485]
+    assert [score.loss for score in fitted.history] == pytest.approx(losses, rel=1e-3)
 
 
 def test_only_the_seed_and_the_training_rows_shape_the_model(rows, fitted):
@@ -64,24 +70,18 @@ def test_only_the_seed_and_the_training_rows_shape_the_model(rows, fitted):
 
 
 def test_tasks_that_die_midway_and_run_again_change_nothing(rows, fitted, monkeypatch, tmp_path):
-    def send_and_die(name, source, partial):
-        yield from to_pieces(name, source, partial)
+    def send_and_die(run, source, *rest):
+        yield from to_pieces(run, source, *rest)
         if TaskContext.get().attemptNumber() == 0 and source == 1:
             (tmp_path / str(TaskContext.get().stageId())).touch()
             os._exit(1)
 
-    monkeypatch.setattr(blocks, "to_pieces", send_and_die)
+    monkeypatch.setattr(crews, "to_pieces", send_and_die)
     survived = fit(rows)
     assert len(list(tmp_path.iterdir())) > RECIPE.epochs
     assert same_weights(survived, fitted) and survived.history == fitted.history
 
 
-def test_merging_in_a_shuffle_changes_nothing(rows, fitted, monkeypatch):
-    monkeypatch.setattr(partials, "COLLECT_BYTES", 0)
-    monkeypatch.setattr(partials, "PIECE_BYTES", 4000)
-    assert same_weights(fit(rows), fitted)
-
-
 @pytest.fixture(scope="module")
 def wide(rows):
     """1,500 levels, most of which only one or two workers meet, and some none."""
@@ -89,33 +89,6 @@ def wide(rows):
     return rows.selectExpr("* EXCEPT (level)", "row_id * 7 % 1409 AS level", "row_id % 5 AS fold"), features
 
 
-def test_sparse_workers_give_the_mean_of_dense_ones_on_the_whole_matrix(wide):
-    (rows, features), run = wide, Run(Huber(), rescore=True)
-    recipe = replace(RECIPE, plateau=None, epochs_per_average=2)
-    dealt = blocks.Blocks.deal(rows, features, "y", key="row_id", rows=3000, count=4, element_type="DOUBLE")
-    examples = [blocks.unpack(packed) for packed in dealt.table.toArrow().sort_by("block")["examples"].to_pylist()]
-    assert len(examples) == 4 and all(680 < len(block.labels) < 820 for block in examples)
-
-    training = Trainer(dealt, features.width, recipe, [run])
-    # Adam blows rounding noise up into whole steps, so the two can only be compared in double precision.
-    state, steps, losses = training.progress[0].state.astype(np.float64), 0, []
-    assert isinstance(learner_for(recipe, Huber(), examples[0], state, 0), SparseLearner)
-    training.progress[0].state = state.copy()
-    training.train()
-    sizes, everything = [len(block.labels) for block in examples], blocks.Examples(*map(np.concatenate, zip(*examples)))
-    for epochs in ((1, 2), (3, 4)):
-        dense = [Learner(recipe, Huber(), block, state, steps) for block in examples]
-        for epoch in epochs:
-            for block, learner in enumerate(dense):
-                learner.epoch(run.rng(recipe, epoch, block))
-            state = np.average([learner.state for learner in dense], axis=0, weights=sizes)
-            outputs = Network(recipe.architecture(1), state[0]).outputs(everything.numbers, everything.places)
-            losses.append(Huber().losses(outputs, everything.labels).mean())
-        steps = round(np.average([learner.steps for learner in dense], weights=sizes))
-    np.testing.assert_allclose(training.progress[0].state, state, rtol=1e-6, atol=1e-6)
-    assert [score.loss for score in training.progress[0].history] == pytest.approx(losses)
-
-
 def test_neither_other_runs_nor_memory_limits_change_a_model(wide, monkeypatch):
     (rows, features), recipe = wide, replace(RECIPE, plateau=None, epochs_per_average=2, workers=4)
     runs = [Run(Huber(), fold) for fold in (0, 1, 2, 3, 4, None)]
@@ -123,17 +96,19 @@ def test_neither_other_runs_nor_memory_limits_change_a_model(wide, monkeypatch):
     (alone,) = fitting.fit_runs(rows, features, "y", recipe, runs[1:2])
     assert same_weights(alone, together[1]) and alone.history == together[1].history
 
-    monkeypatch.setattr(trainer, "JOB_BYTES", 1)
+    monkeypatch.setattr(crews, "TASK_BYTES", 1)
     monkeypatch.setattr(partials, "COLLECT_BYTES", 0)
-    monkeypatch.setattr(partials, "PIECE_BYTES", 30_000)
+    monkeypatch.setattr(state, "PIECE_BYTES", 30_000)
     for tight, roomy in zip(fitting.fit_runs(rows, features, "y", recipe, runs[:2]), together):
         assert same_weights(tight, roomy) and tight.history == roomy.history
 
 
-def test_too_few_workers_for_the_rows_are_refused(rows, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_BLOCK_BYTES", 12_000)
-    with pytest.raises(TooLargeError, match="at least 8 workers"):
+def test_one_worker_trains_on_more_rows_than_a_task_can_hold(rows, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_WINDOW_BYTES", 12_000)
+    with pytest.raises(TooLargeError, match="can shuffle 375 such rows"):
         fit(rows)
+    history = fit(rows, replace(RECIPE, workers=1, shuffle_rows=375)).history
+    assert [score.row_count for score in history] == [2400, 600] * 4 and history[-1].loss < 0.02
 
 
 def test_live_scores_outlast_a_stop_and_are_not_doubled_by_the_restart(spark, rows, fitted, tmp_path):
@@ -152,21 +127,6 @@ def test_live_scores_outlast_a_stop_and_are_not_doubled_by_the_restart(spark, ro
     assert stored == [(0, *score, 3, 1) for score in fitted.history]
 
 
-def test_a_tree_of_merges_gives_the_weighted_means_and_the_sums(spark, monkeypatch):
-    def contribute(batches):
-        for source in (source for batch in batches for source in batch["id"].to_pylist()):
-            rows = np.array([source % 2, 3])
-            values, weights = np.full((2, 1), float(source)), np.full(2, source + 1.0)
-            yield from to_pieces("mean", source, Partial(rows, values, weights))
-            yield from to_pieces("sum", source, Partial.of_sums([[source]]))
-
-    monkeypatch.setattr(partials, "FAN_IN", 3)
-    results, sources = {"mean": np.full((4, 1), -1.0), "sum": np.zeros((1, 1))}, np.arange(20)
-    combine(spark.range(20).mapInArrow(contribute, PIECE_SCHEMA), 20, results)
-    even, odd, every = (np.average(part, weights=part + 1) for part in (sources[::2], sources[1::2], sources))
-    assert results["mean"][:, 0] == pytest.approx([even, odd, -1, every]) and results["sum"] == 190
-
-
 def test_one_worker_is_the_same_however_often_it_reports(rows):
     recipe = replace(RECIPE, plateau=None, workers=1, epochs=3)
     often, seldom = (
@@ -184,11 +144,11 @@ def test_one_worker_is_the_same_however_often_it_reports(rows):
 def test_a_restart_resumes_weights_moments_and_schedule(rows, tmp_path, workers):
     recipe = replace(RECIPE, plateau=Plateau(patience=1, threshold=0.999), epochs=5, workers=workers)
     unbroken, checkpoints = fit(rows, recipe), Checkpoints(str(tmp_path), every=1)
-    state = Schedule(0.01)
+    schedule = Schedule(0.01)
     for score in unbroken.history[1::2]:
-        state = recipe.plateau.after(state, score.loss)
-        assert score.learning_rate == state.learning_rate
-    assert state.learning_rate == pytest.approx(0.0001)
+        schedule = recipe.plateau.after(schedule, score.loss)
+        assert score.learning_rate == schedule.learning_rate
+    assert schedule.learning_rate == pytest.approx(0.0001)
 
     fit(rows, replace(recipe, epochs=3), checkpoints=checkpoints)
     (tmp_path / "version=2/_SUCCESS").unlink()
@@ -198,6 +158,15 @@ def test_a_restart_resumes_weights_moments_and_schedule(rows, tmp_path, workers)
         fit(rows.where("row_id > 0"), recipe, checkpoints=checkpoints)
 
 
+def test_the_rate_is_cut_on_time_in_the_middle_of_a_long_round(rows):
+    recipe = replace(RECIPE, plateau=Plateau(patience=2, threshold=0.999), epochs=9, workers=1)
+    often, seldom = (fit(rows, replace(recipe, epochs_per_average=epochs)) for epochs in (1, 5))
+    assert often.history == seldom.history
+    assert [score.learning_rate for score in seldom.history[::2]] == pytest.approx(np.repeat([1e-2, 1e-3, 1e-4], 3))
+    with pytest.raises(ValueError, match="must train alone"):
+        fitting.fit_runs(rows, FEATURES, "y", replace(recipe, epochs_per_average=5), [Run(Huber())] * 2)
+
+
 def test_a_classifier_for_three_classes(rows):
     model = fitting.fit_classifier(rows.where(f"NOT {HELD_OUT}"), FEATURES, "band", classes=3, recipe=RECIPE).model
     assert predict_class(model, rows.where(HELD_OUT)).select(accuracy("band", "predicted")).first()[0] > 0.85
