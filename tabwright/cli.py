@@ -19,6 +19,7 @@ from tabwright.learning.registry import publish_model
 from tabwright.operators.frames import value_counts
 from tabwright.plans.deliveries.ingest import HOUSE_DATASETS, audit_files, ingest_houses, ingest_readings, ingest_sales
 from tabwright.plans.equipment.declared import Declared
+from tabwright.plans.equipment.loading import load_sales_file
 from tabwright.plans.equipment.preparation import ON_UNKNOWN
 from tabwright.plans.equipment.pricing import quote_prices
 from tabwright.plans.equipment.validation import read_requests_json, read_sales_json
@@ -33,6 +34,7 @@ from tabwright.sources.json_files import json_array_scan
 from tabwright.sources.storage import child, escape_glob, write_table
 
 _JOB_PREFIXES = ("signal_", "equip_", "house_", "run_", "file_", "csv_", "stream_", "approx_", "training_")
+_RECIPE_OPTIONS = ("epochs", "seed", "workers", "rows_per_worker")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -55,7 +57,7 @@ def _parquet_or_json(spark: SparkSession, path: str, schema: Mapping[str, str])
 
 
 def _recipe(preset: Recipe, args: argparse.Namespace) -> Recipe:
-    return replace(preset, epochs=args.epochs, seed=args.seed, workers=args.workers)
+    return replace(preset, **{name: getattr(args, name) for name in _RECIPE_OPTIONS})
 
 
 def _show(spark: SparkSession, output: str, *tables: str) -> None:
@@ -95,23 +97,31 @@ def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _signals(spark: SparkSession, args: argparse.Namespace) -> None:
-    readings = _readings(spark, args.readings)
-    detect_weak_signals(readings, args.output, _recipe(CLASSIFIER, args), args.folds, not args.unweighted, args.fit_on)
+    readings, recipe = _readings(spark, args.readings), _recipe(CLASSIFIER, args)
+    detect_weak_signals(readings, args.output, recipe, args.folds, not args.unweighted, args.fit_on, args.checkpoints)
     _show(spark, args.output, "label_counts", "cv_summary", "test_metrics")
 
 
+def _declared(spark: SparkSession, args: argparse.Namespace) -> Declared:
+    paths = args.main_attributes, args.slot_attributes
+    return Declared.from_ranges(*(_parquet_or_json(spark, path, {"attr": "STRING"}) for path in paths))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    value_counts(load_sales_file(spark, args.sales, _declared(spark, args), args.output), "status").show()
+
+
 def _equipment(spark: SparkSession, args: argparse.Namespace) -> None:
-    names = (_parquet_or_json(spark, path, {"attr": "STRING"}) for path in (args.main_attributes, args.slot_attributes))
     pricing = quote_prices(
         spark.read.parquet(args.sales) if _is_parquet(args.sales) else read_sales_json(spark, args.sales),
         spark.read.parquet(args.requests) if _is_parquet(args.requests) else read_requests_json(spark, args.requests),
-        Declared.from_ranges(*names),
+        _declared(spark, args),
         args.model,
         args.output,
         _recipe(ROBUST_REGRESSOR, args),
         args.on_unknown,
         args.fit_on,
-        Checkpoints(args.checkpoints) if args.checkpoints else None,
+        args.checkpoints,
     )
     print(f"{'Trained' if pricing.trained else 'Reused'} the model in {args.model}")
     _show(spark, args.output, "quotes")
@@ -122,7 +132,8 @@ def _houses(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.read.parquet(path) if _is_parquet(path) else read_houses_csv(spark, path, sha1, labelled)
         for path, sha1, labelled in ((args.train, args.train_sha1, True), (args.test, args.test_sha1, False))
     )
-    price_houses(train, test, args.output, _recipe(REGRESSOR, args), args.folds, args.fit_on, args.floor_areas)
+    recipe = _recipe(REGRESSOR, args)
+    price_houses(train, test, args.output, recipe, args.folds, args.fit_on, args.floor_areas, args.checkpoints)
     _show(spark, args.output, "shapes", "cv_summary")
 
 
@@ -132,12 +143,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
-    options = {name: value for name in ("epochs", "seed", "workers") if (value := getattr(args, name)) is not None}
+    options = {name: value for name in _RECIPE_OPTIONS if (value := getattr(args, name)) is not None}
     accepted = inspect.signature(job).parameters
     if "recipe" in accepted:
         options = {"recipe": replace(accepted["recipe"].default, **options)}
-    if args.strict:
-        options["strict"] = True
+    options |= {name: value for name in ("strict", "checkpoints") if (value := getattr(args, name))}
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.job} has no option --{unknown.pop()}")
     if "output" in accepted:
@@ -157,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         if preset:
             options.add_argument("--epochs", type=int, default=preset.epochs)
             options.add_argument("--seed", type=int, default=preset.seed)
-            options.add_argument("--workers", type=int, help="copies that train side by side; by default from the rows")
+            options.add_argument("--workers", type=int, default=preset.workers, help="copies that train side by side")
             options.add_argument("--fit-on", choices=("all", "train"), default="all", help="rows that shape features")
         return options
 
@@ -175,11 +185,15 @@ def _parser() -> argparse.ArgumentParser:
     signals.add_argument("--folds", type=int, default=5)
     signals.add_argument("--unweighted", action="store_true", help="do not balance the classes")
 
+    load = command("load", _load, "turn one JSON array of sales, of any size, into a validated table")
+    load.add_argument("--sales", required=True, help="the JSON array file")
+    for table in ("main-attributes", "slot-attributes"):
+        load.add_argument(f"--{table}", required=True, help="JSON array files, or a .parquet table")
+
     equipment = command("equipment", _equipment, "price equipment, training first if need be", ROBUST_REGRESSOR)
     for table in ("sales", "requests", "main-attributes", "slot-attributes"):
         equipment.add_argument(f"--{table}", required=True, help="JSON array files, or a .parquet table")
     equipment.add_argument("--model", required=True, help="folder that holds, or will hold, the model")
-    equipment.add_argument("--checkpoints", help="folder from which stopped training can go on")
     equipment.add_argument("--on-unknown", choices=ON_UNKNOWN, default="refuse", help="for combinations never sold")
 
     houses = command("houses", _houses, "train the house price network and write a submission", REGRESSOR)
@@ -196,6 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--workers", type=int, help="for the training jobs: copies that train side by side")
     run.add_argument("--seed", type=int, help="for the jobs that split rows")
     run.add_argument("--strict", action="store_true", default=None, help="fail on an invalid sale or unseen level")
+    for options in (signals, equipment, houses, run):
+        options.add_argument("--rows-per-worker", type=int, help="add workers so that none has more rows than this")
+        options.add_argument("--checkpoints", type=Checkpoints, help="folder from which stopped training can go on")
 
     publish = commands.add_parser("publish", help="add a trained model to the registry that scoring jobs read")
     publish.set_defaults(action=_publish)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sqltext
-from tabwright.sources.files import with_file_position
+from tabwright.sources.json_ranges import array_pieces
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # All up to the next number that is not inside a string, and that number.
@@ -17,12 +17,29 @@ _NEXT_NUMBER = sqltext.text(r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.e
 def json_array_scan(
     spark: SparkSession, path: str, schema: Mapping[str, str], position: str | None = None
 ) -> DataFrame:
-    """Read clean files, one task per file. A broken file or a value of the wrong type fails the job.
+    """Read clean files of any size, many tasks to a file. A broken file or a value of the wrong type fails the job.
 
-    ``position`` names a column to add that numbers the records in file order.
+    ``position`` names a column to add that numbers the records from 0, by file path and then by place in the file.
     """
-    records = spark.read.json(str(path), sqltext.ddl(schema), multiLine=True, mode="FAILFAST")
-    return records if position is None else with_file_position(records, position)
+    parsed = f"from_json(text, {sqltext.text(f'ARRAY<STRUCT<{sqltext.ddl(schema)}>>')}, map('mode', 'FAILFAST'))"
+    checked = f"if(size(parsed) = records, parsed, {_refusal('file')})"
+    pieces = array_pieces(spark, path).selectExpr("*", f"{parsed} AS parsed")
+    records = pieces.selectExpr("position", f"posexplode({checked}) AS (place, record)")
+    return records.selectExpr(*([f"position + place AS {sqltext.name(position)}"] if position else []), "record.*")
+
+
+def json_array_load(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read like :func:`json_array_scan`, but type the values as leniently as :func:`parse_json_files`.
+
+    ``record_no`` counts from 1. A file that is not strictly one JSON array of objects still fails the job.
+    """
+    pieces = array_pieces(spark, path).selectExpr("struct(file, position) AS file_name", "text AS file_text")
+    records = parse_json_files(pieces, columns).where(f"status = 'ok' OR {_refusal('file_name.file')}")
+    return records.selectExpr("file_name.position + record_no AS record_no", *map(sqltext.name, columns))
+
+
+def _refusal(file: str) -> str:
+    return f"raise_error({file} || ' is not one well-formed JSON array of objects')"
 
 
 def _is_array_of_objects(text: str) -> str:
