@@ -146,3 +146,47 @@ SELECT model_id, field, len(levels) AS saved_levels, count(category) AS observed
        coalesce(sum(sale_count) FILTER (NOT list_contains(levels, category)), 0)::BIGINT AS unseen_sales
 FROM saved LEFT JOIN layout USING (field) GROUP BY model_id, field, len(levels)
 """
+
+_NUMBER_DRIFT = " UNION ALL ".join(
+    f"SELECT '{feature}' AS field, avg({feature}) AS mean, stddev_pop({feature}) AS std FROM requests"
+    for feature in NUMERIC_FEATURES
+)
+
+REQUEST_DRIFT = f"""
+WITH model AS (
+    SELECT * FROM saved_models
+    WHERE task = 'equip' AND scaler IS NOT NULL AND encoder IS NOT NULL AND layers IS NOT NULL
+    ORDER BY model_id DESC LIMIT 1
+),
+requests AS MATERIALIZED (SELECT * FROM ({JUDGED_REQUESTS}) WHERE refusal IS NULL),
+levels AS (
+    SELECT unnest(['main_attrs', 'combination']) AS field, unnest([main_attrs, combination]) AS category FROM requests
+),
+fields AS (
+    SELECT field, (mean - center) / spread AS mean_shift, std / spread AS spread_ratio
+    FROM ({_NUMBER_DRIFT}) JOIN (SELECT unnest(scaler, recursive := true) FROM model) USING (field)
+    UNION ALL BY NAME
+    SELECT field, count(DISTINCT category) AS observed_levels,
+           count(DISTINCT category) FILTER (known IS NULL) AS new_levels, avg((known IS NULL)::INT) AS unseen_share
+    FROM levels LEFT JOIN (SELECT unnest(encoder, recursive := true), true AS known FROM model) USING (field, category)
+    GROUP BY field
+)
+SELECT (SELECT model_id FROM model) AS model_id, field, (SELECT count(*) FROM requests) AS request_count,
+       * EXCLUDE (field), coalesce(abs(mean_shift) > 0.5, unseen_share > 0.05) AS drifted,
+       bool_or(drifted AND field NOT IN ('pay_year', 'pay_month', 'pay_day')) OVER () AS refresh_due
+FROM fields WHERE EXISTS (FROM model) AND EXISTS (FROM requests)
+"""
+
+_SOLD_ATTRIBUTES = " UNION ALL ".join(
+    f"""SELECT row_id, {no} AS slot_no, equip_level, attr, attr_value, min_value, max_value
+        FROM (SELECT *, {name} AS attr, coalesce(try_cast({name}_value AS DOUBLE), 0) AS attr_value FROM sales)
+        LEFT JOIN {"assist" if no else "main"}_attr_ranges USING (attr, equip_level) WHERE {no} = 0 OR attr != ''"""
+    for no, name in enumerate(["main_attrs", *SLOTS])
+)
+
+RANGE_AUDIT = f"""
+WITH sales AS MATERIALIZED ({VALID_SALES})
+SELECT *, CASE WHEN min_value IS NULL THEN 'no_range' WHEN attr_value < min_value THEN 'below'
+               WHEN attr_value > max_value THEN 'above' ELSE 'ok' END AS status
+FROM ({_SOLD_ATTRIBUTES})
+"""
