@@ -13,14 +13,23 @@ from tabwright.sources.storage import Stored, Versions, child, describe
 from tabwright.sources.tables import MAX_BATCH_BYTES, stream_table
 
 
-def _require_same_file(spark: SparkSession, path: str, stored: Stored, output: str) -> None:
+def _require_same_file(spark: SparkSession, data_dir: str, table: str, output: str) -> Stored:
     """A stream knows files by name, so it would pass over the new rows of a single file that was written anew."""
+    path = child(data_dir, f"{table}.parquet")
+    stored = describe(spark, path)
     notes = Versions(spark, child(output, "streamed_file"))
     if notes.newest() is None:
         if stored.is_file:
             notes.add(small_table(spark, [stored], {"is_file": "BOOLEAN", "size": "BIGINT", "modified": "BIGINT"}))
     elif notes.read("is_file BOOLEAN, size BIGINT, modified BIGINT").first() != stored:
         raise ValueError(f"{path} was replaced after it was streamed; use a new output, and add rows as new files")
+    return stored
+
+
+def follow_table(spark: SparkSession, data_dir: str, table: str, output: str) -> DataFrame:
+    """A table as a stream for the job that keeps its checkpoints in ``output``, unless that job would miss rows."""
+    _require_same_file(spark, data_dir, table, output)
+    return stream_table(spark, data_dir, table)
 
 
 def backfill(
@@ -36,9 +45,7 @@ def backfill(
     A folder of files is cut between its files. A table that is a single file comes in ``deliveries`` slices of its
     rows, and the job resumes from its checkpoint for each.
     """
-    path = child(data_dir, f"{table}.parquet")
-    stored = describe(spark, path)
-    _require_same_file(spark, path, stored, output)
+    stored = _require_same_file(spark, data_dir, table, output)
     if not stored.is_file:
         batch_bytes = min(stored.size // deliveries + 1, MAX_BATCH_BYTES)
         start(stream_table(spark, data_dir, table, batch_bytes)).awaitTermination()

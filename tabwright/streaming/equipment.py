@@ -16,8 +16,7 @@ from tabwright.plans.equipment.scoring import score_requests, score_sales
 from tabwright.plans.equipment.validation import SALE_MONTH, numeric_columns_sql, valid_sales, with_status
 from tabwright.session import concurrently
 from tabwright.sources.storage import output_folder
-from tabwright.sources.tables import stream_table
-from tabwright.streaming.backfill import backfill
+from tabwright.streaming.backfill import backfill, follow_table
 from tabwright.streaming.resends import drop_resent
 from tabwright.streaming.sinks import SummaryTable, append_to_table, read_appended
 
@@ -93,7 +92,8 @@ def _model_and_declared(spark: SparkSession, data_dir: str) -> list:
 def stream_equip_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sales table through the intake, and count what it stored per month and quarantined per status."""
     output = output_folder(spark, output)
-    for query in start_intake(stream_table(spark, data_dir, "equip_sales"), read_declared(spark, data_dir), output):
+    arriving = follow_table(spark, data_dir, "equip_sales", output)
+    for query in start_intake(arriving, read_declared(spark, data_dir), output):
         query.awaitTermination()
     stored = read_appended(spark, output, "features", {"log_price": "DOUBLE", "sale_month": "STRING"})
     quarantined = read_appended(spark, output, "quarantine", {"status": "STRING"})

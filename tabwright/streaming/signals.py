@@ -10,8 +10,8 @@ from tabwright.operators.bounded import no_rows
 from tabwright.plans.signals.readings import LABEL
 from tabwright.plans.signals.saved import classify, newest_classifier
 from tabwright.sources.storage import output_folder
-from tabwright.sources.tables import TABLES, stream_table
-from tabwright.streaming.backfill import backfill
+from tabwright.sources.tables import TABLES
+from tabwright.streaming.backfill import backfill, follow_table
 from tabwright.streaming.sinks import SummaryTable, append_to_table, read_appended
 
 # This table is as large as the data, so most batches write only the keys that they bring.
@@ -49,5 +49,5 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str, output: str | None
     model, output = newest_classifier(spark, data_dir), output_folder(spark, output)
     if model is None:
         return no_rows(spark, ALERT_COLUMNS)
-    start_alerting(stream_table(spark, data_dir, "signal_readings"), model, output).awaitTermination()
+    start_alerting(follow_table(spark, data_dir, "signal_readings", output), model, output).awaitTermination()
     return read_appended(spark, output, "alerts", ALERT_COLUMNS)
