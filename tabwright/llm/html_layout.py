@@ -3,54 +3,72 @@
 from __future__ import annotations
 
 import re
-from itertools import accumulate
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from tabwright.llm.html_lines import FURNITURE, HEADINGS, PROSE, TABLE_PARTS, Block, Page
+from tabwright.llm.html_lines import FURNITURE, HEADINGS, PROSE, TABLE_PARTS, Block, Line, Page
 
-# Words in a class, id or role that mark what surrounds an article.
+# A class, id or role names furniture only if it has one of these words, and otherwise none but those for layout.
 FURNITURE_WORDS = frozenset(
     """
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search
-    header masthead banner footer contentinfo copyright legal byline
-    sidebar side aside complementary widget related recommended trending share sharing social
-    notice cookie cookies consent gdpr alert dialog modal popup newsletter subscribe signup login
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies responses discussion
+    header masthead banner footer contentinfo copyright byline
+    sidebar aside complementary widget related recommended trending share sharing social
+    notice cookie cookies consent gdpr dialog modal popup newsletter subscribe signup login
+    ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies
+    """.split()
+)
+LAYOUT_WORDS = frozenset(
+    """
+    site page main article entry post posts story user reader top bottom left right inline primary secondary
+    area bar block body box buttons container item links list panel section slot text unit wrap wrapper
     """.split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "tag-social" tell of an element without naming it.
-_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _PART_OF_ARTICLE = re.compile("article|entry|post|story", re.IGNORECASE)
+_TOP_OF_PAGE = frozenset({"header", "masthead", "banner", "topbar", "navbar"})
 
 
 class Setting(NamedTuple):
     """Where a line lies.
 
     ``container`` is the layout block around its paragraph. Containers that are reached by the same tags and classes,
-    like the sections of one text, share a ``region``. ``article`` is the nearest ``article`` or ``main`` element.
+    like the sections of one text, share a ``region``. ``article`` is the nearest ``article`` or ``main`` element, and
+    ``form`` the nearest form. ``in_header`` means the article's own header.
     """
 
     container: Block
     region: int = 0
     article: Block | None = None
+    form: Block | None = None
     furniture: bool = False
-    headings_only: bool = False
+    in_header: bool = False
 
 
-def _furniture_words(block: Block) -> set[str]:
-    words = {word.lower() for word in _NAME_WORD.findall(_REMARK.sub("", block.names))} if block.names else set()
-    return (words & FURNITURE_WORDS) | ({block.tag} & FURNITURE)
+def is_headline(line: Line, page: Page) -> bool:
+    """Whether a line is a top heading, or a heading that the page's title repeats."""
+    return line.block.tag == "h1" or (line.block.tag in HEADINGS and line.text in page.title)
 
 
-def _headed(page: Page) -> set[Block]:
-    """The blocks that hold a top heading or the main element."""
-    headed = set()
-    for block in reversed(page.blocks):
-        if block in headed or block.tag in ("h1", "main"):
-            headed |= {block, block.parent or block}
-    return headed
+def _furniture_words(block: Block) -> set[str]:
+    """What a block declares itself to be. A section's id is an anchor that names its topic, and declares nothing."""
+    found = set()
+    for name in block.names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - LAYOUT_WORDS
+        is_anchor = block.tag == "section" and name == block.id and name not in (*block.classes.split(), "comments")
+        if words <= FURNITURE_WORDS and not is_anchor:
+            found |= words
+    return found
+
+
+def _around(blocks: Iterable[Block]) -> set[Block]:
+    """These blocks and all that hold one of them."""
+    found = set()
+    for block in blocks:
+        while block and block not in found:
+            found.add(block)
+            block = block.parent
+    return found
 
 
 def _is_paragraph(block: Block, has_blocks: bool) -> bool:
@@ -67,16 +85,18 @@ def _likeness(block: Block, outer: Block) -> str | Block:
 
 
 def line_settings(page: Page) -> list[Setting]:
-    """The setting of each line."""
-    chars = [0, *accumulate(len(line.text) for line in page.lines)]
-    headed, parents, regions = _headed(page), {block.parent for block in page.blocks}, {}
+    """The setting of each line. No wrapper around the article is furniture, whatever it is called."""
+    headed = _around(line.block for line in page.lines if is_headline(line, page))
+    wrappers = _around(b for b in page.blocks if b.tag in ("main", "body") or (b.tag == "article" and b in headed))
+    with_heading = _around(block for block in page.blocks if block.tag in HEADINGS or block.tag == "article")
+    parents, regions = {block.parent for block in page.blocks}, {}
     settings = {page.blocks[0]: Setting(page.blocks[0])}
     for block in page.blocks[1:]:
-        container, region, article, furniture, headings_only = settings[block.parent]
-        # Whatever a block with the headline and most of the text is called, the article is inside.
-        wraps_page = block in headed and 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
-        exempt = wraps_page or block.tag in HEADINGS or block.tag in ("html", "body")
-        words = set() if exempt else _furniture_words(block)
+        container, region, article, form, furniture, in_header = settings[block.parent]
+        words = _furniture_words(block) if block.names and block.tag not in HEADINGS else set()
+        words = words & _TOP_OF_PAGE if block in headed else words
+        if block.tag in FURNITURE and not (block.tag == "form" and block in with_heading):
+            words.add(block.tag)
         own_header = words == {"header"} and bool(article or _PART_OF_ARTICLE.search(block.names))
         # By the HTML standard, an article inside an article is a comment on it.
         comment = article in headed and block not in headed and block.tag == article.tag == "article"
@@ -86,7 +106,8 @@ def line_settings(page: Page) -> list[Setting]:
             container,
             region,
             block if block.tag in ("article", "main") else article,
-            furniture or comment or (bool(words) and not own_header),
-            headings_only or own_header,
+            block if block.tag == "form" else form,
+            furniture or comment or (bool(words) and not own_header and block not in wrappers),
+            in_header or own_header,
         )
     return [settings[line.block] for line in page.lines]

@@ -1,4 +1,4 @@
-"""Cutting a page into lines of text, with the number of tags that each one costs, from a stream of parser events.
+"""Cutting a page into lines of text, with the start tags that each one costs, from a stream of parser events.
 
 Pages are often served without line breaks, so a *line* is the text between two block boundaries.
 """
@@ -23,6 +23,8 @@ UNSEEN = frozenset(
     "title script style noscript template svg canvas iframe object video audio select textarea button label".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Emphasis within a sentence, and wrappers around it, do not make a line any less of a text.
+UNCOUNTED = frozenset("b i u s em strong mark small sub sup code abbr cite q div section article main".split())
 # Start tags that end an open element of one of these names.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 _LISTS = frozenset("ul ol menu dl table".split())
@@ -38,6 +40,7 @@ class Block:
 
     tag: str
     classes: str
+    id: str
     names: str
     parent: Block | None
     first: int = 0
@@ -76,7 +79,7 @@ class _Open(NamedTuple):
 class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._title, self._blocks, self._lines = "", [Block("html", "", "", None)], []
+        self._title, self._blocks, self._lines = "", [Block("html", "", "", "", None)], []
         self._open, self._open_tags = [_Open("", self._blocks[0], False, False, frozenset())], Counter()
         self._pieces, self._link_chars, self._tags = [], 0, 0
 
@@ -96,7 +99,7 @@ class _LineParser(HTMLParser):
             self._open_tags[self._open.pop().tag] -= 1
 
     def handle_starttag(self, tag, attrs):
-        self._tags += 1
+        self._tags = 0 if tag == "body" else self._tags + (tag not in UNCOUNTED)
         if (tag in BLOCKS or tag in ("br", "hr")) and not self._open[-1].unseen:
             self._end_line()
         if tag in VOID:
@@ -109,16 +112,17 @@ class _LineParser(HTMLParser):
         block = outer.block
         if tag in BLOCKS:
             names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
-            block = Block(tag, values.get("class", ""), names, block, len(self._lines))
+            block = Block(tag, values.get("class", ""), values.get("id", ""), names, block, len(self._lines))
             self._blocks.append(block)
         hidden = tag not in ("html", "body") and ("hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")))
         unseen = outer.unseen or tag in UNSEEN or bool(hidden)
         items = frozenset() if tag in _LISTS else outer.items | {tag} if tag in _ENDS else outer.items
-        self._open.append(_Open(tag, block, unseen, outer.linked or (tag == "a" and "href" in values), items))
+        # A heading's link into its own page is an anchor and leads nowhere.
+        link = tag == "a" and "href" in values and not (block.tag in HEADINGS and values["href"].startswith("#"))
+        self._open.append(_Open(tag, block, unseen, outer.linked or link, items))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
-        self._tags += 1
         self._close(tag)
 
     def handle_data(self, data):

@@ -4,93 +4,108 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence, Set
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
 
-from tabwright.llm.html_layout import Setting
+from tabwright.llm.html_layout import Setting, is_headline
 from tabwright.llm.html_lines import HEADINGS, Block, Page
 
-# A container counts beside the largest one, and a marked article beside the page, if it has this share of its text.
-MIN_SHARE = 0.25
-
 
 class RegionChoice:
     """Finds the article, given a page's ``dense`` lines and all lines' ``sizes``, which are 0 for furniture.
 
-    Lines are known by their numbers. A line's *weight* is the text in its container, and the dense lines of the
-    heavier containers are called *weighty*. The article is found by those, and goes on over dense lines of any weight.
+    Lines are known by their numbers. A container with a dense line is content and is taken whole, which keeps its
+    headings and short paragraphs. The article starts in one such container and goes on over those that follow it.
+    How large a part is beside the rest of the page never decides whether it stays.
     """
 
     def __init__(self, page: Page, settings: Sequence[Setting], sizes: np.ndarray, dense: Sequence[int]):
         self._page, self._lines, self._settings, self._sizes = page, page.lines, settings, sizes
-        self._readable, self._chars = np.flatnonzero(sizes).tolist(), Counter()
-        for no in self._readable:
-            self._chars[settings[no].container] += sizes[no]
+        self._readable = np.flatnonzero(sizes).tolist()
+        self._headlines = {no for no in self._readable if is_headline(page.lines[no], page)}
+        self._last_text = {self._box(no): no for no in self._readable if self._is_text(no)}
+        self._upper_cluster = set(dense)
+        signed = self._signed(self._upper_cluster)
+        self._dense = [no for no in dense if self._is_text(no) and self._box(no) not in signed]
+        self._content = {self._box(no) for no in self._dense}
+        self._chars_before = [0, *accumulate(sizes[self._dense])]
         self._menu_lines_before = [0, *accumulate(map(self._in_unmarked_menu, range(len(sizes))))]
-        heaviest = max(dense, key=self._weight)
-        self._weighty = [no for no in dense if self._weight(no) >= MIN_SHARE * self._weight(heaviest)]
-        self._headline = self._find_headline(heaviest)
-        self._prose = self._find_prose(dense)
-
-    def _weight(self, no: int) -> float:
-        return self._chars[self._settings[no].container]
 
     def _tag(self, no: int) -> str:
         return self._lines[no].block.tag
 
+    def _box(self, no: int) -> Block:
+        return self._settings[no].container
+
+    def _is_text(self, no: int) -> bool:
+        return self._tag(no) not in HEADINGS and not self._settings[no].in_header
+
+    def _is_page(self, block: Block) -> bool:
+        return len(block.lines) == len(self._lines)
+
+    def _dense_places(self, block: Block) -> range:
+        return range(bisect_left(self._dense, block.first), bisect_left(self._dense, block.stop))
+
+    def _weight(self, block: Block) -> float:
+        places = self._dense_places(block)
+        return self._chars_before[places.stop] - self._chars_before[places.start]
+
     def _in_unmarked_menu(self, no: int) -> bool:
         return self._lines[no].link_chars > 0 and not self._sizes[no] and not self._settings[no].furniture
 
     def _without_menu(self, first: int, stop: int) -> bool:
-        return first <= stop and self._menu_lines_before[first] == self._menu_lines_before[stop]
-
-    def _find_headline(self, heaviest: int) -> int | None:
-        """The longest among the headings that the title repeats and the last top heading before the main bulk."""
-        titled = [no for no in self._readable if self._tag(no) in HEADINGS and self._lines[no].text in self._page.title]
-        tops = [no for no in self._readable if self._tag(no) == "h1" and no <= heaviest]
-        return max(titled + tops[-1:], key=self._sizes.item, default=None)
+        return self._menu_lines_before[first] >= self._menu_lines_before[stop]
 
-    def _signed(self) -> set[Block]:
+    def _signed(self, dense: set[int]) -> set[Block]:
         """Neighbouring containers that each open with a scrap of bare text, as comments do with their author's name."""
-        weighty = set(self._weighty)
-        signed = [box for box in self._chars if self._lines[box.first].block is box and box.first not in weighty]
+        signed = [box for box in self._last_text if self._lines[box.first].block is box and box.first not in dense]
         per_parent = Counter(box.parent for box in signed if len(box.lines) > 1)
-        return {box for box in signed if per_parent[box.parent] > 1 and self._headline not in box.parent.lines}
-
-    def _find_prose(self, dense: Sequence[int]) -> list[int]:
-        """The dense lines, except for those of small boxes that are signed or hold just one line of bare text."""
-        lone = {box for box in self._chars if len(box.lines) == 1 and self._lines[box.first].block is box}
-        weighty, apart = set(self._weighty), lone | self._signed()
-        return [no for no in dense if no in weighty or self._settings[no].container not in apart]
-
-    def _near_headline(self) -> list[int]:
-        """The weighty lines in the smallest block around the headline that has any. Other texts may be longer."""
-        if self._headline is None:
-            return self._weighty
-        signed, block = self._signed(), self._lines[self._headline].block
-        others = [no for no in self._weighty if no != self._headline and self._settings[no].container not in signed]
-        while block:
-            if inside := others[bisect_left(others, block.first) : bisect_left(others, block.stop)]:
-                return inside
-            block = block.parent
-        return self._weighty
-
-    def _continuations(self, home: Block) -> set[Block]:
-        """The blocks beside ``home`` that lie under the same headline, or that go straight on with its text."""
-        if home.parent is None:
-            return set()
-        prose = set(self._prose)
-        beside = {block for no in prose if (block := self._settings[no].container).parent is home.parent}
-        # A headline inside one part of the main element also heads the parts that follow.
-        headed = range(home.parent.first, home.stop if home.parent.tag == "main" else home.first)
-        if self._headline is not None and self._headline in headed:
-            return {block for block in beside if self._without_menu(self._headline + 1, block.stop)}
-        if len(home.parent.lines) == len(self._lines):
-            return set()
-        opening = {block for block in beside if len(prose.intersection(block.lines[:2])) == 2}
-        return {block for block in opening if self._without_menu(home.stop, block.stop)}
+        headed = {self._box(no) for no in self._headlines}
+        return {box for box in signed if per_parent[box.parent] > 1 and box.parent not in headed}
+
+    def _home(self, opening: int) -> Block:
+        """The block with the text that a line opens: its article, its own container, or the next dense one."""
+        box, _, article, *_ = self._settings[opening]
+        if article and article.tag == "article":
+            return article
+        place, has_text = bisect_left(self._dense, opening), self._last_text.get(box, -1) >= opening
+        if box in self._content or place == len(self._dense):
+            return box
+        following = self._dense[place]
+        if following in box.lines:
+            return box if self._last_text.get(box, -1) > following and not self._is_page(box) else self._box(following)
+        return self._box(following) if not has_text and self._without_menu(opening, following) else box
+
+    def _opening(self) -> int:
+        """The line that most signs speak for: markup, a headline, dense text. Then the most text, then the first."""
+
+        def signs(no: int) -> tuple[int, float, float]:
+            home, marked, headline = self._home(no), self._settings[no].article is not None, no in self._headlines
+            titled = self._sizes[no] if headline and self._lines[no].text in self._page.title else 0
+            by_markup = 3 * marked + 2 * headline + (titled > len(self._page.title) / 2)
+            by_density = (1 + (no in home.lines)) * (self._weight(home) > 0)
+            return by_markup + by_density, self._weight(home), titled
+
+        firsts = {self._settings[no].article: no for no in reversed(self._readable)}
+        firsts |= {self._box(no): no for no in reversed(self._dense)}
+        return max(sorted({*self._headlines, *firsts.values()}), key=signs)
+
+    def _continuations(self, opening: int, home: Block) -> list[Block]:
+        """The content after ``home`` that lies under the same headline, or that goes straight on with its text."""
+        outer = home
+        while outer.parent and (outer.lines == home.lines or opening not in outer.lines) and outer.tag != "main":
+            outer = outer.parent
+        headed, found = outer.tag == "main" or opening not in home.lines, {}
+        only_a_lead = len(self._dense_places(home)) < 2
+        for place in range(bisect_left(self._dense, home.stop), bisect_left(self._dense, outer.stop)):
+            box = self._box(self._dense[place])
+            opens_densely = self._dense[place : place + 2] == [box.first, box.first + 1] and len(box.lines) > 1
+            if outer.tag == "main" or self._without_menu(home.stop, box.stop):
+                if headed or (opens_densely and (only_a_lead or not self._is_page(outer))):
+                    found[box] = True
+        return list(found)
 
     def _grow(self, edge: int, step: int) -> int:
         """Move an edge outwards over running text."""
@@ -98,36 +113,32 @@ class RegionChoice:
             edge += step
         return edge
 
-    def _edges(self, home: Block, core: Sequence[int], regions: Set[int]) -> tuple[int, int]:
-        """The first and last line of the text. Where no block sets it apart, they are found from its long lines."""
-        if home.tag == "article":
-            return home.first, home.stop - 1
-        if len(home.lines) == len(self._lines):
-            long_lines = np.compress(self._sizes[core] >= MIN_SHARE * self._sizes[core].max(), core)
-            return self._grow(long_lines[0], -1), self._grow(long_lines[-1], 1)
-        own = [no for no in self._readable if self._settings[no].region in regions]
-        return own[0], own[-1]
-
-    def _with_headings(self, first: int) -> int:
-        """Move the start up to the headline, unless a menu lies between, or else over the headings right before it."""
-        if self._headline is not None and self._without_menu(self._headline, first):
-            return self._headline
-        while first and self._sizes[first - 1] and self._tag(first - 1) in HEADINGS:
-            first -= 1
-        return first
+    def _edges(self, block: Block, opening: int) -> tuple[int, int]:
+        """A block's first and last line. Where it is the whole page, they are found from its dense lines."""
+        if block.tag == "article" or not self._is_page(block):
+            return block.first, block.stop - 1
+        own = [no for no in self._dense if self._box(no) is block] or [opening]
+        return self._grow(own[0], -1), self._grow(own[-1], 1)
 
     def content(self) -> list[int]:
-        """The article's lines: the heaviest region near the headline, what continues it, and the headings above."""
-        settings, seed = self._settings, self._settings[max(self._near_headline(), key=self._weight)]
-        home = seed.article if seed.article and seed.article.tag == "article" else seed.container
-        continuations = self._continuations(home)
-        core = [no for no in self._prose if no in home.lines or settings[no].container in continuations]
-        regions = {settings[no].region for no in core}
-        first, last = self._edges(home, core, regions)
-        span = range(self._with_headings(first), last + 1)
-
-        def inserted(no: int) -> bool:
-            """Bare text in a small box of its own, such as an advert between two paragraphs."""
-            return settings[no].region not in regions and settings[no].container is self._lines[no].block is not home
-
-        return [no for no in self._readable if no in span and not inserted(no)]
+        """The article's lines: its home, the containers like it, what continues it, and the headings above."""
+        settings, opening = self._settings, self._opening()
+        home = self._home(opening)
+        parts = {home} if home.tag == "article" else {home, *self._continuations(opening, home)}
+        regions = {setting.region for setting in settings if setting.container in parts}
+        parts |= {self._box(no) for no in self._readable if settings[no].region in regions}
+        edges = [opening, *(edge for part in parts for edge in self._edges(part, opening))]
+        first, last = min(edges), max(edges)
+        while first and first not in self._headlines and self._sizes[first - 1] and self._tag(first - 1) in HEADINGS:
+            first -= 1
+
+        def belongs(no: int) -> bool:
+            box, _, _, form, _, in_header = settings[no]
+            if form and form is not home and home.first not in form.lines:
+                return False
+            if in_header:
+                return self._tag(no) in HEADINGS or no in self._upper_cluster
+            # Sparse bare text in a box of its own is an advert or a label, unless the markup puts it in the article.
+            return box in parts or box in self._content or self._lines[no].block is not box or home.tag == "article"
+
+        return [no for no in self._readable if first <= no <= last and belongs(no)]

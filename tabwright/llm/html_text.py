@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.columns import or_empty
-from tabwright.llm.html_layout import Setting, line_settings
-from tabwright.llm.html_lines import HEADINGS, Line, parse_page
-from tabwright.llm.html_regions import MIN_SHARE, RegionChoice
+from tabwright.llm.html_layout import Setting, is_headline, line_settings
+from tabwright.llm.html_lines import HEADINGS, Page, parse_page
+from tabwright.llm.html_regions import RegionChoice
 
-SMOOTHING_LINES = 1.0
+SMOOTHING_LINES = 0.7
+# So many characters per tag are plainly prose. Longer paragraphs count the same, and so cannot raise the threshold.
+FULL_RATIO = 160.0
 # A line is a menu entry if links make up more than this share of it.
 MAX_LINK_SHARE = 0.7
 
@@ -43,34 +45,33 @@ def two_means_threshold(values: np.ndarray) -> float:
     return min((lower[best] + upper[best]) / 2, ordered[-1])
 
 
-def _text_sizes(lines: Sequence[Line], settings: Sequence[Setting]) -> np.ndarray:
-    """The characters of each line that may belong to the article."""
-    sizes = np.zeros(len(lines))
-    for no, (line, setting) in enumerate(zip(lines, settings)):
-        dropped = setting.furniture or (setting.headings_only and line.block.tag not in HEADINGS)
-        running_text = setting.article is not None and line.block.tag in ("p", "h1")
-        if not dropped and (running_text or line.link_chars <= MAX_LINK_SHARE * len(line.text)):
+def _text_sizes(page: Page, settings: Sequence[Setting]) -> np.ndarray:
+    """The characters of each line that are neither furniture nor links."""
+    sizes = np.zeros(len(page.lines))
+    for no, (line, setting) in enumerate(zip(page.lines, settings)):
+        running_text = setting.article is not None and (line.block.tag == "p" or line.block.tag in HEADINGS)
+        in_menu = line.link_chars > MAX_LINK_SHARE * len(line.text) and not (running_text or is_headline(line, page))
+        if not (setting.furniture or in_menu):
             sizes[no] = max(len(line.text) - line.link_chars, 1)
-    marked = sizes * [setting.article is not None for setting in settings]
-    has_headline = any(size and line.block.tag == "h1" for size, line in zip(marked, lines))
-    return marked if has_headline or marked.sum() >= MIN_SHARE * sizes.sum() else sizes
+    return sizes
 
 
-def _dense_lines(sizes: np.ndarray, tags: Sequence[int], sigma: float) -> list[int]:
-    """The upper cluster of the smoothed log ratios. A line cannot rise above its own ratio by its neighbours'."""
-    ratios = np.log1p(sizes / np.maximum(tags, 1))
-    density = np.minimum(smooth(ratios, sigma), ratios)
-    return np.flatnonzero(density >= two_means_threshold(density)).tolist()
+def dense_lines(sizes: np.ndarray, tags: Sequence[int], sigma: float) -> list[int]:
+    """The upper cluster of the smoothed ratios, without the lines that only their neighbours have lifted into it."""
+    ratios = sizes / np.maximum(tags, 1)
+    smoothed = np.minimum(smooth(ratios, sigma), FULL_RATIO).round(6)
+    upper = np.minimum(smoothed, ratios.round(6)) >= two_means_threshold(smoothed)
+    return np.flatnonzero(upper & (sizes > 0)).tolist()
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     """The blocks of a page's article in their order, one per line."""
     page = parse_page(html)
     settings = line_settings(page)
-    sizes = _text_sizes(page.lines, settings)
+    sizes = _text_sizes(page, settings)
     if not sizes.any():
         return ""
-    dense = _dense_lines(sizes, [line.tags for line in page.lines], sigma)
+    dense = dense_lines(sizes, [line.tags for line in page.lines], sigma)
     return "\n".join(page.lines[no].text for no in RegionChoice(page, settings, sizes, dense).content())
 
 

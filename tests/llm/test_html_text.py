@@ -1,14 +1,18 @@
 """One made-up article in several page layouts, and broken markup."""
 
 import html
+import math
+import random
 import re
+from statistics import fmean, pvariance
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tabwright.llm.html_text import extract_text, main_text, smooth, two_means_threshold
+from tabwright.llm import html_text
+from tabwright.llm.html_text import FULL_RATIO, dense_lines, extract_text, main_text, smooth, two_means_threshold
 from tabwright.llm.queries import page_texts
 from tabwright.llm.tables import read_corpus
 from tests.llm.support import bag, prose, table, with_clashing_columns
@@ -60,10 +64,62 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("dense", [np.flatnonzero, lambda _: np.zeros(0, int)], ids=["every line", "no line"])
+def test_the_clusters_decide(monkeypatch, dense):
+    monkeypatch.setattr(html_text, "dense_lines", lambda sizes, *_: dense(sizes).tolist())
+    assert any(main_text(page).split("\n") != BLOCKS for page in LAYOUTS.values())
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', "form", "div"])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("rest", ["<footer>{}</footer>", "<div>{}</div>"])
+@pytest.mark.parametrize("words", [5, 40])
+def test_a_short_article_is_kept_beside_any_amount_of_other_text(wrapper, heading, rest, words):
+    article = f"<article><{heading}>Title</{heading}><p>{prose(1, words)}</p></article>"
+    page = f"<{wrapper}>{article}</{wrapper.split()[0]}>{rest.format(f'<p>{OTHER}</p>' * 20)}"
+    assert main_text(page).split("\n") == ["Title", prose(1, words)]
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', "form"])
+def test_a_wrapper_hides_no_text_that_has_only_a_lower_heading(wrapper):
+    page = f"<{wrapper}><div>{LINKS}</div><div>{HEAD.replace('h1>', 'h2>')}{TAIL}</div></{wrapper.split()[0]}>{BRIEF}"
+    assert main_text(page).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("outer", ["article", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        *(f'<section id="{name}"><h2>Part</h2><p>{{}}</p></section>' for name in ("discussion", "search", "cookies")),
+        *(f'<div id="{name}"><h2>Part</h2><p>{{}}</p></div>' for name in ("binary-search", "side-effects")),
+        '<div class="related-work"><h2>Part</h2><p>{}</p></div>',
+        '<h2><a href="#part">Part</a></h2><p>{}</p>',
+        '<h2>Part</h2><div class="quote">{}</div>',
+        f'<h2>Part</h2><form><h3>Join</h3><p>{OTHER}</p></form><div class="ad-box"><p>{OTHER}</p></div><p>{{}}</p>',
+    ],
+    ids=lambda part: part[:30],
+)
+def test_a_part_of_the_article_stays_whatever_its_topic(outer, part):
+    page = f"<div>{LINKS}</div><{outer}>{HEAD}{part.format(prose(9, 60))}{TAIL}</{outer}><p>{BRIEF}</p>"
+    assert main_text(page).split("\n") == [*BLOCKS[:3], "Part", prose(9, 60), *BLOCKS[3:]]
+
+
+def test_a_lead_in_the_articles_own_header_stays_and_the_byline_goes():
+    page = f"<article><header><h1>Title</h1><p>{prose(9, 25)}</p><p>By someone</p></header>{TAIL}</article>"
+    assert main_text(page).split("\n") == ["Title", prose(9, 25), *BLOCKS[3:]]
+
+
+def test_of_equal_regions_the_first_is_taken():
+    first, second = "aa " * 50 + "end", "bb " * 50 + "end"
+    assert main_text(f"{LINKS}<div><p>{first}</p></div>{LINKS}<div><p>{second}</p></div>{LINKS}") == first
+
+
+@pytest.mark.parametrize("wrappers", [0, 2])
 @pytest.mark.parametrize("start", ["<div class=a><h1>Title</h1>", "<h1>Title</h1><div class=a>"])
-def test_an_article_in_unlike_blocks_is_taken_whole(start):
+def test_an_article_in_unlike_blocks_is_taken_whole(start, wrappers):
     paragraphs = [prose(no, 90 - 10 * no) for no in range(4)]
     first, second = ("<p>" + "<p>".join(half) for half in (paragraphs[:2], paragraphs[2:]))
+    second = "<div class=w>" * wrappers + second + "</div>" * wrappers
     page = f"{LINKS}<div>{start}{first}</div><div class=b>{BRIEF}</div><div class=c>{second}</div><div>{REMARKS}"
     assert main_text(page).split("\n") == ["Title", *paragraphs]
 
@@ -122,6 +178,23 @@ def test_smoothing_and_clustering():
     assert two_means_threshold(np.array([0.0, 11, 1, 9, 2])) == 5.5
 
 
+def test_dense_lines_equal_a_plain_version():
+    for seed in range(200):
+        rng = random.Random(seed)
+        count, sigma = rng.randint(2, 30), rng.choice([0.7, 1.0, 2.0])
+        sizes = [rng.choice([0, rng.randint(1, 60), rng.randint(1, 900)]) for _ in range(count)]
+        tags = [rng.randrange(6) for _ in sizes]
+        ratios, smoothed = [size / max(own, 1) for size, own in zip(sizes, tags)], []
+        for line in range(count):
+            near = [no for no in range(count) if abs(no - line) <= math.ceil(3 * sigma)]
+            weights = [math.exp(-(((no - line) / sigma) ** 2) / 2) for no in near]
+            smoothed.append(min(fmean([ratios[no] for no in near], weights), FULL_RATIO))
+        splits = ((sorted(smoothed)[:cut], sorted(smoothed)[cut:]) for cut in range(1, count))
+        threshold = fmean(map(fmean, min(splits, key=lambda two: sum(len(one) * pvariance(one) for one in two))))
+        expected = [no for no in range(count) if sizes[no] and min(smoothed[no], ratios[no]) >= threshold]
+        assert dense_lines(np.array(sizes, float), tags, sigma) == expected
+
+
 def test_odd_rows(spark):
     long = [prose(no, 50) for no in range(3000)]
     rows = [(1, None), (2, ""), (None, "<p>twice"), (None, "<p>twice"), (3, "<p>".join(long))]
