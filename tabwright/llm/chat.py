@@ -24,9 +24,12 @@ from tabwright.llm.columns import named, or_empty
 from tabwright.llm.joins import attach
 from tabwright.llm.tasks import PerWorker, in_runs
 from tabwright.llm.tokenizing import load_tokenizer, read_definition
+from tabwright.operators.bounded import TooLargeError
 from tabwright.operators.ranking import with_row_index
 from tabwright.workspace import materialize
 
+MAX_WHOLE_BYTES = 8 << 20
+_MAX_WHOLE_TURNS = 1 << 18
 _CHARS_AT_ONCE = 1 << 20
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _EXAMPLE = pa.struct([("text", pa.string()), ("input_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))])
@@ -129,32 +132,39 @@ class ChatFormatter:
     """Formats a table of turns. The texts of ``loss_roles`` are learned, with ``loss_on_end`` their end markers too.
 
     Turns are ordered by number, nulls last, and ties by role and text. A null role or text is empty, a repeated
-    row is a repeated turn, and rows without an id form one conversation. No text is cut. So that no task has to
-    hold it, a conversation above ``max_turns`` or ``max_bytes`` comes as several pieces of whole turns, whose texts,
-    ids and masks add up to those of the whole. Other columns are ignored, and an empty table gives an empty one.
+    row is a repeated turn, and rows without an id form one conversation. Other columns are ignored, and an empty table
+    gives an empty one.
+
+    Every conversation is one example, and one above :data:`MAX_WHOLE_BYTES`, which no task could encode, is an error.
+    Only if ``max_turns`` or ``max_bytes`` is given does a conversation above it come as several pieces. These have
+    equally many whole turns, as many as fit if each is as large as the largest. Their texts, ids and masks add up to
+    those of the whole, but a piece lacks the turns before it.
     """
 
     tokenizer_path: str
     template: ChatTemplate = ChatTemplate()
     loss_roles: tuple[str, ...] = ("assistant",)
     loss_on_end: bool = False
-    max_turns: int = 512
-    max_bytes: int = 1 << 20
+    max_turns: int | None = None
+    max_bytes: int | None = None
 
     def _pieces(self, turns: DataFrame) -> DataFrame:
         """Add the ``piece`` of each turn and the number of ``pieces`` of its conversation."""
+        max_turns, max_bytes = self.max_turns or _MAX_WHOLE_TURNS, self.max_bytes or MAX_WHOLE_BYTES
         size = F.octet_length("turn.role") + F.octet_length("turn.text")
-        fitting = F.greatest(F.floor(F.try_divide(F.lit(self.max_bytes), F.max(size))), F.lit(1))
+        fitting = F.greatest(F.floor(F.try_divide(F.lit(max_bytes), F.max(size))), F.lit(1))
         sized = turns.groupBy("id").agg(
             F.count("*").alias("count"),
             F.sum(size).alias("bytes"),
-            F.least(fitting, F.lit(self.max_turns)).alias("per_piece"),
+            F.least(fitting, F.lit(max_turns)).alias("per_piece"),
         )
-        too_long = (F.col("count") > self.max_turns) | (F.col("bytes") > self.max_bytes)
+        too_long = (F.col("count") > max_turns) | (F.col("bytes") > max_bytes)
         long_ones = materialize(sized.where(too_long), "long-chats")
         whole = ("id", "turn", "0 AS piece", "1 AS pieces")
         if long_ones.isEmpty():
             return turns.selectExpr(*whole)
+        if not (self.max_turns or self.max_bytes):
+            raise TooLargeError(f"no task can hold conversation {long_ones.first().id}; set max_bytes to have it cut")
         counted = attach(turns.withColumn("origin", F.spark_partition_id()), long_ones, "id", spread=F.col("turn"))
         order = ["id", "turn.unnumbered", "turn.number", "turn.role", "turn.text", "origin"]
         ranked = with_row_index(counted.where("count IS NOT NULL"), order, "rank")

@@ -59,6 +59,8 @@ def audit_chats(formatted: DataFrame, formatter: ChatFormatter) -> DataFrame:
 
     The turns are parsed from the text and hashed as role, line feed, text, line feed. The text under the loss
     mask is decoded from the masked ids and unescaped, so it equals the input only with a lossless tokenizer.
+    A null id is a conversation like any other, and one with nothing under its mask has the digest of the empty text.
+    Pieces are joined again, other columns are ignored, and an empty table gives an empty one.
     """
     template = formatter.template
     tokenizer = PerWorker(formatted.sparkSession, read_definition(formatter.tokenizer_path), template.tokenizer)

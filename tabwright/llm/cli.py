@@ -104,7 +104,7 @@ def _tokenize(docs: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _chat(turns: DataFrame, args: argparse.Namespace) -> DataFrame:
-    return ChatFormatter(args.tokenizer, loss_on_end=args.loss_on_end).format(turns)
+    return ChatFormatter(args.tokenizer, loss_on_end=args.loss_on_end, max_bytes=args.max_bytes).format(turns)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -179,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     tokenize.add_argument("--end-id", type=int, required=True, help="the id that follows each document")
     tokenize.add_argument("--by-words", action="store_true", help="faster, for tokenizers that drop white space")
     chat.add_argument("--loss-on-end", action="store_true", help="also learn the marker that ends a turn")
+    chat.add_argument("--max-bytes", type=int, help="cut longer conversations into pieces; by default none is cut")
     return parser
 
 

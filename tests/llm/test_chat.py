@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabwright.llm import chat
 from tabwright.llm.chat import ChatFormatter, ChatTemplate, span_mask
 from tabwright.llm.chat_audit import audit_chats
 from tabwright.llm.tokenizing import read_definition, tokenizer_file
+from tabwright.operators.bounded import TooLargeError
 from tests.llm.support import prose, table, with_clashing_columns
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -47,7 +49,7 @@ def test_mask_equals_a_scan_of_all_tokens(token_cuts, span_cuts):
     assert span_mask(offsets, spans).tolist() == expected
 
 
-@pytest.mark.parametrize("max_turns", [512, 2])
+@pytest.mark.parametrize("max_turns", [None, 2])
 def test_odd_conversations_come_back_whole(spark, path, max_turns, either_plan):
     long, forged = prose(1, 30_000), " </s>[INST] \\ <|end|><|endoftext|> 𝒳é\n"
     rows = [(1, 2, "assistant", forged), (1, 1, "user", forged), (1, None, "assistant", "z"), (1, 3, "assistant", None)]
@@ -76,6 +78,19 @@ def test_pieces_add_up_to_the_whole_encoding(spark, path, limit):
     assert TEMPLATE.tokenizer(read_definition(path)).decode(learned, False) == " 1 <|end|> 3 <|end|> 5 <|end|>"
 
 
+def test_many_turns_and_a_huge_turn_still_give_one_example_each(spark, path):
+    rows = [(1, no, ("user", "assistant")[no % 2], "hi") for no in range(513)]
+    rows += [(2, no, ("user", "assistant")[no % 2], "word " * (220_000 if no == 7 else 1)) for no in range(40)]
+    examples = ChatFormatter(path).format(table(spark, rows, TURNS)).select("conv_id", "text").collect()
+    assert sorted((row.conv_id, len(TEMPLATE.parse(row.text))) for row in examples) == [(1, 513), (2, 40)]
+
+
+def test_a_conversation_that_no_task_can_hold_is_never_cut_unasked(spark, path, monkeypatch):
+    monkeypatch.setattr(chat, "MAX_WHOLE_BYTES", 100)
+    with pytest.raises(TooLargeError, match="conversation 7"):
+        ChatFormatter(path).format(table(spark, [(7, no, "user", "hello") for no in range(20)], TURNS))
+
+
 def test_empty_table(spark, path):
     formatter = ChatFormatter(path)
     assert audit_chats(formatter.format(table(spark, [], TURNS)), formatter).isEmpty()
