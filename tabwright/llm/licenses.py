@@ -34,7 +34,17 @@ _ROUNDING = 1e-6
 # The starts of a few texts show which words are common. That decides only how much scoring is saved, never a result.
 _GLIMPSE_ROWS, _GLIMPSE_CHARS = 500, 2000
 
-LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^/]*|\.(?:txt|md|rst|lesser|lib))?\z"
+# Beside the word itself, a licence file's name holds only families and versions of licences, unless it is in capitals.
+_FAMILY = r"(?:mit|isc|bsd|apache|zlib|boost|[al]?gpl|mpl|epl|gfdl|cc|lesser|lib|v?[0-9])v?[0-9]*+"
+_PLAIN_NAME = rf"(?i:(?:{_FAMILY}[-_.]){{0,4}}(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_.]{_FAMILY}){{0,4}})"
+_CAPITAL_NAME = r"(?:[A-Z0-9.]++[-_])?(?:LICEN[CS]E|COPYING)(?:[-_][A-Za-z0-9]++|\.[A-Z0-9]{2,}+|\.[0-9]){0,6}"
+LICENSE_FILE = rf"^(?:{_PLAIN_NAME}|{_CAPITAL_NAME})(?i:\.(?:txt|md|rst))?\z"
+# How a file names a licence of its own, whether or not that has a template. A pointer to a licence file names none.
+_SPDX_TAG = r"SPDX-License-Identifier:[\x20\t]*+(\S[^\n]*+)"
+_DECLARATION = rf"""(?x){_SPDX_TAG}
+    | (?:[Ll]icen[cs]ed | [Rr]eleased | [Dd]istributed | [Pp]ublished | [Aa]vailable) \s under \s
+      (?:the \s)?+ (?:terms \s of \s (?:the \s)?+)?+ (?:[A-Z][\w.+-]*+ \s){{1,6}} [Ll]icen[cs]e \b (?!\s file)
+    | [Ll]icen[cs]ed \s under \s (?:the \s)?+ (?!LICEN[CS]E | COPYING | README) [A-Z]{{3}}"""
 _COMMENT = r"(?m)(?:^[ \t]*+(?://|#|--|;|%)[^\n]*+\n?)++|/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)"
 _PARAGRAPH_BREAK = r"\n[\s#*/;%-]*\n"
 _SENTENCE_BREAK = r"\n|(?<=\.) "
@@ -83,6 +93,11 @@ def _passages(text: Column, is_license_file: Column, keys: Set[str]) -> Column:
     )
 
 
+def _declares(text: Column) -> Column:
+    """Whether a text names a licence. The plain searches only spare most texts the pattern."""
+    return (text.contains("under") | text.contains("SPDX")) & text.rlike(_DECLARATION)
+
+
 def terms(text: Column) -> Column:
     """The lower-case words of a text and the pairs of neighbouring ones."""
 
@@ -174,18 +189,23 @@ def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _own_licenses(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Per ``file``, the match with the most matching wording. Reserved rights yield to any grant."""
+    """Per ``file``, the match with the most matching wording. Reserved rights yield to any grant.
+
+    An SPDX tag is exact, so a passage with one never passes for a licence that the tag does not name.
+    """
     passages = files.select("file", F.explode("passages").alias("text"))
     passages = passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
     close = closest_templates(passages, templates).where(F.col("similarity") >= min_similarity)
-    matched = attach(passages.drop("text"), materialize(close, "notices"), "digest", spread=F.col("file"))
+    tagged = passages.withColumn("tag", F.lower(F.regexp_extract("text", _SPDX_TAG, 1))).drop("text")
+    matched = attach(tagged, materialize(close, "notices"), "digest", spread=F.col("file"))
     doubt = F.struct(
         (F.col("license") == ALL_RIGHTS_RESERVED).alias("reserved"),
         F.round(-F.col("similarity") * F.col("template_norm"), 6).alias("evidence"),
         "license",
         "similarity",
     )
-    return matched.where("license IS NOT NULL").groupBy("file").agg(F.min(doubt).alias("own"))
+    accepted = matched.where("license IS NOT NULL AND (tag = '' OR contains(tag, lower(license)))")
+    return accepted.groupBy("file").agg(F.min(doubt).alias("own"))
 
 
 def _inherited(files: DataFrame) -> DataFrame:
@@ -212,9 +232,10 @@ def scan_licenses(
     """Per row: its id, ``repo``, ``path``, ``license``, ``similarity``, ``inherited`` and ``license_path``.
 
     ``templates`` has two columns: a licence, and a text that states it.
-    A notice anywhere in a file's whole text comes first. Otherwise the nearest licence file in its folder or above
-    decides, and if that matches no template the licence is ``NOASSERTION``, not that of a folder further up. With
-    neither it is null. Ties go to the first licence, then the first path, by name.
+    A notice anywhere in a file's whole text comes first, and one that names a licence without a template gives
+    ``NOASSERTION``. Otherwise the nearest licence file in its folder or above decides, and if that matches no template
+    the licence is ``NOASSERTION`` too, not that of a folder further up. With neither it is null. Merely reserved rights
+    yield to a grant, the file's own or an inherited one. Ties go to the first licence, then the first path, by name.
 
     A null or empty text states nothing, a file without a path inherits nothing, and null is a repository like any
     other. Repeated rows stay, other columns are ignored, and an empty table gives an empty one.
@@ -230,19 +251,22 @@ def scan_licenses(
         named(path).alias("path"),
         F.when(F.size(steps) > 0, F.slice(steps, 1, F.size(steps) - 1)).alias("folder"),
         is_license_file.alias("is_license_file"),
+        _declares(or_empty(text)).alias("declares"),
         _passages(or_empty(text), is_license_file, keys).alias("passages"),
     )
     scanned = materialize(scanned, "passages")
     own = _own_licenses(scanned, templates, min_similarity)
     stated = attach(scanned.drop("passages"), materialize(own, "own-licenses"), "file")
+    stated = stated.withColumn("own", F.expr("if(own.reserved AND declares, NULL, own)"))
     placed = attach(stated, materialize(_inherited(stated), "folders"), "repo", "folder", spread=F.col("file"))
-    unrecognised = F.when(F.col("nearest").isNotNull(), UNRECOGNISED)
-    return placed.select(
+    stands_alone = "declares OR NOT own.reserved OR own.reserved AND nearest.own.reserved IS NOT FALSE"
+    decided = placed.selectExpr("*", f"if({stands_alone}, struct(own, path), struct(nearest.own, nearest.path)) AS by")
+    return decided.select(
         F.col("id").alias(id_column),
         "repo",
         "path",
-        F.coalesce("own.license", "nearest.own.license", unrecognised).alias("license"),
-        F.coalesce("own.similarity", "nearest.own.similarity").alias("similarity"),
-        F.expr("own IS NULL AND (nearest.path <> path) IS TRUE AS inherited"),
-        F.expr("if(own IS NULL, nearest.path, path) AS license_path"),
+        F.coalesce("by.own.license", F.when(F.expr("declares OR nearest IS NOT NULL"), UNRECOGNISED)).alias("license"),
+        F.col("by.own.similarity").alias("similarity"),
+        F.expr("(by.path <> path) IS TRUE AS inherited"),
+        F.col("by.path").alias("license_path"),
     )

@@ -5,6 +5,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import PurePosixPath
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tests.support import physical_plan
 
 FILES = "doc_id BIGINT, repo STRING, path STRING, text STRING"
 TEMPLATES = "license STRING, text STRING"
+POINTER = "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +72,16 @@ def test_own_notices_come_first_and_then_the_nearest_license_file(spark, wording
         "src/own.c": (f"/* {reserved}\n{wording('BSD-3-Clause', ' * ')} */\n{code}", "BSD-3-Clause", "src/own.c"),
         "src/late.md": (f"{prose(0, 50_000)}\nLicenced under CC BY-NC 4.0.", "CC-BY-NC-4.0", "src/late.md"),
         "src/tag.js": (f"// SPDX-License-Identifier: LGPL-2.1\n{code}", "LGPL-2.1", "src/tag.js"),
-        "src/closed.txt": (f"{code}\n{reserved}", ALL_RIGHTS_RESERVED, "src/closed.txt"),
+        "src/reserved.go": (f"// {reserved}\n// {POINTER}\n{code}", "MIT", "LICENSE"),
+        "lib/vendor/closed.txt": (f"{code}\n{reserved}", ALL_RIGHTS_RESERVED, "lib/vendor/closed.txt"),
+        "src/license_check.py": (code, "MIT", "LICENSE"),
+        "src/copyright-footer.js": (code, "MIT", "LICENSE"),
+        "src/busl.go": (f"// {reserved}\n// SPDX-License-Identifier: BUSL-1.1\n{code}", UNRECOGNISED, "src/busl.go"),
+        "src/elastic.c": (f"/* Licensed under the Elastic License 2.0. */\n{code}", UNRECOGNISED, "src/elastic.c"),
+        "lib/gem/MIT-LICENSE": (wording("MIT"), "MIT", "lib/gem/MIT-LICENSE"),
+        "lib/gem/e.rb": (code, "MIT", "lib/gem/MIT-LICENSE"),
+        "crate/LICENSE.APACHE": (wording("Apache-2.0"), "Apache-2.0", "crate/LICENSE.APACHE"),
+        "crate/f.rs": (code, "Apache-2.0", "crate/LICENSE.APACHE"),
         "src/license.py": ("You need a license to fish here, and permission to camp.", "MIT", "LICENSE"),
         "lib/COPYING.txt": (wording("Apache-2.0"), "Apache-2.0", "lib/COPYING.txt"),
         "lib/LICENSE": ("", "Apache-2.0", "lib/COPYING.txt"),
@@ -87,6 +98,38 @@ def test_own_notices_come_first_and_then_the_nearest_license_file(spark, wording
     assert bag(scan_licenses(files).select("repo", "path", "license", "license_path")) == expected
 
 
+def test_random_trees_equal_walking_up_from_each_file(spark):
+    stating = {
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "SPDX-License-Identifier: SSPL-1.0": UNRECOGNISED,
+        "Licensed under SSPL.": UNRECOGNISED,
+        "Distributed under the terms of the Made Up Source License.": UNRECOGNISED,
+        "All rights reserved.": ALL_RIGHTS_RESERVED,
+        "Licensed under the terms in the LICENSE file.": None,
+        POINTER: None,
+        prose(1, 30): None,
+    }
+    license_files = ["LICENSE", "licence.md", "COPYING.LESSER", "mit-license.txt", "LICENSE-Elastic-2.0", "UNLICENSE"]
+    others = ["a.py", "license.py", "license_check", "LICENSE.c", "copyright-policy.md", "drivers-license.txt"]
+    rng, files, expected = random.Random(2), {}, {}
+    for _ in range(3000):
+        folder = PurePosixPath(*rng.choices("ab", k=rng.randrange(4)))
+        repo, name = str(rng.randrange(60)), rng.choice(others)
+        if rng.random() < 0.12 and not any((repo, folder / taken) in files for taken in license_files):
+            name = rng.choice(license_files)
+        files[repo, folder / name] = rng.choice(list(stating))
+    for (repo, path), text in files.items():
+        above = (folder / name for folder in path.parents for name in license_files)
+        nearest = next((file for file in above if (repo, file) in files), None)
+        own, inherited = stating[text], nearest and (stating[files[repo, nearest]] or UNRECOGNISED)
+        inherits = own is None or (own == ALL_RIGHTS_RESERVED and inherited not in (None, UNRECOGNISED, own))
+        expected[repo, str(path), *((inherited, nearest and str(nearest)) if inherits else (own, str(path)))] = 1
+    scanned = scan_licenses(table(spark, [(1, repo, str(path), text) for (repo, path), text in files.items()], FILES))
+    assert bag(scanned.select("repo", "path", "license", "license_path")) == expected
+
+
 def test_every_template_is_recognised_and_ties_go_by_name(spark, standard):
     templates = [*standard, ("Twin-B", "A twin license of ours"), ("Twin-A", "A twin license of ours")]
     files = table(spark, [(no, "repo", f"{no}.txt", text) for no, (_, text) in enumerate(templates)], FILES)
