@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.columns import or_empty
+from tabwright.llm.columns import or_empty, row_digest
 from tabwright.llm.joins import attach
 from tabwright.workspace import materialize
 
@@ -39,7 +39,10 @@ def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` has three columns: a host, the start of a path, and ``allow`` or ``block``. A rule fits its host and
     all subdomains. Among equally long ones blocking wins. A null path fits all, and other rules with a null are
-    ignored. Only distinct hosts are joined with the rules, so it does not matter how many URLs a host has.
+    ignored.
+
+    A URL's path is cut at each length that the rules of its domains have, and these prefixes are joined with the rules.
+    So its cost is bounded by its own length, however many rules and URLs a domain has.
     """
     rules = rules.toDF("domain", "prefix", "ruling").dropna(subset=["domain", "ruling"])
     rules = rules.withColumns({"domain": _lower_ascii(F.col("domain")), "prefix": or_empty("prefix")})
@@ -48,14 +51,15 @@ def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     ).first()
     if unknown:
         raise ValueError(f"{unknown} rules neither {ALLOW} nor {BLOCK}")
-    entry = F.expr("struct(length(domain || prefix) AS length, ruling, domain || prefix AS rule, prefix)")
-    by_domain = materialize(rules.groupBy("domain").agg(F.collect_set(entry).alias("entries")), "url-rules")
+    rules = materialize(rules.groupBy("domain", "prefix").agg(F.max("ruling").alias("ruling")), "url-rules")
+    lengths = materialize(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")), "domains")
 
     suffixes = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
-    domains = urls.select("host").distinct().withColumn("domain", F.explode(F.array_distinct(F.array(*suffixes))))
-    ruled = attach(domains, by_domain, "domain", spread=F.col("host")).where("entries IS NOT NULL")
-    by_host = materialize(ruled.groupBy("host").agg(F.flatten(F.collect_list("entries")).alias("entries")), "hosts")
-
-    longest = F.array_max(F.filter("entries", lambda entry: F.col("path").startswith(entry.prefix)))
-    joined = attach(urls, by_host, "host", spread=F.col("path"))
-    return joined.withColumns({"rule": longest.rule, "ruling": longest.ruling}).drop("entries")
+    places, place = urls.select("host", "path").distinct(), F.struct("host", "path")
+    domains = places.withColumn("domain", F.explode(F.array_distinct(F.array(*suffixes))))
+    cuts = "explode(transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))) AS prefix"
+    prefixes = attach(domains, lengths, "domain", spread=place).selectExpr("host", "path", "domain", cuts)
+    fitting = attach(prefixes, rules, "domain", "prefix", spread=place).where("ruling IS NOT NULL")
+    longest = F.expr("max(struct(length(domain || prefix), ruling, domain || prefix AS rule)) AS longest")
+    ruled = fitting.groupBy("host", "path").agg(longest).select("host", "path", "longest.rule", "longest.ruling")
+    return attach(urls, materialize(ruled, "ruled-urls"), "host", "path", spread=row_digest(urls))
