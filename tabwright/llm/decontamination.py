@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.columns import or_empty, pack, row_key, unpack
 from tabwright.llm.joins import attach
-from tabwright.llm.seeds import Item, SeedIndex
+from tabwright.llm.seeds import Item, SeedIndex, plain_words, seed_indexes
 from tabwright.llm.tasks import PerWorker, in_runs
 from tabwright.workspace import materialize
 
@@ -38,13 +38,13 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     yield from blocks
 
 
-def _find(index: PerWorker[SeedIndex], min_coverage: float) -> Column:
+def _find(index: PerWorker[list[SeedIndex]]) -> Column:
     """The array of the matches of ``text`` with one block."""
 
     @F.arrow_udf(_MATCHES_TYPE)
     def matches(texts: pa.Array) -> pa.Array:
-        seeds = index.get()
-        return pa.array([list(seeds.matches(text.as_py(), min_coverage)) for text in texts], pa.list_(_MATCH))
+        parts, worded = index.get(), (plain_words(text.as_py()) for text in texts)
+        return pa.array([[one for part in parts for one in part.matches(words)] for words in worded], pa.list_(_MATCH))
 
     # The mark keeps the optimiser from copying the call into later filters and so running it twice.
     return matches.asNondeterministic()("text")
@@ -54,10 +54,13 @@ def _find(index: PerWorker[SeedIndex], min_coverage: float) -> Column:
 class Decontaminator:
     """A document is contaminated if tiles of ``min_match`` words or more cover ``min_coverage`` of an item.
 
+    Half of a short question is only a stock phrase, so tiles must also cover ``min_words`` words, and an item below
+    that length counts only when all of it is there. One below ``min_item_words`` is no evidence and matches nothing.
+
     ``benchmark`` has two columns, an integer id and a text. The documents are read once per ``block_chars`` of
-    it, whole. Null and empty texts match nothing, nor do items shorter than ``min_match``. A repeated item
-    counts once and a null item id is reported as null. Repeated documents, and those with null or equal ids, are
-    each judged by their own text. With an empty benchmark all are clean, and no documents give no rows.
+    it, whole. Null and empty texts match nothing. A repeated item counts once and a null item id is reported as null.
+    Repeated documents, and those with null or equal ids, are each judged by their own text. With an empty benchmark
+    all are clean, and no documents give no rows.
     """
 
     min_match: int = 4
@@ -65,23 +68,29 @@ class Decontaminator:
     id_column: str = "doc_id"
     text: str = "text"
     block_chars: int = 32 << 20
+    min_words: int = 8
+    min_item_words: int = 3
 
     def __post_init__(self):
-        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
-            raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+        if min(self.min_match, self.min_item_words) < 1 or not 0 < self.min_coverage <= 1:
+            raise ValueError("lengths must be positive, and min_coverage above 0 and at most 1")
 
     def _with_matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each packed row with its ``matches``. Those of all blocks but the last are stored and joined back."""
         rows = pack(docs, key=row_key(self.id_column, self.text), text=or_empty(self.text))
-        build = functools.partial(SeedIndex, min_match=self.min_match)
+        limits = self.min_match, self.min_item_words, self.min_coverage, self.min_words
+
+        def build(items: list[Item]) -> list[SeedIndex]:
+            return seed_indexes(items, *limits)
+
         indexes = (PerWorker(docs.sparkSession, block, build) for block in _blocks(benchmark, self.block_chars))
         index, stored = next(indexes), []
         for following in indexes:
-            found = rows.select("key", F.explode(_find(index, self.min_coverage)).alias("match"))
+            found = rows.select("key", F.explode(_find(index)).alias("match"))
             stored.append(materialize(found, "matches"))
             index.release()
             index = following
-        rows = rows.withColumn("matches", _find(index, self.min_coverage)).drop("text")
+        rows = rows.withColumn("matches", _find(index)).drop("text")
         if not stored:
             return rows
         earlier = functools.reduce(DataFrame.union, stored).groupBy("key").agg(F.collect_set("match").alias("earlier"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import repeat
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from tabwright.llm.tiling import Hashed, Tile, greedy_tiles
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _UNKNOWN_WORD = 0
+# A seed with no more places than this is always probed. The choice changes only the cost.
+_RARE_SEED = 8
 
 Item = tuple[int | None, str]
 
@@ -34,19 +37,44 @@ def plain_words(text: str) -> list[str]:
 
 
 class SeedIndex:
-    """The seeds of some items, sorted by hash, with their places in the items laid end to end."""
+    """The seeds of some items, sorted by hash, with their places in the items laid end to end.
 
-    def __init__(self, items: Sequence[Item], min_match: int):
+    A text holds an item if tiles cover ``min_coverage`` of it, and ``min_words`` words or else all that it has.
+    """
+
+    def __init__(self, items: Sequence[Item], min_match: int, min_coverage: float, min_words: int = 0):
         self._ids, self._min_match, self._vocabulary = [item_id for item_id, _ in items], min_match, {}
+        self._min_coverage, self._min_words = min_coverage, min_words
         coded = [self._learn(plain_words(text)) for _, text in items]
         self._codes = np.concatenate([self._learn([]), *coded])
         self._lengths = np.array([len(codes) for codes in coded], np.int64)
         self._ends = self._lengths.cumsum()
         places = np.flatnonzero(np.arange(len(self._codes)) + min_match <= np.repeat(self._ends, self._lengths))
         seeds = Hashed(self._codes).windows_at(places, min_match)
-        order = np.argsort(seeds)
+        probed, self._granted = self._set_aside(places, seeds)
+        order = probed[np.argsort(seeds[probed])]
         self._seeds, self._places = seeds[order], places[order]
 
+    def _enough(self, items: np.ndarray | int, covered: np.ndarray | int) -> np.ndarray:
+        lengths = self._lengths[items]
+        return (covered / lengths >= self._min_coverage) & (covered >= np.minimum(lengths, self._min_words))
+
+    def _set_aside(self, places: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which seeds are probed, and for each item the most words that its other seeds can cover.
+
+        An item sets its most frequent seeds aside while they cannot cover enough of it on their own, and counts
+        them as found in any text. So a stock phrase proposes none of the items that have it, and no match is lost.
+        """
+        _, kinds, counts = np.unique(seeds, return_inverse=True, return_counts=True)
+        frequent = np.flatnonzero(counts[kinds] > _RARE_SEED)
+        items = self._ends.searchsorted(places[frequent], "right")
+        frequent = frequent[np.lexsort((-counts[kinds[frequent]], items))]
+        gaps, firsts = np.diff(places[frequent], prepend=0), items.searchsorted(items)
+        gains = np.where((gaps > 0) & (firsts < np.arange(len(items))), gaps.clip(max=self._min_match), self._min_match)
+        aside = ~self._enough(items, gains.cumsum() - (gains.cumsum() - gains)[firsts])
+        granted = np.bincount(items[aside], gains[aside], len(self._lengths))
+        return np.delete(np.arange(len(seeds)), frequent[aside]), granted
+
     def _learn(self, words: list[str]) -> np.ndarray:
         return np.array([self._vocabulary.setdefault(word, len(self._vocabulary) + 1) for word in words], np.uint32)
 
@@ -60,21 +88,30 @@ class SeedIndex:
         ranges = map(slice, self._seeds.searchsorted(seeds), self._seeds.searchsorted(seeds, "right"))
         return np.sort(np.concatenate([self._places[:0], *(self._places[found] for found in ranges)]))
 
-    def _candidates(self, text: Hashed, min_coverage: float) -> np.ndarray:
+    def _candidates(self, text: Hashed) -> np.ndarray:
         """The items of which shared seeds cover enough. Tiles consist of seeds, so they cannot cover more."""
         places = self._shared_places(text) if len(self._seeds) else self._places
         if not len(places):
             return places
         items, firsts = np.unique(self._ends.searchsorted(places, "right"), return_index=True)
         seeded = np.add.reduceat(np.diff(places, append=len(self._codes)).clip(max=self._min_match), firsts)
-        return items[seeded / self._lengths[items] >= min_coverage]
+        return items[self._enough(items, seeded + self._granted[items])]
 
-    def matches(self, text: str, min_coverage: float) -> Iterator[Match]:
-        """Each item of which the text holds enough."""
-        hashed = Hashed(self._encode(plain_words(text)))
-        for item in self._candidates(hashed, min_coverage):
+    def matches(self, words: list[str]) -> Iterator[Match]:
+        """Each item of which a text with these :func:`plain_words` holds enough."""
+        hashed = Hashed(self._encode(words))
+        for item in self._candidates(hashed):
             length, end = int(self._lengths[item]), self._ends[item]
             tiles = greedy_tiles(Hashed(self._codes[end - length : end]), hashed, self._min_match)
-            coverage = sum(tile.length for tile in tiles) / length
-            if coverage >= min_coverage:
-                yield Match(self._ids[item], coverage, tiles)
+            covered = sum(tile.length for tile in tiles)
+            if self._enough(item, covered):
+                yield Match(self._ids[item], covered / length, tiles)
+
+
+def seed_indexes(items: Sequence[Item], min_match: int, min_item_words: int, *limits: float) -> list[SeedIndex]:
+    """One index for the items that can hold a tile, and one for each length of shorter ones, which match whole."""
+    by_seed_length = defaultdict(list)
+    for item in items:
+        if (length := len(plain_words(item[1]))) >= min_item_words:
+            by_seed_length[min(length, min_match)].append(item)
+    return [SeedIndex(own, length, *limits) for length, own in by_seed_length.items()]

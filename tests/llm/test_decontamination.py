@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabwright.llm import seeds
 from tabwright.llm.decontamination import Decontaminator
 from tabwright.llm.queries import contamination_verdicts
-from tabwright.llm.seeds import SeedIndex
+from tabwright.llm.seeds import SeedIndex, plain_words
 from tabwright.llm.tables import read_corpus
 from tabwright.llm.tiling import Hashed, greedy_tiles
 from tests.llm.support import bag, documents, prose, table, with_clashing_columns
@@ -52,10 +53,37 @@ def test_seeds_lose_no_item(items, text):
         return " ".join(map(str, codes))
 
     covered = [sum(tile[2] for tile in slow_tiles(item, text, 3)) / max(len(item), 1) for item in items]
-    found = SeedIndex(list(enumerate(map(spelled, items))), 3).matches(spelled(text), 0.5)
+    found = SeedIndex(list(enumerate(map(spelled, items))), 3, 0.5).matches(plain_words(spelled(text)))
     assert [match[:2] for match in found] == [(no, share) for no, share in enumerate(covered) if share >= 0.5]
 
 
+def test_setting_frequent_seeds_aside_loses_no_item():
+    rng = random.Random(8)
+    for _ in range(30):
+        text, *items = (rng.choices("123", [5, 2, 1], k=rng.randint(1, 30)) for _ in range(40))
+        covered = [sum(tile[2] for tile in slow_tiles(item, text, 3)) for item in items]
+        expected = [no for no, item in enumerate(items) if covered[no] >= max(len(item) / 2, min(len(item), 8))]
+        index = SeedIndex(list(enumerate(map(" ".join, items))), 3, 0.5, 8)
+        assert [match.item_id for match in index.matches(text)] == expected
+
+
+def test_a_phrase_that_all_items_share_proposes_none_of_them(monkeypatch):
+    phrase, tiled = "which of the following is true", []
+    index = SeedIndex([(no, f"{phrase} {prose(no, 12)}") for no in range(5000)], 4, 0.5, 8)
+    assert len(index._shared_places(Hashed(index._encode(plain_words(phrase))))) == 0
+    monkeypatch.setattr(seeds, "greedy_tiles", lambda *pair: tiled.append(pair) or greedy_tiles(*pair))
+    quoting = [*phrase.split(), "gap", *prose(77, 12).split()[-4:]]
+    assert [match[:2] for match in index.matches(quoting)] == [(77, 10 / 18)] and len(tiled) == 1
+
+
+def test_short_items_count_only_when_they_are_whole(spark):
+    benchmark = table(spark, [(1, "What is the capital of France?"), (2, "Define ordinal collapse")], BENCHMARK)
+    texts = ["what is the capital gain on a house sale", "So what is the capital of France"]
+    texts += ["1. Define ordinal collapse.", "define ordinal numbers"]
+    found = Decontaminator().matches(documents(spark, texts), benchmark)
+    assert bag(found.select("doc_id", "item_id", "coverage")) == {(1, 1, 1.0): 1, (2, 2, 1.0): 1}
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 300])
 def test_planted_items_are_found_and_clean_documents_stay(spark, block_chars, either_plan):
     sentences = [prose(no, 8) for no in range(5)]
