@@ -124,7 +124,7 @@ def select_cutoffs(
 
     ``labels`` has two columns: a document's id, and whether it is good (true or 1). Rows with a null are
     ignored, a repeated document counts once, and one that is labelled both ways counts as good. Where too few
-    labels certify nothing, there is no row.
+    labels certify nothing, there is no row. Of certified cutoffs that gain the same, the most lenient is chosen.
     """
     trials = materialize(_trials(_holdout(measured, labels), rules), "trials")
     strata = max(trials.select("stratum").distinct().count(), 1)

@@ -50,7 +50,10 @@ def shard_of(df: DataFrame, key: str, shards: int) -> Column:
 
 
 def rows_to_move(df: DataFrame, key: str, shards: int, new_shards: int) -> DataFrame:
-    """The rows whose shard changes with the number of shards, with ``shard`` and ``new_shard``."""
+    """The rows whose shard changes with the number of shards, with ``shard`` and ``new_shard``.
+
+    These replace any columns of their names. Repeated rows move together, and an empty table gives an empty one.
+    """
     both = df.withColumns({"shard": shard_of(df, key, shards), "new_shard": shard_of(df, key, new_shards)})
     return both.where("shard <> new_shard")
 

@@ -1,8 +1,10 @@
-"""Targets against hand-worked cases, and the copies against their rates."""
+"""Targets and copies against hand-worked cases and a plain version."""
 
+import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tabwright.llm.columns import or_empty, word_count
@@ -60,6 +62,33 @@ def test_copies_follow_the_rates_whatever_the_partitions(spark, either_plan):
         assert set(found) == counts and sum(found) / 10_000 == pytest.approx(rate, abs=0.02)
 
 
+def plain_targets(sizes, weights, budget):
+    targets = {}
+    while open_sources := sizes.keys() - targets.keys():
+        level = (budget - sum(targets.values())) / sum(weights[source] for source in open_sources)
+        full = {source: 3 * sizes[source] for source in open_sources if level * weights[source] > 3 * sizes[source]}
+        targets |= full or {source: level * weights[source] for source in open_sources}
+    return targets
+
+
+@pytest.mark.parametrize("share", [0.3, 1.0, 2.5])
+def test_a_random_corpus_equals_the_plain_version(spark, share):
+    rng, sizes = random.Random(share), Counter()
+    rows = [(no - 500, str(int(rng.paretovariate(0.8)) % 25), rng.randint(1, 300)) for no in range(1500)]
+    for _, source, size in rows:
+        sizes[source] += size
+    weights = {source: (5, 2, 1)[no % 3] for no, source in enumerate(sorted(sizes))}
+    targets, expected = plain_targets(sizes, weights, share * sizes.total()), Counter()
+    for row in rows:
+        whole, fraction = divmod(targets[row[1]] / sizes[row[1]], 1)
+        draw = xxhash.xxh64_intdigest(row[0].to_bytes(8, "little", signed=True), xxhash.xxh64_intdigest(b"mix 42", 42))
+        expected[row] = int(whole) + (draw / 2**64 < fraction)
+    docs = table(spark, rows, "doc_id BIGINT, source STRING, size BIGINT")
+    plan = plan_mix(with_cyclic_weights(source_sizes(docs, F.col("size")), (5, 2, 1)), share)
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(targets)
+    assert bag(mix(docs, plan)) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", "en", "a"), (1, "a b", "en", "a"), (None, None, None, "a"), (2, "w " * 100_000, None, None)]
     docs = with_clashing_columns(table(spark, rows, DOCUMENTS)).withColumn("copy", F.lit("mine"))
