@@ -1,8 +1,8 @@
 """From raw documents to token files: filter by quality, drop near copies and benchmark leaks, mix, and tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the other tables.
-All but the last return the columns they were given. Nulls, repeated rows and empty tables are treated as each
-stage's operator documents.
+All but the last return the columns they were given, untouched and whatever their names; the last ignores all but
+``doc_id`` and ``text``. Every stage reads each text whole, however long, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -23,12 +23,18 @@ from tabwright.sources.storage import child, output_folder, write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rule or a cutoff certified on ``labels`` rejects, null and empty texts among it."""
+    """Drop what the base rule or a cutoff certified on ``labels`` rejects, null and empty texts among it.
+
+    Repeated rows, and rows with a null id or language, are each judged by their own text.
+    """
     return QualityFilter().keep(docs, quality_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of fingerprints linked by three bits or fewer."""
+    """Keep one row, that of the least id, of each group of fingerprints linked by three bits or fewer.
+
+    Null and blank texts form one group, null ids rank last, and a repeated row stays once.
+    """
     return SimHashDedup(shingle_words=3, max_distance=3).keep(docs)
 
 
@@ -38,12 +44,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until the sources' words follow their weights. Copies keep their id."""
+    """Repeat and thin the documents until the sources' words follow their weights. Copies keep their id.
+
+    Null is a source of its own, a null text has no words, and rows with equal ids draw alike.
+    """
     return mix(docs, source_plan(docs, word_count(or_empty("text"))))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row, copies included, to token files, and list the rows as read back from them."""
+    """Write every row, copies included, to token files, and list the rows as read back from them.
+
+    A null or empty text is written as the end id alone.
+    """
     return tokenize_and_verify(docs, output)
 
 
