@@ -15,11 +15,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.columns import or_empty, pack, row_digest, row_key, unpack
+from tabwright.llm.columns import or_empty, row_key
 from tabwright.llm.components import component_roots
 from tabwright.llm.hamming_join import MAX_GROUP, spanning_links
 from tabwright.llm.hamming_trie import BITS
-from tabwright.llm.joins import attach, attach_by_shuffle, with_group_min
+from tabwright.llm.joins import attach, with_group_min
+from tabwright.llm.sieve import keep_marked
 from tabwright.workspace import materialize
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -82,13 +83,7 @@ class SimHashDedup:
     def keep(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that of the least id, with all its columns. A repeated row stays once.
 
-        The copies grow with the corpus, so they are never broadcast. The rows are shuffled once to meet them.
+        Only the texts of the rows that may have to go are shuffled.
         """
-        keys = self._grouped(docs).groupBy("key", F.expr("key = first AS stays")).count()
-        surplus = materialize(keys.where("NOT stays OR count > 1").drop("count"), "surplus")
-        rows = pack(docs, key=row_key(self.id_column, self.text), tie=row_digest(docs))
-        kept = attach_by_shuffle(rows, surplus, "key").where("stays IS NULL").select("row")
-        if not (repeated := surplus.where("stays")).isEmpty():
-            once = attach(rows, repeated, "key").where("stays").groupBy("key").agg(F.min_by("row", "tie"))
-            kept = kept.union(once.drop("key"))
-        return unpack(kept)
+        marks = self._grouped(docs).selectExpr("key", "key = first AS stays")
+        return keep_marked(docs, row_key(self.id_column, self.text), marks)
