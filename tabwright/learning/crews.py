@@ -34,6 +34,8 @@ DATA_PER_TRAFFIC = 8
 # What the unfinished sums of one task may take. A single network always gets a task.
 TASK_BYTES = 2 << 30
 _DRAWS_PER_TASK = 32
+_PARAMETER_COLUMNS = {"run": "BIGINT", "row": "BIGINT", "values": "BINARY"}
+_BLOCK_COLUMNS = {"lane": "INT", "worker": "BIGINT", "window": "BIGINT", "examples": "BINARY"}
 
 Passes = Iterator[Iterable[Examples]]
 Matrices = dict[int, np.ndarray]
@@ -75,6 +77,10 @@ def _task_keys(spark: SparkSession, tasks: int) -> list[int]:
     return np.unique(landed[0].to_numpy(), return_index=True)[1].tolist()
 
 
+def _nulls(columns: dict[str, str]) -> list[str]:
+    return [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items()]
+
+
 def _receive(batches: Iterator[pa.RecordBatch], layout: Layout) -> tuple[Matrices, Iterator[dict]]:
     """Each run's matrices, with zeros in the rows that were not sent, and the blocks that follow them."""
     matrices = {}
@@ -113,6 +119,10 @@ class Crews:
         addressed = copies.selectExpr("*", f"{self._tasks}[worker DIV {staffing.size}] AS task")
         self.table = addressed.repartition(staffing.tasks, "task").sortWithinPartitions("task", "window", "part")
         self.table.persist(StorageLevel.DISK_ONLY)
+        self._first_pass = self._pass(0)
+
+    def _pass(self, number: int) -> DataFrame:
+        return self.table.selectExpr("task", *_nulls(_PARAMETER_COLUMNS), *_BLOCK_COLUMNS, f"{number} AS pass")
 
     def close(self) -> None:
         self.table.unpersist()
@@ -132,12 +142,11 @@ class Crews:
 
         A single window is sent once and kept. Several do not fit the task, so they come again for every epoch.
         """
-        blocks = self.table.select("task", "lane", "worker", "window", "examples")
-        parts = [blocks.withColumn("pass", F.lit(no)) for no in range(epochs if self.blocks.windows > 1 else 1)]
+        parts = [self._first_pass, *map(self._pass, range(1, epochs if self.blocks.windows > 1 else 1))]
         if parameters is not None:
-            addressed = parameters.selectExpr("explode(readers) AS task", "run", "row", "values")
-            parts.insert(0, addressed.repartition(self.staffing.tasks, "task"))
-        return reduce(lambda first, then: first.unionByName(then, allowMissingColumns=True), parts)
+            columns = ("explode(readers) AS task", *_PARAMETER_COLUMNS, *_nulls(_BLOCK_COLUMNS), "0 AS pass")
+            parts.insert(0, parameters.selectExpr(*columns).repartition(self.staffing.tasks, "task"))
+        return reduce(DataFrame.union, parts)
 
     def run(
         self, work: Work, parameters: DataFrame | None = None, epochs: int = 1, firsts: Sequence[int] = (0,)

@@ -126,6 +126,18 @@ def test_a_task_gets_the_rows_that_its_blocks_use_and_the_blocks_stay_where_they
         assert {row.row for row in received} == {0, *used, WIDE.width, WIDE.width + 1} and len(used) < 750
 
 
+def test_losing_the_cached_blocks_after_every_round_changes_nothing(spark):
+    context, lost = spark.sparkContext, []
+
+    def lose_blocks(_):
+        for cached in context._jsc.getPersistentRDDs():
+            context._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+
+    train = partial(fit_runs, made_up_rows(spark), WIDE, "y", RECIPE, [RUN])
+    assert outcome(train(watchers=[lose_blocks], pause=True)) == outcome(train()) and lost
+
+
 def test_tasks_refuse_to_learn_without_their_parameters(spark):
     with unless_configured(spark, {"spark.sql.unionOutputPartitioning": "false"}):
         with pytest.raises(Exception, match="without parameters"):
