@@ -63,11 +63,14 @@ class _NetworkEstimator(
     numericCols = Param(Params._dummy(), "numericCols", "columns to standardise", TypeConverters.toListString)
     categoricalCols = Param(Params._dummy(), "categoricalCols", "columns to encode", TypeConverters.toListString)
     keyCol = Param(Params._dummy(), "keyCol", "a column that is unique per row", TypeConverters.toString)
+    workers = Param(Params._dummy(), "workers", "copies that train side by side", TypeConverters.toInt)
+    rowsPerWorker = Param(Params._dummy(), "rowsPerWorker", "adds workers beyond this many rows", TypeConverters.toInt)
 
     def __init__(self, **params):
         super().__init__()
         self._setDefault(numericCols=[], categoricalCols=[], keyCol="row_id")
         self._setDefault(maxIter=self.preset.epochs, seed=self.preset.seed)
+        self._setDefault(workers=self.preset.workers, rowsPerWorker=self.preset.rows_per_worker)
         self._set(**params)
 
     def _train(self, dataset: DataFrame, features: Features, recipe: Recipe, key: str) -> Fit:
@@ -76,7 +79,8 @@ class _NetworkEstimator(
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         scaler = Scaler.fit_sample(dataset, self.getOrDefault(self.numericCols), fill=0.0)
         encoder = Encoder.fit(dataset, self.getOrDefault(self.categoricalCols), with_missing=True)
-        recipe = replace(self.preset, epochs=self.getMaxIter(), seed=self.getSeed())
+        spread = {"workers": self.getOrDefault(self.workers), "rows_per_worker": self.getOrDefault(self.rowsPerWorker)}
+        recipe = replace(self.preset, epochs=self.getMaxIter(), seed=self.getSeed(), **spread)
         fit = self._train(dataset, Features(scaler, encoder), recipe, self.getOrDefault(self.keyCol))
         return self._copyValues(NetworkModel(fit.model))
 

@@ -205,6 +205,12 @@ def test_a_stage_is_saved_and_loaded_with_its_pipeline(rows, tmp_path):
     assert scored.select(accuracy("label", "prediction")).first()[0] > 0.85
 
 
+def test_a_stage_takes_its_workers_by_number_or_by_rows(rows):
+    settings = {"numericCols": ["x"], "labelCol": "y", "maxIter": 1}
+    by_rows = NeuralRegressor(**settings, workers=1, rowsPerWorker=1000)
+    assert same_weights(NeuralRegressor(**settings, workers=3).fit(rows), by_rows.fit(rows))
+
+
 @pytest.mark.parametrize("estimator", [NeuralRegressor, RobustNeuralRegressor])
 def test_regressor_stages_beat_a_constant(rows, estimator):
     stage = estimator(numericCols=["x"], categoricalCols=["band"], labelCol="y", maxIter=6)
