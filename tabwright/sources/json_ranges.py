@@ -165,7 +165,9 @@ def array_pieces(spark: SparkSession, path: str) -> DataFrame:
     fragments = scan.selectExpr(key, "binary(value || '}') AS fragment")
     # Both passes must see the same ranges, even if executors come or go between them.
     with unless_configured(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
-        starts = _starts(collect_at_most(fragments.mapInArrow(_sum_up, _SUM_SCHEMA), MAX_RANGES, "byte ranges"))
+        # Without the shuffle, the limit would make Spark run this pass a few tasks at a time.
+        sums = fragments.mapInArrow(_sum_up, _SUM_SCHEMA).repartition(1)
+        starts = _starts(collect_at_most(sums, MAX_RANGES, "byte ranges"))
         if len({file for file, *_ in starts}) < input_files(scan).count():
             raise MalformedJsonError(f"a file at {path} is empty")
         cuts = _cut(fragments, starts)
