@@ -1,8 +1,8 @@
 """What tasks compute between two averages: the workers' epochs, their mean, and the scores of that mean.
 
-There is one rule at every size and width: after a round, every parameter is the mean of all workers' copies, weighted
+There is one rule at every size and width: after a cycle, every parameter is the mean of all workers' copies, weighted
 by their rows. A worker need not send the weights of indicators that its rows never set, since its copy of those has a
-closed form. Inside a round, the network after an epoch is that same mean, which is scored but not handed back.
+closed form. Inside a cycle, the network after an epoch is that same mean, which is scored but not handed back.
 
 Tasks draw their randomness from the seed, the fold, the epoch and the worker, so one that runs again returns the same.
 """
@@ -74,9 +74,9 @@ class Census(NamedTuple):
         return self.labels / max(self.rows, 1)
 
     def steps_after(self, epoch: int, epochs_per_average: int) -> int:
-        """The steps that the averaged network counts as taken. Each round adds the workers' mean, rounded."""
-        (rounds, rest), per_epoch = divmod(epoch, epochs_per_average), self.batches / max(self.rows, 1)
-        return rounds * round(epochs_per_average * per_epoch) + round(rest * per_epoch)
+        """The steps that the averaged network counts as taken. Each cycle adds the workers' mean, rounded."""
+        (cycles, rest), per_epoch = divmod(epoch, epochs_per_average), self.batches / max(self.rows, 1)
+        return cycles * round(epochs_per_average * per_epoch) + round(rest * per_epoch)
 
 
 def take_census(runs: Sequence[Run], recipe: Recipe, _worker: int, own: range, passes: Passes, _: Matrices) -> Shares:
@@ -90,7 +90,7 @@ def take_census(runs: Sequence[Run], recipe: Recipe, _worker: int, own: range, p
 
 
 class Course(NamedTuple):
-    """A run as a round finds it: the recipe at its current rate, its steps so far, and its training rows in all."""
+    """A run as a cycle finds it: the recipe at its current rate, its steps so far, and its training rows in all."""
 
     run: Run
     recipe: Recipe
@@ -134,7 +134,7 @@ class _Copy:
 
 
 @dataclass(frozen=True)
-class Round:
+class Cycle:
     """Some ``epochs`` of all ``courses``. ``streaming`` workers have several windows, and hold all inputs."""
 
     courses: Sequence[Course]

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.learning.blocks import Blocks
+from tabwright.learning.cycles import Run
 from tabwright.learning.model import Model
 from tabwright.learning.objectives import CrossEntropy, Huber, SquaredError
 from tabwright.learning.progress import Checkpoints, EpochScore
 from tabwright.learning.recipes import CLASSIFIER, REGRESSOR, ROBUST_REGRESSOR, Recipe
-from tabwright.learning.rounds import Run
 from tabwright.learning.trainer import Trainer
 from tabwright.operators.bounded import small_table
 from tabwright.operators.features import Features

@@ -1,6 +1,6 @@
 """The weights and Adam moments of the networks in training, as a table on shared storage.
 
-The table has one row per ``run`` and matrix ``row``, and names the tasks that read it. A round of training reads one
+The table has one row per ``run`` and matrix ``row``, and names the tasks that read it. A cycle of training reads one
 such table and writes the next, so the submitting process never holds a moment, and fetches weights only at the end.
 """
 
@@ -23,7 +23,7 @@ from tabwright.workspace import ScratchTable
 
 # Moments that are all 0 may be left empty.
 KEPT_SCHEMA = "run BIGINT, row BIGINT, weights BINARY, moments BINARY"
-# ``earlier`` has the weights after those earlier epochs of the last round that are to be scored.
+# ``earlier`` has the weights after those earlier epochs of the last cycle that are to be scored.
 _SCHEMA = f"{KEPT_SCHEMA}, readers ARRAY<BIGINT>, earlier BINARY, totals ARRAY<DOUBLE>"
 # Weights neither compress nor repeat. Small row groups bound what a reader holds.
 _STORAGE = {
@@ -47,7 +47,7 @@ def _cells(matrices: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape and type of a parameter matrix, and the most ``matrices`` that a run has in a round."""
+    """The shape and type of a parameter matrix, and the most ``matrices`` that a run has in a cycle."""
 
     rows: int
     width: int
@@ -142,7 +142,7 @@ class State:
         return State(layout, rows)
 
     def totals(self) -> dict[int, np.ndarray]:
-        """The flattened totals of the last round, for each run that had any rows to learn from."""
+        """The flattened totals of the last cycle, for each run that had any rows to learn from."""
         noted = self._table.rows.where("totals IS NOT NULL").select("run", "totals")
         return {run: np.array(totals) for run, totals in noted.collect()}
 

@@ -1,12 +1,12 @@
 """Data-parallel training by local steps and periodic averaging (McDonald et al., 2010; Stich, 2019).
 
-One Spark job per mini-batch would spend its time on scheduling. Instead, a round sends each task the parameter rows
+One Spark job per mini-batch would spend its time on scheduling. Instead, a cycle sends each task the parameter rows
 that its blocks use, lets every worker take many steps, and writes the average, Adam moments and normalisation
 statistics included, as the next table of parameters. Only scores come back to the submitting process, which steers
 the learning rate by them. With one worker this is ordinary mini-batch training. The networks of a cross-validation
 train in the same jobs and so share every read of the data.
 
-A round is scored while the next one learns, unless its scores could change the rate of that next round.
+A cycle is scored while the next one learns, unless its scores could change the rate of that next cycle.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame
 
 from tabwright.learning.blocks import Blocks, require_small_parameters
 from tabwright.learning.crews import Crews, Staffing
+from tabwright.learning.cycles import Census, Course, Cycle, Run, take_census
 from tabwright.learning.local_steps import learns_sparsely
 from tabwright.learning.network import Network
-from tabwright.learning.objectives import Tally
 from tabwright.learning.partials import collect_sums
 from tabwright.learning.progress import Checkpoints, EpochScore, Progress
 from tabwright.learning.recipes import Recipe, Schedule
-from tabwright.learning.rounds import Census, Course, Round, Run, take_census
 from tabwright.learning.state import Layout, State, initial_rows
 from tabwright.operators.features import Features
 from tabwright.session import Background
@@ -37,7 +36,7 @@ def _layout(blocks: Blocks, inputs: int, recipe: Recipe, runs: Sequence[Run]) ->
     if len({run.objective.outputs for run in runs}) > 1:
         raise ValueError("networks that train together must have the same number of outputs")
     if recipe.plateau and recipe.epochs_per_average > 1 and len(runs) > 1:
-        raise ValueError("a rate cut ends a round early, so such a network must train alone or average every epoch")
+        raise ValueError("a rate cut ends a cycle early, so such a network must train alone or average every epoch")
     architecture, epochs = recipe.architecture(runs[0].objective.outputs), min(recipe.epochs_per_average, recipe.epochs)
     earlier = epochs - 1 if any(run.scores(1, recipe) for run in runs) else 0
     layout = Layout(inputs + architecture.tail_rows, architecture.widths[0], blocks.dtype, 3 + earlier)
@@ -127,20 +126,20 @@ class Trainer:
         plateau = self._recipe.plateau
         return min(run.epoch + plateau.steady_epochs(run.schedule) for run in self.progress) if plateau else math.inf
 
-    def _learn_until(self, last: int) -> Round:
-        """Run one round."""
+    def _learn_until(self, last: int) -> Cycle:
+        """Run one cycle."""
         crews, courses = self._crews, []
         for run, progress, census in zip(self._runs, self.progress, self._censuses):
             optimizer = replace(run.optimizer or self._recipe.optimizer, rate=progress.schedule.learning_rate)
             steps = census.steps_after(self.epoch, self._recipe.epochs_per_average)
             courses.append(Course(run, replace(self._recipe, optimizer=optimizer), steps, census.rows))
-        work = Round(courses, range(self.epoch + 1, last + 1), streaming=crews.blocks.windows > 1)
+        work = Cycle(courses, range(self.epoch + 1, last + 1), streaming=crews.blocks.windows > 1)
         pieces = crews.run(work.learn, self.state.for_learning(), len(work.epochs), crews.layout.firsts)
         self.state, self.epoch = self.state.after(pieces, crews.staffing.crews, len(courses), work.average), last
         return work
 
-    def _conclude(self, work: Round, state: State, report: Callable[[], None]) -> None:
-        """Score a finished round, move the schedules on, and store and report where training stands."""
+    def _conclude(self, work: Cycle, state: State, report: Callable[[], None]) -> None:
+        """Score a finished cycle, move the schedules on, and store and report where training stands."""
         crews, logs, measured = self._crews, state.totals(), {}
         if any(c.scored(work.epochs) and (c.run.rescore or c.run.fold is not None) for c in work.courses):
             measured = collect_sums(crews.run(work.score, state.for_scoring()), crews.staffing.crews)

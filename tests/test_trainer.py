@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.metrics import accuracy, huber
 from tabwright.learning import blocks, crews, fitting, partials, state
+from tabwright.learning.cycles import Run
 from tabwright.learning.estimators import NeuralClassifier, NeuralRegressor, RobustNeuralRegressor
 from tabwright.learning.live_scores import LiveScores, read_live_scores
 from tabwright.learning.model import fit_or_load, model_load, model_save, predict_class, predict_value
@@ -19,7 +20,6 @@ from tabwright.learning.objectives import Huber
 from tabwright.learning.partials import to_pieces
 from tabwright.learning.progress import Checkpoints
 from tabwright.learning.recipes import Adam, Hidden, Plateau, Recipe, Schedule
-from tabwright.learning.rounds import Run
 from tabwright.operators.bounded import TooLargeError
 from tabwright.operators.encoding import Encoder
 from tabwright.operators.features import Features
@@ -158,7 +158,7 @@ def test_a_restart_resumes_weights_moments_and_schedule(rows, tmp_path, workers)
         fit(rows.where("row_id > 0"), recipe, checkpoints=checkpoints)
 
 
-def test_the_rate_is_cut_on_time_in_the_middle_of_a_long_round(rows):
+def test_the_rate_is_cut_on_time_in_the_middle_of_a_long_cycle(rows):
     recipe = replace(RECIPE, plateau=Plateau(patience=2, threshold=0.999), epochs=9, workers=1)
     often, seldom = (fit(rows, replace(recipe, epochs_per_average=epochs)) for epochs in (1, 5))
     assert often.history == seldom.history

@@ -13,6 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tabwright.learning import blocks, partials
 from tabwright.learning.blocks import Blocks, Examples, read_windows
 from tabwright.learning.crews import Crews, Staffing
+from tabwright.learning.cycles import Run, take_census
 from tabwright.learning.fitting import fit_runs
 from tabwright.learning.local_steps import Learner
 from tabwright.learning.network import Network
@@ -20,7 +21,6 @@ from tabwright.learning.objectives import Huber
 from tabwright.learning.partials import PIECE_SCHEMA, Partial, collect_sums, to_pieces
 from tabwright.learning.progress import Checkpoints
 from tabwright.learning.recipes import Adam, Hidden, Recipe
-from tabwright.learning.rounds import Run, take_census
 from tabwright.learning.state import Layout, State
 from tabwright.learning.trainer import Trainer
 from tabwright.operators.encoding import Encoder
@@ -126,7 +126,7 @@ def test_a_task_gets_the_rows_that_its_blocks_use_and_the_blocks_stay_where_they
         assert {row.row for row in received} == {0, *used, WIDE.width, WIDE.width + 1} and len(used) < 750
 
 
-def test_losing_the_cached_blocks_after_every_round_changes_nothing(spark):
+def test_losing_the_cached_blocks_after_every_cycle_changes_nothing(spark):
     context, lost = spark.sparkContext, []
 
     def lose_blocks(_):
