@@ -8,14 +8,21 @@ from typing import NamedTuple
 
 from tabwright.llm.html_lines import FURNITURE, HEADINGS, PROSE, TABLE_PARTS, Block, Line, Page
 
-# A class, id or role names furniture only if it has one of these words, and otherwise none but those for layout.
+# A class, id or role declares furniture if it has one of these words and otherwise only those for layout.
+# Among other words, it only casts doubt.
 FURNITURE_WORDS = frozenset(
     """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar search
-    header masthead banner footer contentinfo copyright byline
-    sidebar aside complementary widget related recommended trending share sharing social
-    notice cookie cookies consent gdpr dialog modal popup newsletter subscribe signup login
-    ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies
+    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
+    header masthead banner footer contentinfo byline sidebar aside complementary widget
+    notice cookie consent gdpr dialog modal popup newsletter subscribe signup login
+    ad ads advert adverts advertisement sponsor sponsored promo comment comments commentlist
+    """.split()
+)
+# These name the topic of a passage as often as they name furniture, and cast only mild doubt.
+AMBIGUOUS_WORDS = frozenset(
+    """
+    search side related recommended trending share sharing social copyright legal cookies alert advertising
+    discussion reply replies responses
     """.split()
 )
 LAYOUT_WORDS = frozenset(
@@ -24,23 +31,31 @@ LAYOUT_WORDS = frozenset(
     area bar block body box buttons container item links list panel section slot text unit wrap wrapper
     """.split()
 )
+_HINTS = FURNITURE_WORDS | AMBIGUOUS_WORDS
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PART_OF_ARTICLE = re.compile("article|entry|post|story", re.IGNORECASE)
 _TOP_OF_PAGE = frozenset({"header", "masthead", "banner", "topbar", "navbar"})
 
 
+class Doubt(NamedTuple):
+    """A form, or a block whose name hints at furniture. It may also wrap the article or, if ``mild``, be part of it."""
+
+    block: Block
+    mild: bool
+
+
 class Setting(NamedTuple):
     """Where a line lies.
 
     ``container`` is the layout block around its paragraph. Containers that are reached by the same tags and classes,
     like the sections of one text, share a ``region``. ``article`` is the nearest ``article`` or ``main`` element, and
-    ``form`` the nearest form. ``in_header`` means the article's own header.
+    ``doubt`` concerns the nearest block that may be furniture. ``in_header`` means the article's own header.
     """
 
     container: Block
     region: int = 0
     article: Block | None = None
-    form: Block | None = None
+    doubt: Doubt | None = None
     furniture: bool = False
     in_header: bool = False
 
@@ -50,15 +65,24 @@ def is_headline(line: Line, page: Page) -> bool:
     return line.block.tag == "h1" or (line.block.tag in HEADINGS and line.text in page.title)
 
 
-def _furniture_words(block: Block) -> set[str]:
-    """What a block declares itself to be. A section's id is an anchor that names its topic, and declares nothing."""
-    found = set()
+def _name_words(text: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(text)}
+
+
+def _furniture_words(block: Block, page: Page) -> tuple[set[str], set[str]]:
+    """What a block declares itself to be, and what it only hints at.
+
+    A name that is the id of a section, or that the block's heading spells out, tells of its topic instead.
+    """
+    first = page.lines[block.first]
+    declared, hinted, topic = set(), set(), _name_words(first.text) if first.block.tag in HEADINGS else set()
     for name in block.names.split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)} - LAYOUT_WORDS
-        is_anchor = block.tag == "section" and name == block.id and name not in (*block.classes.split(), "comments")
-        if words <= FURNITURE_WORDS and not is_anchor:
-            found |= words
-    return found
+        words = _name_words(name) - LAYOUT_WORDS
+        if words <= FURNITURE_WORDS:
+            declared |= words
+        elif not (words <= topic or (block.tag == "section" and name == block.id)):
+            hinted |= words & _HINTS
+    return declared, hinted
 
 
 def _around(blocks: Iterable[Block]) -> set[Block]:
@@ -92,11 +116,14 @@ def line_settings(page: Page) -> list[Setting]:
     parents, regions = {block.parent for block in page.blocks}, {}
     settings = {page.blocks[0]: Setting(page.blocks[0])}
     for block in page.blocks[1:]:
-        container, region, article, form, furniture, in_header = settings[block.parent]
-        words = _furniture_words(block) if block.names and block.tag not in HEADINGS else set()
-        words = words & _TOP_OF_PAGE if block in headed else words
-        if block.tag in FURNITURE and not (block.tag == "form" and block in with_heading):
-            words.add(block.tag)
+        container, region, article, doubt, furniture, in_header = settings[block.parent]
+        named = block.names and block.lines and block.tag not in HEADINGS
+        words, hints = _furniture_words(block, page) if named else (set(), set())
+        words = (words | hints) & _TOP_OF_PAGE if block in headed else words
+        if block.tag in FURNITURE:
+            (hints if block.tag == "form" and block in with_heading else words).add(block.tag)
+        if hints and block not in wrappers:
+            doubt = Doubt(block, mild=hints <= AMBIGUOUS_WORDS)
         own_header = words == {"header"} and bool(article or _PART_OF_ARTICLE.search(block.names))
         # By the HTML standard, an article inside an article is a comment on it.
         comment = article in headed and block not in headed and block.tag == article.tag == "article"
@@ -106,7 +133,7 @@ def line_settings(page: Page) -> list[Setting]:
             container,
             region,
             block if block.tag in ("article", "main") else article,
-            block if block.tag == "form" else form,
+            None if own_header else doubt,
             furniture or comment or (bool(words) and not own_header and block not in wrappers),
             in_header or own_header,
         )

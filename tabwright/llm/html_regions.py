@@ -28,11 +28,18 @@ class RegionChoice:
         self._last_text = {self._box(no): no for no in self._readable if self._is_text(no)}
         self._upper_cluster = set(dense)
         signed = self._signed(self._upper_cluster)
-        self._dense = [no for no in dense if self._is_text(no) and self._box(no) not in signed]
-        self._content = {self._box(no) for no in self._dense}
-        self._chars_before = [0, *accumulate(sizes[self._dense])]
+        self._rely_on([no for no in dense if self._is_text(no) and self._box(no) not in signed])
         self._menu_lines_before = [0, *accumulate(map(self._in_unmarked_menu, range(len(sizes))))]
 
+    def _rely_on(self, dense: list[int]) -> None:
+        self._dense, self._content = dense, {self._box(no) for no in dense}
+        self._chars_before = [0, *accumulate(self._sizes[dense])]
+
+    def _trusted(self, no: int, opening: int) -> bool:
+        """Whether a line is readable, and any doubtful block around it turns out to wrap the article."""
+        doubt = self._settings[no].doubt
+        return self._sizes[no] > 0 and (doubt is None or opening in doubt.block.lines)
+
     def _tag(self, no: int) -> str:
         return self._lines[no].block.tag
 
@@ -79,14 +86,17 @@ class RegionChoice:
         return self._box(following) if not has_text and self._without_menu(opening, following) else box
 
     def _opening(self) -> int:
-        """The line that most signs speak for: markup, a headline, dense text. Then the most text, then the first."""
+        """The line that most signs speak for: markup, a headline and dense text.
+
+        Ties go to one that is not in doubt, then to the most text, then to the first.
+        """
 
-        def signs(no: int) -> tuple[int, float, float]:
+        def signs(no: int) -> tuple[int, bool, float, float]:
             home, marked, headline = self._home(no), self._settings[no].article is not None, no in self._headlines
             titled = self._sizes[no] if headline and self._lines[no].text in self._page.title else 0
             by_markup = 3 * marked + 2 * headline + (titled > len(self._page.title) / 2)
             by_density = (1 + (no in home.lines)) * (self._weight(home) > 0)
-            return by_markup + by_density, self._weight(home), titled
+            return by_markup + by_density, self._settings[no].doubt is None, self._weight(home), titled
 
         firsts = {self._settings[no].article: no for no in reversed(self._readable)}
         firsts |= {self._box(no): no for no in reversed(self._dense)}
@@ -107,10 +117,10 @@ class RegionChoice:
                     found[box] = True
         return list(found)
 
-    def _grow(self, edge: int, step: int) -> int:
+    def _grow(self, edge: int, step: int, opening: int) -> int:
         """Move an edge outwards over running text."""
-        while 0 <= edge + step < len(self._lines) and self._sizes[edge + step] and self._tag(edge + step) != "div":
-            edge += step
+        while 0 <= (no := edge + step) < len(self._lines) and self._trusted(no, opening) and self._tag(no) != "div":
+            edge = no
         return edge
 
     def _edges(self, block: Block, opening: int) -> tuple[int, int]:
@@ -118,11 +128,13 @@ class RegionChoice:
         if block.tag == "article" or not self._is_page(block):
             return block.first, block.stop - 1
         own = [no for no in self._dense if self._box(no) is block] or [opening]
-        return self._grow(own[0], -1), self._grow(own[-1], 1)
+        return self._grow(own[0], -1, opening), self._grow(own[-1], 1, opening)
 
     def content(self) -> list[int]:
         """The article's lines: its home, the containers like it, what continues it, and the headings above."""
         settings, opening = self._settings, self._opening()
+        with_prose = self._content | {self._lines[no].block for no in self._dense}
+        self._rely_on([no for no in self._dense if self._trusted(no, opening)])
         home = self._home(opening)
         parts = {home} if home.tag == "article" else {home, *self._continuations(opening, home)}
         regions = {setting.region for setting in settings if setting.container in parts}
@@ -133,9 +145,9 @@ class RegionChoice:
             first -= 1
 
         def belongs(no: int) -> bool:
-            box, _, _, form, _, in_header = settings[no]
-            if form and form is not home and home.first not in form.lines:
-                return False
+            box, _, _, doubt, _, in_header = settings[no]
+            if not self._trusted(no, opening):
+                return doubt.mild and doubt.block in with_prose
             if in_header:
                 return self._tag(no) in HEADINGS or no in self._upper_cluster
             # Sparse bare text in a box of its own is an advert or a label, unless the markup puts it in the article.

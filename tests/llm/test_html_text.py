@@ -55,6 +55,11 @@ LAYOUTS = {
     "flat": f"<body><p>{BRIEF}</p>{LINKS}<div>{BRIEF}</div>{HEAD}{TAIL}<div>{LINKS}</div><p>{BRIEF}</p></body>",
     "named header": f"""<div class="site-header"><h1>Site</h1></div><div><div class="entry-header"><h1>{BLOCKS[0]}</h1>
         <p>By someone</p></div><div class="text"><p>{BLOCKS[1]}<p>{BLOCKS[2]}{TAIL}</div></div><p>{BRIEF}</p>""",
+    "compound names": f"""<div class="cookie-law-info"><p>{OTHER}</p></div><div>{HEAD}
+        <div class="dfp-ad"><p>{OTHER}</p></div>{TAIL}<div id="comment-thread"><h3>Talk</h3><p>{OTHER}</p></div></div>
+        <div class="side"><p>{OTHER}<p>{OTHER}</div>""",
+    "flat with hints": f"""{LINKS}{HEAD}<div class="promo-card"><p>{OTHER}</p></div>{TAIL}
+        <div class="related-stories"><h3>More</h3><p>{OTHER}</p></div><div id="legal"><p>{OTHER}</p></div>""",
     "nested articles": f"<article>{HEAD}{TAIL}<section><article><p>{OTHER}</p></article></section></article>",
 }
 
@@ -93,6 +98,7 @@ def test_a_wrapper_hides_no_text_that_has_only_a_lower_heading(wrapper):
         *(f'<section id="{name}"><h2>Part</h2><p>{{}}</p></section>' for name in ("discussion", "search", "cookies")),
         *(f'<div id="{name}"><h2>Part</h2><p>{{}}</p></div>' for name in ("binary-search", "side-effects")),
         '<div class="related-work"><h2>Part</h2><p>{}</p></div>',
+        '<h2>Part</h2><p class="legal-analysis">{}</p>',
         '<h2><a href="#part">Part</a></h2><p>{}</p>',
         '<h2>Part</h2><div class="quote">{}</div>',
         f'<h2>Part</h2><form><h3>Join</h3><p>{OTHER}</p></form><div class="ad-box"><p>{OTHER}</p></div><p>{{}}</p>',
