@@ -7,6 +7,7 @@ more networks than a task can hold, the networks are parted into lanes. Neither
 The blocks are partitioned by task once and cached on the executors' disks; a lost partition is read again from the
 stored table. For every job, only parameter rows are shuffled, into the same partitioning. Spark unites inputs that
 are partitioned alike partition by partition, so each task receives its parameters and then streams over its blocks.
+A row that very many tasks read reaches them through a tree of relays, so no one task has to write all its copies.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, groupby, repeat
+from itertools import chain, count, groupby, repeat, takewhile
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ from tabwright.learning.state import Layout
 DATA_PER_TRAFFIC = 8
 # What the unfinished sums of one task may take. A single network always gets a task.
 TASK_BYTES = 2 << 30
+# A task makes at most this many copies of a parameter row that it has read.
+FAN_OUT = 64
 _DRAWS_PER_TASK = 32
 _PARAMETER_COLUMNS = {"run": "BIGINT", "row": "BIGINT", "values": "BINARY"}
 _BLOCK_COLUMNS = {"lane": "INT", "worker": "BIGINT", "window": "BIGINT", "examples": "BINARY"}
@@ -54,17 +57,32 @@ class Staffing(NamedTuple):
 
     @classmethod
     def plan(cls, blocks: Blocks, runs: int, run_bytes: int, epochs: int, cores: int) -> Staffing:
-        """For jobs of up to ``epochs`` epochs, after which each worker sends ``run_bytes`` per run."""
-        size, levels, rereads = 1, 1, blocks.windows > 1 and epochs > 1
+        """For jobs of up to ``epochs`` epochs, after which each worker sends ``run_bytes`` per run.
+
+        There may be fewer crews than cores if lanes make up for it, so that no core has more to do.
+        """
+
+        def with_levels(levels: int) -> Staffing:
+            size, runs_per_task = BRANCHES ** (levels - 1), max(TASK_BYTES // (levels * run_bytes), 1)
+            crews = math.ceil(blocks.workers / size)
+            return cls(crews, size, min(max(math.ceil(cores / crews), math.ceil(runs / runs_per_task)), runs), runs)
+
+        def copies_per_core(staffing: Staffing) -> int:
+            per_task = min(staffing.size, blocks.workers) * math.ceil(runs / staffing.lanes)
+            return math.ceil(staffing.tasks / cores) * per_task
+
+        chosen, levels, rereads = with_levels(1), 1, blocks.windows > 1 and epochs > 1
         while (
             not rereads
-            and size * BRANCHES * cores <= blocks.workers
-            and size * blocks.size < DATA_PER_TRAFFIC * runs * run_bytes * blocks.workers
+            and chosen.crews > 1
+            and chosen.size * blocks.size < DATA_PER_TRAFFIC * runs * run_bytes * blocks.workers
             and levels * run_bytes <= TASK_BYTES
         ):
-            size, levels = size * BRANCHES, levels + 1
-        crews, runs_per_task = math.ceil(blocks.workers / size), max(TASK_BYTES // (levels * run_bytes), 1)
-        return cls(crews, size, min(max(math.ceil(cores / crews), math.ceil(runs / runs_per_task)), runs), runs)
+            larger = with_levels(levels + 1)
+            if larger.size * cores > blocks.workers and copies_per_core(larger) > copies_per_core(chosen):
+                break
+            chosen, levels = larger, levels + 1
+        return chosen
 
     @property
     def tasks(self) -> int:
@@ -81,6 +99,19 @@ def _nulls(columns: dict[str, str]) -> list[str]:
     return [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items()]
 
 
+def relayed(parameters: DataFrame, tasks: int) -> DataFrame:
+    """Copy rows until none names more than :data:`FAN_OUT` of the ``tasks`` as its ``readers``.
+
+    The copies are spread over all tasks after every step, and together add about 1 / :data:`FAN_OUT` to the traffic.
+    """
+    shares = takewhile(lambda share: share < tasks, (FAN_OUT**level for level in count(1)))
+    for share in sorted(shares, reverse=True):
+        parts = f"explode(transform(sequence(1, size(readers), {share}), start -> slice(readers, start, {share})))"
+        copies = parameters.where("size(readers) > 0").withColumn("readers", F.expr(parts))
+        parameters = copies.repartition(tasks, "run", "row", "readers")
+    return parameters
+
+
 def _receive(batches: Iterator[pa.RecordBatch], layout: Layout) -> tuple[Matrices, Iterator[dict]]:
     """Each run's matrices, with zeros in the rows that were not sent, and the blocks that follow them."""
     matrices = {}
@@ -145,7 +176,8 @@ class Crews:
         parts = [self._first_pass, *map(self._pass, range(1, epochs if self.blocks.windows > 1 else 1))]
         if parameters is not None:
             columns = ("explode(readers) AS task", *_PARAMETER_COLUMNS, *_nulls(_BLOCK_COLUMNS), "0 AS pass")
-            parts.insert(0, parameters.selectExpr(*columns).repartition(self.staffing.tasks, "task"))
+            addressed = relayed(parameters, self.staffing.tasks).selectExpr(*columns)
+            parts.insert(0, addressed.repartition(self.staffing.tasks, "task"))
         return reduce(DataFrame.union, parts)
 
     def run(

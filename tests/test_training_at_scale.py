@@ -1,5 +1,6 @@
 """How training is spread over a cluster: stored state, streaming workers, and sums inside tasks."""
 
+from collections import Counter
 from contextlib import closing
 from dataclasses import replace
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tabwright.learning import blocks, partials
 from tabwright.learning.blocks import Blocks, Examples, read_windows
-from tabwright.learning.crews import Crews, Staffing
+from tabwright.learning.crews import Crews, Staffing, relayed
 from tabwright.learning.cycles import Run, take_census
 from tabwright.learning.fitting import fit_runs
 from tabwright.learning.local_steps import Learner
@@ -165,6 +166,25 @@ def test_crews_lanes_and_levels_of_merging_change_no_bit(spark, monkeypatch):
     assert outcomes[0] == outcomes[1] == outcomes[2]
 
 
+def test_relays_reach_every_reader_once_and_share_the_copying(spark, monkeypatch):
+    monkeypatch.setattr("tabwright.learning.crews.FAN_OUT", 4)
+    readers = "CASE WHEN id > 2 THEN sequence(0L, 36L) WHEN id = 2 THEN array(5L) WHEN id = 1 THEN array() END"
+    parameters = spark.range(0, 100, numPartitions=1).selectExpr("0L AS run", "id AS row", f"{readers} AS readers")
+    copies = relayed(parameters, 37).selectExpr("row", "readers", "spark_partition_id() AS sender").collect()
+    delivered = Counter((copy.row, reader) for copy in copies for reader in copy.readers)
+    assert delivered == Counter([(2, 5), *((row, reader) for row in range(3, 100) for reader in range(37))])
+    written = Counter(copy.sender for copy in copies for _ in copy.readers)
+    assert max(len(copy.readers) for copy in copies) == 4 and max(written.values()) < 2 * delivered.total() / 37
+    assert relayed(parameters, 4) is parameters
+
+
+def test_relays_change_no_bit(spark, monkeypatch):
+    train = partial(fit_runs, made_up_rows(spark, 300), WIDE, "y", replace(RECIPE, workers=7), [RUN])
+    direct = outcome(train())
+    monkeypatch.setattr("tabwright.learning.crews.FAN_OUT", 2)
+    assert outcome(train()) == direct
+
+
 def test_fewer_bytes_leave_a_crew_than_its_blocks_hold(spark, monkeypatch):
     cores, sent, after = spark.sparkContext.defaultParallelism, [], State.after
     recipe, narrow = replace(RECIPE, workers=16 * cores, epochs=2), Features(SCALER, Encoder(()))
@@ -191,6 +211,15 @@ def test_staffing_on_a_large_cluster():
     assert plan(40_000, 3 << 20, windows=9).size == 1 and plan(40_000, 3 << 20, windows=9, epochs=1).size == 4
 
 
+def test_lanes_let_crews_grow_where_no_core_gets_more_to_do():
+    def plan(workers, cores, runs=6):
+        return Staffing.plan(Blocks(None, workers, 1, 4 << 20, np.float32), runs, 3 << 20, 10, cores)
+
+    assert plan(256, cores=8) == (4, 64, 2, 6) and plan(8, cores=6) == (1, 16, 6, 6)
+    assert plan(16_000, cores=8000) == (4000, 4, 2, 6)
+    assert plan(8, cores=8) == (8, 1, 1, 6) and plan(8, cores=6, runs=1) == (8, 1, 1, 1)
+
+
 def test_every_task_has_a_partition_of_its_own(spark):
     dealt = deal(spark, replace(RECIPE, workers=11), fold="fold")
     with closing(Crews(dealt, Staffing(11, 1, 2, 3), Layout(1, 1, np.float32, 3))) as crews:
