@@ -47,7 +47,7 @@ class _Bucket(NamedTuple):
 class KeyRanks:
     """Finds the keys that have given ranks, without sorting or shuffling the rows.
 
-    ``keys`` has the columns ``stratum`` (few values) and ``key`` (BIGINT, unique per stratum). A first
+    ``keys`` has the columns ``stratum`` (few values) and ``key`` (BIGINT, never null). A first
     pass counts the keys per range. Each further pass looks only into the ranges that hold a wanted
     rank and narrows them a thousandfold, so a trillion random keys take four passes.
     """
@@ -57,8 +57,11 @@ class KeyRanks:
         self._histogram = self._count(keys, 64 - _HISTOGRAM_BITS)
         self.sizes = {stratum: sum(b.size for b in buckets) for stratum, buckets in self._histogram.items()}
 
-    def keys_at(self, ranks: Mapping[Hashable, Sequence[int]]) -> dict[Hashable, list[int]]:
-        """Per stratum, the keys at the given 0-based ranks. Ranks past the end are left out."""
+    def keys_at(self, ranks: Mapping[Hashable, Sequence[int]], ties: bool = False) -> dict[Hashable, list[int]]:
+        """Per stratum, the keys at the given 0-based ranks. Ranks past the end are left out.
+
+        Such a key must be unique in its stratum, unless ``ties`` are allowed.
+        """
         searches = {
             stratum: [_descend(self._histogram[stratum], rank) for rank in wanted if rank < self.sizes[stratum]]
             for stratum, wanted in ranks.items()
@@ -72,7 +75,7 @@ class KeyRanks:
                 stratum: [_narrow(finer[stratum], bucket, rank) for bucket, rank in found]
                 for stratum, found in searches.items()
             }
-        if any(bucket.size > 1 for found in searches.values() for bucket, _ in found):
+        if not ties and any(bucket.size > 1 for found in searches.values() for bucket, _ in found):
             raise ValueError("the key is not unique, so rows cannot be told apart at a cut")
         return {stratum: [bucket.low for bucket, _ in found] for stratum, found in searches.items()}
 
