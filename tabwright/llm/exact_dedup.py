@@ -4,8 +4,8 @@ The history is a :class:`DigestIndex`. Each slot holds a text's full digest, the
 number of copies. A new digest that finds its slot repeats that row, and the others form groups of their own. No row
 is called a repeat on its digest alone: its bytes are compared with those of the row it is said to repeat.
 
-Copies are counted before any shuffle and salted when they are joined, and only the texts of repeats and of the rows
-they repeat leave their task.
+Copies are counted before any shuffle and salted when they are joined. The texts to compare are fetched by their
+locators, and each leaves a task once, however many copies of it the task has read. No other text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.columns import named, or_empty, row_key
+from tabwright.llm.columns import named, or_empty, row_digest, row_key
 from tabwright.llm.digest_index import DigestIndex
 from tabwright.llm.joins import attach_by_shuffle
-from tabwright.llm.sieve import keep_marked, with_suspects
+from tabwright.llm.sieve import drop_rows, pick_rows, place_in, stored
 from tabwright.workspace import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -31,8 +31,21 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _rank() -> Column:
+    """The least rank of a group wins. Its ``key`` and ``place`` are the row's locator."""
+    return F.struct((-F.length("text")).alias("shortness"), row_key("id", "text").alias("key"), "new", "tie", "place")
+
+
+def _seniority(rank: str) -> Column:
+    """Puts a group's witness first. It leaves out the place, which changes when files are written anew."""
+    return F.struct(f"{rank}.new", f"{rank}.shortness", f"{rank}.key")
+
+
 class History(NamedTuple):
-    """The earlier ``docs`` and their ``index``. Of the documents, only those that are repeated are normalised."""
+    """The earlier ``docs`` and their ``index``. Of the documents, only those that are repeated are normalised.
+
+    They may have been moved or compacted since they were indexed.
+    """
 
     docs: DataFrame
     index: DigestIndex
@@ -53,21 +66,23 @@ class ExactDedup:
     text: str = "text"
     digest: Callable[[Column], Column] = sha256
 
-    def _texts(self, docs: DataFrame) -> DataFrame:
-        return docs.select(named(self.id_column).alias("id"), or_empty(self.text).alias("text"))
+    def _texts(self, docs: DataFrame, new: bool, tie: Column | int = 0) -> DataFrame:
+        """Each row's ``id``, ``text`` and ``place``. ``tie`` decides between rows of equal id and text."""
+        texts = docs.select(
+            named(self.id_column).alias("id"),
+            or_empty(self.text).alias("text"),
+            F.lit(new).alias("new"),
+            F.lit(tie).cast("bigint").alias("tie"),
+        )
+        texts = stored(texts)
+        return texts.select(*texts.columns, place_in(texts).alias("place"))
 
     def _normalized(self) -> Column:
         return reduce(lambda text, char: F.replace(text, F.lit(char)), self.ignored, F.col("text"))
 
-    def _digests(self, docs: DataFrame, new: bool) -> DataFrame:
-        """A stored table of each row's ``digest`` and ``rank``. The least rank of a group wins."""
-        rank = F.struct(
-            (-F.length("text")).alias("shortness"),
-            row_key("id", "text").alias("key"),
-            F.lit(new).alias("new"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-        digested = self._texts(docs).select(self.digest(self._normalized()).alias("digest"), rank.alias("rank"))
+    def _digests(self, texts: DataFrame) -> DataFrame:
+        """A stored table of each row's ``digest`` and ``rank``."""
+        digested = texts.select(self.digest(self._normalized()).alias("digest"), _rank().alias("rank"))
         return materialize(digested, "digests")
 
     @staticmethod
@@ -83,7 +98,7 @@ class ExactDedup:
 
         The index is stored at ``path``, which must not be the earlier one's, or else in a new shared folder.
         """
-        return self._index(self._digests(docs, new=False), path, earlier)
+        return self._index(self._digests(self._texts(docs, new=False)), path, earlier)
 
     @staticmethod
     def _grouped(rows: DataFrame, count: int, index: DigestIndex) -> DataFrame:
@@ -105,34 +120,46 @@ class ExactDedup:
             "present + if(only_new, coalesce(slot.copies, 0), 0) AS size",
             "slot IS NOT NULL AS in_history",
         )
-        return attach_by_shuffle(rows, groups, "digest", "variant", spread=F.col("rank.serial"))
+        return attach_by_shuffle(rows, groups, "digest", "variant", spread=F.col("rank.place"))
 
-    def _strays(self, grouped: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``key`` and text, as ``variant``, of the rows whose witness has other bytes or is gone."""
-        repeats = grouped.where("rank != witness")
-        ids = repeats.selectExpr("explode(array(rank.key.id, witness.key.id))")
-        located = with_suspects(texts, F.col("id"), ids).where("suspect")
-        near = located.select(row_key("id", "text").alias("key"), self._normalized().alias("variant"))
-        near = near.withColumns({"digest": self.digest(F.col("variant")), "serial": F.monotonically_increasing_id()})
-        near = materialize(near, "repeats")
-        fetched = near.dropDuplicates(["key"]).selectExpr("key", "variant AS expected").hint("merge")
-        witnesses = repeats.selectExpr("digest", "witness.key AS key").distinct().join(fetched, "key", "left")
-        witnesses = witnesses.selectExpr("digest", "expected", "true AS repeated")
-        compared = attach_by_shuffle(near, witnesses, "digest", spread=F.col("serial"))
-        differing = compared.where("repeated AND NOT variant <=> expected").select("key", "variant")
-        return materialize(differing.dropDuplicates(["key"]), "strays")
-
-    def _judged(self, rows: DataFrame, texts: DataFrame, index: DigestIndex) -> DataFrame:
+    def _strays(self, repeats: DataFrame, fetched: DataFrame) -> DataFrame | None:
+        """The ``key`` and text, as ``variant``, of any rows whose witness has other bytes or is gone.
+
+        The fetched rows are grouped by their bytes, and each such group must be led by a witness.
+        """
+        near = fetched.select(self._normalized().alias("variant"), _rank().alias("rank"))
+        variants = near.groupBy("variant").agg(F.min(_seniority("rank")).alias("leader"))
+        witnesses = repeats.select(_seniority("witness").alias("leader")).distinct().hint("merge")
+        unwitnessed = materialize(variants.select("leader").join(witnesses, "leader", "anti"), "unwitnessed")
+        if unwitnessed.isEmpty():
+            return None
+        differing = variants.join(unwitnessed.hint("merge"), "leader")
+        strays = attach_by_shuffle(near, differing, "variant", spread=F.col("rank.place")).where("leader IS NOT NULL")
+        return materialize(strays.select("rank.key", "variant").dropDuplicates(["key"]), "strays")
+
+    def _judged(
+        self, rows: DataFrame, texts: DataFrame, index: DigestIndex, earlier: DataFrame | None = None
+    ) -> DataFrame:
+        """Group the ``rows`` made from ``texts``. Witnesses among the ``earlier`` texts are found by their ids."""
         count = rows.count()
         grouped = materialize(self._grouped(rows.selectExpr("*", "string(NULL) AS variant"), count, index), "groups")
-        strays = self._strays(grouped, texts)
-        if strays.isEmpty():
+        repeats = grouped.where("rank != witness")
+        places = repeats.selectExpr("explode(array(rank.place, witness.place))")
+        if earlier is not None:
+            ids = repeats.where("in_history").selectExpr("witness.key.id", "true AS wanted").distinct()
+            found = attach_by_shuffle(earlier.select("id", "place"), ids, "id", spread=F.col("place"))
+            places, texts = places.union(found.where("wanted").select("place")), texts.union(earlier)
+        strays = self._strays(repeats, pick_rows(texts, F.col("place"), places))
+        if strays is None:
             return grouped
-        return self._grouped(attach_by_shuffle(rows.select("*", "rank.key"), strays, "key"), count, index)
+        told_apart = attach_by_shuffle(rows.select("*", "rank.key"), strays, "key", spread=F.col("rank.place"))
+        return self._grouped(told_apart, count, index)
 
-    def _judged_against(self, docs: DataFrame, history: History | None) -> DataFrame:
-        earlier, index = history or History(docs.limit(0), self.index(docs.limit(0)))
-        return self._judged(self._digests(docs, new=True), self._texts(docs).union(self._texts(earlier)), index)
+    def _judged_against(self, docs: DataFrame, history: History | None, tie: Column | int = 0) -> DataFrame:
+        texts = self._texts(docs, new=True, tie=tie)
+        if history is None:
+            return self._judged(self._digests(texts), texts, self._index(self._digests(texts.limit(0))))
+        return self._judged(self._digests(texts), texts, history.index, self._texts(history.docs, new=False))
 
     def _report(self, judged: DataFrame) -> DataFrame:
         return judged.select(
@@ -152,11 +179,12 @@ class ExactDedup:
 
     def merged_verdicts(self, earlier: DataFrame, docs: DataFrame, path: str | None = None) -> DataFrame:
         """Index the ``earlier`` documents at ``path``, and give the :meth:`verdicts` of their rows and the new ones."""
-        old, texts = self._digests(earlier, new=False), self._texts(earlier).union(self._texts(docs))
-        return self._report(self._judged(old.union(self._digests(docs, new=True)), texts, self._index(old, path)))
+        old_texts, new_texts = self._texts(earlier, new=False), self._texts(docs, new=True)
+        old, new = self._digests(old_texts), self._digests(new_texts)
+        return self._report(self._judged(old.union(new), old_texts.union(new_texts), self._index(old, path)))
 
     def keep(self, docs: DataFrame, history: History | None = None) -> DataFrame:
-        """The new rows that stay, with all their columns."""
-        marks = self._judged_against(docs, history).selectExpr("rank.key", "rank = winner AS stays")
-        key = row_key(self.id_column, self.text).withField("digest", F.xxhash64(or_empty(self.text)))
-        return keep_marked(docs, key, marks)
+        """The new rows that stay, with all their columns. A hash of those decides between equal ids and texts."""
+        docs = stored(docs)
+        judged = self._judged_against(docs, history, row_digest(docs))
+        return drop_rows(docs, judged.where("rank != winner").select("rank.place"))

@@ -1,54 +1,90 @@
-"""Picking or dropping a few rows of a corpus without shuffling the texts of all the others."""
+"""Picking or dropping rows of a corpus by their places in its files, so that no text is shuffled.
+
+The places become one bitmap per stretch of a file, and the task that reads a row tests its bit. One broadcast holds
+the bits of up to half a billion rows. More are taken in waves, each of which reads only its own files.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.columns import pack, row_digest, unpack
-from tabwright.llm.joins import attach_by_shuffle
+from tabwright.llm.columns import pack, unpack
+from tabwright.operators.bounded import BROADCAST_BYTES
+from tabwright.operators.ranking import with_row_index
 from tabwright.workspace import materialize
 
-# The filter is broadcast as at most this many rows of two numbers, whatever it has to hold.
-MAX_WORDS = 1 << 21
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 3
+# The size that Spark gives to every bitmap.
+_BITMAP_BYTES = 4096
+STRETCH_ROWS = 8 * _BITMAP_BYTES
+WAVE_BITMAPS = BROADCAST_BYTES // _BITMAP_BYTES
+_BEFORE_ALL, _AFTER_ALL = (-(2**63), 0), (2**63 - 1, 2**63 - 1)
+_BIT_IS_SET = "getbit(int(conv(hex(substring(bitmap, int(bit DIV 8) + 1, 1)), 16, 10)), int(bit % 8)) = 1"
+
+Stretch = tuple[int, int]
 
 
-def with_suspects(rows: DataFrame, value: Column, wanted: DataFrame) -> DataFrame:
-    """Add ``suspect``, which is true if ``value`` is in the single column of ``wanted``, and seldom otherwise.
+def stored(docs: DataFrame) -> DataFrame:
+    """The same rows, each with a place of its own that every read agrees on.
 
-    This is a Bloom filter of 64-bit words, so suspects still need an exact join. It lets 1% of the other rows through
-    with 8 million values, half with 70 million, and in the end all.
+    Parquet files that are only filtered and projected stay where they are. Anything else is written once.
     """
-    words = min(wanted.count() // _KEYS_PER_WORD + 1, MAX_WORDS)
+    plan = docs._jdf.queryExecution().analyzed()
+    for passed in (("Project", "Filter"), ("SubqueryAlias",)):
+        while plan.nodeName() in passed:
+            plan = plan.child()
+    in_place = plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
+    return docs if in_place else materialize(docs, "rows")
 
-    def word(of: Column) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(of), 6 * _BITS_PER_KEY), F.lit(words))
 
-    def mask(of: Column) -> Column:
-        places = (F.shiftright(F.xxhash64(of), 6 * no).bitwiseAND(63).cast("int") for no in range(_BITS_PER_KEY))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-        return reduce(lambda some, more: some.bitwiseOR(more), bits)
+def place_in(docs: DataFrame) -> Column:
+    """For a :func:`stored` table: the 64-bit hash of the path of each row's ``file``, and its ``position`` there."""
+    origin = docs.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"].alias("position"))
 
-    sieve = wanted.groupBy(word(wanted[0]).alias("_word")).agg(F.bit_or(mask(wanted[0])).alias("_bits"))
-    sifted = rows.join(F.broadcast(sieve), word(value) == F.col("_word"), "left")
-    suspect = F.col("_bits").bitwiseAND(mask(value)).eqNullSafe(mask(value))
-    return sifted.withColumn("suspect", suspect).drop("_word", "_bits")
 
+def _address(place: Column) -> dict[str, Column]:
+    stretch = F.call_function("div", place["position"], F.lit(STRETCH_ROWS))
+    return {"file": place["file"], "stretch": stretch, "bit": place["position"] % STRETCH_ROWS}
 
-def keep_marked(docs: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
-    """The rows that stay, with all their columns. Of rows that share a ``key``, at most one does.
 
-    ``marks`` has the ``key`` of every row and whether it ``stays``. Only the rows that may have to go are
-    shuffled, and the copies of one row are spread over many tasks.
-    """
-    counted = marks.groupBy("key").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("copies"))
-    surplus = materialize(counted.where("NOT stays OR copies > 1").drop("copies"), "surplus")
-    rows = with_suspects(pack(docs, key=key, tie=row_digest(docs)), F.col("key"), surplus.select("key"))
-    suspects = materialize(rows.where("suspect").withColumn("serial", F.monotonically_increasing_id()), "suspects")
-    judged = attach_by_shuffle(suspects, surplus, "key", spread=F.col("serial")).where("stays IS NOT FALSE")
-    cleared = judged.groupBy("key").agg(F.min_by("row", "tie").alias("row"))
-    return unpack(rows.where("NOT suspect").select("row").union(cleared.select("row")))
+def _between(start: Stretch, stop: Stretch) -> str:
+    """SQL for a range of stretches. Its first term names only the file, which lets Spark skip all others."""
+    (low, first), (high, end) = start, stop
+    edges = f"(file > {low} OR stretch >= {first}) AND (file < {high} OR stretch < {end})"
+    return f"file >= {low} AND file <= {high if end else high - 1} AND {edges}"
+
+
+def _waves(bitmaps: DataFrame) -> list[str]:
+    """Conditions that part all stretches into ranges with at most :data:`WAVE_BITMAPS` bitmaps each."""
+    if bitmaps.count() <= WAVE_BITMAPS:
+        return ["true"]
+    ranked = with_row_index(bitmaps.select("file", "stretch"), ["file", "stretch"], "rank")
+    starts = ranked.where(f"rank > 0 AND rank % {WAVE_BITMAPS} = 0").drop("rank").collect()
+    return [_between(*ends) for ends in pairwise([_BEFORE_ALL, *sorted(starts), _AFTER_ALL])]
+
+
+def _sift(rows: DataFrame, place: Column, places: DataFrame, how: str) -> DataFrame:
+    addressed = places.toDF("place").withColumns(_address(F.col("place")))
+    bitmaps = addressed.groupBy("file", "stretch").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    bitmaps, packed, sifted = materialize(bitmaps, "bitmaps"), pack(rows, **_address(place)), []
+    marked = F.expr(f"file = marked_file AND stretch = marked_stretch AND {_BIT_IS_SET}")
+    for wave in _waves(bitmaps):
+        # A wave is stored before the next begins, so that no query holds two broadcasts.
+        sifted[-1:] = (materialize(part, "sifted") for part in sifted[-1:])
+        own = bitmaps.where(wave).toDF("marked_file", "marked_stretch", "bitmap")
+        sifted.append(unpack(packed.where(wave).join(F.broadcast(own), marked, how)))
+    return reduce(DataFrame.union, sifted)
+
+
+def pick_rows(rows: DataFrame, place: Column, places: DataFrame) -> DataFrame:
+    """The rows whose ``place`` is in the single column of ``places``, which may hold repeats and strangers."""
+    return _sift(rows, place, places, "semi")
+
+
+def drop_rows(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """A :func:`stored` table with all its columns, but without the rows at these ``places``."""
+    return _sift(docs, place_in(docs), places, "anti")

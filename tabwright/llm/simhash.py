@@ -15,12 +15,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.columns import or_empty, row_key
+from tabwright.llm.columns import or_empty, row_digest, row_key
 from tabwright.llm.components import component_roots
 from tabwright.llm.hamming_join import MAX_GROUP, spanning_links
 from tabwright.llm.hamming_trie import BITS
 from tabwright.llm.joins import attach, with_group_min
-from tabwright.llm.sieve import keep_marked
+from tabwright.llm.sieve import drop_rows, place_in, stored
 from tabwright.workspace import materialize
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -64,17 +64,16 @@ class SimHashDedup:
 
         return fingerprints(or_empty(self.text).cast("binary"))
 
-    def _grouped(self, docs: DataFrame) -> DataFrame:
+    def _grouped(self, docs: DataFrame, key: Column) -> DataFrame:
         """Each row's ``key`` and ``fingerprint``, and ``first``, the least key of its group."""
-        keyed = docs.select(row_key(self.id_column, self.text).alias("key"), self.fingerprint().alias("fingerprint"))
-        keyed = materialize(keyed, "simhashes")
+        keyed = materialize(docs.select(key.alias("key"), self.fingerprint().alias("fingerprint")), "simhashes")
         roots = component_roots(spanning_links(keyed, self.max_distance, self.max_group))
         rooted = attach(keyed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", spread=F.col("key"))
         return with_group_min(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "root", "key", "first")
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, its ``fingerprint`` in hexadecimal and ``component_id``, the least id of its group."""
-        return self._grouped(docs).select(
+        return self._grouped(docs, row_key(self.id_column, self.text)).select(
             F.col("key.id").alias(self.id_column),
             F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
             F.col("first.id").alias("component_id"),
@@ -83,7 +82,8 @@ class SimHashDedup:
     def keep(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that of the least id, with all its columns. A repeated row stays once.
 
-        Only the texts of the rows that may have to go are shuffled.
+        No text is shuffled: the other rows are dropped as their files are read.
         """
-        marks = self._grouped(docs).selectExpr("key", "key = first AS stays")
-        return keep_marked(docs, row_key(self.id_column, self.text), marks)
+        docs = stored(docs)
+        key = row_key(self.id_column, self.text).withField("tie", row_digest(docs)).withField("place", place_in(docs))
+        return drop_rows(docs, self._grouped(docs, key).where("key != first").select("key.place"))
