@@ -20,6 +20,7 @@ from tabwright.learning.objectives import Huber
 from tabwright.learning.partials import to_pieces
 from tabwright.learning.progress import Checkpoints
 from tabwright.learning.recipes import Adam, Hidden, Plateau, Recipe, Schedule
+from tabwright.learning.trainer import Trainer
 from tabwright.operators.bounded import TooLargeError
 from tabwright.operators.encoding import Encoder
 from tabwright.operators.features import Features
@@ -58,9 +59,14 @@ def test_the_history_is_what_spark_measures(rows, fitted):
     assert fitted.history[-1].mean_error == pytest.approx(error)
 
 
-def test_a_seed_gives_the_same_losses_from_release_to_release(fitted):
-    losses = [1.5955702, 0.4597549, 0.2455054, 0.0311415, 0.1531099, 0.0147576, 0.1578761, 0.0174485]
-    assert [score.loss for score in fitted.history] == pytest.approx(losses, rel=1e-3)
+def test_a_seed_gives_the_same_losses_from_release_to_release(rows):
+    # In single precision, Adam blows each processor's own rounding up into other losses.
+    dealing = {"workers": RECIPE.workers, "fold": f"if({HELD_OUT}, 0, 1)", "element_type": "DOUBLE"}
+    dealt = blocks.Blocks.deal(rows, FEATURES, "y", key="row_id", rows=3000, **dealing)
+    with Trainer.started(dealt, FEATURES, RECIPE, [Run(Huber(), fold=0)]) as trainer:
+        trainer.train()
+    losses = [1.5982241, 0.5262479, 0.2478496, 0.0312086, 0.1512773, 0.0143054, 0.1577868, 0.0157466]
+    assert [score.loss for score in trainer.progress[0].history] == pytest.approx(losses, rel=1e-5)
 
 
 def test_only_the_seed_and_the_training_rows_shape_the_model(rows, fitted):
