@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
 
 from tabwright.learning.blocks import Examples
-from tabwright.learning.network import DENSE_INPUTS, backward, expand, forward, narrow
+from tabwright.learning.network import DENSE_INPUTS, backward, dropout_factors, expand, forward, narrow
 from tabwright.learning.objectives import Objective, Tally
 from tabwright.learning.recipes import FIRST_BETA, SECOND_BETA, Adam, Recipe
 
@@ -18,6 +19,8 @@ IDLING_TERMS = 5
 _NEGLIGIBLE = (1e-12, 1e-12, 1e-30)
 _STEPS_PER_FLUSH = 128
 _CACHE_LINE = 64
+# Inputs and dropout are prepared for batches of this many rows in all. It changes no result.
+_ROWS_AT_ONCE = 1024
 
 
 def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
@@ -55,7 +58,7 @@ class Learner:
     def __init__(self, recipe: Recipe, objective: Objective, state: np.ndarray, steps: int):
         self.recipe, self.objective, self.steps = recipe, objective, steps
         self.architecture = recipe.architecture(objective.outputs)
-        self._dropout = [layer.dropout for layer in recipe.hidden]
+        self._dropout = [(layer.units, layer.dropout) for layer in recipe.hidden]
         self._waiting, self._tally = [], Tally.zeros()
         self._copy(state)
 
@@ -94,14 +97,20 @@ class Learner:
         sizes, weights = np.diff(bounds), self.objective.weights(labels)
         shares = weights / np.repeat(np.add.reduceat(weights, bounds[:-1]), sizes)
         outputs = np.empty((len(labels), self.objective.outputs))
-        for start, stop in pairwise(bounds):
-            batch = slice(start, stop)
-            outputs[batch] = self._step(numbers[batch], places[batch], labels[batch], shares[batch, None], rng)
+        last, at_once = len(sizes) - 1, max(_ROWS_AT_ONCE // self.recipe.batch_size, 1)
+        for first, stop in pairwise([*range(0, last, at_once), last, last + 1]):
+            batches = np.arange(bounds[first], bounds[stop]).reshape(stop - first, -1)
+            inputs = self._prepared(numbers[batches], places[batches])
+            dropout = dropout_factors(*batches.shape, self._dropout, self.state.dtype, rng)
+            outputs[batches] = list(map(self._step, inputs, labels[batches], shares[batches, None], dropout))
         self._tally += self.objective.tally(outputs, labels, shares * np.repeat(sizes, sizes))
 
-    def _step(self, numbers, places, labels, shares, rng) -> np.ndarray:
-        x = expand(numbers, places, len(self._layers[0].weights))
-        outputs, trace = forward(self._layers, x, self._dropout, rng)
+    def _prepared(self, numbers: np.ndarray, places: np.ndarray) -> Iterable:
+        """The inputs of some equally large batches, as a step takes them."""
+        return expand(numbers, places, len(self._layers[0].weights))
+
+    def _step(self, x, labels, shares, dropout) -> np.ndarray:
+        outputs, trace = forward(self._layers, x, dropout)
         slope = (self.objective.slopes(outputs, labels) * shares).astype(x.dtype)
         backward(self._layers, trace, slope, self._gradients, training=True)
         self.steps += 1
@@ -152,7 +161,11 @@ class SparseLearner(Learner):
             self._catch_up(some, self.state[:, some])
         return tally
 
-    def _step(self, numbers, places, labels, shares, rng) -> np.ndarray:
+    def _prepared(self, numbers: np.ndarray, places: np.ndarray) -> Iterable:
+        return zip(numbers, places)
+
+    def _step(self, x, labels, shares, dropout) -> np.ndarray:
+        numbers, places = x
         used, local = narrow(places, numbers.shape[1])
         bench = self._bench[:, self._seats - len(used) :]
         seated = bench[:3, : len(used)]
@@ -160,7 +173,7 @@ class SparseLearner(Learner):
             stored.take(used, axis=0, out=rows, mode="clip")
         self._catch_up(used, seated)
         self._work_on(bench)
-        outputs = super()._step(numbers, local, labels, shares, rng)
+        outputs = super()._step(expand(numbers, local, len(used)), labels, shares, dropout)
         self.state[:, used] = seated
 
         optimizer, idle = self.recipe.optimizer, self._missed[0]

@@ -8,9 +8,10 @@ can therefore work on, and send back, only their rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -153,47 +154,55 @@ def narrow(places: np.ndarray, numbers: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def expand(numbers: np.ndarray, places: np.ndarray, inputs: int) -> np.ndarray:
-    """Sparse rows as a dense matrix. A place of -1 falls into a spare column that is cut off."""
-    x = np.zeros((len(numbers), inputs + 1), numbers.dtype)
-    x[:, : numbers.shape[1]] = numbers
-    x[np.arange(len(x))[:, None], places] = 1
-    return x[:, :inputs]
+    """Sparse rows, or batches of them, as dense ones. A place of -1 falls into a spare column that is cut off."""
+    x = np.zeros((*numbers.shape[:-1], inputs + 1), numbers.dtype)
+    x[..., : numbers.shape[-1]] = numbers
+    np.put_along_axis(x, places, 1, axis=-1)
+    return x[..., :inputs]
+
+
+def dropout_factors(
+    batches: int, rows: int, hidden: Sequence[tuple[int, float]], dtype: np.dtype, rng: np.random.Generator
+) -> Iterator[list[np.ndarray | None]]:
+    """Per batch, and per units and rate of a ``hidden`` layer: 0 for a dropped unit and 1 / (1 - rate) for the others.
+
+    Each random word decides four units, and a batch gets the same words however many batches are drawn at once.
+    """
+    words = [math.ceil(rows * units / 4) if rate else 0 for units, rate in hidden]
+    draws, layers = rng.bit_generator.random_raw((batches, sum(words))).view(np.uint16), {}
+    for no, (units, rate) in enumerate(hidden):
+        if rate:
+            stays = draws[:, 4 * sum(words[:no]) :][:, : rows * units] >= round(rate * 2**16)
+            layers[no] = stays.astype(dtype).reshape(batches, rows, units)
+            layers[no] *= 1 / (1 - rate)
+    return ([layers[no][batch] if no in layers else None for no in range(len(hidden))] for batch in range(batches))
 
 
 def forward(
-    layers: Sequence[Layer], x: np.ndarray, dropout: Sequence[float] = (), rng: np.random.Generator | None = None
+    layers: Sequence[Layer], x: np.ndarray, dropout: Sequence[np.ndarray | None] | None = None
 ) -> tuple[np.ndarray, list[tuple]]:
     """The outputs, and the trace that :func:`backward` needs.
 
-    Passing ``rng`` means training: units drop out, and normalisation uses and tracks the batch's statistics.
+    Passing a batch's :func:`dropout_factors` means training, in which normalisation uses and tracks its statistics.
     """
     trace = []
-    for no, layer in enumerate(layers[:-1]):
+    for layer, kept in zip(layers[:-1], dropout or repeat(None)):
         active = x @ layer.weights
         active += layer.bias
         out = np.maximum(active, 0, out=active)
-        standard = scale = kept = None
+        standard = scale = None
         if layer.norm_gain is not None:
-            standard, scale = _standardize(layer, active, training=rng is not None)
+            standard, scale = _standardize(layer, active, training=dropout is not None)
             out = standard * layer.norm_gain
             out += layer.norm_shift
-        if rng is not None and dropout[no]:
-            kept = _dropout_factors(out, dropout[no], rng)
-            out = out * kept
+        if kept is not None:
+            out *= kept
         trace.append((x, active, standard, scale, kept))
         x = out
     trace.append((x, None, None, None, None))
     return x @ layers[-1].weights + layers[-1].bias, trace
 
 
-def _dropout_factors(units: np.ndarray, rate: float, rng: np.random.Generator) -> np.ndarray:
-    """0 for a dropped unit and 1 / (1 - rate) for the others. Each random word decides four units."""
-    draws = rng.bit_generator.random_raw((units.size + 3) // 4).view(np.uint16)[: units.size]
-    factors = (draws >= round(rate * 2**16)).astype(units.dtype).reshape(units.shape)
-    factors *= 1 / (1 - rate)
-    return factors
-
-
 def _standardize(layer: Layer, active: np.ndarray, training: bool) -> tuple[np.ndarray, np.ndarray]:
     mean = active.mean(axis=0) if training else layer.norm_mean
     centered, variance, count = active - mean, layer.norm_var, len(active)
@@ -229,5 +238,6 @@ def backward(
         np.matmul(x.T, slope, out=gradient.weights)
         np.add.reduce(slope, out=gradient.bias)
         if no:
-            slope = slope @ layer.weights.T
+            # The batch is smaller than the weights, so it is the cheaper of the two to transpose.
+            slope = layer.weights.dot(slope.T).T.copy()
     return slope

@@ -7,11 +7,12 @@ import pytest
 
 from tabwright.learning.blocks import Examples
 from tabwright.learning.local_steps import Learner, SparseLearner, learner_for
-from tabwright.learning.network import Network, backward, expand, forward
+from tabwright.learning.network import Network, backward, dropout_factors, expand, forward
 from tabwright.learning.objectives import CrossEntropy, Huber, SquaredError
 from tabwright.learning.recipes import CLASSIFIER, REGRESSOR, ROBUST_REGRESSOR, Adam, Hidden, Plateau, Recipe, Schedule
 
 SMALL = Recipe((Hidden(7, batch_norm=True, dropout=0.3), Hidden(5)), 1, 8, Adam(0.01, decay=0.5, clip_norm=1.0))
+SMALL_DROPOUT = [(layer.units, layer.dropout) for layer in SMALL.hidden]
 
 
 def initial_state(recipe, inputs, outputs=1):
@@ -39,9 +40,10 @@ def test_gradients_equal_finite_differences(objective, training):
     matrix = initial_state(SMALL, 9, objective.outputs)[0]
     matrix += np.random.default_rng(2).uniform(0, 0.1, matrix.shape)
     x, weights = expand(examples.numbers, examples.places, 9), objective.weights(examples.labels)
+    (dropout,) = dropout_factors(1, 12, SMALL_DROPOUT, x.dtype, np.random.default_rng(3))
 
     def run():
-        return forward(architecture.layers(matrix), x, (0.3, 0), np.random.default_rng(3) if training else None)
+        return forward(architecture.layers(matrix), x, dropout if training else None)
 
     outputs, trace = run()
     gradient, slope = np.zeros_like(matrix), objective.slopes(outputs, examples.labels) * weights[:, None]
@@ -96,11 +98,25 @@ def test_batches_run_on_across_windows(sizes):
     assert learner.steps == max((sum(sizes) + 6) // 8, 1)
 
 
+@pytest.mark.parametrize("inputs", [9, 300], ids=["dense", "sparse"])
+@pytest.mark.parametrize(("batch_size", "count"), [(1, 6), (3, 100), (5, 101), (7, 4)])
+@pytest.mark.parametrize("hidden", [(), (*SMALL.hidden, Hidden(3, dropout=0.5))], ids=["linear", "deep"])
+def test_preparing_several_batches_at_once_changes_no_bit(monkeypatch, hidden, batch_size, count, inputs):
+    recipe, examples = replace(SMALL, hidden=hidden, batch_size=batch_size), random_examples(count, inputs)
+    outcomes = []
+    for rows in (1, 16, 1000):
+        monkeypatch.setattr("tabwright.learning.local_steps._ROWS_AT_ONCE", rows)
+        learner = learner_for(recipe, Huber(), examples, initial_state(recipe, inputs), 0)
+        outcomes.append((one_epoch(learner, [examples]), learner.state.tolist()))
+    assert outcomes[0] == outcomes[1] == outcomes[2] and learner.steps == len(recipe.batch_starts(count))
+
+
 def test_training_tracks_statistics_and_drops_units():
     layers = SMALL.architecture(1).layers(initial_state(SMALL, 3)[0])
     x = np.random.default_rng(0).normal(size=(5000, 3))
     active = np.maximum(x @ layers[0].weights + layers[0].bias, 0)
-    factors = forward(layers, x, (0.3, 0), np.random.default_rng(0))[1][0][-1]
+    (dropout,) = dropout_factors(1, len(x), SMALL_DROPOUT, x.dtype, np.random.default_rng(0))
+    factors = forward(layers, x, dropout)[1][0][-1]
     np.testing.assert_allclose(layers[0].norm_mean, 0.1 * active.mean(0))
     np.testing.assert_allclose(layers[0].norm_var, 0.9 + 0.1 * active.var(0, ddof=1))
     assert ((factors == 0).mean(), factors.mean()) == pytest.approx((0.3, 1), abs=0.02)
