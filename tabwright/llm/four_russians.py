@@ -3,15 +3,27 @@
 A candidate is stored as the bit planes of its components in two's complement, eight dimensions to a byte. For each
 such group of dimensions, an anchor has a table with the sums of all 256 subsets of its own components. A plane's
 byte picks one sum, and the planes' totals are shifted and added. No component is ever multiplied.
+
+A plane's total is at most the sum of the anchor's magnitudes, far less than a score. So nearly all the work is done in
+narrow integers, and only one shift and one addition per plane in wide ones.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 GROUP = 8
 
 
+class Tables(NamedTuple):
+    """Subset ``sums`` by group, subset and anchor, and the type that holds any score of these anchors."""
+
+    sums: np.ndarray
+    score_type: type
+
+
 def pack_planes(vectors: np.ndarray, planes: int) -> np.ndarray:
     """Bytes by vector, plane and group. The last plane holds the signs."""
     bits = ((vectors >> plane & 1).astype(np.uint8) for plane in range(planes))
@@ -27,25 +39,33 @@ def unpack_planes(packed: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def subset_sums(anchors: np.ndarray, planes: int) -> np.ndarray:
-    """Tables by group, subset and anchor, in the narrowest type that holds any score against ``planes`` bits."""
-    largest_score = np.abs(anchors).sum(axis=1, dtype=np.float64).max(initial=0) * 2.0 ** (planes - 1)
-    if largest_score >= 2.0**63:
-        raise OverflowError("scores would not fit 64 bits; choose a smaller scale")
-    components = anchors.T.reshape(-1, GROUP, len(anchors)).astype(np.int32 if largest_score < 2**31 else np.int64)
-    tables = np.zeros((len(components), 1 << GROUP, len(anchors)), components.dtype)
+def _narrowest(bound: float) -> type:
+    """The least integer type whose own ends both lie beyond ``bound``."""
+    for candidate in (np.int16, np.int32, np.int64):
+        if bound < float(np.iinfo(candidate).max):
+            return candidate
+    raise OverflowError("scores would not fit 64 bits; choose a smaller scale")
+
+
+def subset_sums(anchors: np.ndarray, planes: int) -> Tables:
+    """The tables of some anchors, for candidates of ``planes`` bits."""
+    magnitude = np.abs(anchors).sum(axis=1, dtype=np.float64).max(initial=0)
+    components = anchors.T.reshape(-1, GROUP, len(anchors)).astype(_narrowest(magnitude), order="C")
+    sums = np.zeros((len(components), 1 << GROUP, len(anchors)), components.dtype)
     for bit in range(GROUP):
-        np.add(tables[:, : 1 << bit], components[:, bit, None], out=tables[:, 1 << bit : 2 << bit])
-    return tables
+        np.add(sums[:, : 1 << bit], components[:, bit, None], out=sums[:, 1 << bit : 2 << bit])
+    return Tables(sums, _narrowest(magnitude * 2.0 ** (planes - 1)))
 
 
-def scores(tables: np.ndarray, packed: np.ndarray) -> np.ndarray:
+def scores(tables: Tables, packed: np.ndarray) -> np.ndarray:
     """The inner product of every packed candidate (rows) with every anchor of the tables (columns)."""
-    total = np.zeros((len(packed), tables.shape[2]), tables.dtype)
-    looked_up = np.empty_like(total)
+    first, *later = tables.sums
+    total = np.zeros((len(packed), first.shape[1]), tables.score_type)
+    of_plane, looked_up = np.empty((2, *total.shape), first.dtype)
     for no, plane in enumerate(packed.transpose(1, 2, 0)[::-1].astype(np.intp, order="C")):
+        first.take(plane[0], axis=0, out=of_plane, mode="clip")
+        for table, subsets in zip(later, plane[1:]):
+            of_plane += table.take(subsets, axis=0, out=looked_up, mode="clip")
         total <<= 1
-        for table, subsets in zip(tables, plane):
-            table.take(subsets, axis=0, out=looked_up, mode="clip")
-            (np.add if no else np.subtract)(total, looked_up, out=total)
+        (np.add if no else np.subtract)(total, of_plane, out=total)
     return total

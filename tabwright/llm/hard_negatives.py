@@ -24,7 +24,7 @@ from tabwright.workspace import materialize
 
 # A tile's tables and scores stay in the CPU cache.
 _TILE_ANCHORS = 128
-_TILE_CANDIDATES = 256
+_TILE_CANDIDATES = 512
 # A small table is not spread so thin that a task has fewer pairs than this to score.
 _MIN_TASK_PAIRS = 1 << 20
 _MAX_TASKS = 100_000
@@ -45,12 +45,14 @@ class _Leaders:
     """The ``count`` best candidates within each band of scores. Candidates must be offered in the order of their ids.
 
     ``lows`` and ``highs`` have a row per band and a column per anchor. Once a band is full, its lower end rises to
-    just above its last leader, so that nearly all later candidates fail at the first comparison.
+    just above its last leader, so that nearly all later candidates fail at the first comparison. The ends are kept in
+    the scores' own type, whose least and greatest value no score reaches.
     """
 
-    def __init__(self, lows: np.ndarray, highs: np.ndarray, count: int):
-        self._lows, self._highs, self._count = lows.copy(), highs, count
-        self._entries, self._unranked = [np.zeros((3, 0), np.int64)], 0
+    def __init__(self, lows: np.ndarray, highs: np.ndarray, count: int, score_type: type):
+        limits = np.iinfo(score_type)
+        self._lows, self._highs = np.clip([lows, highs], limits.min, limits.max).astype(score_type)
+        self._count, self._entries, self._unranked = count, [np.zeros((3, 0), np.int64)], 0
 
     def offer(self, candidates: np.ndarray, tile: np.ndarray, eligible: np.ndarray) -> None:
         for band, (low, high) in enumerate(zip(self._lows, self._highs)):
@@ -98,7 +100,7 @@ def _block_leaders(
     for first in range(0, len(anchors), _TILE_ANCHORS):
         own = slice(first, first + _TILE_ANCHORS)
         tables = subset_sums(unpack_planes(anchor_bits[own]), shape[0])
-        leaders = _Leaders(lows[:, own], highs[:, own], count)
+        leaders = _Leaders(lows[:, own], highs[:, own], count, tables.score_type)
         relevant = np.flatnonzero(np.isin(labels, anchor_labels[own])) if same_label else np.arange(len(labels))
         for start in range(0, len(relevant), _TILE_CANDIDATES):
             some = relevant[start : start + _TILE_CANDIDATES]

@@ -55,6 +55,17 @@ def test_lookups_give_the_exact_products(planes, dimensions):
     np.testing.assert_array_equal(scores(tables, packed), vectors @ vectors[:7].T)
 
 
+@pytest.mark.parametrize("planes", [1, 2, 16, 17, 18])
+@pytest.mark.parametrize("magnitude", [2**14 - 1, 2**14, 2**15 - 2, 2**15 - 1, 2**15, 2**31 - 2, 2**31])
+def test_lookups_are_exact_at_the_ends_of_every_integer_type(magnitude, planes):
+    spread = np.diff(np.linspace(0, magnitude, 25).astype(np.int64))
+    anchors, half = np.array([spread, -spread, spread * (-1) ** np.arange(24)]), 1 << planes - 1
+    candidates = np.array([[-half] * 24, [half - 1] * 24, [-1] * 24, [-half, half - 1] * 12])
+    found = scores(subset_sums(anchors, planes), pack_planes(candidates, planes))
+    np.testing.assert_array_equal(found, candidates @ anchors.T)
+    assert np.iinfo(found.dtype).min < found.min() and found.max() < np.iinfo(found.dtype).max
+
+
 @pytest.mark.parametrize("blocks", [{}, {"block_rows": 250, "block_anchors": 40}])
 def test_mining_equals_sorting_all_pairs_in_blocks_of_any_size(spark, blocks):
     rows = random_rows(900, 13, labels=7)
