@@ -33,9 +33,11 @@ def json_array_load(spark: SparkSession, path: str, columns: Mapping[str, str])
 
     ``record_no`` counts from 1. A file that is not strictly one JSON array of objects still fails the job.
     """
-    pieces = array_pieces(spark, path).selectExpr("struct(file, position) AS file_name", "text AS file_text")
-    records = parse_json_files(pieces, columns).where(f"status = 'ok' OR {_refusal('file_name.file')}")
-    return records.selectExpr("file_name.position + record_no AS record_no", *map(sqltext.name, columns))
+    pieces = _with_records(array_pieces(spark, path).selectExpr("file", "position", "text AS file_text"), columns)
+    # As a filter, this check would be pushed down to the scan with its own copy of all the parsing.
+    checked = f"coalesce(records, {_refusal('file')})"
+    rows = pieces.selectExpr("position", "opening", "closing", f"posexplode({checked}) AS (place, record)")
+    return rows.selectExpr("position + place + 1 AS record_no", *_values(columns))
 
 
 def _refusal(file: str) -> str:
@@ -57,17 +59,21 @@ def _is_array_of_objects(text: str) -> str:
 
 def _value(cell: str, sql_type: str) -> str:
     """SQL for a column's value, from a cell in which numbers stand between ``opening`` and ``closing``."""
-    number = f"if(startswith({cell}, opening), split_part({cell}, '(', 2), NULL)"
+    number = f"substring_index(substring_index({cell}, '(', 2), '(', -1)"
     if sql_type != "STRING":
-        return f"try_cast({number} AS {sql_type})"
-    return f"""coalesce({number}, replace(replace({cell}, '"' || opening), closing || '"'))"""
+        return f"if(startswith({cell}, opening), try_cast({number} AS {sql_type}), NULL)"
+    return f"""CASE WHEN NOT contains({cell}, opening) THEN {cell}
+                    WHEN startswith({cell}, opening) THEN {number}
+                    ELSE replace(replace({cell}, '"' || opening), closing || '"') END"""
 
 
-def parse_json_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per object of a table of files, with ``status`` ``ok`` and ``record_no`` counting from 1.
+def _values(columns: Mapping[str, str]) -> list[str]:
+    """SQL for the typed columns of a ``record``."""
+    return [f"{_value(f'record.{sqltext.name(col)}', to)} AS {sqltext.name(col)}" for col, to in columns.items()]
 
-    Absent keys and values of the wrong type are null, but a text column takes any value as its JSON
-    text. A file that is not one array of objects gives a single ``bad_file`` row that keeps ``file_text``.
+
+def _with_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add the ``records`` of each ``file_text``, null unless it is one array of objects, and the marks of numbers.
 
     Spark's parser prints numbers in its own way. So every number token, under whatever key, passes through it as
     a string, marked by the hash of its file, which that file cannot hold.
@@ -76,15 +82,23 @@ def parse_json_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     marks = files.selectExpr("*", "hex(xxhash64(file_text)) || '(' AS opening", "reverse(opening) AS closing")
     marked = f"""regexp_replace(file_text, {_NEXT_NUMBER}, concat('$1"', opening, '$2', closing, '"'))"""
     records = f"if({_is_array_of_objects('file_text')}, from_json({marked}, {schema}, {_STRICT}), NULL) AS records"
-    judged = marks.selectExpr("*", records).selectExpr(
+    return marks.selectExpr("*", records)
+
+
+def parse_json_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per object of a table of files, with ``status`` ``ok`` and ``record_no`` counting from 1.
+
+    Absent keys and values of the wrong type are null, but a text column takes any value as its JSON
+    text. A file that is not one array of objects gives a single ``bad_file`` row that keeps ``file_text``.
+    """
+    judged = _with_records(files, columns).selectExpr(
         "file_name", "opening", "closing", "records", "if(records IS NULL, file_text, NULL) AS file_text"
     )
     rows = judged.selectExpr("* EXCEPT (records)", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
-    values = (f"{_value(f'record.{sqltext.name(col)}', to)} AS {sqltext.name(col)}" for col, to in columns.items())
     return rows.selectExpr(
         "file_name",
         "if(file_text IS NULL, place + 1L, 0L) AS record_no",
         "if(file_text IS NULL, 'ok', 'bad_file') AS status",
-        *values,
+        *_values(columns),
         "file_text",
     )

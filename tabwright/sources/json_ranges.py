@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import sqltext
+from tabwright.operators.batches import held_back
 from tabwright.operators.bounded import collect_at_most
 from tabwright.session import unless_configured
 from tabwright.sources.storage import input_files
@@ -148,7 +149,8 @@ def _cut(fragments: DataFrame, starts: Mapping[RangeKey, Start]) -> DataFrame:
 
     try:
         small_row_groups = {"parquet.block.size": str(32 * PIECE_BYTES), "parquet.enable.dictionary": "false"}
-        return ScratchTable(fragments.mapInArrow(cut_ranges, _CUT_SCHEMA), "json-pieces", small_row_groups).rows
+        cuts = fragments.mapInArrow(lambda batches: held_back(cut_ranges(batches)), _CUT_SCHEMA)
+        return ScratchTable(cuts, "json-pieces", small_row_groups).rows
     finally:
         shared.destroy()
 
