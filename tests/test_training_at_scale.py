@@ -220,6 +220,13 @@ def test_lanes_let_crews_grow_where_no_core_gets_more_to_do():
     assert plan(8, cores=8) == (8, 1, 1, 6) and plan(8, cores=6, runs=1) == (8, 1, 1, 1)
 
 
+def test_lanes_leave_no_last_wave_of_a_few_long_tasks():
+    def plan(runs):
+        return Staffing.plan(Blocks(None, 8, 6, 4 << 30, np.float32), runs, 1 << 20, 10, 12)
+
+    assert plan(5) == (8, 1, 3, 5) and plan(6) == (8, 1, 3, 6) and plan(20) == (8, 1, 3, 20)
+
+
 def test_every_task_has_a_partition_of_its_own(spark):
     dealt = deal(spark, replace(RECIPE, workers=11), fold="fold")
     with closing(Crews(dealt, Staffing(11, 1, 2, 3), Layout(1, 1, np.float32, 3))) as crews:
