@@ -1,5 +1,6 @@
 """The arithmetic inside training tasks, against finite differences and textbook formulas."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -85,6 +86,29 @@ def test_sparse_steps_equal_dense_steps():
     assert np.abs(dense.state[0] - state[0]).max() > 0.1
 
 
+def test_sparse_steps_equal_dense_steps_when_an_input_returns_after_thousands_of_steps():
+    recipe = Recipe((Hidden(3),), 1, 2, Adam(0.001, decay=0.5))
+    rare, common, state = random_examples(20, 300), random_examples(4400, 9), initial_state(recipe, 300)
+    dense, sparse = Learner(recipe, Huber(), state, 0), learner_for(recipe, Huber(), rare, state, 0, streaming=True)
+    assert one_epoch(sparse, [rare, common, rare]) == pytest.approx(one_epoch(dense, [rare, common, rare]))
+    np.testing.assert_allclose(sparse.state, dense.state, atol=1e-7)
+
+
+def test_a_sparse_step_computes_nothing_for_the_inputs_outside_its_batch():
+    def peak_bytes(inputs):
+        examples = random_examples(80, 300)
+        learner = learner_for(SMALL, Huber(), examples, initial_state(SMALL, inputs), 0, streaming=True)
+        learner.feed(examples, np.random.default_rng(0))
+        tracemalloc.start()
+        try:
+            learner.feed(examples, np.random.default_rng(1))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(100_000) < 2 * peak_bytes(300)
+
+
 def test_a_lone_last_row_joins_the_batch_before_it_only_under_batch_normalisation():
     for recipe, steps in ((SMALL, 2), (replace(SMALL, hidden=(Hidden(7),)), 3)):
         learner = Learner(recipe, Huber(), initial_state(recipe, 9), 0)
