@@ -2,6 +2,7 @@
 
 import tracemalloc
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -109,6 +110,48 @@ def test_a_sparse_step_computes_nothing_for_the_inputs_outside_its_batch():
     assert peak_bytes(100_000) < 2 * peak_bytes(300)
 
 
+def with_empty_units(recipe, outputs=1):
+    """A state of 12 inputs in which the last two, and every other hidden unit, have only second moments left."""
+    state = initial_state(recipe, 12, outputs)
+    layers = recipe.architecture(outputs).layers(state[0])
+    layers[0].weights[10:] = 0
+    for layer, following in pairwise(layers):
+        layer.weights[:, ::2] = layer.bias[::2] = following.weights[::2] = 0
+    state[2] = np.random.default_rng(0).choice([0, 1.1e-30, 0.5], state[2].shape)
+    return state
+
+
+@pytest.mark.parametrize("objective", [Huber(), CrossEntropy((0.5, 3.0))], ids=repr)
+@pytest.mark.parametrize("hidden", [REGRESSOR.hidden, (Hidden(64),), (Hidden(48, dropout=0.5), Hidden(16), Hidden(80))])
+def test_leaving_out_empty_units_changes_neither_the_state_nor_the_scores(hidden, objective):
+    recipe = replace(REGRESSOR, hidden=hidden, optimizer=Adam(0.001, l2=0.001))
+    state = with_empty_units(recipe, objective.outputs)
+    weights, momentum = map(recipe.architecture(objective.outputs).layers, state[:2])
+    # Any one of these keeps a unit or an input alive, as does being set by the last window.
+    weights[0].bias[-2] = weights[1].weights[-4, -1] = momentum[0].weights[0, -6] = momentum[0].weights[11, 1] = 0.3
+    windows = [random_examples(2100, 9), random_examples(50, 9), random_examples(1700, 11)]
+    whole, pruned = Learner(recipe, objective, state, 0), learner_for(recipe, objective, windows[0], state, 0)
+    assert one_epoch(pruned, windows) == pytest.approx(one_epoch(whole, windows), rel=1e-9)
+    np.testing.assert_allclose(pruned.state, whole.state, rtol=1e-7, atol=1e-10)
+    assert np.array_equal(pruned.state[2] == 0, whole.state[2] == 0) and whole.state[0, 10].any()
+
+
+def test_a_step_updates_no_parameter_of_an_empty_unit_or_input(monkeypatch):
+    updated, examples = set(), random_examples(2100, 9)
+    monkeypatch.setattr(Adam, "update", lambda _, weights, *rest: updated.add(len(weights)))
+    learner = learner_for(REGRESSOR, Huber(), examples, with_empty_units(REGRESSOR), 0)
+    learner.feed(examples, np.random.default_rng(0))
+    assert updated == {(10 + 1) * 128 + (128 + 1) * 64 + 64 + 1}
+
+
+def test_a_network_with_only_empty_units_still_learns_its_output_bias():
+    examples, state = random_examples(2100, 9), 0 * initial_state(REGRESSOR, 9)
+    learner = learner_for(REGRESSOR, Huber(), examples, state, 0)
+    one_epoch(learner, [examples])
+    bias = learner.architecture.layers(learner.state[0])[-1].bias[0]
+    assert np.count_nonzero(learner.state[0]) == 1 and bias == pytest.approx(examples.labels.mean(), abs=0.1)
+
+
 def test_a_lone_last_row_joins_the_batch_before_it_only_under_batch_normalisation():
     for recipe, steps in ((SMALL, 2), (replace(SMALL, hidden=(Hidden(7),)), 3)):
         learner = Learner(recipe, Huber(), initial_state(recipe, 9), 0)
