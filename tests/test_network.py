@@ -3,15 +3,18 @@
 import tracemalloc
 from dataclasses import replace
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tabwright.learning.blocks import Examples
+from tabwright.learning.cycles import Course, Cycle, Run
 from tabwright.learning.local_steps import Learner, SparseLearner, learner_for
 from tabwright.learning.network import Network, backward, dropout_factors, expand, forward
 from tabwright.learning.objectives import CrossEntropy, Huber, SquaredError
 from tabwright.learning.recipes import CLASSIFIER, REGRESSOR, ROBUST_REGRESSOR, Adam, Hidden, Plateau, Recipe, Schedule
+from tabwright.learning.snapshots import snapshot_outputs
 
 SMALL = Recipe((Hidden(7, batch_norm=True, dropout=0.3), Hidden(5)), 1, 8, Adam(0.01, decay=0.5, clip_norm=1.0))
 SMALL_DROPOUT = [(layer.units, layer.dropout) for layer in SMALL.hidden]
@@ -144,6 +147,26 @@ def test_a_step_updates_no_parameter_of_an_empty_unit_or_input(monkeypatch):
     assert updated == {(10 + 1) * 128 + (128 + 1) * 64 + 64 + 1}
 
 
+@pytest.mark.parametrize("count", [0, 1, 1100])
+@pytest.mark.parametrize("hidden", [(), SMALL.hidden, REGRESSOR.hidden, (Hidden(64, batch_norm=True), Hidden(16))])
+def test_snapshots_that_are_scored_together_give_the_outputs_of_each_alone(hidden, count):
+    recipe, (numbers, places, *_) = replace(REGRESSOR, hidden=hidden), random_examples(count, 12)
+    matrices = [initial_state(recipe, 12, 2)[0], *(with_empty_units(recipe, 2)[0] * no / 8 for no in range(18))]
+    snapshots = [Network(recipe.architecture(2), matrix) for matrix in matrices]
+    alone = [snapshot.outputs(numbers, places) for snapshot in snapshots]
+    np.testing.assert_allclose(list(snapshot_outputs(snapshots, numbers, places)), alone, rtol=1e-12, atol=1e-12)
+
+
+def test_scoring_ten_epochs_expands_the_rows_once_and_computes_no_empty_unit(monkeypatch):
+    examples, means = random_examples(500, 12), {0: np.stack([with_empty_units(REGRESSOR)[0]] * 10)}
+    cycle = Cycle([Course(Run(Huber(), rescore=True), REGRESSOR, 0, 500)], range(1, 11), streaming=False)
+    for name in ("put_along_axis", "maximum"):
+        monkeypatch.setattr(np, name, Mock(wraps=getattr(np, name)))
+    tallies = cycle.score(0, range(1), iter([[examples]]), means)[0].totals
+    assert tallies[:, 0, 0].tolist() == [500] * 10 and np.put_along_axis.call_count == 1
+    assert [relu.args[0].shape[1] for relu in np.maximum.call_args_list] == [128, 64] * 10
+
+
 def test_a_network_with_only_empty_units_still_learns_its_output_bias():
     examples, state = random_examples(2100, 9), 0 * initial_state(REGRESSOR, 9)
     learner = learner_for(REGRESSOR, Huber(), examples, state, 0)

@@ -235,6 +235,13 @@ def test_every_task_has_a_partition_of_its_own(spark):
     assert [censuses[no].totals[0] for no in range(3)] == [2400, 2400, 3000]
 
 
+def test_the_tasks_that_learn_from_all_rows_start_before_those_of_the_folds(spark, monkeypatch):
+    monkeypatch.setattr("tabwright.learning.trainer.Staffing", Mock(**{"plan.return_value": Staffing(4, 1, 3, 3)}))
+    with Trainer.started(deal(spark, RECIPE, fold="fold"), WIDE, RECIPE, FOLDS) as trainer:
+        placed = trainer._crews.table.selectExpr("spark_partition_id()", "lane").collect()
+    assert sorted(placed) == list(enumerate([2] * 4 + [0] * 4 + [1] * 4))
+
+
 def test_a_tree_of_merges_gives_the_sums(spark, monkeypatch):
     def contribute(batches):
         for source in (source for batch in batches for source in batch["id"].to_pylist()):
