@@ -98,6 +98,18 @@ def test_sparse_steps_equal_dense_steps_when_an_input_returns_after_thousands_of
     np.testing.assert_allclose(sparse.state, dense.state, atol=1e-7)
 
 
+@pytest.mark.parametrize("hidden", [(), SMALL.hidden], ids=["linear", "deep"])
+def test_a_batch_of_mostly_distinct_indicators_takes_the_dense_step_without_their_columns(monkeypatch, hidden):
+    recipe, examples = replace(SMALL, hidden=hidden, batch_size=128), random_examples(640, 1000)
+    state, expanding = initial_state(recipe, 1000), Mock(wraps=np.put_along_axis)
+    dense, sparse = Learner(recipe, Huber(), state, 0), learner_for(recipe, Huber(), examples, state, 0)
+    expected = one_epoch(dense, [examples])
+    monkeypatch.setattr(np, "put_along_axis", expanding)
+    assert one_epoch(sparse, [examples]) == pytest.approx(expected)
+    np.testing.assert_allclose(sparse.state, dense.state[:, sparse.rows], atol=1e-6)
+    assert max(call.args[0].shape[1] for call in expanding.call_args_list) < 30
+
+
 def test_a_sparse_step_computes_nothing_for_the_inputs_outside_its_batch():
     def peak_bytes(inputs):
         examples = random_examples(80, 300)
