@@ -151,6 +151,15 @@ def test_leaving_out_empty_units_changes_neither_the_state_nor_the_scores(hidden
     assert np.array_equal(pruned.state[2] == 0, whole.state[2] == 0) and whole.state[0, 10].any()
 
 
+def test_dropout_for_some_units_is_that_of_the_whole_layers_at_those_units():
+    hidden, only = [(9, 0.5), (4, 0.0), (6, 0.3)], [np.array([0, 3, 8]), np.array([1]), np.arange(6)]
+    rngs = np.random.default_rng(0), np.random.default_rng(0)
+    whole = dropout_factors(3, 5, hidden, np.float32, rngs[0])
+    for every, some in zip(whole, dropout_factors(3, 5, hidden, np.float32, rngs[1], only), strict=True):
+        assert np.array_equal(some[0], every[0][:, only[0]]) and some[1] is None and np.array_equal(some[2], every[2])
+    assert rngs[0].random() == rngs[1].random()
+
+
 def test_a_step_updates_no_parameter_of_an_empty_unit_or_input(monkeypatch):
     updated, examples = set(), random_examples(2100, 9)
     monkeypatch.setattr(Adam, "update", lambda _, weights, *rest: updated.add(len(weights)))
